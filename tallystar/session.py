@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are aggregated for a few thousand groups; the default of 128 would sort the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One load compiles more classes than the default cache of 100 holds. The jobs add no session jars,
+    # so sessions, of which each streaming query makes one, can share those classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than small queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
