@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 #: Stands for "not yet" in a date column, so that the fact still has a member to point to.
 DEFAULT_DATE = 19000101
 
+# By month number. The months 0 and 13 have no days.
+_MONTH_LENGTHS = (0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31, 0)
+
 
 def _parts(number: str) -> tuple[str, str, str]:
     return f"({number} DIV 10000)", f"({number} DIV 100 % 100)", f"({number} % 100)"
 
 
 def _is_valid(number: str) -> str:
-    # Arithmetic is several times faster than a date parser, and ignores the session's parser policy.
-    year, month, day = _parts(number)
-    february = f"IF({year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0), 29, 28)"
-    length = f"CASE WHEN {month} = 2 THEN {february} WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
-    return (
-        f"{number} >= 10000101 AND {number} <= 99991231"
-        f" AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {length}"
-    )
+    # Arithmetic is several times faster than a date parser, and ignores the session's parser policy. It is
+    # kept short because the optimizer copies it freely, and the JVM does not compile long methods.
+    month_length = f"get(array{_MONTH_LENGTHS}, int(least({number} DIV 100 % 100, 13)))"
+    common_day = f"{number} % 100 >= 1 AND {number} % 100 <= {month_length}"
+    # 0229 in every fourth year, except in the years 100, 200 and 300 of every 400.
+    leap_day = f"{number} % 40000 = 229 AND {number} % 4000000 NOT IN (1000229, 2000229, 3000229)"
+    return f"{number} >= 10000101 AND {number} <= 99991231 AND ({common_day} OR {leap_day})"
 
 
 def is_valid_date(column: str) -> Column:
@@ -73,9 +75,10 @@ def calendar_parts(column: str) -> dict[str, Column]:
     }
 
 
-def months_apart(later: str, earlier: str) -> Column:
-    """Calendar months from one date to another, whatever their days of the month."""
-    return F.expr(f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})")
+def month_number(column: str) -> Column:
+    """The month of a YYYYMMDD number, counted from January of the year 1, so that months can be subtracted."""
+    year, month, _ = _parts(column)
+    return F.expr(f"{year} * 12 + {month} - 13")
 
 
 def moment(value: str | date | datetime) -> Column:

@@ -34,6 +34,7 @@ TYPES = ("bigint", "double", "string")
 # Quantifiers are possessive, so that no line can make a pattern backtrack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_PLAIN_WHOLE = r"\A *+[+-]?[0-9]++(?:\.0*+)? *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -66,16 +67,13 @@ def to_double(text: str) -> Column:
 def to_bigint(text: str) -> Column:
     """The number in a text if it is whole and fits 64 bits, as ``7``, ``7.0`` and ``0.7e1`` do; or null."""
     digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(20, 0)) AS BIGINT)"
-    # The number is whole if taking the nearest integer leaves its significant digits as they were.
+    # A fraction is not cast itself: with a huge negative exponent, that would take minutes.
+    nearest = f"try_cast(IF(abs(try_cast({text} AS DOUBLE)) < 1, '0', {text}) AS DECIMAL(20, 0))"
+    # A number is whole if going to an integer leaves its significant digits as they were.
     return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT)
-        WHEN {text} IS NULL OR {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-        WHEN endswith({text}, '.0') AND length({text}) > 3
-            THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-        WHEN {digits} = '' THEN 0
-        WHEN abs(try_cast({text} AS DOUBLE)) < 1 THEN NULL
-        WHEN {digits} = btrim(string({nearest}), '-0') THEN {nearest}
+        WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN {text} RLIKE r'{_NUMBER}' AND {digits} = btrim(string({nearest}), '-0')
+            THEN try_cast({nearest} AS BIGINT)
     END""")
 
 

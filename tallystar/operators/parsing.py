@@ -19,8 +19,8 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         lines.withColumn("_fields", fields.split_fields("line_text"))
         .withColumns({"field_count": F.size("_fields"), **raw})
         .drop("_fields")
-        .transform(_computed_once)
         .withColumns({column: fields.field_text(column) for column in feed.columns})
+        .transform(_computed_once)
     )
 
 
@@ -91,6 +91,7 @@ def _computed_once(rows: DataFrame) -> DataFrame:
     """Pass rows through a generator that yields each once.
 
     The optimizer pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a line again for every mention of a field. It cannot push one through a generator.
+    would parse a line again for every mention of a field. It cannot push one through a generator. Each
+    side also gets a generated method of its own, which keeps both short enough for the JVM to compile.
     """
     return rows.selectExpr("inline(array(struct(*)))")

@@ -13,7 +13,7 @@ from tallystar.sources.store import Transaction
 
 def update_where(transaction: Transaction, table: str, condition: Column, values: Mapping[str, Column]) -> None:
     """Set columns to new ``values`` in the rows that meet the condition."""
-    if not transaction.manifest.paths[table]:
+    if not transaction.has_files(table):
         return
     files = _files_of(transaction, table, _with_file(transaction, table).where(condition))
     if files:
@@ -36,7 +36,7 @@ def replace_keys(
     ``keys`` has one row per key and defaults to ``rows``, which makes this an upsert. It is read more than
     once, so it should be a stored table. Null keys match each other.
     """
-    if transaction.manifest.paths.get(table):
+    if transaction.has_files(table):
         keys = (rows if keys is None else keys).select(*on)
         affected = lookup(_with_file(transaction, table), keys, on, "left_semi", nulls_match=True)
         files = _files_of(transaction, table, affected)

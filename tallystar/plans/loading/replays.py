@@ -24,7 +24,7 @@ from tallystar.plans.loading.staging import LOADED_FILES, REFUSED_FILES, create_
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star
 from tallystar.plans.loading.warehouse import load_warehouse
 from tallystar.session import side_by_side
-from tallystar.sources.archive import Replay
+from tallystar.sources.archive import Replay, archive_landing, feed_files
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import empty_frame, small_frame, union_all
 from tallystar.sources.landing import Landing
@@ -32,6 +32,19 @@ from tallystar.sources.scratch import scratch_folder
 from tallystar.sources.store import Snapshot, Store
 
 
+def landing_inventory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Scan a landing folder into a new archive, and list its feed files with their lines and bytes of text.
+
+    On a replay, this proves that the archive gives back every file whole.
+    """
+    archive = archive_landing(spark, Replay(Dataset(spark, data_dir)).deliver(), out).snapshot()
+    sizes = archive.read("landed_lines").groupBy("file_id").agg(
+        F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text)) AS text_bytes")
+    )
+    files = feed_files(archive.read("landed_files")).join(sizes, "file_id", "left")
+    return files.select("feed", "file_name", "line_count", "text_bytes").fillna(0)
+
+
 def _ingest(dataset: Dataset, feed: Feed, out: str | None) -> DataFrame:
     replay = Replay(dataset, under=feed.name)
     store = stage_files(dataset.spark, replay.deliver(), out, feeds=[feed], arrivals=replay.arrivals)

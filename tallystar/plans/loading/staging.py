@@ -151,7 +151,7 @@ class Intake:
         }
 
     def _not_consumed(self) -> dict[Feed, list[Entry]]:
-        if not self._transaction.manifest.paths[LOADED_FILES]:
+        if not self._transaction.has_files(LOADED_FILES):
             return self._listed
         listing = small_frame(
             self._spark,
@@ -187,7 +187,7 @@ class Intake:
                 pieces[feed.name, whole_name(file.name)].append((file.name, file.size, file.modified_ms))
         self.counts = {file: found.get(file, (0, 0)) for file in pieces}
         entries = [(*file, *self.counts[file], self._run_at, pieces[file]) for file in pieces]
-        self._transaction.append(LOADED_FILES, small_frame(self._spark, entries, _LOADED_FILES_SCHEMA).coalesce(1))
+        self._transaction.append(LOADED_FILES, small_frame(self._spark, entries, _LOADED_FILES_SCHEMA))
         log.info("staged %d rows from %d files", sum(rows for rows, _ in self.counts.values()), len(pieces))
 
 

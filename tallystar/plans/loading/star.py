@@ -19,12 +19,16 @@ from tallystar.operators.dimensions import listed_members, new_codes, new_days
 from tallystar.operators.keys import Numbered, number_rows
 from tallystar.operators.validation import loadable, rejects
 from tallystar.session import side_by_side
+from tallystar.sources.database import Database
 from tallystar.sources.dataset import CODES_NOTE
 from tallystar.sources.frames import union_all
 from tallystar.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+#: Where a fact came from. ``source_currency`` keeps the unit of an amount whose currency has no key.
+ORIGIN_COLUMNS = {"source_currency": "string", "file_name": "string", "loaded_at": "timestamp_ntz"}
+
 
 class OnViolation(StrEnum):
     """What a load does about a malformed line or a row that is not sound.
@@ -55,14 +59,11 @@ class LoadOptions:
 
 
 def fact_schema(feed: Feed) -> str:
-    """A new id, the sender's id, the feed's columns with keys for dates and codes, and the row's origin.
-
-    ``source_currency`` keeps the unit of an amount whose currency has no key.
-    """
+    """A new id, the sender's id, the feed's columns with keys for dates and codes, and the row's origin."""
     keys = foreign_keys(feed)
-    columns = [f"{field.name} {'bigint' if field.name in keys else field.type}" for field in feed.fields[1:]]
-    origin = "source_currency string, file_name string, loaded_at timestamp_ntz"
-    return ", ".join([f"{feed.key} bigint", "source_id bigint", *columns, origin])
+    columns = {field.name: "bigint" if field.name in keys else field.type for field in feed.fields[1:]}
+    columns = {feed.key: "bigint", "source_id": "bigint"} | columns | ORIGIN_COLUMNS
+    return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
 
 
 def create_star_tables(transaction: Transaction) -> None:
@@ -159,10 +160,10 @@ def _append_facts(transaction: Transaction, feed: Feed, numbered: Numbered, opti
 
 
 class Star:
-    """The six star tables as of one load."""
+    """The six star tables as of one load, or as they were exported to a database."""
 
-    def __init__(self, snapshot: Snapshot):
-        self.snapshot = snapshot
+    def __init__(self, tables: Snapshot | Database):
+        self.tables = tables
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: object, version: int | None = None) -> Star:
@@ -171,11 +172,11 @@ class Star:
 
     @cached_property
     def dimensions(self) -> dict[Dimension, DataFrame]:
-        return {dimension: self.snapshot.read(dimension.table) for dimension in DIMENSIONS}
+        return {dimension: self.tables.read(dimension.table) for dimension in DIMENSIONS}
 
     def facts(self, feed: Feed, **attributes: str) -> DataFrame:
         """A feed's facts as stored, plus dimension attributes such as ``paid_on="payment_date.fecha"``."""
-        stored = self.snapshot.read(feed.fact_table)
+        stored = self.tables.read(feed.fact_table)
         return facts.with_attributes(stored, feed, self.dimensions, attributes) if attributes else stored
 
     def decoded(self, feed: Feed) -> DataFrame:
@@ -194,7 +195,7 @@ class Star:
             return found.selectExpr(*(f"'{text}' AS {name}" for name, text in labels.items()), "*")
 
         found = [
-            labelled(repeated_keys(self.snapshot.read(table), key), table, key, "primary_key")
+            labelled(repeated_keys(self.tables.read(table), key), table, key, "primary_key")
             for table, key in STAR_KEYS.items()
         ]
         for feed in FEEDS:

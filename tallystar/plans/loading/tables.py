@@ -37,9 +37,7 @@ def build_tables(
     dataset: Dataset, tables: Collection[str], out: str | None, feeds=FEEDS, look_up_codes: bool = False
 ) -> Star:
     """Build some star tables from all staged rows of ``feeds`` in a new store, setting bad rows aside."""
-    with Store(dataset.spark, out).transaction() as transaction:
-        if DATES.table in transaction.tables:
-            raise ValueError(f"{out} holds a star already; build_star extends one without repeating rows")
+    with Store.new(dataset.spark, out).transaction() as transaction:
         options = LoadOptions(OnViolation.QUARANTINE, dataset.codes, look_up_codes)
         extend_star(transaction, {feed: dataset.table(feed.staging_table) for feed in feeds}, options, tables)
     return Star(transaction)
@@ -50,12 +48,12 @@ def dim_date(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 
     A debit date of 0 counts as 1900-01-01. Days that no row mentions are left out.
     """
-    return build_tables(Dataset(spark, data_dir), [DATES.table], out).snapshot.read(DATES.table).drop("dia_semana")
+    return build_tables(Dataset(spark, data_dir), [DATES.table], out).tables.read(DATES.table).drop("dia_semana")
 
 
 def _code_dimension(dataset: Dataset, dimension: CodeDimension, out: str | None) -> DataFrame:
     feeds = [feed for feed, _ in dimension.sources]
-    return build_tables(dataset, [dimension.table], out, feeds).snapshot.read(dimension.table)
+    return build_tables(dataset, [dimension.table], out, feeds).tables.read(dimension.table)
 
 
 def dim_currency(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -206,7 +204,7 @@ def describe_star(star: Star) -> DataFrame:
         )
     stored = [rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()]
     # A row of nulls per table counts for nothing, but makes an empty table show.
-    placeholders = small_frame(star.snapshot.spark, [(name,) for name in tables], "table_name string")
+    placeholders = small_frame(star.tables.spark, [(name,) for name in tables], "table_name string")
     return (
         union_all([*stored, placeholders])
         .groupBy("table_name")

@@ -44,4 +44,4 @@ def load_reconciliation(spark: SparkSession, data_dir: str, out: str | None = No
     """Load both facts from staging and :func:`reconcile` what was stored with what was staged."""
     dataset = Dataset(spark, data_dir)
     star = build_tables(dataset, [DATES.table, *(feed.fact_table for feed in FEEDS)], out)
-    return reconcile(dataset.staging, star.snapshot)
+    return reconcile(dataset.staging, star.tables)

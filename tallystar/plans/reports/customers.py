@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import is_valid_date, months_apart, to_month
+from tallystar.functions.dates import is_valid_date, month_number
 from tallystar.functions.money import as_doubles, total
 from tallystar.model import PAYMENTS
 from tallystar.operators.components import connected_components
@@ -55,15 +55,18 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers who first paid in a month, how many paid in each later month."""
     paying = Dataset(spark, data_dir).payments.where("token_customer IS NOT NULL").where(is_valid_date("payment_date"))
     active = (
-        paying.select("token_customer", to_month("payment_date").alias("month"))
+        paying.select("token_customer", month_number("payment_date").cast("int").alias("month"))
         .distinct()
-        .selectExpr("month", "min(month) OVER (PARTITION BY token_customer) AS cohort_month")
-        .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_after"))
+        .selectExpr("month", "min(month) OVER (PARTITION BY token_customer) AS first_month")
+        .groupBy("first_month", "month")
         .agg(F.expr("count(*) AS active"))
     )
-    # Every customer is active in their first month, so no month has more.
     sized = active.selectExpr(
-        "cohort_month", "months_after", "max(active) OVER (PARTITION BY cohort_month) AS cohort_size", "active"
+        "add_months(DATE '0001-01-01', first_month) AS cohort_month",
+        "month - first_month AS months_after",
+        # Every customer is active in their first month, so no month has more.
+        "max(active) OVER (PARTITION BY first_month) AS cohort_size",
+        "active",
     )
     return sized.selectExpr("*", "active / cohort_size AS retention")
 

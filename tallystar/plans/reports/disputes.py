@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import DEFAULT_DATE, is_valid_date, months_apart, to_actual_day, to_day, to_month
+from tallystar.functions.dates import DEFAULT_DATE, is_valid_date, month_number, to_actual_day, to_day, to_month
 from tallystar.functions.money import as_doubles, is_usable, total
 from tallystar.model import CHARGEBACKS, CURRENCIES, PAYMENTS
 from tallystar.operators.matching import with_dispute_flags
 from tallystar.operators.quantiles import exact_percentiles
 from tallystar.operators.running import Ordering
-from tallystar.operators.validation import dated, loadable, with_default_dates
+from tallystar.operators.validation import loadable, with_default_dates
 from tallystar.sources.dataset import Dataset, last_load_day
 from tallystar.sources.frames import union_all
 
@@ -72,16 +72,16 @@ def chargeback_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed currency and day: money paid, chargebacks debited that day, the net and a running balance."""
     dataset = Dataset(spark, data_dir)
-    days = {PAYMENTS: to_day("payment_date"), CHARGEBACKS: to_actual_day("debit_date")}
+    debited = dataset.chargebacks.where(f"debit_date NOT IN (0, {DEFAULT_DATE})")
+    flows = [(PAYMENTS, dataset.payments, "payment_date", "paid"), (CHARGEBACKS, debited, "debit_date", "debited")]
     daily = union_all(
-        loadable(staged.where(dataset.codes.is_listed(CURRENCIES)), feed)
-        .groupBy("currency_code", days[feed].alias("fecha"))
-        .agg(total().alias("paid" if feed is PAYMENTS else "debited"))
-        for feed, staged in dataset.staging.items()
+        loadable(rows.where(dataset.codes.is_listed(CURRENCIES)), feed)
+        .groupBy("currency_code", F.expr(f"{date_column} AS number"))
+        .agg(total().alias(flow))
+        for feed, rows, date_column, flow in flows
     )
     return (
-        daily.where("fecha IS NOT NULL")
-        .groupBy("currency_code", "fecha")
+        daily.groupBy("currency_code", to_day("number").alias("fecha"))
         .agg(F.expr("coalesce(sum(paid), 0) AS paid"), F.expr("coalesce(sum(debited), 0) AS debited"))
         .selectExpr("*", "paid - debited AS net", f"sum(paid - debited) {_BY_DAY} AS balance")
         .withColumns(as_doubles("paid", "debited", "net", "balance"))
@@ -198,8 +198,8 @@ def chargeback_vintages(spark: SparkSession, data_dir: str, months: int = 6) ->
     )
     disputed_by_age = ", ".join(f"count_if(age <= {age})" for age in range(months + 1))
     disputes = (
-        dated(chargebacks, "notified_on", "notification_date")
-        .withColumn("age", months_apart("notified_on", "payment_month"))
+        chargebacks.where(is_valid_date("notification_date"))
+        .withColumn("age", month_number("notification_date") - month_number("payment_date"))
         .where(f"age BETWEEN 0 AND {months}")
         .groupBy(*vintage, "chargebacks_id")
         .agg(F.expr("min(age) AS age"))

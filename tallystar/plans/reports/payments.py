@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import calendar_parts, to_day, to_month
 from tallystar.functions.money import as_doubles, is_usable, total
-from tallystar.model import CURRENCIES, DATES, GATEWAYS, METHODS, PAYMENTS
+from tallystar.model import CODE_DIMENSIONS, CURRENCIES, DATES, GATEWAYS, METHODS, PAYMENTS
 from tallystar.operators.dimensions import listed_members, new_days
 from tallystar.operators.facts import summarize, with_date_keys, with_fixed_code_keys
 from tallystar.operators.joins import lookup
@@ -17,7 +17,7 @@ from tallystar.operators.quantiles import exact_percentiles
 from tallystar.operators.running import Ordering, number_blocks
 from tallystar.operators.validation import dated, loadable
 from tallystar.sources.dataset import Dataset, last_load_day
-from tallystar.sources.frames import empty_frame
+from tallystar.sources.frames import empty_frame, union_all
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 
@@ -51,24 +51,31 @@ def payments_cube(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Payments, different customers and amount per currency, for every subset of year, gateway and method.
 
     ``totalled`` adds 4, 2 and 1 for a totalled year, gateway and method, which tells a total from a null
-    group. Rows are condensed per customer before they are multiplied by the eight subsets.
+    group.
     """
     dataset = Dataset(spark, data_dir)
-    codes = [dataset.codes.text(dimension) for dimension in (CURRENCIES, GATEWAYS, METHODS)]
-    per_customer = (
-        loadable(dataset.payments, PAYMENTS)
-        .groupBy(*codes, F.expr("payment_date DIV 10000 AS anio"), "token_customer")
-        .agg(F.expr("count(*) AS payments"), total().alias("amount"))
-    )
     axes = ["anio", "gateway_code", "payment_method"]
-    subsets = [["currency_code", *subset] for size in range(4) for subset in combinations(axes, size)]
-    cube = per_customer.groupingSets(subsets, "currency_code", *axes).agg(
-        F.expr("int(grouping_id()) AS totalled"),
-        F.expr("sum(payments) AS payments"),
-        F.expr("count(DISTINCT token_customer) AS customers"),
-        F.expr("double(sum(amount)) AS amount"),
+    rows = loadable(dataset.payments, PAYMENTS).selectExpr("*", "payment_date DIV 10000 AS anio")
+    rows = rows.withColumns({dimension.column: dataset.codes.text(dimension) for dimension in CODE_DIMENSIONS})
+    subsets = [["currency_code", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+
+    def by_subset(condensed: DataFrame, *measures: str) -> DataFrame:
+        grouped = condensed.groupingSets(subsets, "currency_code", *axes)
+        return grouped.agg(*map(F.expr, ["int(grouping_id()) AS totalled", *measures]))
+
+    # Grouping sets copy each row eight times. Sums need only a row per cell, and customers need no sums.
+    cells = rows.groupBy("currency_code", *axes).agg(F.expr("count(*) AS payments"), total().alias("amount"))
+    sums = by_subset(cells, "sum(payments) AS payments", "sum(amount) AS amount")
+    visits = rows.select("currency_code", *axes, "token_customer").distinct()
+    cube = (
+        union_all([sums, by_subset(visits, "count(DISTINCT token_customer) AS customers")])
+        .groupBy("currency_code", "totalled", *axes)
+        .agg(
+            F.expr("sum(payments) AS payments"),
+            F.expr("coalesce(sum(customers), 0) AS customers"),
+            F.expr("double(sum(amount)) AS amount"),
+        )
     )
-    cube = cube.select("currency_code", "totalled", *axes, "payments", "customers", "amount")
     return Store(spark, out).write("payments_cube", cube)
 
 

@@ -41,7 +41,7 @@ def merge_rows(transaction: Transaction, feed: Feed, rows: DataFrame) -> DataFra
 def _write_newer(transaction: Transaction, feed: Feed, offered: DataFrame) -> DataFrame:
     # Corrections are mostly to recent rows. With quarters in files of their own, older ones stay untouched.
     quarter = F.expr("trunc(date(loaded_at), 'quarter')")
-    if not transaction.manifest.paths[feed.name]:
+    if not transaction.has_files(feed.name):
         stored = transaction.append(feed.name, offered.select(feed.key, "version.*"), apart_by=quarter)
         return stored.selectExpr(feed.key, "'inserted' AS outcome")
 

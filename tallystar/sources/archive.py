@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tallystar.model import FEEDS, Feed
 from tallystar.sources.dataset import SCHEMAS, Dataset
-from tallystar.sources.frames import empty_frame, small_frame
-from tallystar.sources.landing import SUFFIX, piece_name, whole_name
+from tallystar.sources.frames import small_frame
+from tallystar.sources.landing import SUFFIX, piece_name, read_text, uri_decoded, whole_name
 from tallystar.sources.paths import Entry, SharedPath
-from tallystar.sources.scratch import materialize, scratch_folder
+from tallystar.sources.scratch import scratch_folder
+from tallystar.sources.store import Store
 
 
 def feed_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -36,6 +37,48 @@ def feed_lines(dataset: Dataset, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return dataset.table("landed_lines").join(files, "file_id", "left_semi").select("file_id", "line_text")
 
 
+def archive_landing(spark: SparkSession, landing: object, out: object | None = None) -> Store:
+    """Keep every file under a landing root, feed file or not, in a new archive that the audits can read.
+
+    A file system remembers only when a file was modified, so that time also stands for ``landed_at``.
+    """
+    root = SharedPath(spark, landing)
+    files: dict[tuple[str, str], tuple] = {}
+    pieces: dict[SharedPath, int] = {}
+    for folder, entry in sorted(_walk(root), key=lambda found: found[1].modified_ms):
+        place = (str(folder).removeprefix(str(root)).lstrip("/"), whole_name(entry.name))
+        modified = datetime.fromtimestamp(entry.modified_ms / 1000, UTC).replace(tzinfo=None)
+        pieces[folder / entry.name] = files.setdefault(place, (len(files) + 1, *place, modified, modified))[0]
+
+    store = Store.new(spark, out)
+    with store.transaction() as transaction:
+        transaction.append("landed_files", small_frame(spark, files.values(), SCHEMAS["landed_files"]))
+        transaction.create("landed_lines", SCHEMAS["landed_lines"])
+        if pieces:
+            transaction.append("landed_lines", _numbered_lines(spark, pieces))
+    return store
+
+
+def _walk(folder: SharedPath) -> Iterator[tuple[SharedPath, Entry]]:
+    for entry in folder.entries():
+        if not entry.is_hidden:
+            yield from [(folder, entry)] if entry.is_file else _walk(folder / entry.name)
+
+
+def _numbered_lines(spark: SparkSession, file_ids: dict[SharedPath, int]) -> DataFrame:
+    owners = small_frame(spark, [(str(path), key) for path, key in file_ids.items()], "path string, file_id bigint")
+    lines = read_text(spark, list(file_ids)).selectExpr(
+        f"{uri_decoded('_metadata.file_path')} AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value",
+    )
+    # Tasks do not get the blocks of a file in order, so ids rise through a file only after this sort.
+    in_order = lines.join(owners, "path", "left").orderBy("file_id", "path", "block", "place")
+    file_id = "coalesce(file_id, raise_error(concat('not in the listing: ', path))) AS file_id"
+    return in_order.selectExpr("monotonically_increasing_id() AS line_id", file_id, "value AS line_text")
+
+
 class Replay:
     """Delivers archived files into a new landing folder, with their own names and modification times.
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,10 @@ class Database:
     #: The most connections that a read or a write opens at a time.
     connections: int = 8
 
+    def create(self, table: str, like: DataFrame) -> None:
+        """Create a table with the columns of a frame, unless it exists."""
+        self._write(table, like.limit(0), append_id=0)
+
     def append(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
         """Add rows exactly once, creating the table on first use. Returns their number.
 
@@ -39,21 +43,16 @@ class Database:
         The stored rows are therefore counted, and an append with the wrong count is taken back and done
         again. NaN and infinite numbers, which many databases refuse, are stored as null.
         """
+        self.create(table, rows)
         expected = rows.count()
-        doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
-        finite = {name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in doubles}
-        rows = rows.withColumns({**finite, _SLICE: F.expr(f"int(monotonically_increasing_id() % {_SLICES})")})
         for _ in range(attempts):
-            append_id = secrets.randbits(63)
-            marked = rows.withColumn(_APPEND, F.expr(f"{append_id}L"))
-            self._write(table, marked.limit(0))
-            stored = None
+            append_id, stored = secrets.randbits(63), None
             try:
-                self._write(table, marked)
-                stored = self._count(table, append_id)
+                self._write(table, rows, append_id)
+                stored = self._execute(f'SELECT COUNT(*) FROM {table} WHERE "{_APPEND}" = {append_id}')
             finally:
                 if stored != expected:
-                    self._take_back(table, append_id)
+                    self._execute(f'DELETE FROM {table} WHERE "{_APPEND}" = {append_id}')
             if stored == expected:
                 return expected
             log.warning("%s received %d rows instead of %d; appending again", table, stored, expected)
@@ -65,32 +64,31 @@ class Database:
         rows = self.spark.read.jdbc(self.url, table, _SLICE, 0, _SLICES, self.connections, properties=properties)
         return rows.drop(_APPEND, _SLICE)
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        rows.write.jdbc(self.url, table, mode="append", properties=properties)
-
-    def _count(self, table: str, append_id: int) -> int:
-        with self._statement() as (statement, quote):
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {quote}{_APPEND}{quote} = {append_id}")
-            result.next()
-            return result.getLong(1)
+    def highest(self, table: str, column: str) -> int:
+        """The greatest value of an integer column; 0 for an empty table."""
+        return self._execute(f'SELECT MAX("{column}") FROM {table}')
 
-    def _take_back(self, table: str, append_id: int) -> None:
-        with self._statement() as (statement, quote):
-            statement.executeUpdate(f"DELETE FROM {table} WHERE {quote}{_APPEND}{quote} = {append_id}")
+    def _write(self, table: str, rows: DataFrame, append_id: int) -> None:
+        doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
+        columns = {name: f"IF(abs({name}) < double('inf'), {name}, NULL)" for name in doubles}
+        columns |= {_APPEND: f"{append_id}L", _SLICE: f"int(monotonically_increasing_id() % {_SLICES})"}
+        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        marked = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+        marked.write.jdbc(self.url, table, mode="append", properties=properties)
 
-    @contextmanager
-    def _statement(self) -> Iterator[tuple]:
-        """A JDBC statement, and the mark that the database puts around a column name."""
+    def _execute(self, sql: str) -> int:
+        """Run one statement that has its column names in double quotes. Returns its number, or rows changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
-        finally:
-            connection.close()
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            statement = connection.createStatement()
+            if not statement.execute(sql.replace('"', connection.getMetaData().getIdentifierQuoteString())):
+                return statement.getUpdateCount()
+            with closing(statement.getResultSet()) as result:
+                result.next()
+                return result.getLong(1)
 
 
 def in_process_database(spark: SparkSession) -> Database:

@@ -1,4 +1,4 @@
-"""Small frames from settings and listings, and unions of many frames."""
+"""Making small frames, and bringing frames into one shape."""
 
 from __future__ import annotations
 
@@ -22,7 +22,17 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+
+
+def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows in a table's shape: columns matched by name and cast to its types, and null where they are lacking."""
+    unknown = sorted(set(rows.columns).difference(schema.names))
+    if unknown:
+        raise ValueError(f"the table has no columns {unknown}")
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
+    return rows.to(schema.toNullable())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
@@ -14,6 +15,8 @@ from tallystar.session import settings
 from tallystar.sources.frames import empty_frame
 from tallystar.sources.paths import Entry, SharedPath
 
+log = logging.getLogger(__name__)
+
 SUFFIX = ".csv"
 
 # A file that is too large to be written in one go may land in pieces, each with this in front of its name.
@@ -39,15 +42,11 @@ class Landing:
         self.root = SharedPath(spark, root)
 
     def feed_files(self, feed: Feed) -> list[Entry]:
-        """The feed's files; none if its folder is missing.
-
-        As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that is not ready.
-        """
-        return [
-            entry
-            for entry in (self.root / feed.name).entries()
-            if entry.is_file and entry.name.endswith(SUFFIX) and not entry.name.startswith(("_", "."))
-        ]
+        """The feed's files; none if its folder is missing."""
+        files = [file for file in (self.root / feed.name).entries() if file.is_file and file.name.endswith(SUFFIX)]
+        if hidden := [file.name for file in files if file.is_hidden]:
+            log.warning("%s: %s are hidden from Spark, and wait until they are renamed", feed.name, hidden)
+        return [file for file in files if not file.is_hidden]
 
     def read(self, feed: Feed, files: Sequence[Entry] | None = None) -> DataFrame:
         """``file_name`` and ``line_text`` of the given files, or of all the feed's files.
@@ -58,10 +57,7 @@ class Landing:
         files = self.feed_files(feed) if files is None else files
         if not files:
             return empty_frame(self.spark, "file_name string, line_text string")
-        paths = [(self.root / feed.name / file.name).pattern for file in files]
-        # These are files, not folders to walk, so a listing job pays off only for very many.
-        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
-            return _with_file_name(self.spark.read.text(paths))
+        return _with_file_name(read_text(self.spark, [self.root / feed.name / file.name for file in files]))
 
     def stream(self, feed: Feed, max_bytes_per_batch: str | None = None) -> DataFrame:
         """Like :meth:`read`, as a stream that takes each file name once."""
@@ -84,14 +80,22 @@ class Landing:
             (self.root / feed.name / file.name).move_to(folder / feed.name / file.name)
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    """:func:`whole_name` for each line. Spark reports file names as they stand in a URI."""
+def read_text(spark: SparkSession, files: Sequence[SharedPath]) -> DataFrame:
+    """The lines of the files, as ``value``."""
+    # These are files, not folders to walk, so a listing job pays off only for very many.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
+        return spark.read.text([file.pattern for file in files])
 
-    def decoded(name: str) -> str:
-        return f"IF(contains({name}, '%'), coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}), {name})"
 
-    whole = decoded(f"regexp_replace(name, '{_PIECE}', '')")
-    return text.select(F.expr(f"{decoded('_metadata.file_name')} AS name"), "value").selectExpr(
+def uri_decoded(text: str) -> str:
+    """SQL that undoes percent-encoding. Spark reports file names and paths as they stand in a URI."""
+    return f"IF(contains({text}, '%'), coalesce(try_url_decode(replace({text}, '+', '%2B')), {text}), {text})"
+
+
+def _with_file_name(text: DataFrame) -> DataFrame:
+    """:func:`whole_name` for each line."""
+    whole = uri_decoded(f"regexp_replace(name, '{_PIECE}', '')")
+    return text.selectExpr(f"{uri_decoded('_metadata.file_name')} AS name", "value").selectExpr(
         f"IF(startswith(name, 'piece-') AND name RLIKE '{_PIECE}', {whole}, name) AS file_name",
         "value AS line_text",
     )

@@ -17,6 +17,11 @@ class Entry:
     size: int
     modified_ms: int
 
+    @property
+    def is_hidden(self) -> bool:
+        """Spark reads nothing whose name starts like this, since it marks files that are not ready."""
+        return self.name.startswith(("_", "."))
+
 
 class SharedPath:
     """A file or folder that every machine of the cluster sees. It offers no way to delete."""

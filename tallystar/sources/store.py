@@ -23,8 +23,9 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallystar.sources.frames import empty_frame
+from tallystar.sources.frames import empty_frame, fit_to
 from tallystar.sources.paths import SharedPath
 from tallystar.sources.scratch import scratch_folder
 
@@ -64,6 +65,10 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self.manifest.schemas)
 
+    def has_files(self, table: str) -> bool:
+        """False if the table is absent or was never written to. Asking costs no Spark job."""
+        return bool(self.manifest.paths.get(table))
+
     def read(self, table: str, only: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those in ``only`` some of its paths."""
         if table not in self.manifest.schemas:
@@ -95,7 +100,7 @@ class Transaction(Snapshot):
         Rows that differ in ``apart_by`` go to different files, so that they can be replaced separately.
         """
         self.create(table, rows.schema.toNullable().toDDL())
-        rows = self._fit(table, rows)
+        rows = fit_to(rows, StructType.fromDDL(self.manifest.schemas[table]))
         path = self._new_path(table)
         if apart_by is None:
             writer = rows.write
@@ -144,13 +149,6 @@ class Transaction(Snapshot):
     def _new_path(self, table: str) -> str:
         return f"{table}/{self.manifest.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _fit(self, table: str, rows: DataFrame) -> DataFrame:
-        schema = self.read(table, []).schema
-        unknown = sorted(set(rows.columns).difference(schema.names))
-        if unknown:
-            raise ValueError(f"table {table!r} has no columns {unknown}")
-        return rows.to(schema.toNullable())
-
 
 class Store:
     """The tables under ``root``, or under a new scratch folder if no root is given."""
@@ -159,6 +157,14 @@ class Store:
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark, "store"))
 
+    @classmethod
+    def new(cls, spark: SparkSession, root: object | None = None) -> Store:
+        """A store for a job that starts from nothing, and would repeat rows in one that has tables."""
+        store = cls(spark, root)
+        if store.versions():
+            raise FileExistsError(f"{store.root} holds tables already; this job needs a new folder")
+        return store
+
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
         names = (self.root / MANIFESTS).names()
@@ -176,6 +182,22 @@ class Store:
         with self.transaction() as transaction:
             return transaction.replace(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have fragmented into files of a good size."""
+        with self.transaction() as transaction:
+            transaction.replace(table, transaction.read(table).hint("rebalance"))
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last versions needs, for a retention policy to act on.
+
+        The folders of a job that is still running are among them, so ask between runs.
+        """
+        manifests = [self._manifest(version) for version in self.versions()[-keep_versions:]]
+        paths = [path for manifest in manifests for paths in manifest.paths.values() for path in paths]
+        used = {tuple(path.split("/")[:2]) for path in paths}
+        folders = [(table, name) for table in self.snapshot().tables for name in (self.root / table).names()]
+        return [str(self.root / table / name) for table, name in folders if (table, name) not in used]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them together if the block ends without an error."""

@@ -63,6 +63,6 @@ def start_alerts(
 
 def stream_customer_alerts(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
     """Backfill :func:`start_alerts` from staging: the customers with three disputes notified within 30 days."""
-    store, chargebacks = Store(spark, out), Dataset(spark, data_dir).chargebacks
+    store, chargebacks = Store.new(spark, out), Dataset(spark, data_dir).chargebacks
     backfill({CHARGEBACKS: chargebacks}, lambda streams: start_alerts(streams[CHARGEBACKS], store), waves)
     return store.read(WATCH_LIST)

@@ -23,16 +23,6 @@ def staging_stream(spark: SparkSession, folder: object, feed: Feed) -> DataFrame
     return reader.parquet(SharedPath(spark, folder).pattern, recursiveFileLookup=True)
 
 
-def merged(streams: Streams) -> DataFrame:
-    """Several feeds as one stream with a ``feed`` column, so that one batch holds rows of them all."""
-    return union_all(rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in streams.items())
-
-
-def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's rows of a :func:`merged` batch."""
-    return batch.where(f"feed = '{feed.name}'").select(*feed.columns, "loaded_at")
-
-
 def backfill(staging: Mapping[Feed, DataFrame], start: Callable[[Streams], StreamingQuery], waves: int = 3) -> None:
     """Feed staging tables to a streaming job in ``loaded_at`` order, in waves of about equal size.
 

@@ -106,6 +106,6 @@ def linked_chargebacks(stored: Snapshot) -> DataFrame:
 
 def stream_chargeback_match(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
     """Backfill :func:`start_linking` from staging, and return the :func:`linked_chargebacks`."""
-    store = Store(spark, out)
+    store = Store.new(spark, out)
     backfill(Dataset(spark, data_dir).staging, lambda streams: start_linking(streams, store), waves)
     return linked_chargebacks(store.snapshot())

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import moment
@@ -17,10 +18,9 @@ from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
 from tallystar.sources.landing import Landing
-from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store, Transaction
 from tallystar.streaming.batches import start_into_store
-from tallystar.streaming.inbox import Streams, backfill, merged, rows_of
+from tallystar.streaming.inbox import Streams, backfill
 
 
 def start_ingest(landing: object, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -47,7 +47,7 @@ def stream_ingest_once(spark: SparkSession, data_dir: str, out: str | None = Non
 
     Returns rows, different ids and a checksum of amounts per staged file.
     """
-    store = Store(spark, out)
+    store = Store.new(spark, out)
     for landing in Replay(Dataset(spark, data_dir)).waves(waves):
         for query in start_ingest(landing, store):
             query.awaitTermination()
@@ -57,7 +57,7 @@ def stream_ingest_once(spark: SparkSession, data_dir: str, out: str | None = Non
 def start_star_load(
     streams: Streams, store: Store, options: LoadOptions = LoadOptions(), every: str | None = None
 ) -> StreamingQuery:
-    """Add both feeds' staged rows to the star as they arrive.
+    """Add both feeds' rows to the warehouse's staging tables and its star as they arrive.
 
     The feeds share their dimensions, and two queries would race to give out keys. So they run as one.
     """
@@ -65,15 +65,17 @@ def start_star_load(
         create_star_tables(transaction)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch, "batch", store.spark)
-        extend_star(transaction, {feed: rows_of(batch, feed) for feed in FEEDS}, options)
+        columns = {feed.staging_table: [*feed.columns, "loaded_at"] for feed in FEEDS}
+        staged = transaction.append_split(batch, F.col("staging_table"), columns)
+        extend_star(transaction, {feed: staged[feed.staging_table] for feed in FEEDS}, options)
 
-    return start_into_store(merged(streams), store, "star_load", load, every)
+    both = union_all(streams[feed].withColumn("staging_table", F.lit(feed.staging_table)) for feed in FEEDS)
+    return start_into_store(both, store, "star_load", load, every)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
     """Backfill :func:`start_star_load` from staging. Returns the stored facts per feed, day and currency."""
-    dataset, store = Dataset(spark, data_dir), Store(spark, out)
+    dataset, store = Dataset(spark, data_dir), Store.new(spark, out)
     options = LoadOptions(OnViolation.QUARANTINE, dataset.codes)
     backfill(dataset.staging, lambda streams: start_star_load(streams, store, options), waves)
     star = Star(store.snapshot())

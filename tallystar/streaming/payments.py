@@ -50,7 +50,7 @@ def start_daily_totals(payments: DataFrame, store: Store, every: str | None = No
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
     """Backfill :func:`start_daily_totals` from staging, and return the stored totals."""
-    store, payments = Store(spark, out), Dataset(spark, data_dir).payments
+    store, payments = Store.new(spark, out), Dataset(spark, data_dir).payments
     backfill({PAYMENTS: payments}, lambda streams: start_daily_totals(streams[PAYMENTS], store), waves)
     return store.read(DAILY_TOTALS)
 
@@ -81,6 +81,6 @@ def stream_deduplicate_payments(
     spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3
 ) -> DataFrame:
     """Backfill :func:`start_deduplication` from staging, and return the payments that it passed on."""
-    store, payments = Store(spark, out), Dataset(spark, data_dir).payments
+    store, payments = Store.new(spark, out), Dataset(spark, data_dir).payments
     backfill({PAYMENTS: payments}, lambda streams: start_deduplication(streams[PAYMENTS], store), waves)
     return store.read(UNIQUE_PAYMENTS)
