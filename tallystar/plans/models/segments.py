@@ -46,8 +46,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 4, see
     Segments are numbered from 1, from those who pay least often to those who pay most often.
     """
     customers = materialize(customer_features(Dataset(spark, data_dir).payments), "customers")
-    count, *deviations = customers.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    if not count:
+    deviations = customers.agg(*map(F.stddev_pop, FEATURES)).first()
+    if not any(deviations):
         return customers.withColumn("segment", F.lit(1))
     scaled = ", ".join(f"{feature} / {deviation or 1}D" for feature, deviation in zip(FEATURES, deviations))
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
