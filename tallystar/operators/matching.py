@@ -122,9 +122,8 @@ def reversed_payments(payments: DataFrame, chargebacks: DataFrame, max_days: int
     """
     same_money = ["token_customer", "currency_code", "magnitude"]
     rows = matchable(payments, PAYMENTS)
-    reversals = rows.where(IS_REVERSAL).selectExpr(
-        "payment_id AS refund_id", "token_customer", "paid_on AS day", "currency_code", "amount", "abs(amount) AS magnitude"
-    )
+    reversals = rows.where(IS_REVERSAL).selectExpr("payment_id AS refund_id", *MATCH_KEY, "abs(amount) AS magnitude")
+    reversals = reversals.withColumnRenamed("paid_on", "day")
     charges = rows.where(f"NOT {IS_REVERSAL}").selectExpr(*MATCH_KEY, "payment_id", "false AS disputed")
     disputes = with_match_key(chargebacks).selectExpr(*MATCH_KEY, "bigint(NULL) AS payment_id", "true AS disputed")
     earlier = charges.union(disputes).withColumnsRenamed({"paid_on": "day", "amount": "magnitude"})

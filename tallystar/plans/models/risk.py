@@ -103,9 +103,10 @@ def fraud_classifier(
     store = Store(spark, out)
     rows = (
         dated(Dataset(spark, data_dir).chargebacks, "notified_on", "notification_date")
-        .withColumn("days", F.datediff("notified_on", to_day("payment_date")))
+        .withColumn("delay", F.datediff("notified_on", to_day("payment_date")))
         # A delay below zero or beyond two years comes from a mistyped date.
-        .selectExpr("chargebacks_id", "notified_on", "is_fraud", "currency_code", "amount", "IF(days BETWEEN 0 AND 730, days, NULL) AS delay")
+        .withColumn("delay", F.expr("IF(delay BETWEEN 0 AND 730, delay, NULL)"))
+        .select("chargebacks_id", "notified_on", "is_fraud", "currency_code", "amount", "delay")
     )
     is_scored = f"notified_on >= DATE '{score_from}'"
     FRAUD_MODEL.train(store, rows.where(f"NOT ({is_scored}) AND is_fraud IN ('t', 'f')"), "is_fraud = 't'")
@@ -125,7 +126,7 @@ def payment_dispute_scores(
     def flagged(period: str) -> DataFrame:
         return with_dispute_flags(dataset.payments.where(period), dataset.chargebacks.where(period))
 
-    history = flagged(f"payment_date < {score_from:%Y%m%d}").drop("payment_id", "loaded_at")
+    history = flagged(f"payment_date < {score_from:%Y%m%d}").drop("payment_id", "payment_date", "loaded_at")
     DISPUTE_MODEL.train(store, history, "disputed")
     scored = DISPUTE_MODEL.score(store, flagged(f"payment_date >= {score_from:%Y%m%d}"), "dispute_probability")
     return scored.select("payment_id", "paid_on", "amount", "disputed", "dispute_probability")

@@ -18,17 +18,14 @@ FEATURES = ("log_payments", "relative_size", "log_span")
 
 def customer_features(payments: DataFrame) -> DataFrame:
     """Per token, on a log scale: how often it paid, how much against its currencies' means, and for how long."""
-    per_currency = (
-        attributable(payments.where("amount > 0").where(is_usable()))
-        .groupBy("token_customer", "currency_code")
-        .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("sum(ln(amount)) AS log_sum"),
-            F.expr("min(paid_on) AS first_paid"),
-            F.expr("max(paid_on) AS last_paid"),
-        )
+    charges = attributable(payments.where("amount > 0").where(is_usable()))
+    usual = charges.groupBy("currency_code").agg(F.expr("avg(ln(amount)) AS usual_size"))
+    per_currency = charges.groupBy("token_customer", "currency_code").agg(
+        F.expr("count(*) AS payments"),
+        F.expr("sum(ln(amount)) AS log_sum"),
+        F.expr("min(paid_on) AS first_paid"),
+        F.expr("max(paid_on) AS last_paid"),
     )
-    usual = attributable(payments.where("amount > 0").where(is_usable())).groupBy("currency_code").agg(F.expr("avg(ln(amount)) AS usual_size"))
     return (
         lookup(per_currency, usual, ["currency_code"])
         .groupBy("token_customer")

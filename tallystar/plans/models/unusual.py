@@ -11,6 +11,7 @@ from tallystar.functions.money import log_size
 from tallystar.model import GATEWAYS, METHODS, CodeDimension
 from tallystar.operators.joins import lookup
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.scratch import materialize
 
 _CUSTOMER = ["token_customer", "currency_code"]
 _SIGNALS = ("amount", "method", "gateway", "timing")
@@ -18,6 +19,8 @@ _SIGNALS = ("amount", "method", "gateway", "timing")
 #: The habits of all customers in a currency count as this many payments of each one.
 _PRIOR = 3
 
+_ROWS_PER_SALT = 20_000
+
 
 def _slot(dimension: CodeDimension, codes: ListedCodes) -> tuple[Column, int]:
     """A code's place in a profile, and the number of places: unlisted codes, each listed one, and null."""
@@ -48,12 +51,8 @@ def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) ->
         count(*) AS payments, count(size) AS sized, sum(size) AS sizes, sum(size * size) AS squares,
         datediff(max(paid_on), min(paid_on)) AS span, {", ".join(counters)}
     )""")
-    identified = rows.dropna(subset=_CUSTOMER)
-    per_day = identified.groupBy(*_CUSTOMER, "paid_on").agg(F.expr("count(*) - 1 AS others_that_day"))
-    rows_with_pace = lookup(rows, per_day, [*_CUSTOMER, "paid_on"])
-    compared = lookup(rows_with_pace, identified.groupBy(_CUSTOMER).agg(profile.alias("own")), _CUSTOMER)
-    everyone = rows.groupBy("currency_code").agg(profile.alias("usual"))
-    compared = lookup(compared, everyone, ["currency_code"], nulls_match=True)
+    everyone = materialize(rows.groupBy("currency_code").agg(profile.alias("usual")), "usual-habits")
+    compared = lookup(_with_own_habits(rows, profile), everyone, ["currency_code"], nulls_match=True)
 
     scores = [f"{signal}_score" for signal in _SIGNALS]
     strongest = ", ".join(f"({signal}_score AS score, '{signal}' AS signal)" for signal in _SIGNALS)
@@ -71,14 +70,34 @@ def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) ->
     )
 
 
+def _with_own_habits(rows: DataFrame, profile: Column) -> DataFrame:
+    """Add ``others_that_day`` and the customer's profile as ``own``.
+
+    A busy customer's profile is copied once per :data:`_ROWS_PER_SALT` payments, and each payment joins
+    one of the copies, so no task gets them all.
+    """
+    identified = rows.dropna(subset=_CUSTOMER)
+    salts = f"1 + sum(count) OVER (PARTITION BY {', '.join(_CUSTOMER)}) DIV {_ROWS_PER_SALT} AS salts"
+    per_day = identified.groupBy(*_CUSTOMER, "paid_on").count()
+    per_day = per_day.selectExpr(*_CUSTOMER, "paid_on", "IF(paid_on IS NULL, 0, count - 1) AS others_that_day", salts)
+    profiles = identified.groupBy(_CUSTOMER).agg(profile.alias("own"))
+    copies = profiles.selectExpr("*", f"explode(sequence(0, own.payments DIV {_ROWS_PER_SALT})) AS salt")
+    salted = lookup(rows, per_day, [*_CUSTOMER, "paid_on"], nulls_match=True)
+    # Rows without a customer match no profile, so they may go anywhere.
+    salted = salted.selectExpr("*", f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(salts, {2**20})) AS salt")
+    return lookup(salted, copies, [*_CUSTOMER, "salt"])
+
+
 def _with_amount_score(rows: DataFrame) -> DataFrame:
     """The surprise of a log amount under a Student t with four degrees of freedom, which forgives outliers."""
-    weight = f"(coalesce(own.sized - 1, 0) + {_PRIOR})"
-    return rows.selectExpr(
-        "*",
-        f"(coalesce(own.sizes - size, 0) + {_PRIOR} * try_divide(usual.sizes, usual.sized)) / {weight} AS mean",
-        f"(coalesce(own.squares - size * size, 0) + {_PRIOR} * try_divide(usual.squares, usual.sized)) / {weight} AS square",
-    ).selectExpr("*", "coalesce(2.5 * log1p(pow(size - mean, 2) / greatest(square - mean * mean, 0.01) / 4), 0) AS amount_score")
+
+    def blended(moment: str, own_part: str) -> str:
+        prior = f"{_PRIOR} * try_divide(usual.{moment}, usual.sized)"
+        return f"(coalesce(own.{moment} - {own_part}, 0) + {prior}) / (coalesce(own.sized - 1, 0) + {_PRIOR})"
+
+    moments = [f"{blended('sizes', 'size')} AS mean", f"{blended('squares', 'size * size')} AS square"]
+    distance = "pow(size - mean, 2) / greatest(square - mean * mean, 0.01)"
+    return rows.selectExpr("*", *moments).selectExpr("*", f"coalesce(2.5 * log1p({distance} / 4), 0) AS amount_score")
 
 
 def _surprise(habit: str) -> str:

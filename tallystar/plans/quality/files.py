@@ -95,7 +95,8 @@ def landed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare_with_staging(landed: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
     # History dwarfs a delivery. Narrowed to the delivered ids first, it is scanned but hardly shuffled.
-    related = lookup(staged, landed.select(feed.key).distinct(), [feed.key], "left_semi").select(feed.columns).distinct()
+    delivered = landed.select(feed.key).distinct()
+    related = lookup(staged, delivered, [feed.key], "left_semi").select(feed.columns).distinct()
     ids = related.groupBy(feed.key).agg(F.expr("count(*) > 0 AS is_known"))
     compared = lookup(landed, related.selectExpr("*", "true AS is_repeat"), feed.columns, nulls_match=True)
     return lookup(compared, ids, [feed.key]).selectExpr(

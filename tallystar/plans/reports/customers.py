@@ -26,9 +26,7 @@ def attributable(rows: DataFrame) -> DataFrame:
 def top_customers(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """The most valuable customers per year and currency, after their chargebacks. Ties go by token."""
     rows = union_all(
-        attributable(staged).selectExpr(
-            "payment_date DIV 10000 AS anio", "currency_code", "token_customer", "amount", f"{feed is PAYMENTS} AS is_payment"
-        )
+        attributable(staged).selectExpr("*", "payment_date DIV 10000 AS anio", f"{feed is PAYMENTS} AS is_payment")
         for feed, staged in Dataset(spark, data_dir).staging.items()
     )
     customers = (
@@ -83,7 +81,8 @@ def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     for days in (7, 30):
         frame = f"OVER ({by_day} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
         trailing += [f"sum(payments) {frame} AS payments_{days}d", f"double(sum(amount) {frame}) AS amount_{days}d"]
-    return daily.selectExpr("* EXCEPT (amount, day)", *trailing, f"day - lag(day) OVER ({by_day}) AS days_since_previous")
+    gap = f"day - lag(day) OVER ({by_day}) AS days_since_previous"
+    return daily.selectExpr("* EXCEPT (amount, day)", *trailing, gap)
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,11 @@ def gateway_dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_dispute_flags(dataset.payments, dataset.chargebacks)
         .groupBy("gateway_code", "payment_method")
-        .agg(F.expr("count(*) AS payments"), F.expr("count_if(disputed) AS disputed"), F.expr("count_if(fraud) AS frauds"))
+        .agg(
+            F.expr("count(*) AS payments"),
+            F.expr("count_if(disputed) AS disputed"),
+            F.expr("count_if(fraud) AS frauds"),
+        )
         .selectExpr("*", "disputed / payments AS dispute_rate", "frauds / payments AS fraud_rate")
     )
 
@@ -147,13 +151,18 @@ def open_chargebacks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     A case that was debited before it was notified closes on the day it opens.
     """
     closed_on = "IF(debited_on < notified_on, notified_on, debited_on)"
+    events = f"stack(2, notified_on, true, amount, {closed_on}, false, -amount) AS (fecha, opens, change)"
     return (
         dispute_cases(Dataset(spark, data_dir).chargebacks)
         .where("notified_on IS NOT NULL")
-        .selectExpr("currency_code", f"stack(2, notified_on, true, amount, {closed_on}, false, -amount) AS (fecha, opens, change)")
+        .selectExpr("currency_code", events)
         .where("fecha IS NOT NULL")
         .groupBy("currency_code", "fecha")
-        .agg(F.expr("count_if(opens) AS opened"), F.expr("count_if(NOT opens) AS closed"), total("change").alias("change"))
+        .agg(
+            F.expr("count_if(opens) AS opened"),
+            F.expr("count_if(NOT opens) AS closed"),
+            total("change").alias("change"),
+        )
         .selectExpr(
             "* EXCEPT (change)",
             f"sum(opened - closed) {_BY_DAY} AS open_cases",

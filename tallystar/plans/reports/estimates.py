@@ -74,9 +74,11 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, min_share: float
         candidates = tokens.freqItems(["token_customer"], min_share / 2).selectExpr(
             "explode(token_customer_freqItems) AS candidate"
         )
-        counts = tokens.join(F.broadcast(candidates), F.expr("token_customer = candidate"), "left").groupBy("candidate").count()
         reports.append(
-            counts.selectExpr("collect_list((candidate, count)) AS counted", "sum(count) AS feed_rows")
+            tokens.join(F.broadcast(candidates), F.expr("token_customer = candidate"), "left")
+            .groupBy("candidate")
+            .count()
+            .selectExpr("collect_list((candidate, count)) AS counted", "sum(count) AS feed_rows")
             .selectExpr(f"'{feed.name}' AS feed", "inline(counted) AS (token_customer, estimated_rows)", "feed_rows")
             .where(f"token_customer IS NOT NULL AND estimated_rows >= {min_share:.10f} * feed_rows")
         )

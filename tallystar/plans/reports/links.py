@@ -60,15 +60,13 @@ def payments_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset(spark, data_dir)
     cases = matching.customer_cases(dataset.chargebacks.where("is_fraud = 't'"))
-    flagged = cases.select("token_customer").distinct()
-    payments = lookup(dated(dataset.payments, "day"), flagged, ["token_customer"], "left_semi")
-    days = union_all(
-        [cases.selectExpr("token_customer", "notified_on AS day", "notified_on"), payments.select("token_customer", "day")]
-    )
+    payments = dated(dataset.payments, "day")
+    days = union_all([cases.withColumn("day", F.col("notified_on")), payments.select("token_customer", "day")])
     earlier = "OVER (PARTITION BY token_customer ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     known = (
         days.groupBy("token_customer", "day")
         .agg(F.expr("count(notified_on) AS cases"), F.expr("max(notified_on) AS notified_on"))
+        .join(cases.select("token_customer").distinct(), "token_customer", "left_semi")
         .selectExpr(
             "token_customer",
             "day",
@@ -77,6 +75,6 @@ def payments_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("prior_frauds > 0")
     )
-    return lookup(dated(dataset.payments, "day"), known, ["token_customer", "day"], "inner").selectExpr(
+    return lookup(payments, known, ["token_customer", "day"], "inner").selectExpr(
         "payment_id", "token_customer", "day AS paid_on", "currency_code", "amount", "prior_frauds", "last_fraud_on"
     )

@@ -79,10 +79,13 @@ def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None,
     options = LoadOptions(OnViolation.QUARANTINE, dataset.codes)
     backfill(dataset.staging, lambda streams: start_star_load(streams, store, options), waves)
     star = Star(store.snapshot())
+    attributes = {
+        "fecha": "payment_date.fecha",
+        "currency_code": "currency_code.currency_code",
+        "id_tiempo": "payment_date.id_tiempo",
+    }
     facts = union_all(
-        star.facts(feed, fecha="payment_date.fecha", currency_code="currency_code.currency_code").selectExpr(
-            f"'{feed.name}' AS feed", "fecha", "currency_code", "payment_date AS id_tiempo", f"{feed.key} AS key", "amount"
-        )
+        star.facts(feed, **attributes).selectExpr(f"'{feed.name}' AS feed", *attributes, f"{feed.key} AS key", "amount")
         for feed in FEEDS
     )
-    return fact_checksums(facts, ["feed", "fecha", "currency_code", "id_tiempo"])
+    return fact_checksums(facts, ["feed", *attributes])

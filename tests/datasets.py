@@ -92,7 +92,9 @@ class _Maker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.runs = [datetime(2021, 6, 1, 3) + timedelta(days=30 * step) for step in range(17)]
-        self.runs += [datetime(2022, 1, 1), datetime(2022, 9, 1), datetime(2022, 2, 6), datetime(2022, 2, 5, 23, 59, 59)]
+        # Runs at the very moments at which jobs draw a line.
+        self.runs += [datetime(2022, 1, 1), datetime(2022, 9, 1)]
+        self.runs += [datetime(2022, 2, 6), datetime(2022, 2, 5, 23, 59, 59)]
 
     def day(self) -> date:
         start = self.random.choice([date(2021, 8, 28), date(2021, 12, 27), date(2022, 2, 25), date(2022, 8, 28)])

@@ -91,7 +91,8 @@ def test_fields_read_back_what_a_csv_writer_wrote(spark, records):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = '1;"' + 'a"";' * 200_000 + '";2'
-    assert [len(field) for field in evaluate(spark, [line], "string", fields.split_fields("value"))[0]] == [1, 800_002, 1]
+    (split,) = evaluate(spark, [line], "string", fields.split_fields("value"))
+    assert [len(field) for field in split] == [1, 800_002, 1]
 
 
 NUMERALS = ["7", " +7 ", "-0", "007", "7.", "7.000", ".7e1", "70E-1", "7.5", "0e99", "0.0e-999999999", "1e-999999999"]
@@ -131,6 +132,7 @@ def test_the_standard_codes_are_those_of_the_sample_data(spark, small_dir):
 
 
 def test_a_code_list_is_bounded(spark):
-    table = spark.range(codes.MAX_LISTED_CODES + 1).selectExpr("'method' AS kind", "string(id) AS code", "id AS code_id")
+    too_many = spark.range(codes.MAX_LISTED_CODES + 1)
+    table = too_many.selectExpr("'method' AS kind", "string(id) AS code", "id AS code_id")
     with pytest.raises(ValueError, match="at most"):
         ListedCodes.from_table(table)

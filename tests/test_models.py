@@ -162,3 +162,9 @@ def test_every_payment_gets_a_finite_score(spark, awkward_dir):
     scored = unusual_payment_scores(spark, awkward_dir).collect()
     assert_same_rows([(row.payment_id,) for row in scored], ask(awkward_dir, "SELECT payment_id FROM stg_payments"))
     assert all(math.isfinite(row.score) and row.score >= 0 for row in scored)
+
+
+def test_salting_a_busy_customer_changes_no_score(spark, awkward_dir, monkeypatch):
+    plain = sorted(row.score for row in unusual_payment_scores(spark, awkward_dir).collect())
+    monkeypatch.setattr("tallystar.plans.models.unusual._ROWS_PER_SALT", 10)
+    assert sorted(row.score for row in unusual_payment_scores(spark, awkward_dir).collect()) == pytest.approx(plain)

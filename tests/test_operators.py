@@ -75,7 +75,12 @@ ORDERS = {
 
 @pytest.mark.parametrize(
     ("order_type", "fold", "before", "descending"),
-    [("bigint", sum, False, False), ("bigint", max, True, True), ("double", sum, True, False), ("double", min, False, True)],
+    [
+        ("bigint", sum, False, False),
+        ("bigint", max, True, True),
+        ("double", sum, True, False),
+        ("double", min, False, True),
+    ],
 )
 def test_a_scan_in_blocks_equals_a_plain_loop(spark, order_type, fold, before, descending):
     positions, blocks = ORDERS[order_type]

@@ -59,7 +59,8 @@ def test_the_hot_key_of_a_lookup_is_split_even_between_aggregates(spark, explain
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS note")
+    rows = spark.range(0, 90_000, numPartitions=8)
+    rows = rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS note")
     with settings(spark, small_thresholds):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         result = joined.distinct().selectExpr("count(*)", "max(count)")

@@ -107,7 +107,7 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_root(spark)
     with pytest.raises(ValueError, match="in-memory"):
@@ -125,8 +125,8 @@ def test_catalog_tables_are_created_once_and_filled_by_name(spark):
 def test_a_database_keeps_values_whole(spark):
     database = in_process_database(spark)
     rows = [(2**63 - 1, "ñ💳  ", 5e-324), (None, None, None), (None, None, None), (-(2**63), "x" * 40_000, 0.1)]
-    database.append("things", small_frame(spark, rows, "id bigint, name string, size double"))
-    database.append("things", small_frame(spark, [(1, "", math.nan), (2, "", -math.inf)], "id bigint, name string, size double"))
+    for load in (rows, [(1, "", math.nan), (2, "", -math.inf)]):
+        database.append("things", small_frame(spark, load, "id bigint, name string, size double"))
     assert_same_rows(database.read("things").collect(), [*rows, (1, "", None), (2, "", None)])
 
 
