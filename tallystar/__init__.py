@@ -2,16 +2,19 @@
 
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.model import CHARGEBACKS, PAYMENTS
+from tallystar.plans.loading.serving import export_star, publish_star
 from tallystar.plans.loading.staging import stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, ViolationError
-from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse
+from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse, take_over_database
 from tallystar.session import build_session
+from tallystar.sources.database import Database
 from tallystar.sources.store import Store
 
 __all__ = [
     "CHARGEBACKS",
     "PAYMENTS",
     "STANDARD_CODES",
+    "Database",
     "ListedCodes",
     "LoadOptions",
     "LoadReport",
@@ -21,6 +24,9 @@ __all__ = [
     "ViolationError",
     "build_session",
     "build_star",
+    "export_star",
     "load_warehouse",
+    "publish_star",
     "stage_files",
+    "take_over_database",
 ]

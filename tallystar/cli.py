@@ -6,20 +6,24 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
-from tallystar.jobs import all_jobs
+from tallystar.jobs import all_jobs, job_settings, read_settings
 from tallystar.model import FEEDS
+from tallystar.plans.loading.serving import export_star, publish_star
+from tallystar.plans.loading.staging import stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, ViolationError
-from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse
+from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse, take_over_database
 from tallystar.session import build_session
 from tallystar.sources.archive import archive_landing
 from tallystar.sources.catalog import register_views
+from tallystar.sources.database import Database
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.store import Store
+from tallystar.sources.store import Snapshot, Store
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -29,6 +33,23 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(args.on_violation, codes, args.look_up_codes)
 
 
+def _pairs(texts: Iterable[str]) -> dict[str, str]:
+    """Texts of the form ``name=value``, by name."""
+    return {name.strip(): value for name, _, value in (text.partition("=") for text in texts) if name.strip()}
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    return Database(spark, args.url, _pairs(lines), args.connections)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+    stored = Store(spark, args.warehouse).snapshot()
+    if not stored.tables:
+        raise FileNotFoundError(f"there is no warehouse in {args.warehouse}")
+    return stored
+
+
 def _print_report(report: LoadReport) -> int:
     for (feed, file_name), (rows, malformed) in report.files.items():
         print(f"{feed}/{file_name}: {rows} rows staged, {malformed} lines malformed")
@@ -54,11 +75,34 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return _print_report(load_warehouse(spark, args.landing, args.warehouse, options, processed=args.processed))
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Stage the new files of a landing folder, and leave the star to a later build."""
+    stage_files(spark, args.landing, args.warehouse, processed=args.processed)
+    return 0
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring a warehouse's star up to date with the staging tables of a dataset."""
     return _print_report(build_star(spark, Dataset(spark, args.data).staging, args.warehouse, _options(spark, args)))
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Start a new warehouse from the staging tables of a relational database."""
+    return _print_report(take_over_database(_database(spark, args), args.warehouse, _options(spark, args), args.schema))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a copy of the star in a relational database up to date."""
+    export_star(_warehouse(spark, args), _database(spark, args))
+    return 0
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a copy of the star in a database of Spark's catalog up to date."""
+    publish_star(_warehouse(spark, args), args.database)
+    return 0
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the files of a landing folder as tables, which the file audits read."""
     print(archive_landing(spark, args.landing, args.archive).root)
@@ -67,7 +111,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """List what breaks a primary or foreign key of a warehouse's star, and fail if anything does."""
-    violations = Star.open(spark, args.warehouse).key_violations()
+    violations = Star(_warehouse(spark, args)).key_violations()
     if violations.isEmpty():
         print("all keys hold")
         return 0
@@ -77,43 +121,67 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count and sum a fact by its own columns and by attributes of its dimensions."""
-    return _deliver(Star.open(spark, args.warehouse).summarize(_FEEDS[args.fact], args.by, args.totals), args)
+    return _deliver(Star(_warehouse(spark, args)).summarize(_FEEDS[args.fact], args.by, args.totals), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run Spark SQL over the tables of a warehouse."""
-    register_views(Store(spark, args.warehouse).snapshot())
+    register_views(_warehouse(spark, args))
     return _deliver(spark.sql(args.query), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one job on a dataset or a warehouse."""
-    return _deliver(all_jobs()[args.job](spark, args.data, **({"out": args.out} if args.out else {})), args)
+    return _deliver(all_jobs()[args.job](spark, args.data, **args.job_arguments), args)
+
+
+def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
+    job = all_jobs().get(args.job)
+    if job is None:
+        raise ValueError(f"no job {args.job!r}; see the jobs command")
+    if args.out and "out" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} writes no tables; use --save for its result")
+    return read_settings(job, _pairs(args.set)) | ({"out": args.out} if args.out else {})
+
+
+def _print_jobs() -> int:
+    for name, job in sorted(all_jobs().items()):
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        for setting, default in job_settings(job).items():
+            print(f"{'':32}--set {setting}={','.join(map(str, default)) if isinstance(default, tuple) else default}")
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
+    loading, clearing, connecting, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     loading.add_argument("--on-violation", type=OnViolation, choices=list(OnViolation), default=OnViolation.FAIL)
     loading.add_argument("--codes", help="a Parquet table of kind, code and code_id, for another code list")
     loading.add_argument("--look-up-codes", action="store_true", help="give unlisted codes a key too")
-    showing = argparse.ArgumentParser(add_help=False)
+    clearing.add_argument("--processed", help="move consumed files to this folder")
+    connecting.add_argument("--properties", type=Path, help="a file of name=value lines for JDBC, such as the login")
+    connecting.add_argument("--connections", type=int, default=8, help="how many to open per table")
     showing.add_argument("--save", help="write the whole result to this new Parquet folder")
     showing.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="tallystar", description="A payments warehouse on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the jobs that run knows.")
+    commands.add_parser("jobs", help="List the jobs that run knows, with their settings.")
 
     def command(action: Callable, positionals: list[str], *shared: argparse.ArgumentParser):
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=shared)
+        name = action.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=action.__doc__, parents=shared)
         added.set_defaults(action=action)
-        for name in positionals:
-            added.add_argument(name)
+        for positional in positionals:
+            added.add_argument(positional)
         return added
 
-    load = command(_load, ["landing", "warehouse"], loading)
-    load.add_argument("--processed", help="move consumed files to this folder")
+    command(_load, ["landing", "warehouse"], loading, clearing)
+    command(_stage, ["landing", "warehouse"], clearing)
     command(_build, ["data", "warehouse"], loading)
+    take_over = command(_take_over, ["url", "warehouse"], loading, connecting)
+    take_over.add_argument("--schema", help="the database schema that holds the staging tables")
+    command(_export, ["warehouse", "url"], connecting)
+    command(_publish, ["warehouse", "database"])
     command(_archive, ["landing", "archive"])
     command(_check, ["warehouse"], showing)
     summarize = command(_summarize, ["warehouse"], showing)
@@ -121,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--by", nargs="+", required=True, help="such as is_fraud or payment_date.anio")
     summarize.add_argument("--totals", choices=["rollup", "cube"])
     command(_sql, ["warehouse", "query"], showing)
-    command(_run, ["job", "data"], showing).add_argument("--out", help="where a job that writes tables keeps them")
+    run = command(_run, ["job", "data"], showing)
+    run.add_argument("--out", help="where a job that writes tables keeps them")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     return parser
 
 
@@ -129,17 +199,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return 0
+        return _print_jobs()
     if args.command == "run":
-        job = all_jobs().get(args.job) or parser.error(f"no job {args.job!r}; see the jobs command")
-        if args.out and "out" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} writes no tables; use --save for its result")
+        try:
+            args.job_arguments = _job_arguments(args)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
     try:
         return args.action(SparkSession.getActiveSession() or build_session(), args)
     except ViolationError as error:
         print(f"nothing was loaded: {error}", file=sys.stderr)
-        return 1
+    except (FileExistsError, FileNotFoundError) as error:
+        print(error, file=sys.stderr)
+    return 1

@@ -50,6 +50,17 @@ class ListedCodes:
         keys = F.from_json(F.lit(json.dumps(self.of(dimension))), "map<string, bigint>")
         return F.try_element_at(keys, dimension.column)
 
+    def place(self, dimension: CodeDimension) -> Column:
+        """The code's place in the list, from 1; 0 if it is not listed, and null for null. Unlike keys, it is dense."""
+        return F.array_position(self._as_array(dimension), F.col(dimension.column))
+
+    def code_at(self, dimension: CodeDimension, place: str) -> Column:
+        """The code at a :meth:`place`, under the name of the dimension's column; null if there is none."""
+        return F.get(self._as_array(dimension), F.expr(f"int({place} - 1)")).alias(dimension.column)
+
+    def _as_array(self, dimension: CodeDimension) -> Column:
+        return F.from_json(F.lit(json.dumps(list(self.of(dimension)))), "array<string>")
+
 
 #: The list that a warehouse uses unless it is given another.
 STANDARD_CODES = ListedCodes(

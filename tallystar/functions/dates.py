@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,3 +84,8 @@ def month_number(column: str) -> Column:
 def moment(value: str | date | datetime) -> Column:
     """A timestamp literal without a zone, which the session's time zone cannot shift."""
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def utc_now() -> datetime:
+    """The time that a run stamps its rows with: UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)

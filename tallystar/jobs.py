@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from importlib import import_module
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
 from tallystar import plans, streaming
 
+#: How the text of a setting becomes a value, by the type that the job declares for it.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[datetime]: lambda text: [datetime.fromisoformat(part) for part in text.split(",")],
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function under ``plans`` and ``streaming`` that starts with ``(spark, data_dir)``."""
@@ -22,3 +34,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
+
+
+def job_settings(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters of a job that can be given as text, such as cut-off dates and limits, with their defaults."""
+    types, parameters = get_type_hints(job), list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters if types[parameter.name] in _READERS}
+
+
+def read_settings(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a job, from the texts of some of its :func:`job_settings`."""
+    known, types = job_settings(job), get_type_hints(job)
+    if unknown := sorted(set(texts).difference(known)):
+        raise ValueError(f"{job.__name__} has no setting {', '.join(unknown)}; it has {', '.join(known) or 'none'}")
+    return {name: _READERS[types[name]](text) for name, text in texts.items()}

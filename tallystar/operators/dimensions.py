@@ -1,37 +1,23 @@
-"""Dimension members: finding them in staged rows, and giving keys to the new ones."""
+"""Dimension members: finding them in staged rows, and giving keys to the new ones.
+
+Members are handled as text, a day as its YYYYMMDD number, so that one pass serves any number of dimensions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.codes import ListedCodes
-from tallystar.functions.dates import calendar_parts, is_valid_date, to_day
+from tallystar.functions.dates import calendar_parts, is_valid_date, to_day, to_number
 from tallystar.functions.fields import is_too_long
-from tallystar.model import DATES, CodeDimension, Feed
+from tallystar.model import DATES, CodeDimension, Dimension, Feed
 from tallystar.operators.keys import Numbered, number_rows
 from tallystar.operators.validation import with_default_dates
 from tallystar.sources.frames import small_frame, union_all
-
-
-def observed_days(staged: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each valid day that any date column of any row mentions, once, as ``fecha``."""
-    numbers = union_all(
-        with_default_dates(rows, feed).selectExpr(
-            f"explode(array({', '.join(field.name for field in feed.dates)})) AS number"
-        )
-        for feed, rows in staged.items()
-    )
-    return numbers.where(is_valid_date("number")).distinct().select(to_day("number").alias(DATES.column))
-
-
-def observed_codes(staged: Mapping[Feed, DataFrame], dimension: CodeDimension) -> DataFrame:
-    """Each code that the dimension's sources mention and that fits its column, once."""
-    column = dimension.column
-    codes = union_all(staged[feed].where(condition).select(column) for feed, condition in dimension.sources)
-    return codes.dropna().where(~is_too_long(column, dimension.max_length)).distinct()
+from tallystar.sources.scratch import materialize
 
 
 def listed_members(spark: SparkSession, dimension: CodeDimension, codes: ListedCodes) -> DataFrame:
@@ -40,17 +26,59 @@ def listed_members(spark: SparkSession, dimension: CodeDimension, codes: ListedC
     return small_frame(spark, members, dimension.schema)
 
 
+def observed_members(staged: Mapping[Feed, DataFrame], dimensions: Collection[Dimension]) -> DataFrame:
+    """Each ``dimension`` table's name with each ``member`` that the rows bring, once.
+
+    A day is a member if any date column holds it. A code is one if it fits its column, and its row is among
+    the dimension's sources.
+    """
+    mentions = []
+    for feed, rows in staged.items():
+        pairs = [
+            F.struct(F.lit(dimension.table).alias("dimension"), member.alias("member"))
+            for dimension in dimensions
+            for member in _members_of_row(feed, dimension)
+        ]
+        if pairs:
+            mentions.append(with_default_dates(rows, feed).select(F.inline(F.array(*pairs))))
+    return union_all(mentions).where("member IS NOT NULL").distinct()
+
+
+def new_members(
+    staged: Mapping[Feed, DataFrame], stored: Mapping[Dimension, DataFrame], after: Mapping[Dimension, int]
+) -> dict[Dimension, Numbered]:
+    """For each ``stored`` dimension, rows for the members that it lacks, with keys from ``after + 1``."""
+    known = union_all(_as_members(rows, dimension) for dimension, rows in stored.items())
+    missing = materialize(observed_members(staged, stored).join(known, known.columns, "left_anti"), "members")
+    counts = dict(missing.groupBy("dimension").count().collect())
+    numbered = {}
+    for dimension in stored:
+        members = missing.where(f"dimension = '{dimension.table}'").select("member")
+        rows, count = number_rows(members, dimension.key, after[dimension], count=counts.get(dimension.table, 0))
+        numbered[dimension] = Numbered(_as_rows(rows, dimension), count)
+    return numbered
+
+
 def new_days(staged: Mapping[Feed, DataFrame], stored: DataFrame, after: int) -> Numbered:
-    """Rows for the days that the ``stored`` date dimension lacks, with keys from ``after + 1``."""
-    missing = observed_days(staged).join(stored, DATES.column, "left_anti")
-    rows, count = number_rows(missing, DATES.key, after)
-    return Numbered(rows.withColumns(calendar_parts(DATES.column)), count)
-
-
-def new_codes(
-    staged: Mapping[Feed, DataFrame], dimension: CodeDimension, stored: DataFrame, after: int
-) -> Numbered:
-    """Rows for the codes that the ``stored`` dimension lacks, with keys from ``after + 1``."""
-    missing = observed_codes(staged, dimension).join(stored, dimension.column, "left_anti")
-    rows, count = number_rows(missing, dimension.key, after)
-    return Numbered(rows.withColumn("listed", F.lit(False)), count)
+    """:func:`new_members` of the date dimension alone."""
+    return new_members(staged, {DATES: stored}, {DATES: after})[DATES]
+
+
+def _members_of_row(feed: Feed, dimension: Dimension) -> list[Column]:
+    if not isinstance(dimension, CodeDimension):
+        return [F.when(is_valid_date(field.name), F.expr(f"string({field.name})")) for field in feed.dates]
+    code = F.when(~is_too_long(dimension.column, dimension.max_length), F.col(dimension.column))
+    return [F.when(F.expr(condition), code) for source, condition in dimension.sources if source == feed]
+
+
+def _as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    member = F.col(dimension.column) if isinstance(dimension, CodeDimension) else to_number(dimension.column)
+    return rows.select(F.lit(dimension.table).alias("dimension"), member.cast("string").alias("member"))
+
+
+def _as_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
+    if isinstance(dimension, CodeDimension):
+        return members.selectExpr(dimension.key, f"member AS {dimension.column}", "false AS listed")
+    days = members.selectExpr(dimension.key, "bigint(member) AS number")
+    days = days.select(dimension.key, to_day("number").alias(dimension.column))
+    return days.withColumns(calendar_parts(dimension.column))

@@ -16,7 +16,8 @@ def lookup(
     Spark broadcasts the table if its measured size allows. Beyond that, adaptive execution splits the
     partition of a hot key over many tasks, but only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. An aggregate on the join keys, before or after, breaks that. So
-    the join also compares a hash of the keys: no other step is partitioned by it, and it sorts faster.
+    rows meet on a hash of the keys, which no other step is partitioned by, and the keys themselves then
+    decide. One number also sorts and probes much faster than several texts.
 
     The key columns must have the same types on both sides, since equal values of different types hash apart.
     """
@@ -26,9 +27,8 @@ def lookup(
         raise TypeError(f"the two sides differ in the type of {mismatched}")
     renamed = {column: f"_{column}_there" for column in on}
     equals = "<=>" if nulls_match else "="
-    conditions = [
-        f"xxhash64({', '.join(on)}) = xxhash64({', '.join(renamed.values())})",
-        *(f"{here} {equals} {there}" for here, there in renamed.items()),
-    ]
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*renamed.values())
+    same_hash = f"xxhash64({', '.join(on)}) = xxhash64({', '.join(renamed.values())})"
+    same_keys = " AND ".join(f"{here} {equals} {there}" for here, there in renamed.items())
+    # Inside a function, the equalities stay a condition of the join instead of becoming further keys.
+    condition = F.expr(f"{same_hash} AND greatest({same_keys}, false)")
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

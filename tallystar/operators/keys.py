@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from itertools import accumulate
+from statistics import median
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bounds the only thing that is gathered in one place: a row count per bucket.
 MAX_BUCKETS = 1 << 16
-#: Buckets are merged until they are about this large, so a small input is numbered in column order.
-MIN_BUCKET_ROWS = 20_000
+#: The rows of a bucket, until there are that many buckets. A smaller input is numbered in column order.
+BUCKET_ROWS = 5_000
 #: The most copies of one row that a single task numbers.
-MAX_COPIES = 1_000_000
+MAX_COPIES = 100_000
 
 
 class Numbered(NamedTuple):
@@ -21,50 +23,54 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(rows: DataFrame, key: str, after: int = 0, max_copies: int = MAX_COPIES) -> Numbered:
+def number_rows(
+    rows: DataFrame,
+    key: str,
+    after: int = 0,
+    *,
+    count: int | None = None,
+    about: int | None = None,
+    max_copies: int = MAX_COPIES,
+) -> Numbered:
     """Put a column ``key`` first that runs from ``after + 1`` without gaps or repeats.
 
     Rows are spread over buckets by a hash of their values. One pass counts the buckets, which fixes where
     each bucket's keys start, and one shuffle numbers the rows within them. Keys depend only on the values,
-    so a retried task, a rerun or another cluster gives the same ones. ``rows`` is read twice and must give
-    the same rows both times.
+    so a retried task, a rerun or another cluster gives the same ones. ``rows`` is read more than once and
+    must give the same rows each time. A caller that knows their ``count``, or ``about`` how many they are,
+    saves the pass that sizes the buckets.
 
     Only copies of one row can overfill a bucket. Such buckets are collapsed to counts before the shuffle,
     and their copies are made again over many tasks.
     """
     columns = rows.columns
-    sizes, overfull = _count_buckets(rows, max_copies)
-    starts = F.from_json(F.lit(str((after + np.cumsum(sizes) - sizes).tolist())), "array<bigint>")
-    start = F.get(starts, "_bucket")
-    in_bucket = Window.partitionBy("_bucket").orderBy(*columns)
-
-    bucketed = rows.withColumn("_bucket", _bucket(columns, len(sizes)))
-    regular = bucketed.where(~F.col("_bucket").isin(overfull)) if overfull else bucketed
+    if count is None and about is None:
+        count = rows.count()
+    buckets = min(1 + (about if count is None else count) // BUCKET_ROWS, MAX_BUCKETS)
+    bucketed = rows.withColumn("_bucket", F.expr(f"int(pmod(xxhash64({', '.join(columns)}), {buckets}))"))
+    sizes = [count] if buckets == 1 and count is not None else _bucket_sizes(bucketed, buckets)
+
+    starts = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=after)))), "array<bigint>")
+    start, in_bucket = F.get(starts, "_bucket"), Window.partitionBy("_bucket").orderBy(*columns)
+    limit = median(sizes) + max_copies
+    overfull = ", ".join(str(bucket) for bucket, held in enumerate(sizes) if held > limit)
+
+    regular = bucketed.where(f"_bucket NOT IN ({overfull})") if overfull else bucketed
     numbered = regular.select((start + F.row_number().over(in_bucket)).alias(key), *columns)
     if overfull:
         collapsed = (
-            bucketed.where(F.col("_bucket").isin(overfull))
+            bucketed.where(f"_bucket IN ({overfull})")
             .groupBy("_bucket", *columns)
             .agg(F.expr("count(*) AS _copies"))
             .withColumn("_last", start + F.sum("_copies").over(in_bucket))
         )
         numbered = numbered.union(_copy_out(collapsed, key, max_copies).select(key, *columns))
-    return Numbered(numbered, int(sizes.sum()))
-
-
-def _bucket(columns: list[str], buckets: int) -> Column:
-    return F.xxhash64(*columns).bitwiseAND(buckets - 1).cast("int")
+    return Numbered(numbered, sum(sizes))
 
 
-def _count_buckets(rows: DataFrame, max_copies: int) -> tuple[np.ndarray, list[int]]:
-    """Rows per bucket, for a power of two of buckets that suits the input, and the overfull buckets."""
-    counted = rows.groupBy(_bucket(rows.columns, MAX_BUCKETS)).count().toArrow()
-    sizes = np.zeros(MAX_BUCKETS, dtype=np.int64)
-    sizes[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
-    overfull = np.flatnonzero(sizes > np.median(sizes) + max_copies)
-    while len(sizes) > 1 and sizes.mean() < MIN_BUCKET_ROWS:
-        sizes = sizes.reshape(2, -1).sum(axis=0)
-    return sizes, np.unique(overfull % len(sizes)).tolist()
+def _bucket_sizes(bucketed: DataFrame, buckets: int) -> list[int]:
+    counted = dict(bucketed.groupBy("_bucket").count().collect())
+    return [counted.get(bucket, 0) for bucket in range(buckets)]
 
 
 def _copy_out(collapsed: DataFrame, key: str, max_copies: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,6 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     carried = [column for column in lines.columns if column != "line_text"]
     numbers = {field.name: field.type for field in feed.fields if field.type != "string"}
     width = len(feed.fields)
-    unreadable = [f"IF({name} IS NOT NULL AND _{name} IS NULL, '{name}', NULL)" for name in numbers]
-    first_unreadable = f"coalesce({', '.join([*unreadable, 'string(NULL)'])})"
     reason = f"""CASE
         WHEN field_count < {width} THEN 'too_few_fields'
         WHEN field_count > {width} THEN 'too_many_fields'
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         split_lines(lines.where(~fields.is_blank("line_text")), feed)
         .withColumns({f"_{name}": fields.to_type(name, type_name) for name, type_name in numbers.items()})
         .transform(_computed_once)
-        .withColumn("column_name", F.expr(f"IF(field_count = {width}, {first_unreadable}, NULL)"))
+        .withColumn("column_name", F.expr(f"IF(field_count = {width}, {_first_unreadable(numbers)}, NULL)"))
         .withColumn("reason", F.expr(reason))
         .selectExpr(
             *carried,
@@ -58,6 +58,33 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def conform_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Like :func:`parse_lines`, for a table that has the feed's columns in whatever types a tool inferred.
+
+    A value is converted if that loses nothing, as the double 20221003.0 is to a ``bigint``. A row with any
+    other is a ``bad_number``, and has all its values as JSON in ``line_text``.
+    """
+    found = dict(rows.dtypes)
+    mistyped = {field.name: field.type for field in feed.fields if found[field.name] != field.type}
+    return (
+        rows.withColumns({f"_{name}": fields.to_type(f"string({name})", wanted) for name, wanted in mistyped.items()})
+        .transform(_computed_once)
+        .withColumn("column_name", F.expr(_first_unreadable(mistyped)))
+        .selectExpr(
+            *(f"_{column} AS {column}" if column in mistyped else column for column in feed.columns),
+            f"IF(column_name IS NULL, NULL, to_json(struct({', '.join(feed.columns)}))) AS line_text",
+            "IF(column_name IS NULL, NULL, 'bad_number') AS reason",
+            "column_name",
+        )
+    )
+
+
+def _first_unreadable(columns: Iterable[str]) -> str:
+    """SQL for the name of the first column that has a value, but none in its converted twin ``_<name>``."""
+    unreadable = [f"IF({name} IS NOT NULL AND _{name} IS NULL, '{name}', NULL)" for name in columns]
+    return f"coalesce({', '.join([*unreadable, 'string(NULL)'])})"
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The rows of :func:`parse_lines` that were read without a fault."""
     return parsed.where("reason IS NULL").drop(*FAULT_COLUMNS)

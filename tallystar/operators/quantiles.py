@@ -1,53 +1,72 @@
-"""Exact percentiles and ranks that never hold a group's values in one place."""
+"""Exact percentiles that never hold a group's values in one place."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.operators.running import Ordering
+from tallystar.operators.running import Ordering, log_position, number_blocks, scan_groups
+from tallystar.sources.scratch import materialize
 
+#: A band of numbers is about 2 percent wide. All doubles together fall in some 134,000 bands.
+_BANDS_PER_DOUBLING = 32
 
-def exact_percentiles(rows: DataFrame, ordering: Ordering, percents: Mapping[str, int]) -> DataFrame:
-    """Per group, ``rows``, ``lowest``, ``mean``, ``highest`` and the named percentiles of the order column.
 
-    Percentile p of n values is the one at position ``ceil(p * n / 100)``, so it is a value that occurs.
-    Equal values are counted before the shuffle; a running count over the different values finds the rest.
+def discrete_percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], extra: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, its ``rows`` and the named percentiles of a column that takes few values, such as days.
+
+    Percentile p of n values is the one at position ``ceil(p * n / 100)``, so it is a value that occurs; 0 is
+    the lowest. ``extra`` are further SQL aggregates over each different value and its ``copies``.
     """
-    (value,) = ordering.order
     return (
-        _distribution(rows, ordering)
-        .groupBy(*ordering.group, "rows")
-        .agg(
-            F.expr(f"min({value}) AS lowest"),
-            F.expr(f"sum({value} * copies) / rows AS mean"),
-            F.expr(f"max({value}) AS highest"),
-            *(
-                F.expr(f"min({value}) FILTER (WHERE position * 100 >= rows * {percent}) AS {name}")
-                for name, percent in percents.items()
-            ),
-        )
+        _histogram(rows, group, value)
+        .groupBy(*group, "rows")
+        .agg(*map(F.expr, [*_first_to_reach(value, percents), *extra]))
     )
 
 
-def with_rank_scores(rows: DataFrame, orderings: Mapping[str, Ordering], top_score: int) -> DataFrame:
-    """Add one score from 1 to ``top_score`` per named ordering. Equal values get equal scores.
+def number_percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Like :func:`discrete_percentiles`, for finite numbers that may all differ, such as amounts.
 
-    In a group of n rows, of which b have a lower value, the score is ``1 + floor(top_score * b / n)``.
+    One scan counts the rows in narrow bands of values, which shows the band that holds each percentile. A
+    second scan keeps the rows of those bands, and only they are shuffled and put in order.
     """
-    scored = rows
-    for name, ordering in orderings.items():
-        key = [*ordering.group, *ordering.order]
-        score = f"int(1 + {top_score} * (position - copies) DIV rows) AS {name}"
-        scored = lookup(scored, _distribution(rows, ordering).selectExpr(*key, score), key, nulls_match=True)
-    return scored
+    band = [*group, "band"]
+    banded = rows.selectExpr(*group, value, f"floor({log_position(value)} * {_BANDS_PER_DOUBLING}) AS band")
+    holds_one = " OR ".join(f"{_position_of(p)} BETWEEN position - copies + 1 AND position" for p in percents.values())
+    wanted = _histogram(banded, group, "band").where(holds_one)
+    wanted = materialize(wanted.selectExpr(*band, "rows", "position - copies AS rows_below"), "bands")
+
+    def place(values: DataFrame, by_value: Ordering) -> DataFrame:
+        return by_value.running(values, "in_band", "sum", F.col("copies"))
+
+    values = lookup(banded, wanted, band, "inner", nulls_match=True)
+    values = values.groupBy(values.columns).agg(F.expr("count(*) AS copies"))
+    return (
+        scan_groups(values, Ordering(band, [value], number_blocks(value)), place)
+        .withColumn("position", F.expr("rows_below + in_band"))
+        .groupBy(*group, "rows")
+        .agg(*map(F.expr, _first_to_reach(value, percents)))
+    )
 
 
-def _distribution(rows: DataFrame, ordering: Ordering) -> DataFrame:
+def _histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each different value with its ``copies``, the ``position`` of the last one, and the group's ``rows``."""
-    counts = rows.groupBy(*ordering.group, *ordering.order).agg(F.expr("count(*) AS copies"))
-    placed = ordering.running(counts, "position", "sum", F.col("copies"))
-    return ordering.overall(placed, "rows", F.sum("copies"), counts)
+    in_group = f"PARTITION BY {', '.join(group)}"
+    counts = rows.groupBy(*group, value).agg(F.expr("count(*) AS copies"))
+    return counts.selectExpr(
+        "*", f"sum(copies) OVER ({in_group} ORDER BY {value}) AS position", f"sum(copies) OVER ({in_group}) AS rows"
+    )
+
+
+def _position_of(percent: int) -> str:
+    return f"greatest((rows * {percent} + 99) DIV 100, 1)"
+
+
+def _first_to_reach(value: str, percents: Mapping[str, int]) -> list[str]:
+    return [f"min({value}) FILTER (WHERE position >= {_position_of(p)}) AS {name}" for name, p in percents.items()]

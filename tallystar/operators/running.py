@@ -79,11 +79,15 @@ def integer_blocks(column: str) -> list[str]:
     return [f"shiftright({column}, 42)", f"shiftright({column}, 21)"]
 
 
+def log_position(column: str) -> str:
+    """SQL for a finite number's place on a scale that rises by 1 as its magnitude doubles, and keeps its order."""
+    # The logarithm of the smallest double is -1074, so the shifted one keeps the number's sign.
+    return f"IF({column} = 0, 0, signum({column}) * (log2(abs({column})) + 1075))"
+
+
 def number_blocks(column: str) -> list[str]:
     """Blocks for an order of finite numbers of any size, with about the same bound as for integers."""
-    # The logarithm of the smallest double is -1074, so the shifted one keeps the number's sign.
-    position = f"IF({column} = 0, 0, signum({column}) * (log2(abs({column})) + 1075))"
-    return [f"floor({position} * {2**10})", f"floor({position} * {2**31})"]
+    return [f"floor({log_position(column)} * {2**bits})" for bits in (10, 31)]
 
 
 def scan_groups(

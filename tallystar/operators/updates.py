@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.sources.store import Transaction
+from tallystar.sources.store import Transaction, stored_path
 
 
 def update_where(transaction: Transaction, table: str, condition: Column, values: Mapping[str, Column]) -> None:
     """Set columns to new ``values`` in the rows that meet the condition."""
     if not transaction.has_files(table):
         return
-    files = _files_of(transaction, table, _with_file(transaction, table).where(condition))
+    files = _files_of(_with_file(transaction, table).where(condition))
     if files:
         changes = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
         updated = transaction.read(table, files).withColumns(changes)
@@ -39,7 +39,7 @@ def replace_keys(
     if transaction.has_files(table):
         keys = (rows if keys is None else keys).select(*on)
         affected = lookup(_with_file(transaction, table), keys, on, "left_semi", nulls_match=True)
-        files = _files_of(transaction, table, affected)
+        files = _files_of(affected)
         if files:
             kept = lookup(transaction.read(table, files), keys, on, "left_anti", nulls_match=True)
             rows = kept.unionByName(rows)
@@ -51,6 +51,6 @@ def _with_file(transaction: Transaction, table: str) -> DataFrame:
     return transaction.read(table).selectExpr("*", "_metadata.file_path AS _file")
 
 
-def _files_of(transaction: Transaction, table: str, affected: DataFrame) -> list[str]:
+def _files_of(affected: DataFrame) -> list[str]:
     """A part of the table's file listing: the files that the affected rows lie in."""
-    return sorted(transaction.relative(table, uri) for (uri,) in affected.select("_file").distinct().collect())
+    return sorted(stored_path(uri) for (uri,) in affected.select("_file").distinct().collect())

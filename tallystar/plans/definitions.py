@@ -11,9 +11,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).resolve().parent.parent
 _TERMS = _PACKAGE / "plans" / "sql" / "shared_terms.sql"
 
+#: Jobs that reach another job's result by a different way, and so share its definition.
+_SAME_RESULT = {"star_in_database": "star_build_from_staging"}
+
 
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in sorted(_PACKAGE.rglob("sql/*.sql")) if path != _TERMS}
+    files = {path.stem: path for path in sorted(_PACKAGE.rglob("sql/*.sql")) if path != _TERMS}
+    return files | {job: files[other] for job, other in _SAME_RESULT.items()}
 
 
 def defined_names() -> list[str]:

@@ -7,15 +7,14 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import moment
+from tallystar.functions.dates import moment, utc_now
 from tallystar.model import FEEDS, Feed
-from tallystar.operators.parsing import FAULT_COLUMNS, parse_lines
+from tallystar.operators.parsing import FAULT_COLUMNS, conform_rows, parse_lines
 from tallystar.operators.validation import name_reasons, violations
 from tallystar.session import side_by_side
 from tallystar.sources.frames import empty_frame, small_frame, union_all
@@ -46,8 +45,18 @@ class Staged:
 
 def stage_lines(transaction: Transaction, feed: Feed, lines: DataFrame) -> Staged:
     """Parse ``file_name``, ``line_text`` and ``loaded_at`` in one pass into the feed's two tables."""
+    return _stage_parsed(transaction, feed, parse_lines(lines, feed))
+
+
+def stage_table(transaction: Transaction, feed: Feed, rows: DataFrame, source: str) -> Staged:
+    """Like :func:`stage_lines`, for a table whose types were inferred. ``source`` stands for the file name."""
+    origin = {"file_name": F.lit(source), "loaded_at": moment(utc_now())}
+    return _stage_parsed(transaction, feed, conform_rows(rows, feed).withColumns(origin))
+
+
+def _stage_parsed(transaction: Transaction, feed: Feed, parsed: DataFrame) -> Staged:
     stored = transaction.append_split(
-        parse_lines(lines, feed),
+        parsed,
         F.expr(f"IF(reason IS NULL, '{feed.staging_table}', '{feed.malformed_table}')"),
         {
             feed.staging_table: [*feed.columns, "loaded_at", "file_name"],
@@ -94,7 +103,7 @@ class Intake:
         self._landing = Landing(self._spark, landing)
         self._arrivals = arrivals
         self._processed = processed
-        self._run_at = datetime.now(UTC).replace(tzinfo=None)
+        self._run_at = utc_now()
         transaction.create(LOADED_FILES, _LOADED_FILES_SCHEMA)
         self._listed = {feed: self._landing.feed_files(feed) for feed in feeds}
         self._refused: set[tuple[str, str]] = set()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.model import DATES, DIMENSIONS, FEEDS, STAR_KEYS, CodeDimension, Dimension, Feed, foreign_keys
 from tallystar.operators import facts
 from tallystar.operators.constraints import orphans, repeated_keys
-from tallystar.operators.dimensions import listed_members, new_codes, new_days
-from tallystar.operators.keys import Numbered, number_rows
+from tallystar.operators.dimensions import listed_members, new_members
+from tallystar.operators.keys import number_rows
 from tallystar.operators.validation import loadable, rejects
 from tallystar.session import side_by_side
 from tallystar.sources.database import Database
@@ -95,15 +97,34 @@ def extend_star(
     if transaction.notes.setdefault(CODES_NOTE, options.codes.by_kind) != options.codes.by_kind:
         raise ValueError("the code list differs from the one that this warehouse's keys were given by")
 
-    side_by_side(spark, [partial(_set_rejects_aside, transaction, feed, staged[feed], options) for feed in feeds])
-    counting = [partial(_number_facts, transaction, feed, staged[feed]) for feed in feeds]
-    extending = [partial(_extend_dimension, transaction, dim, staged, options) for dim in dimensions]
-    done = side_by_side(spark, counting + extending)
-    numbered = dict(zip(feeds, done[: len(feeds)], strict=True))
-    side_by_side(spark, [partial(_append_facts, transaction, feed, numbered[feed], options) for feed in feeds])
+    # Nothing in this step writes to the star, so a violation still stops the load in time.
+    numbering = [partial(_new_members, transaction, dimensions, staged, options.codes)]
+    numbering += [partial(_new_facts, transaction, feed, staged[feed]) for feed in feeds]
+    validating = [partial(_set_rejects_aside, transaction, feed, staged[feed], options) for feed in feeds]
+    new = ChainMap(*side_by_side(spark, numbering + validating)[: len(numbering)])
 
-    members = {dim.table: added for dim, added in zip(dimensions, done[len(feeds) :], strict=True)}
-    return members | {feed.fact_table: numbered[feed].count for feed in feeds}
+    def add(table: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        options.before_write(table)
+        if new[table].count:
+            transaction.append(table, finish(new[table].rows))
+            transaction.notes[_last_key_note(table)] = new[table].last_key
+
+    side_by_side(spark, [partial(add, dimension.table) for dimension in dimensions])
+    side_by_side(spark, [partial(add, f.fact_table, partial(_with_keys, transaction, f, options)) for f in feeds])
+    return {table: new[table].count for table in STAR_KEYS if table in new}
+
+
+def fact_count(star: Snapshot) -> int:
+    """The facts of both feeds. Their keys have no gaps, so this reads no rows."""
+    return sum(star.notes.get(_last_key_note(feed.fact_table), 0) for feed in FEEDS)
+
+
+class _Addition(NamedTuple):
+    """Numbered rows that a star table is about to gain."""
+
+    rows: DataFrame
+    count: int
+    last_key: int
 
 
 def _last_key_note(table: str) -> str:
@@ -118,45 +139,38 @@ def _set_rejects_aside(transaction: Transaction, feed: Feed, rows: DataFrame, op
             raise ViolationError(f"{feed.name} has rows that are not sound: {dict(faults)}; repair or quarantine")
 
 
-def _extend_dimension(
-    transaction: Transaction, dimension: Dimension, staged: Mapping[Feed, DataFrame], options: LoadOptions
-) -> int:
-    options.before_write(dimension.table)
-    note = _last_key_note(dimension.table)
-    stored, after, additions = transaction.read(dimension.table), transaction.notes.get(note, 0), []
-    if isinstance(dimension, CodeDimension):
-        if note not in transaction.notes:
-            listed = options.codes.of(dimension)
-            stored, after = listed_members(transaction.spark, dimension, options.codes), max([0, *listed.values()])
-            additions.append(Numbered(stored, len(listed)))
-        new = new_codes(staged, dimension, stored, after)
-    else:
-        new = new_days(staged, stored, after)
-    additions = [addition for addition in (*additions, new) if addition.count]
-    if additions:
-        transaction.append(dimension.table, union_all(addition.rows for addition in additions))
-    transaction.notes[note] = after + new.count
-    return sum(addition.count for addition in additions)
-
-
-def _number_facts(transaction: Transaction, feed: Feed, rows: DataFrame) -> Numbered:
-    accepted = loadable(rows, feed).withColumnRenamed(feed.key, "source_id")
-    return number_rows(accepted, feed.key, transaction.notes.get(_last_key_note(feed.fact_table), 0))
-
-
-def _append_facts(transaction: Transaction, feed: Feed, numbered: Numbered, options: LoadOptions) -> None:
-    options.before_write(feed.fact_table)
-    if not numbered.count:
-        return
-    rows = numbered.rows.withColumn("source_currency", F.col("currency_code"))
-    rows = facts.with_date_keys(rows, feed, transaction.read(DATES.table))
+def _new_members(
+    star: Snapshot, dimensions: Sequence[Dimension], staged: Mapping[Feed, DataFrame], codes: ListedCodes
+) -> dict[str, _Addition]:
+    """What each dimension gains. An empty code dimension gains all listed codes, and numbers others after them."""
+    empty = [dim for dim in dimensions if isinstance(dim, CodeDimension) and not star.has_files(dim.table)]
+    listed = {dim: listed_members(star.spark, dim, codes) for dim in empty}
+    known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
+    after = {dim: star.notes.get(_last_key_note(dim.table), 0) for dim in dimensions}
+    after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
+    additions = {}
+    for dim, (rows, count) in new_members(staged, known, after).items():
+        last_key = after[dim] + count
+        if dim in listed:
+            rows, count = listed[dim].unionByName(rows), len(codes.of(dim)) + count
+        additions[dim.table] = _Addition(rows, count, last_key)
+    return additions
+
+
+def _new_facts(star: Snapshot, feed: Feed, staged: DataFrame) -> dict[str, _Addition]:
+    after = star.notes.get(_last_key_note(feed.fact_table), 0)
+    accepted = loadable(staged, feed).withColumnRenamed(feed.key, "source_id")
+    rows, count = number_rows(accepted, feed.key, after, about=staged.count())
+    return {feed.fact_table: _Addition(rows, count, after + count)}
+
+
+def _with_keys(star: Snapshot, feed: Feed, options: LoadOptions, rows: DataFrame) -> DataFrame:
+    """Numbered rows as facts: with the keys of the stored dimensions in place of their dates and codes."""
+    rows = rows.withColumn("source_currency", F.col("currency_code"))
+    rows = facts.with_date_keys(rows, feed, star.read(DATES.table))
     if options.look_up_codes:
-        rows = facts.with_member_code_keys(rows, feed, Star(transaction).dimensions)
-    else:
-        rows = facts.with_fixed_code_keys(rows, feed, options.codes)
-    transaction.append(feed.fact_table, rows)
-    note = _last_key_note(feed.fact_table)
-    transaction.notes[note] = transaction.notes.get(note, 0) + numbered.count
+        return facts.with_member_code_keys(rows, feed, Star(star).dimensions)
+    return facts.with_fixed_code_keys(rows, feed, options.codes)
 
 
 class Star:

@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import to_day
 from tallystar.functions.money import log_size
+from tallystar.operators.joins import lookup
 from tallystar.operators.matching import with_dispute_flags
 from tallystar.operators.validation import dated
 from tallystar.sources.dataset import Dataset
@@ -23,30 +23,38 @@ from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 
+#: Log amounts are rounded to steps of this size, which is about 28 percent of the amount.
+_SIZE_STEP = 0.25
+
 
 @dataclass(frozen=True)
 class RiskModel:
     """A logistic regression that is kept in a store, together with each currency's usual payment size.
 
-    ``features`` are SQL expressions over a row and its ``relative_size``: the log of its amount, less the
-    mean of that in its currency. Texts are hashed, so codes that training never saw need no special care,
-    and a null feature simply contributes nothing.
+    ``features`` are SQL expressions over a row. One more is always added: the log of the row's amount, less
+    the mean of that in its currency. Texts are hashed, so codes that training never saw need no special
+    care, and a null feature simply contributes nothing.
     """
 
     name: str
     features: Mapping[str, str]
 
     def train(self, store: Store, rows: DataFrame, label: str) -> None:
-        """Learn to predict the SQL condition ``label``, and publish the model in place of any earlier one."""
-        rows = materialize(rows.withColumns({"log_size": log_size(), "label": F.expr(f"double({label})")}), "training")
+        """Learn to predict the SQL condition ``label``, and publish the model in place of any earlier one.
+
+        History is read once. Rows that look alike to the model become one weighted example, so the
+        optimizer's many passes cost about the same however long the history is.
+        """
+        labelled = self._with_features(rows).withColumn("label", F.expr(f"double({label})"))
+        alike = labelled.groupBy("currency_code", "log_size", *self._inputs, "label")
+        examples = materialize(alike.agg(F.expr("double(count(*)) AS weight")), "examples")
+        usual_size = "sum(log_size * weight) / sum(weight) FILTER (WHERE log_size IS NOT NULL) AS usual_size"
+        # One featureless example of each class keeps the fit finite when history has one class or none.
+        prior = store.spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
+        regression = LogisticRegression(family="binomial", weightCol="weight", regParam=0.001, maxIter=50, tol=1e-4)
         with store.transaction() as transaction:
-            sizes = rows.groupBy("currency_code").agg(F.expr("avg(log_size) AS usual_size"))
-            examples = self._with_features(rows, transaction.replace(f"{self.name}_sizes", sizes))
-            # One featureless example of each class keeps the fit finite when history has one class or none.
-            prior = store.spark.range(2, numPartitions=1).selectExpr("double(id) AS label")
-            hasher = FeatureHasher(inputCols=self._inputs, outputCol="features", numFeatures=4096)
-            regression = LogisticRegression(family="binomial", regParam=0.001, maxIter=50, tol=1e-4)
-            model = Pipeline(stages=[hasher, regression]).fit(union_all([examples, prior]))
+            sizes = transaction.replace(f"{self.name}_sizes", examples.groupBy("currency_code").agg(F.expr(usual_size)))
+            model = regression.fit(self._with_vectors(union_all([examples, prior]), sizes))
             path = f"{self.name}/{uuid.uuid4().hex[:12]}"
             model.save(str(store.root / path))
             transaction.notes[self.name] = path
@@ -54,17 +62,21 @@ class RiskModel:
     def score(self, store: Store, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability that the stored model gives each row."""
         stored = store.snapshot()
-        model = PipelineModel.load(str(store.root / stored.notes[self.name]))
-        examples = self._with_features(rows.withColumn("log_size", log_size()), stored.read(f"{self.name}_sizes"))
+        model = LogisticRegressionModel.load(str(store.root / stored.notes[self.name]))
+        examples = self._with_vectors(self._with_features(rows), stored.read(f"{self.name}_sizes"))
         return model.transform(examples).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
     @property
-    def _inputs(self) -> list[str]:
-        return [f"feature_{name}" for name in self.features]
+    def _inputs(self) -> dict[str, Column]:
+        return {f"feature_{name}": F.expr(value) for name, value in self.features.items()}
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"log_size": F.rint(log_size() / _SIZE_STEP) * _SIZE_STEP, **self._inputs})
 
-    def _with_features(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        sized = rows.join(sizes, "currency_code", "left").selectExpr("*", "log_size - usual_size AS relative_size")
-        return sized.selectExpr("*", *(f"{value} AS feature_{name}" for name, value in self.features.items()))
+    def _with_vectors(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        sized = lookup(rows, sizes, ["currency_code"]).selectExpr("*", "log_size - usual_size AS relative_size")
+        hasher = FeatureHasher(inputCols=[*self._inputs, "relative_size"], outputCol="features", numFeatures=4096)
+        return hasher.transform(sized)
 
 
 #: Fraud is notified sooner than other disputes, and is for larger amounts.
@@ -72,7 +84,6 @@ FRAUD_MODEL = RiskModel(
     "fraud_model",
     {
         "currency": "currency_code",
-        "size": "relative_size",
         "log_delay": "log1p(delay)",
         "delay_months": "delay / 30",
         "no_delay": "double(delay IS NULL)",
@@ -87,7 +98,6 @@ DISPUTE_MODEL = RiskModel(
         "method": "coalesce(payment_method, '')",
         "credit": "is_credit",
         "debit": "is_debit",
-        "size": "relative_size",
         "no_token": "double(token_customer IS NULL)",
     },
 )
@@ -126,7 +136,6 @@ def payment_dispute_scores(
     def flagged(period: str) -> DataFrame:
         return with_dispute_flags(dataset.payments.where(period), dataset.chargebacks.where(period))
 
-    history = flagged(f"payment_date < {score_from:%Y%m%d}").drop("payment_id", "payment_date", "loaded_at")
-    DISPUTE_MODEL.train(store, history, "disputed")
+    DISPUTE_MODEL.train(store, flagged(f"payment_date < {score_from:%Y%m%d}"), "disputed")
     scored = DISPUTE_MODEL.score(store, flagged(f"payment_date >= {score_from:%Y%m%d}"), "dispute_probability")
     return scored.select("payment_id", "paid_on", "amount", "disputed", "dispute_probability")

@@ -24,9 +24,8 @@ _ROWS_PER_SALT = 20_000
 
 def _slot(dimension: CodeDimension, codes: ListedCodes) -> tuple[Column, int]:
     """A code's place in a profile, and the number of places: unlisted codes, each listed one, and null."""
-    listed = list(codes.of(dimension))
-    place = F.array_position(F.lit(listed).cast("array<string>"), F.col(dimension.column))
-    return F.coalesce(place, F.lit(len(listed) + 1)).cast("int"), len(listed) + 2
+    listed = len(codes.of(dimension))
+    return F.coalesce(codes.place(dimension), F.lit(listed + 1)).cast("int"), listed + 2
 
 
 def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) -> DataFrame:
@@ -71,20 +70,25 @@ def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) ->
 
 
 def _with_own_habits(rows: DataFrame, profile: Column) -> DataFrame:
-    """Add ``others_that_day`` and the customer's profile as ``own``.
+    """Add ``others_that_day``, where there are any, and the customer's profile as ``own``.
 
     A busy customer's profile is copied once per :data:`_ROWS_PER_SALT` payments, and each payment joins
     one of the copies, so no task gets them all.
     """
-    identified = rows.dropna(subset=_CUSTOMER)
+    identified = " AND ".join(f"{column} IS NOT NULL" for column in _CUSTOMER)
     salts = f"1 + sum(count) OVER (PARTITION BY {', '.join(_CUSTOMER)}) DIV {_ROWS_PER_SALT} AS salts"
-    per_day = identified.groupBy(*_CUSTOMER, "paid_on").count()
-    per_day = per_day.selectExpr(*_CUSTOMER, "paid_on", "IF(paid_on IS NULL, 0, count - 1) AS others_that_day", salts)
-    profiles = identified.groupBy(_CUSTOMER).agg(profile.alias("own"))
+    busy_days = (
+        rows.where(identified)
+        .groupBy(*_CUSTOMER, "paid_on")
+        .count()
+        .selectExpr(*_CUSTOMER, "paid_on", "IF(paid_on IS NULL, 0, count - 1) AS others_that_day", salts)
+        .where("others_that_day > 0 OR salts > 1")
+    )
+    profiles = rows.where(identified).groupBy(_CUSTOMER).agg(profile.alias("own"))
     copies = profiles.selectExpr("*", f"explode(sequence(0, own.payments DIV {_ROWS_PER_SALT})) AS salt")
-    salted = lookup(rows, per_day, [*_CUSTOMER, "paid_on"], nulls_match=True)
     # Rows without a customer match no profile, so they may go anywhere.
-    salted = salted.selectExpr("*", f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(salts, {2**20})) AS salt")
+    salt = f"pmod(xxhash64({', '.join(rows.columns)}), IF({identified}, coalesce(salts, 1), {2**20})) AS salt"
+    salted = lookup(rows, busy_days, [*_CUSTOMER, "paid_on"], nulls_match=True).selectExpr("*", salt)
     return lookup(salted, copies, [*_CUSTOMER, "salt"])
 
 

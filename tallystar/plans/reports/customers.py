@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from tallystar.functions.money import as_doubles, total
 from tallystar.model import PAYMENTS
 from tallystar.operators.components import connected_components
 from tallystar.operators.joins import lookup
-from tallystar.operators.quantiles import with_rank_scores
-from tallystar.operators.running import Ordering, number_blocks
+from tallystar.operators.quantiles import discrete_percentiles, number_percentiles
 from tallystar.operators.validation import dated
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
@@ -86,19 +87,32 @@ def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each customer from 1 to 5 on recency, frequency and spend, against all who pay in that currency."""
-    customers = (
+    """Score each customer from 1 to 5 on recency, frequency and spend, against all who pay in that currency.
+
+    A score is 1 plus the number of the currency's exact quintiles that the value exceeds, so equal values
+    get equal scores, and customers need not be ranked.
+    """
+    currency = ["currency_code"]
+    customers = materialize(
         attributable(Dataset(spark, data_dir).payments)
         .groupBy("currency_code", "token_customer")
-        .agg(F.expr("max(paid_on) AS last_paid"), F.expr("count(*) AS payments"), total().alias("amount"))
+        .agg(F.expr("max(paid_on) AS last_paid"), F.expr("count(*) AS payments"), total().alias("amount")),
+        "customers",
     )
     # Days and counts take few different values. Sums can be as many as there are customers.
-    orderings = {
-        "recency_score": Ordering(["currency_code"], ["last_paid"]),
-        "frequency_score": Ordering(["currency_code"], ["payments"]),
-        "spend_score": Ordering(["currency_code"], ["amount"], number_blocks("amount")),
+    measures = {
+        "recency_score": ("last_paid", discrete_percentiles),
+        "frequency_score": ("payments", discrete_percentiles),
+        "spend_score": ("amount", number_percentiles),
     }
-    return with_rank_scores(materialize(customers, "customers"), orderings, 5).withColumns(as_doubles("amount"))
+    quintiles, scores = [], []
+    for name, (value, percentiles) in measures.items():
+        limits = {f"{value}_p{percent}": percent for percent in (20, 40, 60, 80)}
+        quintiles.append(percentiles(customers, currency, value, limits).drop("rows"))
+        scores.append(f"1 + {' + '.join(f'int({value} > {limit})' for limit in limits)} AS {name}")
+    per_currency = materialize(reduce(lambda left, right: left.join(right, currency), quintiles), "quintiles")
+    scored = lookup(customers, per_currency, currency).selectExpr(*customers.columns, *scores)
+    return scored.withColumns(as_doubles("amount"))
 
 
 def customer_token_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from tallystar.functions.dates import DEFAULT_DATE, is_valid_date, month_number,
 from tallystar.functions.money import as_doubles, is_usable, total
 from tallystar.model import CHARGEBACKS, CURRENCIES, PAYMENTS
 from tallystar.operators.matching import with_dispute_flags
-from tallystar.operators.quantiles import exact_percentiles
-from tallystar.operators.running import Ordering
+from tallystar.operators.quantiles import discrete_percentiles
 from tallystar.operators.validation import loadable, with_default_dates
 from tallystar.sources.dataset import Dataset, last_load_day
 from tallystar.sources.frames import union_all
@@ -119,11 +118,9 @@ def chargeback_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("currency_code", "is_fraud", f"stack(2, {steps}) AS (stage, days)")
         .where("days >= 0")
     )
-    # The calendar bounds the different delays of a group, so the ordering needs no blocks.
-    by_delay = Ordering(["stage", "currency_code", "is_fraud"], ["days"])
-    return exact_percentiles(delays, by_delay, {"p50_days": 50, "p90_days": 90}).selectExpr(
-        *by_delay.group, "rows AS chargebacks", "mean AS mean_days", "p50_days", "p90_days", "highest AS max_days"
-    )
+    group, percents = ["stage", "currency_code", "is_fraud"], {"p50_days": 50, "p90_days": 90, "max_days": 100}
+    found = discrete_percentiles(delays, group, "days", percents, extra=["sum(days * copies) / rows AS mean_days"])
+    return found.selectExpr(*group, "rows AS chargebacks", "mean_days", *percents)
 
 
 def dispute_cases(chargebacks: DataFrame) -> DataFrame:

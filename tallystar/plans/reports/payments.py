@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import calendar_parts, to_day, to_month
 from tallystar.functions.money import as_doubles, is_usable, total
-from tallystar.model import CODE_DIMENSIONS, CURRENCIES, DATES, GATEWAYS, METHODS, PAYMENTS
+from tallystar.model import CURRENCIES, DATES, GATEWAYS, METHODS, PAYMENTS
+from tallystar.operators.cubes import distinct_in_cube
 from tallystar.operators.dimensions import listed_members, new_days
 from tallystar.operators.facts import summarize, with_date_keys, with_fixed_code_keys
 from tallystar.operators.joins import lookup
-from tallystar.operators.quantiles import exact_percentiles
-from tallystar.operators.running import Ordering, number_blocks
+from tallystar.operators.quantiles import number_percentiles
 from tallystar.operators.validation import dated, loadable
 from tallystar.sources.dataset import Dataset, last_load_day
 from tallystar.sources.frames import empty_frame, union_all
@@ -54,22 +54,27 @@ def payments_cube(spark: SparkSession, data_dir: str, out: str | None = None) ->
     group.
     """
     dataset = Dataset(spark, data_dir)
-    axes = ["anio", "gateway_code", "payment_method"]
-    rows = loadable(dataset.payments, PAYMENTS).selectExpr("*", "payment_date DIV 10000 AS anio")
-    rows = rows.withColumns({dimension.column: dataset.codes.text(dimension) for dimension in CODE_DIMENSIONS})
+    codes, axes = dataset.codes, ["anio", "gateway", "method"]
+    rows = loadable(dataset.payments, PAYMENTS).select(
+        codes.text(CURRENCIES),
+        F.expr("payment_date DIV 10000 AS anio"),
+        F.zeroifnull(codes.place(GATEWAYS)).alias("gateway"),
+        F.zeroifnull(codes.place(METHODS)).alias("method"),
+        "token_customer",
+        "amount",
+    )
     subsets = [["currency_code", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-
-    def by_subset(condensed: DataFrame, *measures: str) -> DataFrame:
-        grouped = condensed.groupingSets(subsets, "currency_code", *axes)
-        return grouped.agg(*map(F.expr, ["int(grouping_id()) AS totalled", *measures]))
-
-    # Grouping sets copy each row eight times. Sums need only a row per cell, and customers need no sums.
-    cells = rows.groupBy("currency_code", *axes).agg(F.expr("count(*) AS payments"), total().alias("amount"))
-    sums = by_subset(cells, "sum(payments) AS payments", "sum(amount) AS amount")
-    visits = rows.select("currency_code", *axes, "token_customer").distinct()
+    # Grouping sets copy each row eight times, so they get one row per cell.
+    sums = (
+        rows.groupBy("currency_code", *axes)
+        .agg(F.expr("count(*) AS payments"), total().alias("amount"))
+        .groupingSets(subsets, "currency_code", *axes)
+        .agg(*map(F.expr, ["int(grouping_id()) AS totalled", "sum(payments) AS payments", "sum(amount) AS amount"]))
+    )
+    named_axes = ["anio", codes.code_at(GATEWAYS, "gateway"), codes.code_at(METHODS, "method")]
     cube = (
-        union_all([sums, by_subset(visits, "count(DISTINCT token_customer) AS customers")])
-        .groupBy("currency_code", "totalled", *axes)
+        union_all([sums, distinct_in_cube(rows, ["currency_code"], axes, "token_customer", "customers")])
+        .groupBy("currency_code", "totalled", *named_axes)
         .agg(
             F.expr("sum(payments) AS payments"),
             F.expr("coalesce(sum(customers), 0) AS customers"),
@@ -147,10 +152,8 @@ def ticket_size_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["currency_code", "payment_method", "is_credit", "is_debit"]
     positive = dataset.payments.where("amount > 0").where(is_usable()).where(dataset.codes.is_listed(CURRENCIES))
     tickets = loadable(positive, PAYMENTS).withColumn("payment_method", dataset.codes.text(METHODS))
-    by_amount = Ordering(group, ["amount"], number_blocks("amount"))
-    return exact_percentiles(tickets, by_amount, {"p50": 50, "p90": 90, "p99": 99}).selectExpr(
-        *group, "rows AS payments", "lowest AS min_amount", "p50", "p90", "p99", "highest AS max_amount"
-    )
+    percents = {"min_amount": 0, "p50": 50, "p90": 90, "p99": 99, "max_amount": 100}
+    return number_percentiles(tickets, group, "amount", percents).withColumnRenamed("rows", "payments")
 
 
 def gateway_volume_anomalies(

@@ -19,32 +19,56 @@ from tallystar.sources.store import Store
 
 MONTHLY_SUMMARY = "monthly_summary"
 
+#: The most months whose days are written into a filter. More are joined instead.
+MAX_LISTED_MONTHS = 120
+
+
+def _by_month(payments: DataFrame) -> DataFrame:
+    return loadable(payments, PAYMENTS).withColumn("payment_month", to_month("payment_date"))
+
+
+def _summary(by_month: DataFrame, label: str, codes: ListedCodes) -> DataFrame:
+    summary = by_month.groupBy("payment_month", codes.text(CURRENCIES), codes.text(GATEWAYS)).agg(
+        F.expr("count(*) AS payments"),
+        F.expr("count(DISTINCT token_customer) AS customers"),
+        total().alias("amount"),
+        F.lit(label).alias("refreshed_by"),
+    )
+    return summary.hint("rebalance", "payment_month")
+
+
+def write_summary(store: Store, payments: DataFrame, label: str, codes: ListedCodes) -> None:
+    """Summarize staged payments from scratch, each month into files of its own, marked with ``label``."""
+    with store.transaction() as transaction:
+        transaction.truncate(MONTHLY_SUMMARY)
+        transaction.append(MONTHLY_SUMMARY, _summary(_by_month(payments), label, codes), F.col("payment_month"))
+
 
 def refresh_months(store: Store, payments: DataFrame, load: DataFrame, label: str, codes: ListedCodes) -> None:
     """Recompute the summary's months in which the new ``load`` has a payment, and mark them with ``label``.
 
     ``payments`` is all of staging, the load included: a count of different customers cannot be brought up
-    to date from new rows alone. Each month has its own files, and those of other months are not touched.
-    Applying a load again gives the same rows.
+    to date from new rows alone. The files of other months are not touched. Applying a load again gives the
+    same rows.
     """
-
-    def by_month(rows: DataFrame) -> DataFrame:
-        return loadable(rows, PAYMENTS).withColumn("payment_month", to_month("payment_date"))
-
-    months = materialize(by_month(load).select("payment_month").distinct(), "months")
-    summary = (
-        by_month(payments)
-        .join(months, "payment_month", "left_semi")
-        .groupBy("payment_month", codes.text(CURRENCIES), codes.text(GATEWAYS))
-        .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("count(DISTINCT token_customer) AS customers"),
-            total().alias("amount"),
-            F.lit(label).alias("refreshed_by"),
-        )
-    )
+    key = ["payment_month"]
+    months = materialize(_by_month(load).select(key).distinct(), "months")
+    summary = _summary(_in_months(payments, months), label, codes)
     with store.transaction() as transaction:
-        replace_keys(transaction, MONTHLY_SUMMARY, summary, ["payment_month"], months, F.col("payment_month"))
+        replace_keys(transaction, MONTHLY_SUMMARY, summary, key, months, F.col("payment_month"))
+
+
+def _in_months(payments: DataFrame, months: DataFrame) -> DataFrame:
+    """:func:`_by_month` for some months. If they are few, the scan skips the parts of staging that lack them.
+
+    Their days are listed one by one, which Parquet checks against its dictionaries. A range would be checked
+    against each part's lowest and highest date, and one mistyped date makes those useless.
+    """
+    few = months.take(MAX_LISTED_MONTHS + 1)
+    if not 0 < len(few) <= MAX_LISTED_MONTHS:
+        return _by_month(payments).join(months, "payment_month", "left_semi")
+    days = ", ".join(f"{month:%Y%m}{day:02d}" for (month,) in few for day in range(1, 32))
+    return _by_month(payments.where(f"payment_date IN ({days})"))
 
 
 def summary_refresh(
@@ -58,8 +82,7 @@ def summary_refresh(
     dataset, store = Dataset(spark, data_dir), Store(spark, out)
     is_new, label = F.col("loaded_at") >= moment(new_from), f"from {new_from}"
     if MONTHLY_SUMMARY not in store.snapshot().tables:
-        earlier = dataset.payments.where(~is_new)
-        refresh_months(store, earlier, earlier, f"before {new_from}", dataset.codes)
+        write_summary(store, dataset.payments.where(~is_new), f"before {new_from}", dataset.codes)
     refresh_months(store, dataset.payments, dataset.payments.where(is_new), label, dataset.codes)
     marks = {**as_doubles("amount"), "refreshed": F.col("refreshed_by") == label}
     return store.read(MONTHLY_SUMMARY).withColumns(marks).drop("refreshed_by")

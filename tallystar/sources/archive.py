@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.model import FEEDS, Feed
+from tallystar.session import settings
 from tallystar.sources.dataset import SCHEMAS, Dataset
 from tallystar.sources.frames import small_frame
 from tallystar.sources.landing import SUFFIX, piece_name, read_text, uri_decoded, whole_name
@@ -100,7 +101,9 @@ class Replay:
         self._piece_numbers = count(1)
         lines = dataset.table("landed_lines").join(files, "file_id", "left_semi")
         in_order = lines.hint("rebalance", "file_id").sortWithinPartitions("file_id", "line_id")
-        in_order.select("file_id", "line_text").write.partitionBy("file_id").text(str(self._written))
+        # Creating a small file costs more than filling it, so even few lines are worth many tasks.
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            in_order.select("file_id", "line_text").write.partitionBy("file_id").text(str(self._written))
 
     def deliver(self, before: datetime | None = None) -> SharedPath:
         """Deliver the files that landed before a time, or all that are left. Returns the landing root."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.session import is_local
+from tallystar.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,15 +59,35 @@ class Database:
             log.warning("%s received %d rows instead of %d; appending again", table, stored, expected)
         raise RuntimeError(f"could not append exactly {expected} rows to {table} in {attempts} attempts")
 
+    def catch_up(self, table: str, rows: DataFrame, key: str) -> int:
+        """Append those of the ``rows`` that the table lacks. Their ``key`` must rise from call to call.
+
+        They are normally the rows above its highest key. If a process died in the middle of an append, the
+        table has gaps below that key too; its keys are then read back to find them.
+        """
+        self.create(table, rows)
+        highest = self._execute(f'SELECT MAX("{key}") FROM {table}')
+        if self._execute(f"SELECT COUNT(*) FROM {table}") == rows.where(f"{key} <= {highest}").count():
+            return self.append(table, rows.where(f"{key} > {highest}"))
+        return self.append(table, materialize(rows.join(self.read(table), key, "left_anti"), "missing-rows"))
+
     def read(self, table: str) -> DataFrame:
         """A table that :meth:`append` filled, read over several connections."""
-        properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, table, _SLICE, 0, _SLICES, self.connections, properties=properties)
-        return rows.drop(_APPEND, _SLICE)
+        return self._read_in_ranges(table, _SLICE, 0, _SLICES).drop(_APPEND, _SLICE)
 
-    def highest(self, table: str, column: str) -> int:
-        """The greatest value of an integer column; 0 for an empty table."""
-        return self._execute(f'SELECT MAX("{column}") FROM {table}')
+    def scan(self, table: str, split_by: str) -> DataFrame:
+        """Any table, with lower-case column names. Connections share it by ranges of the number ``split_by``.
+
+        The table's name may start with a schema.
+        """
+        columns = self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).columns
+        names = {column.lower(): column for column in columns}
+        lowest, highest = (self._execute(f'SELECT {end}("{names[split_by]}") FROM {table}') for end in ("MIN", "MAX"))
+        return self._read_in_ranges(table, names[split_by], lowest, highest).toDF(*names)
+
+    def _read_in_ranges(self, table: str, column: str, lowest: int, highest: int) -> DataFrame:
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, table, column, lowest, highest, self.connections, properties=properties)
 
     def _write(self, table: str, rows: DataFrame, append_id: int) -> None:
         doubles = [name for name, type_name in rows.dtypes if type_name == "double"]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -38,6 +39,16 @@ class ConflictError(RuntimeError):
     """Another writer published changes to the same tables first."""
 
 
+def stored_path(file_uri: str) -> str:
+    """The manifest's name for a file, given the URI that Spark reports for it."""
+    return re.fullmatch(r".*/([^/]+/\d{6,}-[0-9a-f]{12}/.+)", unquote(file_uri)).group(1)
+
+
+def _folder_of(path: str) -> str:
+    """The folder of the write that made a path: ``<table>/<version>-<random>``."""
+    return "/".join(path.split("/")[:2])
+
+
 @dataclass
 class Manifest:
     version: int = 0
@@ -80,10 +91,6 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(*((self.root / path).pattern for path in paths))
 
-    def relative(self, table: str, file_uri: str) -> str:
-        """The manifest's name for one of the table's files, given the URI that Spark reports for it."""
-        return f"{table}/{unquote(file_uri).rpartition(f'/{table}/')[2]}"
-
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own writes; others see them once it is published."""
@@ -102,10 +109,7 @@ class Transaction(Snapshot):
         self.create(table, rows.schema.toNullable().toDDL())
         rows = fit_to(rows, StructType.fromDDL(self.manifest.schemas[table]))
         path = self._new_path(table)
-        if apart_by is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn("part", apart_by).hint("rebalance", "part").write.partitionBy("part")
+        writer = rows.write if apart_by is None else rows.withColumn("part", apart_by).write.partitionBy("part")
         writer.parquet(str(self.root / path))
         self.manifest.paths[table].append(path)
         return self.read(table, [path])
@@ -115,18 +119,14 @@ class Transaction(Snapshot):
     ) -> dict[str, DataFrame]:
         """In one pass, add each row to the table that ``target`` names, with that table's ``columns``.
 
-        Returns the rows that each table received, as stored.
+        Each table gets a partition of one new folder of the first. Returns the rows that each received.
         """
-        path = self._new_path(next(iter(columns)))
-        rows.withColumn("table", target).write.partitionBy("table").parquet(str(self.root / path))
-        stored = {}
+        folder = self._new_path(next(iter(columns)))
+        rows.withColumn("table", target).write.partitionBy("table").parquet(str(self.root / folder))
+        written, stored = (self.root / folder).names(), {}
         for table, names in columns.items():
             self.create(table, rows.select(*names).schema.toNullable().toDDL())
-            written, added = self.root / path / f"table={table}", []
-            if written.exists():
-                added.append(self._new_path(table))
-                (self.root / table).make_folder()
-                written.move_to(self.root / added[0])
+            added = [f"{folder}/{name}" for name in written if name == f"table={table}"]
             self.manifest.paths[table].extend(added)
             stored[table] = self.read(table, added)
         return stored
@@ -143,8 +143,10 @@ class Transaction(Snapshot):
 
     def leave_out(self, table: str, files: Collection[str]) -> None:
         """Like :meth:`truncate`, for only some of the table's files."""
-        present = {self.relative(table, uri) for uri in self.read(table).inputFiles()}
-        self.manifest.paths[table] = sorted(present.difference(files))
+        folders = {_folder_of(file) for file in files}
+        touched = [path for path in self.manifest.paths[table] if _folder_of(path) in folders]
+        beside = set(map(stored_path, self.read(table, touched).inputFiles())).difference(files)
+        self.manifest.paths[table] = sorted(set(self.manifest.paths[table]).difference(touched) | beside)
 
     def _new_path(self, table: str) -> str:
         return f"{table}/{self.manifest.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -193,10 +195,9 @@ class Store:
         The folders of a job that is still running are among them, so ask between runs.
         """
         manifests = [self._manifest(version) for version in self.versions()[-keep_versions:]]
-        paths = [path for manifest in manifests for paths in manifest.paths.values() for path in paths]
-        used = {tuple(path.split("/")[:2]) for path in paths}
-        folders = [(table, name) for table in self.snapshot().tables for name in (self.root / table).names()]
-        return [str(self.root / table / name) for table, name in folders if (table, name) not in used]
+        used = {_folder_of(path) for manifest in manifests for paths in manifest.paths.values() for path in paths}
+        folders = [f"{table}/{name}" for table in self.snapshot().tables for name in (self.root / table).names()]
+        return [str(self.root / folder) for folder in folders if folder not in used]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -24,14 +24,14 @@ def staging_stream(spark: SparkSession, folder: object, feed: Feed) -> DataFrame
 
 
 def backfill(staging: Mapping[Feed, DataFrame], start: Callable[[Streams], StreamingQuery], waves: int = 3) -> None:
-    """Feed staging tables to a streaming job in ``loaded_at`` order, in waves of about equal size.
+    """Feed staging tables to a streaming job in ``loaded_at`` order, in waves of about equally many runs.
 
     ``start`` is called once per wave, so the job stops and resumes from its checkpoint between waves.
     """
     spark = next(iter(staging.values())).sparkSession
     root = SharedPath(spark, scratch_folder(spark, "backfill"))
     seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', loaded_at)"
-    times = union_all(rows.selectExpr(f"{seconds} AS time") for rows in staging.values())
+    times = union_all(rows.selectExpr(f"{seconds} AS time") for rows in staging.values()).distinct()
     ends = times.approxQuantile("time", [wave / waves for wave in range(1, waves)], 0.01)
     wave_number = " + ".join(["0", *(f"int({seconds} > {int(end)})" for end in ends)])
 

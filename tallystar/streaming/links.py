@@ -7,13 +7,10 @@ staging run match the payments with that key from another. Ids are filled in whe
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.dates import moment
 from tallystar.model import PAYMENTS
 from tallystar.operators.joins import lookup
 from tallystar.operators.matching import MATCH_KEY, matchable
@@ -28,26 +25,29 @@ WAITING = "waiting_rows"
 LINKS = "run_links"
 
 _KEY_SCHEMA = "token_customer string, paid_on date, currency_code string, amount double"
+_WAITING_SCHEMA = f"{_KEY_SCHEMA}, loaded_at timestamp_ntz, load_day date, id bigint, is_payment boolean"
 _RUN = [*MATCH_KEY, "loaded_at"]
 
 
 def start_linking(streams: Streams, store: Store, every: str | None = None, max_days: int = 180) -> StreamingQuery:
     """Store each batch's rows, and link them to rows of the other feed loaded at most ``max_days`` away."""
     with store.transaction() as transaction:
-        transaction.create(WAITING, f"{_KEY_SCHEMA}, loaded_at timestamp_ntz, id bigint, is_payment boolean")
+        transaction.create(WAITING, _WAITING_SCHEMA)
         transaction.create(LINKS, f"{_KEY_SCHEMA}, disputed_at timestamp_ntz, paid_at timestamp_ntz")
     rows = union_all(
-        matchable(stream, feed).selectExpr(*_RUN, f"{feed.key} AS id", f"{feed is PAYMENTS} AS is_payment")
+        matchable(stream, feed).selectExpr(
+            *_RUN, "date(loaded_at) AS load_day", f"{feed.key} AS id", f"{feed is PAYMENTS} AS is_payment"
+        )
         for feed, stream in streams.items()
     )
 
     def link(transaction: Transaction, batch: DataFrame) -> None:
         earlier = transaction.read(WAITING)
         new = transaction.append(WAITING, batch)
-        since = new.agg(F.min("loaded_at")).first()[0]
+        since = new.agg(F.min("load_day")).first()[0]
         if since is not None:
-            # Files are in load order, so this skips those that no new row can reach.
-            in_reach = earlier.where(F.col("loaded_at") >= moment(since - timedelta(days=max_days)))
+            # This skips the files that no new row can reach. Spark does so by a date, not by a local time.
+            in_reach = earlier.where(f"load_day >= date_sub(DATE '{since}', {max_days})")
             transaction.append(LINKS, _new_links(new, in_reach, max_days))
 
     return start_into_store(rows, store, LINKS, link, every)
@@ -76,7 +76,8 @@ def linked_chargebacks(stored: Snapshot) -> DataFrame:
     followed through the links once, so a payment that was sent again counts once and no two ids are paired.
     """
     links = stored.read(LINKS)
-    rows = lookup(stored.read(WAITING), links.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi").distinct()
+    waiting = stored.read(WAITING).drop("load_day")
+    rows = materialize(lookup(waiting, links.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi").distinct(), "linked")
     # An id's runs are named by 128 bits of their hashes, since there may be too many to list.
     hashes = ", ".join(f"bit_xor(xxhash64({seed}, {', '.join(_RUN)}))" for seed in (1, 2))
     cohorts = rows.groupBy("is_payment", "id").agg(F.expr(f"({hashes}) AS cohort"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.dates import moment
+from tallystar.functions.dates import moment, utc_now
 from tallystar.model import FEEDS, Feed
 from tallystar.plans.loading.replays import fact_checksums, staging_checksums
 from tallystar.plans.loading.staging import create_staging_tables, stage_lines
@@ -39,16 +39,16 @@ def start_ingest(landing: object, store: Store, every: str | None = None) -> lis
 
 
 def _stage_batch(feed: Feed, transaction: Transaction, lines: DataFrame) -> None:
-    stage_lines(transaction, feed, lines.withColumn("loaded_at", moment(datetime.now(UTC).replace(tzinfo=None))))
+    stage_lines(transaction, feed, lines.withColumn("loaded_at", moment(utc_now())))
 
 
 def stream_ingest_once(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
     """Replay the landing archive in waves to :func:`start_ingest`, restarting it for each wave.
 
-    Returns rows, different ids and a checksum of amounts per staged file.
+    A last restart finds nothing new. Returns rows, different ids and a checksum of amounts per staged file.
     """
-    store = Store.new(spark, out)
-    for landing in Replay(Dataset(spark, data_dir)).waves(waves):
+    store, replay = Store.new(spark, out), Replay(Dataset(spark, data_dir))
+    for landing in chain(replay.waves(waves), [replay.landing]):
         for query in start_ingest(landing, store):
             query.awaitTermination()
     return staging_checksums(store.snapshot(), "file_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import replace
 from datetime import date, datetime
@@ -21,6 +22,7 @@ from tallystar import (
     build_star,
     load_warehouse,
     stage_files,
+    take_over_database,
 )
 from tallystar.cli import main
 from tallystar.model import CURRENCIES, DATES, GATEWAYS, METHODS, foreign_keys
@@ -182,6 +184,73 @@ def test_the_command_line(spark, loaded, tmp_path, capsys):
     assert main(["load", str(tmp_path), str(tmp_path / "warehouse")]) == 1
 
 
+def test_the_command_line_passes_settings_to_a_job(spark, loaded, tmp_path):
+    command = ["run", "daily_volume_forecast", str(loaded / "warehouse"), "--save", str(tmp_path / "forecast")]
+    assert main([*command, "--set", "start=2022-01-03", "--set", "days=1"]) == 0
+    forecast = spark.read.parquet(str(tmp_path / "forecast")).select("currency_code", "actual")
+    assert sorted(forecast.collect()) == [("ARS", 0), ("BRL", 2), ("UYP", 1)]
+    for mistake in ("start=soon", "colour=red"):
+        with pytest.raises(SystemExit):
+            main([*command, "--set", mistake])
+
+
+def test_the_command_line_stages_builds_and_hands_on_the_star(spark, tmp_path):
+    landing, warehouse, database = land_first_files(tmp_path), str(tmp_path / "warehouse"), in_process_database(spark)
+    spark.sql("CREATE DATABASE handed_on")
+    assert main(["check", warehouse]) == 1
+    assert main(["stage", str(landing), warehouse]) == main(["build", warehouse, warehouse]) == 0
+    assert main(["export", warehouse, database.url]) == main(["publish", warehouse, "handed_on"]) == 0
+    assert fact_keys(Star(database), PAYMENTS) == FIRST_PAYMENT_KEYS
+    assert spark.table("handed_on.fact_chargebacks").count() == len(FIRST_CHARGEBACK_KEYS)
+
+
+def test_a_build_does_not_repeat_the_facts_of_a_load(spark, loaded):
+    with pytest.raises(ValueError, match="facts from other loads"):
+        build_star(spark, Dataset(spark, str(loaded / "warehouse")).staging, loaded / "warehouse")
+
+
+def test_a_database_with_inferred_types_is_taken_over_and_loads_go_on(spark, tmp_path):
+    database = in_process_database(spark)
+    payments = [(101.0, "BRL", None, "CASH", 20220103.0, "tok_a", 1, 0, "100.5")]
+    payments += [(None, "ARS", None, "CASH", 20220104.0, "tok_b", 0, 1, None)]
+    payments += [(103.0, "UYP", None, "CASH", 20220103.5, "tok_c", 0, 1, "1")]
+    types = "double string double string double string bigint bigint string".split()
+    schema = ", ".join(f"{name.upper()} {type_name}" for name, type_name in zip(PAYMENTS.columns, types, strict=True))
+    small_frame(spark, payments, schema).write.jdbc(database.url, "history.stg_payments")
+    small_frame(spark, [], CHARGEBACKS.staging_schema).write.jdbc(database.url, "history.stg_chargebacks")
+
+    with pytest.raises(ViolationError):
+        take_over_database(database, tmp_path / "warehouse", schema="history")
+    command = ["take-over", database.url, str(tmp_path / "warehouse"), "--schema=history", "--on-violation=quarantine"]
+    assert [main(command), main(command)] == [0, 1]
+    land(tmp_path, "payments/p2.csv", *SECOND_PAYMENTS)
+    load_warehouse(spark, tmp_path, tmp_path / "warehouse")
+
+    star = Star.open(spark, tmp_path / "warehouse")
+    facts = star.decoded(PAYMENTS).select("payment_id", "source_id", "payment_date", "is_credit", "amount")
+    assert sorted(facts.collect()) == [
+        (1, None, date(2022, 1, 4), "0", None),
+        (2, 101, date(2022, 1, 3), "1", 100.5),
+        (3, 107, date(2022, 1, 3), "f", 1.0),
+        (4, 108, date(2021, 12, 31), "t", 2.0),
+    ]
+    (unfit,) = star.tables.read("malformed_payments").collect()
+    assert (unfit.column_name, json.loads(unfit.line_text)["payment_date"]) == ("payment_date", 20220103.5)
+
+
+def test_one_batch_and_the_same_rows_in_two_give_the_same_facts(spark, awkward_dir, tmp_path):
+    staging = Dataset(spark, awkward_dir).staging
+    earlier = {feed: rows.where("year(loaded_at) = 2021") for feed, rows in staging.items()}
+    for rows, warehouse in [(staging, "whole"), (earlier, "split"), (staging, "split")]:
+        build_star(spark, rows, tmp_path / warehouse, QUARANTINE)
+    whole, split = (Star.open(spark, tmp_path / warehouse) for warehouse in ("whole", "split"))
+    for feed in staging:
+        assert_same_rows(split.decoded(feed).drop(feed.key).collect(), whole.decoded(feed).drop(feed.key).collect())
+    for dimension, members in whole.dimensions.items():
+        grown = split.dimensions[dimension]
+        assert_same_rows(grown.drop(dimension.key).collect(), members.drop(dimension.key).collect())
+
+
 @pytest.mark.parametrize("stop_at", ["gateway_dim", "fact_chargebacks"])
 def test_a_stopped_load_shows_nothing_and_a_rerun_completes_it(spark, tmp_path, stop_at):
     def stop(table: str) -> None:

@@ -14,9 +14,12 @@ from tallystar.operators import keys
 from tallystar.operators.bloom import BloomTable
 from tallystar.operators.components import connected_components
 from tallystar.operators.constraints import orphans, repeated_keys
+from tallystar.operators.cubes import distinct_in_cube
 from tallystar.operators.joins import lookup
 from tallystar.operators.parsing import parse_lines
-from tallystar.operators.running import Ordering, integer_blocks, number_blocks
+from tallystar.operators.quantiles import discrete_percentiles, number_percentiles
+from tallystar.operators.running import MAX_GROUP_ROWS, Ordering, integer_blocks, number_blocks
+from tallystar.session import settings
 from tallystar.sources.frames import small_frame
 from tests.comparing import assert_same_rows, assert_serial
 
@@ -24,7 +27,7 @@ from tests.comparing import assert_same_rows, assert_serial
 @pytest.fixture
 def rows_with_copies(spark, monkeypatch):
     """3,000 rows in many buckets. A third are copies of one row, and some are all null."""
-    monkeypatch.setattr(keys, "MIN_BUCKET_ROWS", 100)
+    monkeypatch.setattr(keys, "BUCKET_ROWS", 100)
     name = "CASE WHEN id % 3 = 0 THEN 'copy' WHEN id % 100 <> 1 THEN string(id % 900) END AS name"
     return spark.range(3000).selectExpr(name).selectExpr("name", "IF(name < '5', double('nan'), NULL) AS amount")
 
@@ -62,6 +65,13 @@ def test_lookup_matches_nulls_only_if_asked(spark):
     assert Counter(row.name for row in matched) == {"zero": 2, "nan": 1, "null": 1}
 
 
+@pytest.mark.parametrize(("how", "expected"), [("left_semi", [("a", None)]), ("left_anti", [(None, "a")])])
+def test_lookup_tells_apart_keys_with_the_same_hash(spark, how, expected):
+    rows = small_frame(spark, [("a", None), (None, "a")], "x string, y string")
+    assert rows.select(F.xxhash64("x", "y")).distinct().count() == 1
+    assert lookup(rows, rows.where("x = 'a'"), ["x", "y"], how, nulls_match=True).collect() == expected
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -98,6 +108,36 @@ def test_a_scan_in_blocks_equals_a_plain_loop(spark, order_type, fold, before, d
     assert_same_rows(ordering.running(frame, "so_far", fold.__name__, F.col("value"), before).collect(), expected)
 
 
+@pytest.mark.parametrize("max_group_rows", ["1000000", "5"])
+def test_percentiles_are_the_values_at_their_positions(spark, max_group_rows):
+    generator = random.Random(1)
+    groups = {
+        "spread": [generator.choice([-1, 0, 1]) * generator.lognormvariate(0, 20) for _ in range(500)],
+        "one band": [1 + generator.random() / 1000 for _ in range(300)],
+        "copies": [7.0] * 200 + [6.999, 7.001],
+        None: [2.5],
+    }
+    percents = {f"p{percent}": percent for percent in (0, 1, 33, 50, 99, 100)}
+    expected = [
+        (team, len(values), *(sorted(values)[max(-(-len(values) * p // 100), 1) - 1] for p in percents.values()))
+        for team, values in groups.items()
+    ]
+    rows = small_frame(spark, [(team, value) for team in groups for value in groups[team]], "team string, value double")
+    with settings(spark, {MAX_GROUP_ROWS: max_group_rows}):
+        for percentiles in (number_percentiles, discrete_percentiles):
+            assert_same_rows(percentiles(rows, ["team"], "value", percents).collect(), expected)
+
+
+def test_distinct_counts_of_a_cube_equal_those_of_grouping_sets(spark):
+    pick, axes = random.Random(1).choice, ["a", "b", "c", "d"]
+    members = [None, *["busy"] * 10, *"pqrstuvwxyz"]
+    cells = [(pick(["one", None]), *(pick([0, 1, 32_766]) for _ in axes), pick(members)) for _ in range(300)]
+    rows = small_frame(spark, cells, "team string, a bigint, b bigint, c bigint, d bigint, member string")
+    plain = rows.where("member IS NOT NULL").cube("team", *axes).agg(F.count_distinct("member"), F.grouping_id())
+    expected = [cell for cell in plain.collect() if cell[-1] < 2 ** len(axes)]
+    assert_same_rows(distinct_in_cube(rows, ["team"], axes, "member", "members").collect(), expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     chain = random.Random(1).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]

@@ -99,6 +99,16 @@ def test_updates_rewrite_only_the_files_that_they_touch(spark, store):
     assert len(before & set(after.inputFiles())) == 2
 
 
+def test_tables_that_were_written_in_one_pass_are_updated_apart(spark, store):
+    with store.transaction() as transaction:
+        target = F.expr("IF(id % 2 = 0, 'even', 'odd')")
+        transaction.append_split(spark.range(0, 8, numPartitions=2), target, {"even": ["id"], "odd": ["id"]})
+        update_where(transaction, "odd", F.expr("id = 1"), {"id": F.lit(9)})
+        transaction.replace("even", spark.range(1))
+    assert (ids(store.read("even")), ids(store.read("odd"))) == ([0], [3, 5, 7, 9])
+    assert store.unused_folders() == []
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "rows").inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
@@ -149,3 +159,10 @@ def test_a_database_append_survives_a_task_that_committed_and_ran_again(spark, m
             database.append("numbers", spark.range(2, 5))
     database.append("numbers", spark.range(2, 5))
     assert ids(database.read("numbers")) == [0, 1, 2, 3, 4]
+
+
+def test_a_database_copy_fills_the_gaps_that_a_killed_process_left(spark):
+    database = in_process_database(spark)
+    database.append("numbers", spark.range(1, 7).where("id NOT IN (2, 3)"))
+    assert [database.catch_up("numbers", spark.range(1, end), "id") for end in (9, 9, 10)] == [4, 0, 1]
+    assert ids(database.read("numbers")) == list(range(1, 10))

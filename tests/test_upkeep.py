@@ -9,7 +9,7 @@ from tallystar.plans.upkeep.staging import staging_debit_default, staging_dedupl
 from tallystar.plans.upkeep.summaries import summary_refresh
 from tallystar.plans.upkeep.upserts import merge_rows
 from tallystar.sources.frames import small_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_as_defined, assert_same_rows
 from tests.datasets import payment, write_dataset
 
 
@@ -55,3 +55,8 @@ def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path
     first, last = (set(store.snapshot(version).read("monthly_summary").inputFiles()) for version in (1, 3))
     (untouched,) = first & last
     assert "2022-01-01" in untouched
+
+
+def test_a_refresh_of_too_many_months_to_list_gives_the_same_summary(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tallystar.plans.upkeep.summaries.MAX_LISTED_MONTHS", 1)
+    assert_as_defined(summary_refresh(spark, awkward_dir), awkward_dir, "summary_refresh")
