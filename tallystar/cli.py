@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.jobs import all_jobs, job_settings, read_settings
-from tallystar.model import FEEDS
+from tallystar.model import FEEDS, feeds_with
 from tallystar.plans.loading.serving import export_star, publish_star
 from tallystar.plans.loading.staging import stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, ViolationError
@@ -24,6 +24,7 @@ from tallystar.sources.catalog import register_views
 from tallystar.sources.database import Database
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.store import Snapshot, Store
+from tallystar.streaming.live import LIVE_JOBS, watch_landing
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -71,13 +72,13 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage the new files of a landing folder and add them to a warehouse's star."""
-    options = _options(spark, args)
-    return _print_report(load_warehouse(spark, args.landing, args.warehouse, options, processed=args.processed))
+    files = {"processed": args.processed, "skip_headers": args.skip_headers}
+    return _print_report(load_warehouse(spark, args.landing, args.warehouse, _options(spark, args), **files))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage the new files of a landing folder, and leave the star to a later build."""
-    stage_files(spark, args.landing, args.warehouse, processed=args.processed)
+    stage_files(spark, args.landing, args.warehouse, feeds=feeds_with(args.skip_headers), processed=args.processed)
     return 0
 
 
@@ -103,12 +104,31 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run streaming jobs on the files of a landing folder: until they have caught up, or for good."""
+    store = Store(spark, args.out)
+    queries = [query for job in args.jobs for query in watch_landing(job, args.landing, store, args.every)]
+    # Waiting for each in turn lets the failure of any one end the command.
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+    return 0
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the files of a landing folder as tables, which the file audits read."""
     print(archive_landing(spark, args.landing, args.archive).root)
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the small files that many loads left in some tables, and list the folders that are no longer needed."""
+    store = Store(spark, _warehouse(spark, args).root)
+    for table in args.tables:
+        store.compact(table)
+    print(*store.unused_folders(), sep="\n")
+    return 0
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """List what breaks a primary or foreign key of a warehouse's star, and fail if anything does."""
     violations = Star(_warehouse(spark, args)).key_violations()
@@ -153,11 +173,12 @@ def _print_jobs() -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading, clearing, connecting, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    loading, reading, connecting, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     loading.add_argument("--on-violation", type=OnViolation, choices=list(OnViolation), default=OnViolation.FAIL)
     loading.add_argument("--codes", help="a Parquet table of kind, code and code_id, for another code list")
     loading.add_argument("--look-up-codes", action="store_true", help="give unlisted codes a key too")
-    clearing.add_argument("--processed", help="move consumed files to this folder")
+    reading.add_argument("--processed", help="move consumed files to this folder")
+    reading.add_argument("--skip-headers", action="store_true", help="pass over lines that spell the column names")
     connecting.add_argument("--properties", type=Path, help="a file of name=value lines for JDBC, such as the login")
     connecting.add_argument("--connections", type=int, default=8, help="how many to open per table")
     showing.add_argument("--save", help="write the whole result to this new Parquet folder")
@@ -175,14 +196,18 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    command(_load, ["landing", "warehouse"], loading, clearing)
-    command(_stage, ["landing", "warehouse"], clearing)
+    command(_load, ["landing", "warehouse"], loading, reading)
+    command(_stage, ["landing", "warehouse"], reading)
     command(_build, ["data", "warehouse"], loading)
     take_over = command(_take_over, ["url", "warehouse"], loading, connecting)
     take_over.add_argument("--schema", help="the database schema that holds the staging tables")
     command(_export, ["warehouse", "url"], connecting)
     command(_publish, ["warehouse", "database"])
+    watch = command(_watch, ["landing", "out"])
+    watch.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
+    watch.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
     command(_archive, ["landing", "archive"])
+    command(_compact, ["warehouse"]).add_argument("tables", nargs="*")
     command(_check, ["warehouse"], showing)
     summarize = command(_summarize, ["warehouse"], showing)
     summarize.add_argument("fact", choices=_FEEDS)
@@ -196,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 1 if input was refused, a folder is not as expected or a check failed."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":

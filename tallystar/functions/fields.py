@@ -59,19 +59,25 @@ def field_text(field: str) -> Column:
     END""")
 
 
+def _is_ordinary(text: str) -> str:
+    # If a cast takes a text that starts with 1 to 9 and ends in a digit, it is a number. That spares a pattern.
+    return f"contains('123456789', substr({text}, 1, 1)) AND contains('0123456789', substr({text}, -1))"
+
+
 def to_double(text: str) -> Column:
     """The number in a text, or null. Stricter than a cast, which also takes ``1d``, ``0x1p3`` or ``inf``."""
-    return F.expr(f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)")
+    return F.expr(f"IF({_is_ordinary(text)} OR {text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)")
 
 
 def to_bigint(text: str) -> Column:
     """The number in a text if it is whole and fits 64 bits, as ``7``, ``7.0`` and ``0.7e1`` do; or null."""
+    no_fraction = " AND ".join([_is_ordinary(text), *(f"NOT contains({text}, '{mark}')" for mark in ".eE")])
     digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
     # A fraction is not cast itself: with a huge negative exponent, that would take minutes.
     nearest = f"try_cast(IF(abs(try_cast({text} AS DOUBLE)) < 1, '0', {text}) AS DECIMAL(20, 0))"
     # A number is whole if going to an integer leaves its significant digits as they were.
     return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN {no_fraction} OR {text} RLIKE r'{_PLAIN_WHOLE}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
         WHEN {text} RLIKE r'{_NUMBER}' AND {digits} = btrim(string({nearest}), '-0')
             THEN try_cast({nearest} AS BIGINT)
     END""")

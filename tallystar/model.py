@@ -6,7 +6,8 @@ Table and column names of the star are Spanish, as its users know them: ``tiempo
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from dataclasses import field as dataclass_field
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Feed:
     fields: tuple[Field, ...]
     #: Columns compared first when two versions of a record were loaded at the same time.
     newer_if_greater: tuple[str, ...] = ()
-    #: Whether a line that spells the column names is skipped. Otherwise it is malformed.
-    has_header: bool = False
+    #: Whether a line that spells the column names is skipped. Otherwise it is malformed. The feed is the same.
+    has_header: bool = dataclass_field(default=False, compare=False)
 
     @property
     def key(self) -> str:
@@ -190,3 +191,8 @@ def foreign_keys(feed: Feed) -> dict[str, Dimension]:
     """The columns of a feed's fact that hold keys, each with the dimension that it points to."""
     codes = {dim.column: dim for dim in CODE_DIMENSIONS if dim.column in feed.columns}
     return codes | {field.name: DATES for field in feed.dates}
+
+
+def feeds_with(headers: bool) -> list[Feed]:
+    """Both feeds, for senders who do or do not put a line of column names in their files."""
+    return [replace(feed, has_header=headers) for feed in FEEDS]

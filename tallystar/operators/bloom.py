@@ -17,6 +17,8 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 @dataclass(frozen=True)
 class BloomTable:
+    """A filter and the number of ``blocks`` that its values were spread over."""
+
     #: ``block`` and its words. Blocks without a set bit are absent.
     table: DataFrame
     blocks: int

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not left.isEmpty():
         moves.append(_lowest_neighbours(left, seed=len(moves)))
         moved = lookup(left, moves[-1].toDF("a", "new_a"), ["a"])
-        moved = lookup(moved, moves[-1].toDF("b", "new_b"), ["b"])
+        moved = lookup(moved, moves[-1].toDF("b", "new_b"), ["b"], like=left)
         left = materialize(moved.selectExpr("new_a AS a", "new_b AS b").where("a <> b").distinct(), "edges")
 
     # Follow the moves from the last pass back to the first, so that each join is as small as its pass.

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.codes import ListedCodes
-from tallystar.functions.dates import calendar_parts, is_valid_date, to_day, to_number
+from tallystar.functions.dates import calendar_parts, is_valid_date, to_number
 from tallystar.functions.fields import is_too_long
 from tallystar.model import DATES, CodeDimension, Dimension, Feed
 from tallystar.operators.keys import Numbered, number_rows
 from tallystar.operators.validation import with_default_dates
-from tallystar.sources.frames import small_frame, union_all
+from tallystar.sources.frames import computed_once, small_frame, union_all
 from tallystar.sources.scratch import materialize
 
 
@@ -79,6 +79,6 @@ def _as_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
 def _as_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
     if isinstance(dimension, CodeDimension):
         return members.selectExpr(dimension.key, f"member AS {dimension.column}", "false AS listed")
-    days = members.selectExpr(dimension.key, "bigint(member) AS number")
-    days = days.select(dimension.key, to_day("number").alias(dimension.column))
+    day = "make_date(int(substr(member, 1, 4)), int(substr(member, 5, 2)), int(substr(member, 7)))"
+    days = computed_once(members.selectExpr(dimension.key, f"{day} AS {dimension.column}"))
     return days.withColumns(calendar_parts(dimension.column))

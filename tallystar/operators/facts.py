@@ -11,6 +11,7 @@ from tallystar.functions.codes import ListedCodes
 from tallystar.functions.dates import to_number
 from tallystar.functions.money import as_doubles, total
 from tallystar.model import CODE_DIMENSIONS, DATES, Dimension, Feed, foreign_keys
+from tallystar.operators.joins import lookup
 from tallystar.operators.validation import with_default_dates
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -52,15 +53,12 @@ def with_member_code_keys(rows: DataFrame, feed: Feed, dimensions: Dimensions) -
 
     Nothing bounds a code dimension, so Spark decides by its stored size whether to broadcast it.
     """
+    keyed = rows
     for dim in CODE_DIMENSIONS:
         if dim.column in feed.columns:
-            members = dimensions[dim].selectExpr(f"{dim.column} AS member", dim.key)
-            rows = (
-                rows.join(members, F.expr(f"{dim.column} = member"), "left")
-                .withColumn(dim.column, F.expr(dim.key))
-                .drop("member", dim.key)
-            )
-    return rows
+            keyed = lookup(keyed, dimensions[dim].select(dim.column, dim.key), [dim.column], like=rows)
+            keyed = keyed.withColumn(dim.column, F.col(dim.key)).drop(dim.key)
+    return keyed
 
 
 def with_attributes(
@@ -74,15 +72,15 @@ def with_attributes(
     for name, path in attributes.items():
         key_column, _, attribute = path.partition(".")
         wanted.setdefault(key_column, {})[name] = attribute
+    joined = facts
     for key_column, names in wanted.items():
         dim = foreign_keys(feed)[key_column]
         members = dimensions[dim].selectExpr(
-            f"{dim.key} AS _member", *(f"{attribute} AS _{name}" for name, attribute in names.items())
+            f"{dim.key} AS {key_column}", *(f"{attribute} AS _{name}" for name, attribute in names.items())
         )
-        facts = facts.join(members, F.expr(f"{key_column} = _member"), "left").drop("_member")
-    return facts.withColumns({name: F.expr(f"_{name}") for name in attributes}).drop(
-        *(f"_{name}" for name in attributes)
-    )
+        joined = lookup(joined, members, [key_column], like=facts)
+    added = {name: f"_{name}" for name in attributes}
+    return joined.withColumns({name: F.expr(column) for name, column in added.items()}).drop(*added.values())
 
 
 def decode(facts: DataFrame, feed: Feed, dimensions: Dimensions) -> DataFrame:

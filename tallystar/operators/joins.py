@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with one row per key."""
+"""Joins from many rows to a table with few rows per key."""
 
 from __future__ import annotations
 
@@ -7,17 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.session import fits_broadcast, max_group_rows, shuffle_partitions
+
+#: The most keys that are salted. Any other holds under 1 in 200 rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 200
+#: How often a key that is just hot shows in the sample that finds it.
+_SIGHTINGS = 200
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a ``table`` that has few rows per key.
 
-    Spark broadcasts the table if its measured size allows. Beyond that, adaptive execution splits the
-    partition of a hot key over many tasks, but only if both sides come straight from a shuffle and no later
-    step relies on the join's partitioning. An aggregate on the join keys, before or after, breaks that. So
-    rows meet on a hash of the keys, which no other step is partitioned by, and the keys themselves then
-    decide. One number also sorts and probes much faster than several texts.
+    Spark broadcasts the table if its size allows. Beyond that, hot keys are salted: their rows of the table
+    are copied to every task, and ``rows`` spread over the copies. Adaptive execution alone would not do,
+    since it goes by compressed bytes, and a mass of equal rows compresses to almost none.
+
+    A sample of ``rows`` shows which keys are hot; it affects the work, never the result. If ``rows`` is
+    costly to compute, pass a cheaper frame with the same keys as ``like``. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
+    """
+    like = rows if like is None else like
+    hot = [] if fits_broadcast(table) or fits_broadcast(like) else _hot_hashes(like, on)
+    if not hot:
+        return join_on_hash(rows, table, on, how, nulls_match)
+    is_hot, salts = F.xxhash64(*on).isin(hot), shuffle_partitions(rows.sparkSession)
+    # Unlike a random salt, a task's number stays the same when the task is run again.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return join_on_hash(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
+
+
+def join_on_hash(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """An equi-join in which rows meet on a hash of their keys, and the keys themselves then decide.
+
+    One number sorts and probes much faster than several texts. No other step is partitioned by it either,
+    so adaptive execution is always free to split a large partition, even next to an aggregate on the keys.
 
     The key columns must have the same types on both sides, since equal values of different types hash apart.
     """
@@ -32,3 +65,11 @@ def lookup(
     # Inside a function, the equalities stay a condition of the join instead of becoming further keys.
     condition = F.expr(f"{same_hash} AND greatest({same_keys}, false)")
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the commonest keys, among those with more rows than one task should get."""
+    limit = max_group_rows(rows.sparkSession)
+    share = min(_SIGHTINGS / limit, 1.0)
+    counts = rows.select(*on).sample(share, seed=1).groupBy(F.xxhash64(*on)).count()
+    return [key for key, _ in counts.where(f"count > {limit * share}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

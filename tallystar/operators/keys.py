@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.session import shuffle_partitions
+
 #: Bounds the only thing that is gathered in one place: a row count per bucket.
 MAX_BUCKETS = 1 << 16
 #: The rows of a bucket, until there are that many buckets. A smaller input is numbered in column order.
@@ -19,6 +21,8 @@ MAX_COPIES = 100_000
 
 
 class Numbered(NamedTuple):
+    """Rows with serial keys, and how many they are."""
+
     rows: DataFrame
     count: int
 
@@ -75,10 +79,9 @@ def _bucket_sizes(bucketed: DataFrame, buckets: int) -> list[int]:
 
 def _copy_out(collapsed: DataFrame, key: str, max_copies: int) -> DataFrame:
     """One row for each of the ``_copies`` keys up to ``_last``, made in runs that many tasks share."""
-    tasks = int(collapsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         collapsed.withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {max_copies}))"))
-        .repartition(tasks, "_first")
+        .repartition(shuffle_partitions(collapsed.sparkSession), "_first")
         .withColumn(key, F.expr(f"explode(sequence(_first, least(_first + {max_copies - 1}, _last)))"))
     )
 

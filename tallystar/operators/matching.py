@@ -108,7 +108,7 @@ def nearest_payments(payments: DataFrame, chargebacks: DataFrame, max_days: int
         .agg(F.expr("min((offer.amount, abs(day_gap) AS distance, day_gap, offer.payment_id)) AS best"))
     )
     return (
-        lookup(disputes.distinct(), best, MATCH_KEY)
+        lookup(disputes.distinct(), best, MATCH_KEY, like=disputes)
         .where("best IS NULL OR best.amount <> amount OR best.day_gap <> 0")
         .selectExpr("chargebacks_id", *MATCH_KEY, "best.payment_id", "best.amount AS payment_amount", "best.day_gap")
     )
@@ -136,7 +136,7 @@ def reversed_payments(payments: DataFrame, chargebacks: DataFrame, max_days: int
     )
     latest = F.last("charge", ignorenulls=True).over(Window.partitionBy(*same_money).orderBy("day"))
     originals = days.withColumn("charge", latest).where(f"datediff(day, charge.day) <= {max_days}")
-    return lookup(reversals.distinct(), originals, [*same_money, "day"]).selectExpr(
+    return lookup(reversals.distinct(), originals, [*same_money, "day"], like=reversals).selectExpr(
         "refund_id",
         "token_customer",
         "day AS refunded_on",

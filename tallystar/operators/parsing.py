@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions import fields
 from tallystar.model import Feed
+from tallystar.sources.frames import computed_once
 
 #: What describes a malformed line. All three are null for a well-formed one.
 FAULT_COLUMNS = ("line_text", "reason", "column_name")
@@ -22,7 +23,7 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumns({"field_count": F.size("_fields"), **raw})
         .drop("_fields")
         .withColumns({column: fields.field_text(column) for column in feed.columns})
-        .transform(_computed_once)
+        .transform(computed_once)
     )
 
 
@@ -45,7 +46,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return (
         split_lines(lines.where(~fields.is_blank("line_text")), feed)
         .withColumns({f"_{name}": fields.to_type(name, type_name) for name, type_name in numbers.items()})
-        .transform(_computed_once)
+        .transform(computed_once)
         .withColumn("column_name", F.expr(f"IF(field_count = {width}, {_first_unreadable(numbers)}, NULL)"))
         .withColumn("reason", F.expr(reason))
         .selectExpr(
@@ -68,7 +69,7 @@ def conform_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     mistyped = {field.name: field.type for field in feed.fields if found[field.name] != field.type}
     return (
         rows.withColumns({f"_{name}": fields.to_type(f"string({name})", wanted) for name, wanted in mistyped.items()})
-        .transform(_computed_once)
+        .transform(computed_once)
         .withColumn("column_name", F.expr(_first_unreadable(mistyped)))
         .selectExpr(
             *(f"_{column} AS {column}" if column in mistyped else column for column in feed.columns),
@@ -112,13 +113,3 @@ def infer_types(lines: DataFrame, feed: Feed, by: list[str]) -> DataFrame:
         .selectExpr(*by, "inline(profiles)")
         .selectExpr(*by, "column_name", "null_count", f"array({types})[width] AS inferred_type")
     )
-
-
-def _computed_once(rows: DataFrame) -> DataFrame:
-    """Pass rows through a generator that yields each once.
-
-    The optimizer pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a line again for every mention of a field. It cannot push one through a generator. Each
-    side also gets a generated method of its own, which keeps both short enough for the JVM to compile.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")

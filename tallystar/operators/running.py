@@ -13,12 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import join_on_hash, lookup
+from tallystar.session import max_group_rows
 from tallystar.sources.scratch import materialize
 
-#: Session setting: the most rows of one group that :func:`scan_groups` leaves to a single task.
-MAX_GROUP_ROWS = "spark.tallystar.maxGroupRows"
-
 # For each aggregate, how two partial results combine. Either may be null.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -53,7 +51,7 @@ class Ordering:
         if not self.blocks:
             return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.group)))
         totals = source.groupBy(*self.group).agg(aggregate.alias(name))
-        return lookup(rows, totals, self.group, nulls_match=True)
+        return lookup(rows, totals, self.group, nulls_match=True, like=source)
 
     def _scan(
         self, rows: DataFrame, levels: list[str], order: Sequence[str], name: str, how: str, before: bool
@@ -68,15 +66,15 @@ class Ordering:
         totals = rows.groupBy(*block).agg(aggregate.alias(name))
         carried = self._scan(totals, levels[:-1], levels[-1:], name, how, before=True)
         return (
-            lookup(scanned, carried.withColumnRenamed(name, "_carried"), block, nulls_match=True)
+            join_on_hash(scanned, carried.withColumnRenamed(name, "_carried"), block, nulls_match=True)
             .withColumn(name, F.expr(_COMBINE[how].format("_carried", name)))
             .drop("_carried")
         )
 
 
 def integer_blocks(column: str) -> list[str]:
-    """Blocks for a ``bigint`` order: at most about four million different values meet in one task."""
-    return [f"shiftright({column}, 42)", f"shiftright({column}, 21)"]
+    """Blocks for a ``bigint`` order: at most 65,536 different values are scanned together."""
+    return [f"shiftright({column}, {bits})" for bits in (48, 32, 16)]
 
 
 def log_position(column: str) -> str:
@@ -86,7 +84,7 @@ def log_position(column: str) -> str:
 
 
 def number_blocks(column: str) -> list[str]:
-    """Blocks for an order of finite numbers of any size, with about the same bound as for integers."""
+    """Blocks for an order of finite numbers of any size, of which at most a few million are scanned together."""
     return [f"floor({log_position(column)} * {2**bits})" for bits in (10, 31)]
 
 
@@ -94,7 +92,7 @@ def scan_groups(
     rows: DataFrame, ordering: Ordering, scan: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
     """Apply ``scan`` to many small groups and a few huge ones, paying for blocks only in the huge ones."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "1000000"))
+    limit = max_group_rows(rows.sparkSession)
     rows = materialize(rows, "groups")
     whole = replace(ordering, blocks=())
     # Counting by hash keeps the shuffle narrow. A collision only sends a small group the longer way.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import is_bad_date, is_valid_date, to_day, zero_to_default
 from tallystar.functions.fields import is_too_long
 from tallystar.model import Feed
+from tallystar.sources.frames import computed_once
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -48,9 +49,13 @@ def name_reasons(reasons: dict[str, Column]) -> Column:
 
 
 def split_by_reasons(rows: DataFrame, reasons: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows to which no reason applies, and the others with all their ``reasons``."""
+    """The rows to which no reason applies, and the others with all their ``reasons``.
+
+    The others are usually few and thinly spread, so they are gathered into partitions of a good size.
+    """
     refused = _any(reasons.values())
-    return rows.where(~refused), rows.where(refused).withColumn("reasons", name_reasons(reasons))
+    others = computed_once(rows.where(refused)).withColumn("reasons", name_reasons(reasons))
+    return rows.where(~refused), others.hint("rebalance")
 
 
 def loadable(rows: DataFrame, feed: Feed) -> DataFrame:

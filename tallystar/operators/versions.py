@@ -12,8 +12,13 @@ from tallystar.operators.running import Ordering, scan_groups
 
 
 def first_copies(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One of each set of rows that are equal but for ``loaded_at``: the one that was loaded first."""
-    return rows.groupBy(*feed.columns).agg(F.expr("min(loaded_at) AS loaded_at"))
+    """One of each set of rows that are equal in the feed's columns: the one that was loaded first."""
+    origin = [column for column in rows.columns if column not in (*feed.columns, "loaded_at")]
+    if not origin:
+        # A plain minimum needs no sort.
+        return rows.groupBy(*feed.columns).agg(F.expr("min(loaded_at) AS loaded_at"))
+    first = F.min(F.struct("loaded_at", *origin)).alias("first")
+    return rows.groupBy(*feed.columns).agg(first).select(*feed.columns, "first.*")
 
 
 def _content(feed: Feed) -> list[str]:

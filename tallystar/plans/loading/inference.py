@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallystar.model import Feed, Field
 from tallystar.operators.parsing import infer_types
 from tallystar.plans.loading.staging import Intake
-from tallystar.sources.landing import Landing, whole_name
+from tallystar.sources.landing import Arrivals, Landing, whole_name
 from tallystar.sources.paths import Entry
 from tallystar.sources.store import Snapshot, Store
 
 
 def stage_with_inferred_types(
-    spark: SparkSession, landing: object, out: object, feeds: tuple[Feed, ...], arrivals: DataFrame | None = None
+    spark: SparkSession, landing: object, out: object, feeds: tuple[Feed, ...], arrivals: Arrivals | None = None
 ) -> list[Feed]:
     """Stage new files, taking each table's types from the first file that has rows. Returns the typed feeds.
 
@@ -30,7 +30,7 @@ def stage_with_inferred_types(
     return typed
 
 
-def _typed_feed(stored: Snapshot, landing: Landing, feed: Feed, arrivals: DataFrame | None) -> Feed | None:
+def _typed_feed(stored: Snapshot, landing: Landing, feed: Feed, arrivals: Arrivals | None) -> Feed | None:
     if feed.staging_table in stored.tables:
         types = dict(stored.read(feed.staging_table).dtypes)
     else:
@@ -38,11 +38,9 @@ def _typed_feed(stored: Snapshot, landing: Landing, feed: Feed, arrivals: DataFr
     return replace(feed, fields=tuple(Field(name, types[name]) for name in feed.columns)) if types else None
 
 
-def _types_of_first_file(landing: Landing, feed: Feed, arrivals: DataFrame | None) -> dict[str, str]:
-    pieces: dict[str, list[Entry]] = {}
-    if arrivals is not None:
-        arrived = arrivals.where(f"feed = '{feed.name}'").select("landed_at", "file_name").collect()
-        pieces = {file_name: [] for _, file_name in sorted(arrived)}
+def _types_of_first_file(landing: Landing, feed: Feed, arrivals: Arrivals | None) -> dict[str, str]:
+    arrived = sorted((time, name) for (feed_name, name), time in (arrivals or {}).items() if feed_name == feed.name)
+    pieces: dict[str, list[Entry]] = {name: [] for _, name in arrived}
     for file in sorted(landing.feed_files(feed), key=lambda file: file.modified_ms):
         pieces.setdefault(whole_name(file.name), []).append(file)
     for files in filter(None, pieces.values()):

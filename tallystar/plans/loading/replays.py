@@ -16,9 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import as_doubles, total
 from tallystar.model import CHARGEBACKS, FEEDS, FLAT_COLUMNS, PAYMENTS, STAR_KEYS, Feed
+from tallystar.operators.distinct import distinct_ids
 from tallystar.operators.parsing import FAULT_COLUMNS, parse_lines
+from tallystar.plans.loading.checksums import fact_checksums, staging_checksums
 from tallystar.plans.loading.inference import stage_with_inferred_types
 from tallystar.plans.loading.staging import LOADED_FILES, REFUSED_FILES, create_staging_tables, stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star
@@ -29,7 +30,7 @@ from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import empty_frame, small_frame, union_all
 from tallystar.sources.landing import Landing
 from tallystar.sources.scratch import scratch_folder
-from tallystar.sources.store import Snapshot, Store
+from tallystar.sources.store import Store
 
 
 def landing_inventory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -96,23 +97,6 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, out: str | No
     return Store(spark, out).write("malformed_lines", malformed.hint("rebalance"))
 
 
-def staging_checksums(stored: Snapshot, by: str) -> DataFrame:
-    """Rows, different ids and the sum of amounts in both staging tables, per feed and SQL expression."""
-    rows = union_all(
-        stored.read(feed.staging_table).selectExpr(f"'{feed.name}' AS feed", f"{feed.key} AS source_id", "*")
-        for feed in FEEDS
-    )
-    return (
-        rows.groupBy("feed", F.expr(by))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT source_id) AS distinct_ids"),
-            total().alias("amount"),
-        )
-        .withColumns(as_doubles("amount"))
-    )
-
-
 def staging_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take over staging tables with their history, and append the files that have landed since.
 
@@ -127,7 +111,7 @@ def staging_append(spark: SparkSession, data_dir: str, out: str | None = None) -
         replay, *_ = side_by_side(spark, [partial(Replay, dataset), *copying])
     processed = scratch_folder(spark, "processed")
     stage_files(spark, replay.deliver(), store.root, arrivals=replay.arrivals, processed=processed)
-    return staging_checksums(store.snapshot(), "date(loaded_at) AS load_day")
+    return staging_checksums(store.snapshot(), "load_day")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -165,13 +149,9 @@ def warehouse_load_incremental(
         for table, key in STAR_KEYS.items():
             added.append((run, table, report.added[table]))
             keys.append(stored.read(table).selectExpr(f"{run} AS run", f"'{table}' AS table_name", f"{key} AS key"))
-    held = (
-        union_all(keys)
-        .groupBy("run", "table_name")
-        .agg(F.expr("count(*) AS rows_total"), F.expr("count(DISTINCT key) AS distinct_keys"))
-    )
+    held = distinct_ids(union_all(keys), ["run", "table_name"], "key", "distinct_keys", rows_total=F.count("*"))
     runs = small_frame(spark, added, "run int, table_name string, rows_added bigint")
-    return runs.join(held, ["run", "table_name"], "left").fillna(0)
+    return runs.join(held, ["run", "table_name"], "left").select(*runs.columns, "rows_total", "distinct_keys").fillna(0)
 
 
 class _DrillStop(Exception):
@@ -218,15 +198,6 @@ def warehouse_load_restart(
     return fact_checksums(facts, ["phase", "feed", "payment_date"])
 
 
-def fact_checksums(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of facts: their number, the number of different ``key`` values, and the sum of amounts."""
-    return (
-        facts.groupBy(*by)
-        .agg(F.expr("count(*) AS facts"), F.expr("count(DISTINCT key) AS distinct_keys"), total().alias("amount"))
-        .withColumns(as_doubles("amount"))
-    )
-
-
 def warehouse_load_strict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load each file wholly or not at all. A file with one bad line stays in the landing folder for repair.
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import moment, utc_now
 from tallystar.model import FEEDS, Feed
+from tallystar.operators.joins import lookup
 from tallystar.operators.parsing import FAULT_COLUMNS, conform_rows, parse_lines
 from tallystar.operators.validation import name_reasons, violations
 from tallystar.session import side_by_side
 from tallystar.sources.frames import empty_frame, small_frame, union_all
-from tallystar.sources.landing import Landing, whole_name
+from tallystar.sources.landing import Arrivals, Landing, whole_name
 from tallystar.sources.paths import Entry, SharedPath
 from tallystar.sources.store import Store, Transaction
 
@@ -86,8 +87,7 @@ class Intake:
     moved to a ``processed`` folder, a sender may use a name again; then a file is the one consumed earlier
     only if its size and time are the same too.
 
-    Rows are stamped with the time of the run, in UTC, unless ``arrivals`` has a ``landed_at`` for their
-    ``feed`` and ``file_name``.
+    Rows are stamped with the time of the run, in UTC, unless ``arrivals`` has a time for their file.
     """
 
     def __init__(
@@ -95,7 +95,7 @@ class Intake:
         transaction: Transaction,
         landing: object,
         feeds: Sequence[Feed] = FEEDS,
-        arrivals: DataFrame | None = None,
+        arrivals: Arrivals | None = None,
         processed: object | None = None,
     ):
         self._spark = transaction.spark
@@ -176,9 +176,10 @@ class Intake:
         lines = self._landing.read(feed, files)
         if self._arrivals is None:
             return lines.withColumn("loaded_at", moment(self._run_at))
-        arrivals = self._arrivals.where(f"feed = '{feed.name}'")
-        landed = arrivals.groupBy("file_name").agg(F.expr("min(landed_at) AS landed_at"))
-        return lines.join(landed, "file_name", "left").select(
+        names = {whole_name(file.name) for file in files}
+        times = [(name, self._arrivals.get((feed.name, name), self._run_at)) for name in names]
+        landed = small_frame(self._spark, times, "file_name string, landed_at timestamp_ntz")
+        return lookup(lines, landed, ["file_name"]).select(
             "file_name", "line_text", F.coalesce("landed_at", moment(self._run_at)).alias("loaded_at")
         )
 
@@ -206,7 +207,7 @@ def stage_files(
     out: object | None = None,
     *,
     feeds: Sequence[Feed] = FEEDS,
-    arrivals: DataFrame | None = None,
+    arrivals: Arrivals | None = None,
     processed: object | None = None,
 ) -> Store:
     """Append the feed files that ``out`` has not consumed yet to its staging tables, without the star.

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from tallystar.model import DATES, DIMENSIONS, FEEDS, STAR_KEYS, CodeDimension,
 from tallystar.operators import facts
 from tallystar.operators.constraints import orphans, repeated_keys
 from tallystar.operators.dimensions import listed_members, new_members
-from tallystar.operators.keys import number_rows
+from tallystar.operators.keys import Numbered, number_rows
 from tallystar.operators.validation import loadable, rejects
 from tallystar.session import side_by_side
 from tallystar.sources.database import Database
@@ -52,6 +50,8 @@ class ViolationError(ValueError):
 
 @dataclass(frozen=True)
 class LoadOptions:
+    """How a load treats bad input and codes."""
+
     on_violation: OnViolation = OnViolation.FAIL
     codes: ListedCodes = STANDARD_CODES
     #: Give unlisted codes the key of their dimension member instead of null.
@@ -90,87 +90,87 @@ def extend_star(
     read, so the cost follows the batch and not the warehouse. ``staged`` is read several times, a few
     columns at a time, so it should be a stored table.
     """
-    spark = transaction.spark
-    feeds = [feed for feed in FEEDS if feed.fact_table in tables]
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables]
     create_star_tables(transaction)
     if transaction.notes.setdefault(CODES_NOTE, options.codes.by_kind) != options.codes.by_kind:
         raise ValueError("the code list differs from the one that this warehouse's keys were given by")
+    feeds = [feed for feed in FEEDS if feed.fact_table in tables]
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables]
+    batch = _Batch(transaction, staged, options)
 
-    # Nothing in this step writes to the star, so a violation still stops the load in time.
-    numbering = [partial(_new_members, transaction, dimensions, staged, options.codes)]
-    numbering += [partial(_new_facts, transaction, feed, staged[feed]) for feed in feeds]
-    validating = [partial(_set_rejects_aside, transaction, feed, staged[feed], options) for feed in feeds]
-    new = ChainMap(*side_by_side(spark, numbering + validating)[: len(numbering)])
-
-    def add(table: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        options.before_write(table)
-        if new[table].count:
-            transaction.append(table, finish(new[table].rows))
-            transaction.notes[_last_key_note(table)] = new[table].last_key
-
-    side_by_side(spark, [partial(add, dimension.table) for dimension in dimensions])
-    side_by_side(spark, [partial(add, f.fact_table, partial(_with_keys, transaction, f, options)) for f in feeds])
-    return {table: new[table].count for table in STAR_KEYS if table in new}
+    # Nothing in the first step writes to the star, so a violation still stops the load in time.
+    preparing = [partial(step, feed) for step in (batch.set_rejects_aside, batch.number_facts) for feed in feeds]
+    side_by_side(transaction.spark, [partial(batch.number_members, dimensions), *preparing])
+    side_by_side(transaction.spark, [partial(batch.write_members, dimension) for dimension in dimensions])
+    side_by_side(transaction.spark, [partial(batch.write_facts, feed) for feed in feeds])
+    return {table: batch.new[table].count for table in tables}
 
 
 def fact_count(star: Snapshot) -> int:
     """The facts of both feeds. Their keys have no gaps, so this reads no rows."""
-    return sum(star.notes.get(_last_key_note(feed.fact_table), 0) for feed in FEEDS)
-
-
-class _Addition(NamedTuple):
-    """Numbered rows that a star table is about to gain."""
-
-    rows: DataFrame
-    count: int
-    last_key: int
-
-
-def _last_key_note(table: str) -> str:
-    return f"last_key.{table}"
-
-
-def _set_rejects_aside(transaction: Transaction, feed: Feed, rows: DataFrame, options: LoadOptions) -> None:
-    stored = transaction.append(feed.rejects_table, rejects(rows, feed).hint("rebalance"))
-    if options.on_violation != OnViolation.QUARANTINE:
-        faults = stored.where("reasons <> 'no_payment_date'").groupBy("reasons").count().collect()
-        if faults:
-            raise ViolationError(f"{feed.name} has rows that are not sound: {dict(faults)}; repair or quarantine")
-
-
-def _new_members(
-    star: Snapshot, dimensions: Sequence[Dimension], staged: Mapping[Feed, DataFrame], codes: ListedCodes
-) -> dict[str, _Addition]:
-    """What each dimension gains. An empty code dimension gains all listed codes, and numbers others after them."""
-    empty = [dim for dim in dimensions if isinstance(dim, CodeDimension) and not star.has_files(dim.table)]
-    listed = {dim: listed_members(star.spark, dim, codes) for dim in empty}
-    known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
-    after = {dim: star.notes.get(_last_key_note(dim.table), 0) for dim in dimensions}
-    after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
-    additions = {}
-    for dim, (rows, count) in new_members(staged, known, after).items():
-        last_key = after[dim] + count
-        if dim in listed:
-            rows, count = listed[dim].unionByName(rows), len(codes.of(dim)) + count
-        additions[dim.table] = _Addition(rows, count, last_key)
-    return additions
-
-
-def _new_facts(star: Snapshot, feed: Feed, staged: DataFrame) -> dict[str, _Addition]:
-    after = star.notes.get(_last_key_note(feed.fact_table), 0)
-    accepted = loadable(staged, feed).withColumnRenamed(feed.key, "source_id")
-    rows, count = number_rows(accepted, feed.key, after, about=staged.count())
-    return {feed.fact_table: _Addition(rows, count, after + count)}
-
-
-def _with_keys(star: Snapshot, feed: Feed, options: LoadOptions, rows: DataFrame) -> DataFrame:
-    """Numbered rows as facts: with the keys of the stored dimensions in place of their dates and codes."""
-    rows = rows.withColumn("source_currency", F.col("currency_code"))
-    rows = facts.with_date_keys(rows, feed, star.read(DATES.table))
-    if options.look_up_codes:
-        return facts.with_member_code_keys(rows, feed, Star(star).dimensions)
-    return facts.with_fixed_code_keys(rows, feed, options.codes)
+    return sum(_last_key(star, feed.fact_table) for feed in FEEDS)
+
+
+def _last_key(star: Snapshot, table: str) -> int:
+    return star.notes.get(f"last_key.{table}", 0)
+
+
+class _Batch:
+    """The steps of :func:`extend_star`."""
+
+    def __init__(self, star: Transaction, staged: Mapping[Feed, DataFrame], options: LoadOptions):
+        self._star = star
+        self._staged = staged
+        self._options = options
+        #: The numbered rows that each star table is to gain.
+        self.new: dict[str, Numbered] = {}
+
+    def set_rejects_aside(self, feed: Feed) -> None:
+        stored = self._star.append(feed.rejects_table, rejects(self._staged[feed], feed))
+        if self._options.on_violation != OnViolation.QUARANTINE:
+            faults = stored.where("reasons <> 'no_payment_date'").groupBy("reasons").count().collect()
+            if faults:
+                raise ViolationError(f"{feed.name} has rows that are not sound: {dict(faults)}; repair or quarantine")
+
+    def number_members(self, dimensions: Sequence[Dimension]) -> None:
+        """An empty code dimension gains all listed codes, and numbers the others after them."""
+        star, codes = self._star, self._options.codes
+        empty = [dim for dim in dimensions if isinstance(dim, CodeDimension) and not star.has_files(dim.table)]
+        listed = {dim: listed_members(star.spark, dim, codes) for dim in empty}
+        known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
+        after = {dim: _last_key(star, dim.table) for dim in dimensions}
+        after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
+        for dim, (rows, count) in new_members(self._staged, known, after).items():
+            self._reserve_keys(dim.table, after[dim] + count)
+            if dim in listed:
+                rows, count = listed[dim].unionByName(rows), len(codes.of(dim)) + count
+            self.new[dim.table] = Numbered(rows, count)
+
+    def number_facts(self, feed: Feed) -> None:
+        staged, after = self._staged[feed], _last_key(self._star, feed.fact_table)
+        accepted = loadable(staged, feed).withColumnRenamed(feed.key, "source_id")
+        self.new[feed.fact_table] = number_rows(accepted, feed.key, after, about=staged.count())
+        self._reserve_keys(feed.fact_table, after + self.new[feed.fact_table].count)
+
+    def write_members(self, dimension: Dimension) -> None:
+        self._write(dimension.table, self.new[dimension.table].rows)
+
+    def write_facts(self, feed: Feed) -> None:
+        """The dimensions must be written first, since their keys take the place of dates and codes."""
+        rows = self.new[feed.fact_table].rows.withColumn("source_currency", F.col("currency_code"))
+        rows = facts.with_date_keys(rows, feed, self._star.read(DATES.table))
+        if self._options.look_up_codes:
+            rows = facts.with_member_code_keys(rows, feed, Star(self._star).dimensions)
+        else:
+            rows = facts.with_fixed_code_keys(rows, feed, self._options.codes)
+        self._write(feed.fact_table, rows)
+
+    def _reserve_keys(self, table: str, last_key: int) -> None:
+        self._star.notes[f"last_key.{table}"] = last_key
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        self._options.before_write(table)
+        if self.new[table].count:
+            self._star.append(table, rows)
 
 
 class Star:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import calendar_parts, to_day
-from tallystar.functions.money import as_doubles, total
 from tallystar.model import (
     CHARGEBACKS,
     CODE_DIMENSIONS,
@@ -20,21 +19,27 @@ from tallystar.model import (
     METHODS,
     PAYMENTS,
     CodeDimension,
+    Feed,
     foreign_keys,
 )
 from tallystar.operators.dimensions import new_days
 from tallystar.operators.facts import with_date_keys
 from tallystar.operators.keys import highest_key, number_rows
+from tallystar.plans.loading.checksums import describe_star
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, extend_star
 from tallystar.plans.loading.warehouse import build_star
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.frames import small_frame, union_all
+from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 
 
 def build_tables(
-    dataset: Dataset, tables: Collection[str], out: str | None, feeds=FEEDS, look_up_codes: bool = False
+    dataset: Dataset,
+    tables: Collection[str],
+    out: str | None,
+    feeds: Collection[Feed] = FEEDS,
+    look_up_codes: bool = False,
 ) -> Star:
     """Build some star tables from all staged rows of ``feeds`` in a new store, setting bad rows aside."""
     with Store.new(dataset.spark, out).transaction() as transaction:
@@ -185,35 +190,3 @@ def star_build_from_staging(spark: SparkSession, data_dir: str, out: str | None
     dataset, store = Dataset(spark, data_dir), Store(spark, out)
     build_star(spark, dataset.staging, store.root, LoadOptions(OnViolation.QUARANTINE, dataset.codes))
     return describe_star(Star(store.snapshot()))
-
-
-def describe_star(star: Star) -> DataFrame:
-    """Per table: rows, different primary keys, foreign keys that are null or name no member, and a checksum."""
-    tables = {
-        dim.table: rows.selectExpr(f"{dim.key} AS key", "0 AS nulls", "0 AS orphans")
-        for dim, rows in star.dimensions.items()
-    }
-    for feed in FEEDS:
-        keys = foreign_keys(feed)
-        members = {f"{column}_member": f"{column}.{dim.key}" for column, dim in keys.items()}
-        tables[feed.fact_table] = star.facts(feed, **members).selectExpr(
-            f"{feed.key} AS key",
-            " + ".join(f"int({key} IS NULL)" for key in keys) + " AS nulls",
-            " + ".join(f"int({key} IS NOT NULL AND {key}_member IS NULL)" for key in keys) + " AS orphans",
-            "amount",
-        )
-    stored = [rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()]
-    # A row of nulls per table counts for nothing, but makes an empty table show.
-    placeholders = small_frame(star.tables.spark, [(name,) for name in tables], "table_name string")
-    return (
-        union_all([*stored, placeholders])
-        .groupBy("table_name")
-        .agg(
-            F.expr("count(nulls) AS row_count"),
-            F.expr("count(DISTINCT key) AS distinct_keys"),
-            F.expr("coalesce(sum(nulls), 0) AS null_keys"),
-            F.expr("coalesce(sum(orphans), 0) AS orphan_keys"),
-            total().alias("amount"),
-        )
-        .withColumns(as_doubles("amount"))
-    )

@@ -19,7 +19,7 @@ FEATURES = ("log_payments", "relative_size", "log_span")
 def customer_features(payments: DataFrame) -> DataFrame:
     """Per token, on a log scale: how often it paid, how much against its currencies' means, and for how long."""
     charges = attributable(payments.where("amount > 0").where(is_usable()))
-    usual = charges.groupBy("currency_code").agg(F.expr("avg(ln(amount)) AS usual_size"))
+    usual = materialize(charges.groupBy("currency_code").agg(F.expr("avg(ln(amount)) AS usual_size")), "usual-sizes")
     per_currency = charges.groupBy("token_customer", "currency_code").agg(
         F.expr("count(*) AS payments"),
         F.expr("sum(ln(amount)) AS log_sum"),

@@ -11,6 +11,7 @@ from tallystar.functions.money import log_size
 from tallystar.model import GATEWAYS, METHODS, CodeDimension
 from tallystar.operators.joins import lookup
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.frames import computed_once
 from tallystar.sources.scratch import materialize
 
 _CUSTOMER = ["token_customer", "currency_code"]
@@ -19,8 +20,6 @@ _SIGNALS = ("amount", "method", "gateway", "timing")
 #: The habits of all customers in a currency count as this many payments of each one.
 _PRIOR = 3
 
-_ROWS_PER_SALT = 20_000
-
 
 def _slot(dimension: CodeDimension, codes: ListedCodes) -> tuple[Column, int]:
     """A code's place in a profile, and the number of places: unlisted codes, each listed one, and null."""
@@ -56,7 +55,8 @@ def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) ->
     scores = [f"{signal}_score" for signal in _SIGNALS]
     strongest = ", ".join(f"({signal}_score AS score, '{signal}' AS signal)" for signal in _SIGNALS)
     return (
-        compared.transform(_with_amount_score)
+        compared.transform(computed_once)
+        .transform(_with_amount_score)
         .selectExpr(
             *payments.columns,
             "paid_on",
@@ -70,26 +70,11 @@ def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) ->
 
 
 def _with_own_habits(rows: DataFrame, profile: Column) -> DataFrame:
-    """Add ``others_that_day``, where there are any, and the customer's profile as ``own``.
-
-    A busy customer's profile is copied once per :data:`_ROWS_PER_SALT` payments, and each payment joins
-    one of the copies, so no task gets them all.
-    """
-    identified = " AND ".join(f"{column} IS NOT NULL" for column in _CUSTOMER)
-    salts = f"1 + sum(count) OVER (PARTITION BY {', '.join(_CUSTOMER)}) DIV {_ROWS_PER_SALT} AS salts"
-    busy_days = (
-        rows.where(identified)
-        .groupBy(*_CUSTOMER, "paid_on")
-        .count()
-        .selectExpr(*_CUSTOMER, "paid_on", "IF(paid_on IS NULL, 0, count - 1) AS others_that_day", salts)
-        .where("others_that_day > 0 OR salts > 1")
-    )
-    profiles = rows.where(identified).groupBy(_CUSTOMER).agg(profile.alias("own"))
-    copies = profiles.selectExpr("*", f"explode(sequence(0, own.payments DIV {_ROWS_PER_SALT})) AS salt")
-    # Rows without a customer match no profile, so they may go anywhere.
-    salt = f"pmod(xxhash64({', '.join(rows.columns)}), IF({identified}, coalesce(salts, 1), {2**20})) AS salt"
-    salted = lookup(rows, busy_days, [*_CUSTOMER, "paid_on"], nulls_match=True).selectExpr("*", salt)
-    return lookup(salted, copies, [*_CUSTOMER, "salt"])
+    """Add ``others_that_day``, where there are any, and the customer's profile as ``own``."""
+    day = [*_CUSTOMER, "paid_on"]
+    crowded_days = rows.dropna(subset=day).groupBy(day).agg(F.expr("count(*) - 1 AS others_that_day"))
+    profiles = rows.dropna(subset=_CUSTOMER).groupBy(_CUSTOMER).agg(profile.alias("own"))
+    return lookup(lookup(rows, crowded_days.where("others_that_day > 0"), day), profiles, _CUSTOMER, like=rows)
 
 
 def _with_amount_score(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.fields import is_blank
 from tallystar.model import FEEDS, Feed
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import join_on_hash, lookup
 from tallystar.operators.parsing import infer_types, parse_lines, well_formed
 from tallystar.sources.archive import feed_files, feed_lines
 from tallystar.sources.dataset import Dataset
@@ -98,8 +98,8 @@ def _compare_with_staging(landed: DataFrame, staged: DataFrame, feed: Feed) -> D
     delivered = landed.select(feed.key).distinct()
     related = lookup(staged, delivered, [feed.key], "left_semi").select(feed.columns).distinct()
     ids = related.groupBy(feed.key).agg(F.expr("count(*) > 0 AS is_known"))
-    compared = lookup(landed, related.selectExpr("*", "true AS is_repeat"), feed.columns, nulls_match=True)
-    return lookup(compared, ids, [feed.key]).selectExpr(
+    compared = join_on_hash(landed, related.selectExpr("*", "true AS is_repeat"), feed.columns, nulls_match=True)
+    return lookup(compared, ids, [feed.key], like=landed).selectExpr(
         "file_id",
         "lines",
         f"""CASE

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import DEFAULT_DATE, is_bad_date, to_actual_day, to_day
 from tallystar.functions.fields import is_too_long, stored_length
 from tallystar.model import CODE_DIMENSIONS, DATES, FEEDS, Feed, Field, foreign_keys
+from tallystar.operators.distinct import maybe_repeated
 from tallystar.operators.facts import day_keys
 from tallystar.operators.validation import name_reasons, reject_reasons
 from tallystar.session import side_by_side
@@ -59,11 +60,15 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One ``versions`` means plain repeats; more mean that the sender's copies disagree.
     """
-    per_version = union_all(
-        rows.groupBy(feed.columns)
+    rows = union_all(
+        staged.selectExpr(*_identity(feed), f"* EXCEPT ({feed.key})")
+        for feed, staged in Dataset(spark, data_dir).staging.items()
+    )
+    repeated = maybe_repeated(rows.where("source_id IS NOT NULL"), ["feed", "source_id"])
+    per_version = (
+        repeated.unionByName(rows.where("source_id IS NULL"))
+        .groupBy(rows.drop("loaded_at").columns)
         .agg(F.expr("count(*) AS copies"), F.expr("min(loaded_at) AS first"), F.expr("max(loaded_at) AS last"))
-        .selectExpr(*_identity(feed), "copies", "first", "last")
-        for feed, rows in Dataset(spark, data_dir).staging.items()
     )
     per_id = per_version.groupBy("feed", "source_id").agg(
         F.expr("sum(copies) AS occurrences"),

@@ -11,6 +11,7 @@ from tallystar.functions.dates import is_valid_date, month_number
 from tallystar.functions.money import as_doubles, total
 from tallystar.model import PAYMENTS
 from tallystar.operators.components import connected_components
+from tallystar.operators.distinct import maybe_repeated
 from tallystar.operators.joins import lookup
 from tallystar.operators.quantiles import discrete_percentiles, number_percentiles
 from tallystar.operators.validation import dated
@@ -123,6 +124,7 @@ def customer_token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset(spark, data_dir)
     uses = dataset.payments.select("payment_id", "token_customer").dropna()
+    uses = materialize(maybe_repeated(uses, ["payment_id"]).distinct(), "resent-payments")
     # Linking each token to the id's lowest one joins the same tokens as linking all pairs would.
     shared = uses.groupBy("payment_id").agg(F.expr("min(token_customer) AS a"), F.expr("max(token_customer) AS b"))
     links = lookup(uses, shared.where("a <> b").drop("b"), ["payment_id"], "inner")

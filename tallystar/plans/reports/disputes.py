@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import DEFAULT_DATE, is_valid_date, month_number, to_actual_day, to_day, to_month
 from tallystar.functions.money import as_doubles, is_usable, total
 from tallystar.model import CHARGEBACKS, CURRENCIES, PAYMENTS
+from tallystar.operators.distinct import distinct_ids
 from tallystar.operators.matching import with_dispute_flags
 from tallystar.operators.quantiles import discrete_percentiles
 from tallystar.operators.validation import loadable, with_default_dates
@@ -213,8 +214,7 @@ def chargeback_vintages(spark: SparkSession, data_dir: str, months: int = 6) ->
         .agg(F.expr(f"array({disputed_by_age}) AS disputed_by_age"))
     )
     return (
-        payments.groupBy(vintage)
-        .agg(F.expr("count(DISTINCT payment_id) AS payments"))
+        distinct_ids(payments, vintage, "payment_id", "payments")
         .join(disputes, vintage, "left")
         .selectExpr("*", f"explode(sequence(0, {months})) AS months_after")
         .where(F.add_months("payment_month", "months_after") <= last_load_day(dataset.payments))

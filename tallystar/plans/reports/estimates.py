@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import is_valid_date, moment, to_month
 from tallystar.functions.money import is_usable
 from tallystar.operators.bloom import BloomTable
+from tallystar.operators.distinct import distinct_ids
 from tallystar.operators.joins import lookup
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
+from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 
 #: A sketch has 2**14 registers, which is about 8 KB and a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+#: How many ids are expected to compete for each place in a sample. It affects the work, not the sample.
+_CONTENDERS_PER_PLACE = 20
+
 
 def approx_active_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimated numbers of different paying customers per gateway, by month, by year and overall.
@@ -120,19 +125,32 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int =
     """
     stratum = ["payment_month", "currency_code"]
     identified = Dataset(spark, data_dir).payments.where("payment_id IS NOT NULL AND currency_code IS NOT NULL")
-    ids = (
-        identified.where(is_valid_date("payment_date"))
-        .select(to_month("payment_date").alias("payment_month"), "currency_code", "payment_id")
-        .distinct()
+    ids = identified.where(is_valid_date("payment_date")).select(
+        to_month("payment_date").alias("payment_month"), "currency_code", "payment_id"
     )
-    sizes = ids.groupBy(stratum).agg(F.expr("count(*) AS stratum_size"))
-    # Spark turns a limit on a row number into a top-k in every task before the shuffle.
+    sizes = materialize(distinct_ids(ids, stratum, "payment_id", "stratum_size"), "strata")
+    lots = lookup(ids, sizes, stratum, "inner").withColumn("lot", F.xxhash64(F.lit(seed), *ids.columns))
     by_lot = Window.partitionBy(*stratum).orderBy("lot", "payment_id")
-    drawn = (
-        ids.withColumn("lot", F.xxhash64(F.lit(seed), *ids.columns))
+    return (
+        _contenders(lots, stratum, sizes, size)
         .withColumn("place", F.row_number().over(by_lot))
         .where(f"place <= {size}")
+        .selectExpr(*ids.columns, "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight")
     )
-    return lookup(drawn, sizes, stratum, nulls_match=True).selectExpr(
-        *ids.columns, "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight"
-    )
+
+
+def _contenders(lots: DataFrame, stratum: list[str], sizes: DataFrame, size: int) -> DataFrame:
+    """The different rows whose ``lot`` is low enough to be drawn, so that only they need be shuffled.
+
+    In the unlikely case that a stratum has too few, the bar is raised and they are chosen again.
+    """
+
+    def places(strata: DataFrame, candidates: str) -> int | None:
+        return strata.selectExpr(f"sum(least({candidates}, {size}))").first()[0]
+
+    wanted, expected = places(sizes, "stratum_size"), _CONTENDERS_PER_PLACE * size
+    while True:
+        low = materialize(lots.where(f"lot / {2**64}D + 0.5D <= {expected}D / stratum_size").distinct(), "lots")
+        if places(low.groupBy(stratum).count(), "count") == wanted:
+            return low
+        expected *= 2

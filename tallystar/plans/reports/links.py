@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.model import PAYMENTS
 from tallystar.operators import matching
+from tallystar.operators.distinct import maybe_repeated
 from tallystar.operators.joins import lookup
 from tallystar.operators.matching import IS_REVERSAL, MATCH_KEY
 from tallystar.operators.validation import dated
@@ -39,7 +40,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     # A chargeback takes part as a row without a payment id, which saves a join.
     disputes = matching.with_match_key(dataset.chargebacks).select(MATCH_KEY)
     return (
-        union_all([charges.select(*MATCH_KEY, "payment_id"), disputes])
+        union_all([maybe_repeated(charges.select(*MATCH_KEY, "payment_id"), MATCH_KEY), disputes])
         .distinct()
         .groupBy(MATCH_KEY)
         .agg(

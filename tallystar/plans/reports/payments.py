@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import calendar_parts, to_day, to_month
 from tallystar.functions.money import as_doubles, is_usable, total
 from tallystar.model import CURRENCIES, DATES, GATEWAYS, METHODS, PAYMENTS
-from tallystar.operators.cubes import distinct_in_cube
 from tallystar.operators.dimensions import listed_members, new_days
+from tallystar.operators.distinct import distinct_in_cube
 from tallystar.operators.facts import summarize, with_date_keys, with_fixed_code_keys
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import join_on_hash
 from tallystar.operators.quantiles import number_percentiles
 from tallystar.operators.validation import dated, loadable
 from tallystar.sources.dataset import Dataset, last_load_day
 from tallystar.sources.frames import empty_frame, union_all
-from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store
 
 
@@ -39,7 +38,7 @@ def star_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact is derived from staging and not stored. ``Star.summarize`` asks the same of a stored star.
     """
     dataset = Dataset(spark, data_dir)
-    days = materialize(new_days(dataset.staging, empty_frame(spark, DATES.schema), after=0).rows, DATES.table)
+    days = new_days(dataset.staging, empty_frame(spark, DATES.schema), after=0).rows
     dimensions = {DATES: days, CURRENCIES: listed_members(spark, CURRENCIES, dataset.codes)}
     facts = with_date_keys(loadable(dataset.payments, PAYMENTS), PAYMENTS, days)
     facts = with_fixed_code_keys(facts, PAYMENTS, dataset.codes)
@@ -141,7 +140,7 @@ def gateway_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = Window.partitionBy("currency_code", "gateway_code").orderBy("payment_month")
     compared = counts.withColumn("earlier", F.lag(F.struct("payment_month", "payments")).over(by_month))
     growth = "IF(add_months(earlier.payment_month, 1) = payment_month, payments / earlier.payments - 1, NULL)"
-    return lookup(compared, standings, [*market, "payments"], nulls_match=True).selectExpr(
+    return join_on_hash(compared, standings, [*market, "payments"], nulls_match=True).selectExpr(
         *counts.columns, "share", "share_rank", f"{growth} AS growth"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import zero_to_default
-from tallystar.model import CHARGEBACKS
+from tallystar.model import CHARGEBACKS, FEEDS
 from tallystar.operators.updates import update_where
 from tallystar.operators.versions import first_copies, version_history
 from tallystar.session import side_by_side
@@ -41,7 +41,8 @@ def staging_deduplicate(spark: SparkSession, data_dir: str, out: str | None = No
 
     The earliest copy stays. Rows that share an id but differ elsewhere are corrections, and all stay.
     """
-    staging = Dataset(spark, data_dir).staging
+    dataset = Dataset(spark, data_dir)
+    staging = {feed: dataset.table(feed.staging_table, all_columns=True) for feed in FEEDS}
     with Store(spark, out).transaction() as transaction:
         steps = [partial(transaction.replace, f.staging_table, first_copies(rows, f)) for f, rows in staging.items()]
         rewritten = dict(zip(staging, side_by_side(spark, steps), strict=True))

@@ -15,6 +15,7 @@ from tallystar.plans.loading.staging import Intake
 from tallystar.session import side_by_side
 from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.landing import Arrivals
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store, Transaction
 
@@ -32,7 +33,7 @@ def merge_rows(transaction: Transaction, feed: Feed, rows: DataFrame) -> DataFra
         transaction.spark,
         [
             partial(_write_newer, transaction, feed, newest_versions(accepted, feed)),
-            partial(transaction.append, f"unmerged_{feed.name}", refused.hint("rebalance")),
+            partial(transaction.append, f"unmerged_{feed.name}", refused),
         ],
     )
     return outcomes
@@ -60,8 +61,11 @@ def _write_newer(transaction: Transaction, feed: Feed, offered: DataFrame) -> Da
     return newer.select(feed.key, "outcome")
 
 
-def merge_files(store: Store, landing: object, feed: Feed, arrivals: DataFrame | None = None) -> DataFrame:
-    """Stage the feed's new files and merge their rows, in one step. Returns the whole table with outcomes."""
+def merge_files(store: Store, landing: object, feed: Feed, arrivals: Arrivals | None = None) -> DataFrame:
+    """Stage the feed's new files and merge their rows, in one step. Returns the whole table with outcomes.
+
+    A store consumes each file once, so keep this table in another store than the star.
+    """
     with store.transaction() as transaction:
         staged = Intake(transaction, landing, [feed], arrivals).stage()[feed]
         outcomes = merge_rows(transaction, feed, staged.rows)

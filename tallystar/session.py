@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+#: Session setting: the most rows of one key that a join or an ordered scan leaves to a single task.
+MAX_GROUP_ROWS = "spark.tallystar.maxGroupRows"
+
 #: Results are the same without these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,6 +43,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The session's :data:`MAX_GROUP_ROWS`."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle can feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes the rows to be within the session's limit for broadcasts. No job is run."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block, and put the earlier ones back afterwards."""

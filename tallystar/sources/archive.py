@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.model import FEEDS, Feed
+from tallystar.operators.joins import lookup
 from tallystar.session import settings
 from tallystar.sources.dataset import SCHEMAS, Dataset
 from tallystar.sources.frames import small_frame
-from tallystar.sources.landing import SUFFIX, piece_name, read_text, uri_decoded, whole_name
+from tallystar.sources.landing import SUFFIX, Arrivals, piece_name, read_text, uri_decoded, whole_name
 from tallystar.sources.paths import Entry, SharedPath
 from tallystar.sources.scratch import scratch_folder
 from tallystar.sources.store import Store
@@ -35,7 +36,7 @@ def feed_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def feed_lines(dataset: Dataset, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """``file_id`` and ``line_text`` of the archived lines of the feeds' files."""
     files = feed_files(dataset.table("landed_files"), feeds)
-    return dataset.table("landed_lines").join(files, "file_id", "left_semi").select("file_id", "line_text")
+    return lookup(dataset.table("landed_lines"), files, ["file_id"], "left_semi").select("file_id", "line_text")
 
 
 def archive_landing(spark: SparkSession, landing: object, out: object | None = None) -> Store:
@@ -93,13 +94,13 @@ class Replay:
         files = dataset.table("landed_files").where(F.col("folder").startswith(under))
         #: The landing root.
         self.landing = root / "landing"
-        #: When each feed file first landed: ``feed``, ``file_name`` and ``landed_at``.
-        self.arrivals = feed_files(files).drop("file_id")
         self._written = root / "written"
         self._waiting = sorted(files.collect(), key=lambda file: (file.landed_at, file.file_id))
+        #: When each file first landed.
+        self.arrivals: Arrivals = {(file.folder, file.file_name): file.landed_at for file in reversed(self._waiting)}
         self._taken: set[tuple[str, str]] = set()
         self._piece_numbers = count(1)
-        lines = dataset.table("landed_lines").join(files, "file_id", "left_semi")
+        lines = lookup(dataset.table("landed_lines"), files, ["file_id"], "left_semi")
         in_order = lines.hint("rebalance", "file_id").sortWithinPartitions("file_id", "line_id")
         # Creating a small file costs more than filling it, so even few lines are worth many tasks.
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):

@@ -36,10 +36,15 @@ class Dataset:
         self.spark = spark
         self._warehouse = Store(spark, folder).snapshot()
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, all_columns: bool = False) -> DataFrame:
+        """One of the :data:`SCHEMAS`. A warehouse's own date dimension serves as its ``stored_dates``.
+
+        With ``all_columns``, those that a warehouse adds are kept, such as a staged row's ``file_name``.
+        """
         stored_as = DATES.table if name == "stored_dates" else name
         if stored_as in self._warehouse.tables:
-            return self._warehouse.read(stored_as).select(empty_frame(self.spark, SCHEMAS[name]).columns)
+            stored = self._warehouse.read(stored_as)
+            return stored if all_columns else stored.select(empty_frame(self.spark, SCHEMAS[name]).columns)
         path = self._warehouse.root / f"{name}.parquet"
         return self.spark.read.schema(SCHEMAS[name]).parquet(path.pattern)
 
@@ -57,6 +62,7 @@ class Dataset:
 
     @cached_property
     def codes(self) -> ListedCodes:
+        """The code list: the one that a warehouse was loaded with, or the table ``listed_codes``."""
         if self._warehouse.tables:
             return ListedCodes(self._warehouse.notes.get(CODES_NOTE, STANDARD_CODES.by_kind))
         return ListedCodes.from_table(self.table("listed_codes"))

@@ -38,3 +38,13 @@ def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Pass rows through a generator that yields each once.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into it, which
+    would compute a column again for every mention of it. It cannot push one through a generator. Each
+    side also gets a generated method of its own, which keeps both short enough for the JVM to compile.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.model import Feed
 from tallystar.session import settings
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 SUFFIX = ".csv"
 
+#: When files landed, by feed name and file name.
+Arrivals = Mapping[tuple[str, str], datetime]
+
 # A file that is too large to be written in one go may land in pieces, each with this in front of its name.
 _PIECE = "^piece-[0-9]+--"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from dataclasses import dataclass
 
@@ -36,8 +37,8 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        child = object.__new__(SharedPath)
-        child.__dict__.update(self.__dict__, _text=f"{self._text}/{name}")
+        child = copy.copy(self)
+        child._text = f"{self._text}/{name}"
         return child
 
     @property

@@ -51,6 +51,8 @@ def _folder_of(path: str) -> str:
 
 @dataclass
 class Manifest:
+    """The commit record of one version."""
+
     version: int = 0
     #: Table name to DDL.
     schemas: dict[str, str] = field(default_factory=dict)
@@ -177,6 +179,7 @@ class Store:
         return Snapshot(self.spark, self.root, self._manifest(version))
 
     def read(self, table: str) -> DataFrame:
+        """A table as last published."""
         return self.snapshot().read(table)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.model import Feed
+from tallystar.operators.parsing import parse_lines, well_formed
 from tallystar.session import side_by_side
 from tallystar.sources.frames import union_all
+from tallystar.sources.landing import Landing
 from tallystar.sources.paths import SharedPath
 from tallystar.sources.scratch import scratch_folder
 
@@ -23,6 +25,13 @@ def staging_stream(spark: SparkSession, folder: object, feed: Feed) -> DataFrame
     return reader.parquet(SharedPath(spark, folder).pattern, recursiveFileLookup=True)
 
 
+def landed_stream(spark: SparkSession, landing: object, feed: Feed) -> DataFrame:
+    """The rows of the feed's files as they land, stamped with the time in UTC. Malformed lines are left to a load."""
+    rows = well_formed(parse_lines(Landing(spark, landing).stream(feed), feed))
+    now = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return rows.selectExpr(*feed.columns, f"{now} AS loaded_at")
+
+
 def backfill(staging: Mapping[Feed, DataFrame], start: Callable[[Streams], StreamingQuery], waves: int = 3) -> None:
     """Feed staging tables to a streaming job in ``loaded_at`` order, in waves of about equally many runs.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.model import PAYMENTS
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import join_on_hash, lookup
 from tallystar.operators.matching import MATCH_KEY, matchable
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
@@ -54,16 +54,21 @@ def start_linking(streams: Streams, store: Store, every: str | None = None, max_
 
 
 def _new_links(new: DataFrame, earlier: DataFrame, max_days: int) -> DataFrame:
-    rows = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false AS is_new"))
-    disputes = rows.where("NOT is_payment")
-    payments = lookup(rows.where("is_payment"), disputes.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
+    new, earlier = new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new")
+    disputes = new.union(earlier).where("NOT is_payment")
+
+    def disputed(rows: DataFrame, by: DataFrame) -> DataFrame:
+        return lookup(rows.where("is_payment"), by.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
+
+    # Earlier payments are most of the rows. Only new chargebacks concern them, and those are few.
+    payments = disputed(new, disputes).union(disputed(earlier, new.where("NOT is_payment")))
 
     def runs(side: DataFrame, verb: str) -> DataFrame:
         at = F.expr(f"loaded_at AS {verb}_at")
         return side.groupBy(*MATCH_KEY, at).agg(F.expr(f"bool_or(is_new) AS newly_{verb}"))
 
     return (
-        lookup(runs(payments, "paid"), runs(disputes, "disputed"), MATCH_KEY, "inner")
+        join_on_hash(runs(payments, "paid"), runs(disputes, "disputed"), MATCH_KEY, "inner")
         .where(f"(newly_paid OR newly_disputed) AND abs(disputed_at - paid_at) <= INTERVAL {max_days} DAYS")
         .select(*MATCH_KEY, "disputed_at", "paid_at")
     )
@@ -89,9 +94,9 @@ def linked_chargebacks(stored: Snapshot) -> DataFrame:
         .groupBy(*MATCH_KEY, F.expr("loaded_at AS paid_at"), F.expr("cohort AS partners"))
         .agg(F.expr("count(*) AS candidates"), F.expr("min(id) AS payment_id"))
     )
-    linked = lookup(disputes.drop("id").distinct(), links, [*MATCH_KEY, "disputed_at"], "inner")
+    linked = lookup(disputes.drop("id").distinct(), links, [*MATCH_KEY, "disputed_at"], "inner", like=disputes)
     matches = (
-        lookup(linked, payments, [*MATCH_KEY, "paid_at"], "inner")
+        join_on_hash(linked, payments, [*MATCH_KEY, "paid_at"], "inner")
         .groupBy("cohort", "partners", "candidates", "payment_id")
         .agg(F.expr("min(greatest(disputed_at, paid_at)) AS matched_at"))
         .groupBy("cohort")
@@ -102,7 +107,7 @@ def linked_chargebacks(stored: Snapshot) -> DataFrame:
         )
     )
     ids = disputes.selectExpr("id AS chargebacks_id", "cohort").distinct()
-    return lookup(ids, matches, ["cohort"], "inner").drop("cohort")
+    return lookup(ids, matches, ["cohort"], "inner", like=disputes).drop("cohort")
 
 
 def stream_chargeback_match(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import moment, utc_now
 from tallystar.model import FEEDS, Feed
-from tallystar.plans.loading.replays import fact_checksums, staging_checksums
+from tallystar.plans.loading.checksums import fact_checksums, staging_checksums
 from tallystar.plans.loading.staging import create_staging_tables, stage_lines
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, create_star_tables, extend_star
 from tallystar.sources.archive import Replay
@@ -63,6 +63,8 @@ def start_star_load(
     """
     with store.transaction() as transaction:
         create_star_tables(transaction)
+        for feed in FEEDS:
+            create_staging_tables(transaction, feed)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         columns = {feed.staging_table: [*feed.columns, "loaded_at"] for feed in FEEDS}

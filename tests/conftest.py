@@ -37,7 +37,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A sample dataset with enough rows to judge estimates and models."""
+    """A sample dataset with enough rows to assess estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallystar.jobs import all_jobs
-from tallystar.operators.running import MAX_GROUP_ROWS
 from tallystar.plans.definitions import defined_names
-from tallystar.session import settings
+from tallystar.session import MAX_GROUP_ROWS, settings
 from tests.comparing import assert_as_defined
 
 JOBS = all_jobs()
@@ -27,6 +26,14 @@ def test_groups_too_large_for_one_task_give_the_same_result(spark, awkward_dir,
         assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["chargeback_payment_match", "gateway_dispute_rates", "landed_change_report", "refund_match"]
+)
+def test_salted_joins_give_the_same_result(spark, awkward_dir, name):
+    with settings(spark, {MAX_GROUP_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
 def test_job_without_a_definition_returns_nothing_for_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

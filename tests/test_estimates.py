@@ -93,3 +93,9 @@ def test_the_audit_sample_is_even_and_repeatable(spark, data_dir, tmp_path):
     payments.union(payments).orderBy("amount").write.parquet(str(tmp_path / "stg_payments.parquet"))
     assert_same_rows(estimates.audit_sample(spark, str(tmp_path)).collect(), sample)
     assert set(estimates.audit_sample(spark, data_dir, seed=2).collect()) != set(sample)
+
+
+def test_a_draw_that_falls_short_is_repeated_and_gives_the_same_sample(spark, awkward_dir, monkeypatch):
+    sample = estimates.audit_sample(spark, awkward_dir).collect()
+    monkeypatch.setattr(estimates, "_CONTENDERS_PER_PLACE", 0.5)
+    assert_same_rows(estimates.audit_sample(spark, awkward_dir).collect(), sample)

@@ -99,6 +99,7 @@ NUMERALS = ["7", " +7 ", "-0", "007", "7.", "7.000", ".7e1", "70E-1", "7.5", "0e
 NUMERALS += ["1e18", "1e19", "1e999999999", "1." + "0" * 50 + "1", "0." + "9" * 30, "1" + "0" * 50 + "e-49", "-.5e1"]
 NUMERALS += [str(2**63 - 1), str(2**63), str(-(2**63)), "9.223372036854775807e18", "9007199254740993.0", " 1.5e1 "]
 NUMERALS += [" ", ".", "-", "e5", "1e", "1,5", "1 5", "0x10", "1d", "1f", "inf", "Infinity", "١٢", "\t1", "1 "]
+NUMERALS += ["1x1", "1-1", "1_0", "1.2.3", "1e1e1", "1E+2", "0x1p3", "1\x7f", "\x7f1", "2022-10-03"]
 
 
 def test_numbers_are_read_exactly(spark):

@@ -199,6 +199,7 @@ def test_the_command_line_stages_builds_and_hands_on_the_star(spark, tmp_path):
     spark.sql("CREATE DATABASE handed_on")
     assert main(["check", warehouse]) == 1
     assert main(["stage", str(landing), warehouse]) == main(["build", warehouse, warehouse]) == 0
+    assert main(["compact", warehouse, "fact_payments"]) == 0
     assert main(["export", warehouse, database.url]) == main(["publish", warehouse, "handed_on"]) == 0
     assert fact_keys(Star(database), PAYMENTS) == FIRST_PAYMENT_KEYS
     assert spark.table("handed_on.fact_chargebacks").count() == len(FIRST_CHARGEBACK_KEYS)
@@ -326,6 +327,13 @@ def test_a_name_can_come_again_once_files_are_moved_away(spark, tmp_path):
     assert len(list((tmp_path / "done").rglob("today.csv"))) == 2
 
 
+def test_headers_fail_a_load_unless_they_are_expected(spark, tmp_path):
+    land(tmp_path, "payments/p2.csv", ";".join(PAYMENTS.columns), *SECOND_PAYMENTS)
+    command = ["load", str(tmp_path), str(tmp_path / "warehouse")]
+    assert [main(command), main([*command, "--skip-headers"])] == [1, 0]
+    assert [key[:2] for key in fact_keys(Star.open(spark, tmp_path / "warehouse"), PAYMENTS)] == [(1, 107), (2, 108)]
+
+
 def test_windows_line_ends_and_a_byte_order_mark_are_read(spark, tmp_path):
     land(tmp_path, "payments/p2.csv").write_bytes("\r\n".join(SECOND_PAYMENTS).encode("utf-8-sig"))
     assert staged_ids(stage_files(spark, tmp_path)) == [107, 108]

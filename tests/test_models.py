@@ -15,6 +15,7 @@ from tallystar.plans.models.forecast import daily_volume_forecast
 from tallystar.plans.models.risk import fraud_classifier, payment_dispute_scores
 from tallystar.plans.models.segments import customer_segments
 from tallystar.plans.models.unusual import unusual_payment_scores
+from tallystar.session import MAX_GROUP_ROWS, settings
 from tallystar.sources.dataset import Dataset
 from tests.comparing import ask, assert_same_rows, defined_rows
 from tests.datasets import LISTED_CODES, payment, write_dataset
@@ -164,7 +165,7 @@ def test_every_payment_gets_a_finite_score(spark, awkward_dir):
     assert all(math.isfinite(row.score) and row.score >= 0 for row in scored)
 
 
-def test_salting_a_busy_customer_changes_no_score(spark, awkward_dir, monkeypatch):
+def test_salting_a_busy_customer_changes_no_score(spark, awkward_dir):
     plain = sorted(row.score for row in unusual_payment_scores(spark, awkward_dir).collect())
-    monkeypatch.setattr("tallystar.plans.models.unusual._ROWS_PER_SALT", 10)
-    assert sorted(row.score for row in unusual_payment_scores(spark, awkward_dir).collect()) == pytest.approx(plain)
+    with settings(spark, {MAX_GROUP_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(row.score for row in unusual_payment_scores(spark, awkward_dir).collect()) == pytest.approx(plain)

@@ -14,12 +14,12 @@ from tallystar.operators import keys
 from tallystar.operators.bloom import BloomTable
 from tallystar.operators.components import connected_components
 from tallystar.operators.constraints import orphans, repeated_keys
-from tallystar.operators.cubes import distinct_in_cube
+from tallystar.operators.distinct import distinct_ids, distinct_in_cube
 from tallystar.operators.joins import lookup
 from tallystar.operators.parsing import parse_lines
 from tallystar.operators.quantiles import discrete_percentiles, number_percentiles
-from tallystar.operators.running import MAX_GROUP_ROWS, Ordering, integer_blocks, number_blocks
-from tallystar.session import settings
+from tallystar.operators.running import Ordering, integer_blocks, number_blocks
+from tallystar.session import MAX_GROUP_ROWS, settings
 from tallystar.sources.frames import small_frame
 from tests.comparing import assert_same_rows, assert_serial
 
@@ -72,6 +72,25 @@ def test_lookup_tells_apart_keys_with_the_same_hash(spark, how, expected):
     assert lookup(rows, rows.where("x = 'a'"), ["x", "y"], how, nulls_match=True).collect() == expected
 
 
+SALTING = {
+    MAX_GROUP_ROWS: "500",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_spreads_hot_keys_and_returns_what_a_plain_join_does(spark, how):
+    rows = spark.range(0, 6000, numPartitions=16)
+    rows = rows.selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key")
+    table = small_frame(spark, [(0, "hot"), (0, "twice"), (2, "rare"), (None, "none")], "key bigint, name string")
+    with settings(spark, SALTING):
+        joined = lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how).collect())
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -128,6 +147,13 @@ def test_percentiles_are_the_values_at_their_positions(spark, max_group_rows):
             assert_same_rows(percentiles(rows, ["team"], "value", percents).collect(), expected)
 
 
+def test_different_ids_are_counted_exactly(spark):
+    groups = {"dense": [*range(-130, 130)] * 2, "extreme": [-(2**63), 2**63 - 1, -1, 63, 63, None], None: [None]}
+    rows = small_frame(spark, [(team, id) for team in groups for id in groups[team]], "team string, id bigint")
+    expected = [(team, len(set(ids) - {None}), len(ids)) for team, ids in groups.items()]
+    assert_same_rows(distinct_ids(rows, ["team"], "id", "ids", copies=F.count("*")).collect(), expected)
+
+
 def test_distinct_counts_of_a_cube_equal_those_of_grouping_sets(spark):
     pick, axes = random.Random(1).choice, ["a", "b", "c", "d"]
     members = [None, *["busy"] * 10, *"pqrstuvwxyz"]

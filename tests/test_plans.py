@@ -9,11 +9,13 @@ import pytest
 
 from tallystar import CHARGEBACKS
 from tallystar.jobs import all_jobs
-from tallystar.model import FEEDS
+from tallystar.model import DIMENSIONS, FEEDS
+from tallystar.operators.dimensions import observed_members
 from tallystar.operators.facts import with_date_keys
 from tallystar.operators.joins import lookup
 from tallystar.operators.keys import number_rows
 from tallystar.operators.parsing import parse_lines, well_formed
+from tallystar.operators.validation import loadable, rejects
 from tallystar.session import settings
 from tallystar.sources.dataset import Dataset
 
@@ -33,6 +35,10 @@ def explain(capsys):
     return plan_of
 
 
+def longest_method(code: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0)
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_a_report_stays_parallel_and_in_compiled_code(spark, small_dir, explain, name):
     with settings(spark, LARGE):
@@ -41,7 +47,22 @@ def test_a_report_stays_parallel_and_in_compiled_code(spark, small_dir, explain,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
     # The JVM only interprets methods that are longer than this.
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) <= 8000
+    assert longest_method(code) <= 8000
+
+
+@pytest.mark.parametrize("name", ["star_summary", "unusual_payment_scores", "ticket_size_by_method"])
+def test_broadcast_joins_do_not_make_a_method_too_long_to_compile(spark, small_dir, explain, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert longest_method(explain(JOBS[name](spark, small_dir), "codegen")) <= 8000
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_the_scans_of_a_load_stay_in_compiled_code(spark, small_dir, explain, feed):
+    staged = Dataset(spark, small_dir).staging[feed]
+    with settings(spark, LARGE):
+        numbered = number_rows(loadable(staged, feed), "key").rows
+        for rows in (rejects(staged, feed), observed_members({feed: staged}, DIMENSIONS), numbered):
+            assert longest_method(explain(rows, "codegen")) <= 8000
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -49,7 +70,7 @@ def test_a_line_is_split_once_whatever_filters_follow(spark, small_dir, explain,
     with settings(spark, LARGE):
         rows = well_formed(parse_lines(Dataset(spark, small_dir).table("landed_lines"), feed)).where("amount > 0")
         assert explain(rows).count("split(") == 1
-        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen")))) <= 8000
+        assert 0 < longest_method(explain(rows, "codegen")) <= 8000
 
 
 def test_the_hot_key_of_a_lookup_is_split_even_between_aggregates(spark, explain):

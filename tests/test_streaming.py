@@ -9,10 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from tallystar import CHARGEBACKS, PAYMENTS, Star, Store
+from tallystar import CHARGEBACKS, PAYMENTS, Star, Store, load_warehouse
+from tallystar.cli import main
+from tallystar.functions.dates import utc_now
 from tallystar.model import FEEDS
 from tallystar.streaming import alerts, links, loading, payments
 from tallystar.streaming.inbox import staging_stream
+from tallystar.streaming.live import LIVE_JOBS
 from tests.comparing import assert_as_defined, assert_one_to_one, assert_serial
 from tests.datasets import chargeback, land, payment, write_table
 
@@ -62,6 +65,15 @@ def test_a_replayed_batch_changes_nothing(inbox):
     assert inbox.store.read("fact_payments").count() == 1
 
 
+def test_a_file_load_carries_on_from_a_streamed_star(spark, inbox, tmp_path):
+    inbox.add(PAYMENTS, payment(7))
+    loading.start_star_load(inbox.streams, inbox.store).awaitTermination()
+    land(tmp_path / "in", "payments/a.csv", "8;BRL;;;20220103;tok_a;t;f;1")
+    load_warehouse(spark, tmp_path / "in", inbox.store.root)
+    facts = inbox.store.read("fact_payments").select("payment_id", "source_id", "payment_date", "file_name")
+    assert sorted(facts.collect()) == [(1, 7, 1, None), (2, 8, 1, "a.csv")]
+
+
 def test_a_stream_does_not_start_over_without_its_checkpoint(inbox):
     with inbox.store.transaction() as transaction:
         transaction.notes["last_batch.daily_totals"] = 4
@@ -83,6 +95,23 @@ def test_files_are_staged_once_however_old_they_look(spark, tmp_path):
     assert store.read("malformed_payments").select("file_name", "line_text").collect() == [("a.csv", "cut;off")]
 
 
+def test_all_live_jobs_share_a_landing_folder_and_a_store(spark, tmp_path):
+    command, started = ["watch", str(tmp_path / "in"), str(tmp_path / "out"), *LIVE_JOBS], utc_now()
+    land(tmp_path / "in", "payments/a.csv", "1;BRL;;;20220103;tok_a;t;f;5", "cut;off")
+    assert main(command) == 0
+    land(tmp_path / "in", "payments/b.csv", "1;BRL;;;20220103;tok_a;t;f;5")
+    land(tmp_path / "in", "chargebacks/a.csv", *(f"{id};20220103;20220110;0;BRL;tok_a;5;t" for id in (7, 8, 9)))
+    assert main(command) == 0
+
+    stored = Store(spark, tmp_path / "out").snapshot()
+    assert [stored.read(table).count() for table in ("stg_payments", "malformed_payments")] == [2, 1]
+    assert stored.read(payments.DAILY_TOTALS).select("payments", "amount").collect() == [(2, 10)]
+    (unique,) = stored.read(payments.UNIQUE_PAYMENTS).collect()
+    assert started <= unique.first_loaded_at <= utc_now()
+    assert stored.read(alerts.WATCH_LIST).collect() == [("tok_a", date(2022, 1, 10), 3, 3)]
+    assert sorted(row[:2] for row in links.linked_chargebacks(stored).collect()) == [(7, 1), (8, 1), (9, 1)]
+
+
 def test_a_running_query_corrects_a_past_day(inbox):
     def totals() -> dict:
         query.processAllAvailable()

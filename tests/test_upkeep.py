@@ -1,16 +1,16 @@
-"""What the upkeep jobs do to stored tables, beyond the rows that they return."""
+"""What the upkeep jobs do to stored tables, beyond the rows that they return. All rows are made up."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from tallystar import PAYMENTS, Store
+from tallystar import PAYMENTS, Store, stage_files
 from tallystar.plans.upkeep.staging import staging_debit_default, staging_deduplicate
 from tallystar.plans.upkeep.summaries import summary_refresh
 from tallystar.plans.upkeep.upserts import merge_rows
 from tallystar.sources.frames import small_frame
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.datasets import payment, write_dataset
+from tests.datasets import land, payment, write_dataset
 
 
 def test_a_second_debit_update_writes_nothing_and_old_rows_stay_readable(spark, awkward_dir, tmp_path):
@@ -26,6 +26,15 @@ def test_a_second_deduplication_removes_nothing(spark, awkward_dir, tmp_path):
     assert not any(day.rows_removed for day in staging_deduplicate(spark, str(tmp_path)).collect())
 
 
+def test_a_warehouse_that_was_deduplicated_in_place_keeps_file_names_and_takes_more_files(spark, tmp_path):
+    warehouse, line = str(tmp_path / "warehouse"), "1;BRL;;;20220103;tok_a;t;f;1"
+    for name in ("first.csv", "again.csv"):
+        land(tmp_path, f"payments/{name}", line, line)
+        store = stage_files(spark, tmp_path, warehouse)
+        staging_deduplicate(spark, warehouse, warehouse)
+    assert store.read("stg_payments").select("payment_id", "file_name").collect() == [(1, "first.csv")]
+
+
 def test_a_merge_writes_only_newer_rows_and_keeps_the_refused_ones(spark, tmp_path):
     def merge(*rows: dict) -> dict[int, str]:
         staged = small_frame(spark, [row.values() for row in rows], PAYMENTS.staging_schema)
