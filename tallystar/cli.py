@@ -56,7 +56,7 @@ def _print_report(report: LoadReport) -> int:
         print(f"{feed}/{file_name}: {rows} rows staged, {malformed} lines malformed")
     for feed, file_name in report.refused:
         print(f"{feed}/{file_name}: refused")
-    for table, rows in report.added.items():
+    for table, rows in (report.added | report.rejected).items():
         print(f"{table}: {rows} rows added")
     print(f"done in {report.seconds:.1f} seconds")
     return 1 if report.refused else 0

@@ -33,9 +33,18 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs.
+
+    On a single machine, shuffles and file splits are sized for its cores, unless they were set otherwise.
+    """
     builder = SparkSession.builder.appName("tallystar").config(map={**RECOMMENDED_SETTINGS, **(extra or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for name, value in {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"}.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -310,7 +310,8 @@ def test_a_refused_file_stays_and_loads_once_repaired(spark, tmp_path):
     assert list((tmp_path / "in").rglob("*.csv")) == [faulty]
 
     land(tmp_path / "in", "payments/p1.csv", *FIRST_PAYMENTS)
-    assert load().added["fact_payments"] == 5
+    repaired = load()
+    assert (repaired.added["fact_payments"], repaired.rejected) == (5, {"rejected_payments": 1})
     assert store.read("refused_files").isEmpty()
 
 
