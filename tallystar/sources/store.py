@@ -160,6 +160,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: object | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_folder(spark, "store"))
+        self._version_seen = 0
 
     @classmethod
     def new(cls, spark: SparkSession, root: object | None = None) -> Store:
@@ -215,9 +216,17 @@ class Store:
     def _manifest_file(self, version: int) -> SharedPath:
         return self.root / MANIFESTS / f"{version:010d}.json"
 
+    def _latest_version(self) -> int:
+        """A stream publishes a version per batch, so they are listed only once and then followed."""
+        version = self._version_seen or max(self.versions(), default=0)
+        while self._manifest_file(version + 1).exists():
+            version += 1
+        self._version_seen = version
+        return version
+
     def _manifest(self, version: int | None = None) -> Manifest:
         if version is None:
-            version = max(self.versions(), default=0)
+            version = self._latest_version()
         return Manifest(**json.loads(self._manifest_file(version).read_text())) if version else Manifest()
 
     def _publish(self, base: Manifest, changed: Manifest) -> None:

@@ -54,24 +54,17 @@ def start_linking(streams: Streams, store: Store, every: str | None = None, max_
 
 
 def _new_links(new: DataFrame, earlier: DataFrame, max_days: int) -> DataFrame:
-    new, earlier = new.selectExpr("*", "true AS is_new"), earlier.selectExpr("*", "false AS is_new")
-    disputes = new.union(earlier).where("NOT is_payment")
-
-    def disputed(rows: DataFrame, by: DataFrame) -> DataFrame:
-        return lookup(rows.where("is_payment"), by.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
-
     # Earlier payments are most of the rows. Only new chargebacks concern them, and those are few.
-    payments = disputed(new, disputes).union(disputed(earlier, new.where("NOT is_payment")))
+    links = _pair_runs(paying=new, disputing=new.union(earlier)).union(_pair_runs(paying=earlier, disputing=new))
+    return links.where(f"abs(disputed_at - paid_at) <= INTERVAL {max_days} DAYS")
 
-    def runs(side: DataFrame, verb: str) -> DataFrame:
-        at = F.expr(f"loaded_at AS {verb}_at")
-        return side.groupBy(*MATCH_KEY, at).agg(F.expr(f"bool_or(is_new) AS newly_{verb}"))
 
-    return (
-        join_on_hash(runs(payments, "paid"), runs(disputes, "disputed"), MATCH_KEY, "inner")
-        .where(f"(newly_paid OR newly_disputed) AND abs(disputed_at - paid_at) <= INTERVAL {max_days} DAYS")
-        .select(*MATCH_KEY, "disputed_at", "paid_at")
-    )
+def _pair_runs(paying: DataFrame, disputing: DataFrame) -> DataFrame:
+    """Per match key, each run with a payment in ``paying`` beside each run with a chargeback in ``disputing``."""
+    disputes = disputing.where("NOT is_payment").selectExpr(*MATCH_KEY, "loaded_at AS disputed_at")
+    payments = paying.where("is_payment").selectExpr(*MATCH_KEY, "loaded_at AS paid_at")
+    disputed = lookup(payments, disputes.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
+    return join_on_hash(disputed.distinct(), disputes.distinct(), MATCH_KEY, "inner")
 
 
 def linked_chargebacks(stored: Snapshot) -> DataFrame:

@@ -72,6 +72,14 @@ def test_writers_conflict_only_over_the_same_table(spark, store):
     assert ids(store.read("theirs")) == [0, 1, 2]
 
 
+def test_a_store_sees_the_versions_that_another_published_since(spark, store):
+    store.write("numbers", spark.range(1))
+    assert ids(store.read("numbers")) == [0]
+    for end in (2, 3):
+        Store(spark, store.root).write("numbers", spark.range(end))
+    assert ids(store.read("numbers")) == [0, 1, 2]
+
+
 def test_appended_columns_are_matched_by_name(spark, store):
     with store.transaction() as transaction:
         transaction.create("things", "id bigint, name string, size double")
