@@ -179,6 +179,7 @@ def _estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
 
     A classifier of trusted against unlabelled ranks texts that it was not fitted on. Above a cut that no bad text
     reaches, the mixture's share is the prior times the trusted share. The cut with the tightest bound is used.
+    The estimate is lowered by about its standard error, since too high a prior lets whole kinds of junk pass.
     """
     if min(len(positives), len(mixture)) < 2:
         return 0.5
@@ -190,7 +191,7 @@ def _estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
     good, mixed = np.sort(np.concatenate(good)), np.sort(np.concatenate(mixed))
     good_above, mixed_above = (1 - np.searchsorted(ranked, good) / len(ranked) for ranked in (good, mixed))
     best = np.argmin((mixed_above + len(good) ** -0.5 + len(mixed) ** -0.5) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
+    return float(np.clip(mixed_above[best] / good_above[best] * (1 - (2 * len(good)) ** -0.5), 0.01, 0.99))
 
 
 def _separate(positives: np.ndarray, mixture: np.ndarray) -> np.ndarray:
