@@ -56,6 +56,18 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     return fit_severity(read_table(spark, data_dir, "documents"), grades)
 
 
+SECRET_COUNTS_SQL = r"""
+SELECT doc_id,
+    len(list_filter(regexp_extract_all(
+        translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2
+    ), lambda found: length(found) >= 6)) AS n_assign,
+    len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 20)) AS n_access,
+    len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 24)) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns alone find."""
 
@@ -124,6 +136,20 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+SITE_RULES_SQL = """
+SELECT page_id, host, path, arg_max(site || folder, length(site || folder)) AS rule
+FROM (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+LEFT JOIN (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/'))
+    AS sites (site, folder) ON ends_with('.' || host, '.' || site) AND starts_with(path, folder)
+GROUP BY ALL
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: that of the longest site ``rule``, else ``block`` for a spam or download ``pattern``."""
     sites = site_rules(SITES)
