@@ -2,102 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.functions.dates import to_day
 from tallystar.functions.money import log_size
-from tallystar.model import GATEWAYS, METHODS, CodeDimension
 from tallystar.operators.joins import lookup
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import computed_once
 from tallystar.sources.scratch import materialize
 
 _CUSTOMER = ["token_customer", "currency_code"]
+#: Payments that agree in these columns differ only in how unusual their amount is.
+_CELL = [*_CUSTOMER, "paid_on", "payment_method", "gateway_code"]
+_CHOICES = ("payment_method", "gateway_code", "weekday")
+#: What is summed about payments: their number, and the number, sum and sum of squares of their log amounts.
+_MOMENTS = {"payments": "count(*)", "sized": "count(size)", "sizes": "sum(size)", "squares": "sum(size * size)"}
 _SIGNALS = ("amount", "method", "gateway", "timing")
 
 #: The habits of all customers in a currency count as this many payments of each one.
 _PRIOR = 3
 
 
-def _slot(dimension: CodeDimension, codes: ListedCodes) -> tuple[Column, int]:
-    """A code's place in a profile, and the number of places: unlisted codes, each listed one, and null."""
-    listed = len(codes.of(dimension))
-    return F.coalesce(codes.place(dimension), F.lit(listed + 1)).cast("int"), listed + 2
-
-
-def score_payments(payments: DataFrame, codes: ListedCodes = STANDARD_CODES) -> DataFrame:
+def score_payments(payments: DataFrame) -> DataFrame:
     """Add four scores of surprise, in nats, their sum ``score``, and the ``main_reason`` among them.
 
     A payment is compared with its customer's other payments in that currency, blended with everyone's so
     that a short history does not make all things surprising. A payment without a token is compared with
-    everyone's. A profile is a fixed set of counters, so a busy customer's is no larger than another's.
-    """
-    habits = {
-        "method": _slot(METHODS, codes),
-        "gateway": _slot(GATEWAYS, codes),
-        "weekday": (F.weekday("paid_on"), 7),
-    }
-    rows = payments.withColumns({"paid_on": to_day("payment_date"), "size": log_size()})
-    rows = rows.withColumns({habit: slot for habit, (slot, _) in habits.items()})
-    counters = [
-        f"array({', '.join(f'count_if({habit} = {slot})' for slot in range(slots))}) AS {habit}"
-        for habit, (_, slots) in habits.items()
-    ]
-    profile = F.expr(f"""(
-        count(*) AS payments, count(size) AS sized, sum(size) AS sizes, sum(size * size) AS squares,
-        datediff(max(paid_on), min(paid_on)) AS span, {", ".join(counters)}
-    )""")
-    everyone = materialize(rows.groupBy("currency_code").agg(profile.alias("usual")), "usual-habits")
-    compared = lookup(_with_own_habits(rows, profile), everyone, ["currency_code"], nulls_match=True)
+    everyone's. Every method and gateway is a choice of its own, listed or not.
 
+    Habits are worked out on counts per customer, day and choices, so even the busiest customer has few rows.
+    The payments themselves are joined once.
+    """
+    rows = computed_once(payments.withColumns({"paid_on": to_day("payment_date"), "size": log_size()}))
+    cells = rows.groupBy(_CELL).agg(*(F.expr(f"{moment} AS {name}") for name, moment in _MOMENTS.items()))
+    cells = materialize(cells.withColumn("weekday", F.weekday("paid_on")), "habits")
+    judged = computed_once(_with_usual_habits(_with_own_habits(cells), cells)).selectExpr(
+        *_CELL,
+        f"{_surprise('payment_method')} AS method_score",
+        f"{_surprise('gateway_code')} AS gateway_score",
+        f"{_surprise('weekday')} + {_burst()} AS timing_score",
+        *(f"own_{name}" for name in ("sized", "sizes", "squares")),
+        *(f"try_divide(usual_{name}, usual_sized) AS mean_{name}" for name in ("sizes", "squares")),
+    )
     scores = [f"{signal}_score" for signal in _SIGNALS]
     strongest = ", ".join(f"({signal}_score AS score, '{signal}' AS signal)" for signal in _SIGNALS)
     return (
-        compared.transform(computed_once)
+        lookup(rows, judged, _CELL, nulls_match=True)
         .transform(_with_amount_score)
-        .selectExpr(
-            *payments.columns,
-            "paid_on",
-            "amount_score",
-            f"{_surprise('method')} AS method_score",
-            f"{_surprise('gateway')} AS gateway_score",
-            f"{_surprise('weekday')} + {_burst()} AS timing_score",
-        )
+        .select(*payments.columns, "paid_on", *scores)
         .selectExpr("*", f"{' + '.join(scores)} AS score", f"greatest({strongest}).signal AS main_reason")
     )
 
 
-def _with_own_habits(rows: DataFrame, profile: Column) -> DataFrame:
-    """Add ``others_that_day``, where there are any, and the customer's profile as ``own``."""
-    day = [*_CUSTOMER, "paid_on"]
-    crowded_days = rows.dropna(subset=day).groupBy(day).agg(F.expr("count(*) - 1 AS others_that_day"))
-    profiles = rows.dropna(subset=_CUSTOMER).groupBy(_CUSTOMER).agg(profile.alias("own"))
-    return lookup(lookup(rows, crowded_days.where("others_that_day > 0"), day), profiles, _CUSTOMER, like=rows)
+def _with_own_habits(cells: DataFrame) -> DataFrame:
+    """Add the customer's sums as ``own_...``: over all payments, and over those with the cell's choice or day."""
+
+    def own(aggregate: str, *also: str) -> str:
+        over = f"OVER (PARTITION BY {', '.join([*_CUSTOMER, *also])})"
+        return f"IF(token_customer IS NULL OR currency_code IS NULL, NULL, {aggregate} {over})"
+
+    return cells.repartition(*_CUSTOMER).selectExpr(
+        *_CELL,
+        "weekday",
+        *(f"{own(f'sum({name})')} AS own_{name}" for name in _MOMENTS),
+        *(f"{own('sum(payments)', choice)} AS own_{choice}" for choice in _CHOICES),
+        f"IF(paid_on IS NULL, NULL, {own('sum(payments)', 'paid_on')} - 1) AS others_that_day",
+        f"datediff({own('max(paid_on)')}, {own('min(paid_on)')}) AS own_span",
+    )
+
+
+def _with_usual_habits(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the same sums over all customers in the currency, as ``usual_...``."""
+    everyone = cells.groupBy("currency_code", *_CHOICES).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+    usual = everyone.selectExpr(
+        "currency_code",
+        *_CHOICES,
+        *(f"sum({name}) OVER (PARTITION BY currency_code) AS usual_{name}" for name in _MOMENTS),
+        *(f"sum(payments) OVER (PARTITION BY currency_code, {choice}) AS usual_{choice}" for choice in _CHOICES),
+    )
+    return lookup(rows, materialize(usual, "usual-habits"), ["currency_code", *_CHOICES], nulls_match=True, like=cells)
 
 
 def _with_amount_score(rows: DataFrame) -> DataFrame:
     """The surprise of a log amount under a Student t with four degrees of freedom, which forgives outliers."""
 
     def blended(moment: str, own_part: str) -> str:
-        prior = f"{_PRIOR} * try_divide(usual.{moment}, usual.sized)"
-        return f"(coalesce(own.{moment} - {own_part}, 0) + {prior}) / (coalesce(own.sized - 1, 0) + {_PRIOR})"
+        others = f"coalesce(own_{moment} - {own_part}, 0)"
+        return f"({others} + {_PRIOR} * mean_{moment}) / (coalesce(own_sized - 1, 0) + {_PRIOR})"
 
     moments = [f"{blended('sizes', 'size')} AS mean", f"{blended('squares', 'size * size')} AS square"]
     distance = "pow(size - mean, 2) / greatest(square - mean * mean, 0.01)"
     return rows.selectExpr("*", *moments).selectExpr("*", f"coalesce(2.5 * log1p({distance} / 4), 0) AS amount_score")
 
 
-def _surprise(habit: str) -> str:
+def _surprise(choice: str) -> str:
     """Minus the log of the chance that the customer makes this choice, judged without the payment itself."""
-    seen = f"coalesce(own.{habit}[{habit}] - 1, 0) + {_PRIOR} * usual.{habit}[{habit}] / usual.payments"
-    return f"greatest(ln((coalesce(own.payments - 1, 0) + {_PRIOR}) / ({seen})), 0D)"
+    seen = f"coalesce(own_{choice} - 1, 0) + {_PRIOR} * usual_{choice} / usual_payments"
+    return f"greatest(ln((coalesce(own_payments - 1, 0) + {_PRIOR}) / ({seen})), 0D)"
 
 
 def _burst() -> str:
     """The Poisson surprise of the customer's other payments that day, if there are more than is their pace."""
-    pace = "((own.payments - others_that_day) / (own.span + 30))"
+    pace = "((own_payments - others_that_day) / (own_span + 30))"
     surprise = f"others_that_day * ln(others_that_day / {pace}) - others_that_day + {pace}"
     return f"IF(others_that_day > {pace}, {surprise}, 0)"
 

@@ -159,6 +159,14 @@ def test_each_kind_of_surprise_tops_the_review_queue(spark, tmp_path):
     assert set(queue) == {(1, "amount"), (2, "method"), (3, "gateway"), (4, "timing")}
 
 
+def test_a_first_unlisted_code_is_as_unusual_as_a_first_listed_one(spark, tmp_path):
+    habit = [payment(number, gateway_code="NEWPAY", payment_method="CRYPTO") for number in range(30)]
+    odd = [payment(30, gateway_code="OTHERPAY", payment_method="BARTER"), payment(31, gateway_code="KALA")]
+    scored = unusual_payment_scores(spark, write_dataset(tmp_path, stg_payments=habit + odd))
+    *_, usual, unlisted, listed = scored.orderBy("payment_id").select("gateway_score", "method_score").collect()
+    assert unlisted == listed and min(unlisted) > 5 and max(usual) < 0.1
+
+
 def test_every_payment_gets_a_finite_score(spark, awkward_dir):
     scored = unusual_payment_scores(spark, awkward_dir).collect()
     assert_same_rows([(row.payment_id,) for row in scored], ask(awkward_dir, "SELECT payment_id FROM stg_payments"))
