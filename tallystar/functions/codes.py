@@ -11,25 +11,22 @@ from pyspark.sql import functions as F
 
 from tallystar.model import CodeDimension
 
-#: The list is a hand-kept setting that travels inside query plans. Codes that merely occur in the data
-#: need no listing: the dimensions hold any number of those.
-MAX_LISTED_CODES = 10_000
-
 
 @dataclass(frozen=True)
 class ListedCodes:
-    """For each kind of code, the key of every listed code. Codes match exactly, in case and spacing."""
+    """For each kind of code, the key of every listed code. Codes match exactly, in case and spacing.
+
+    The list is a hand-kept setting that travels inside query plans. Codes that merely occur in the data need no
+    listing: the dimensions hold any number of those.
+    """
 
     by_kind: Mapping[str, Mapping[str, int]]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ListedCodes:
         """Read the list from a table with the columns ``kind``, ``code`` and ``code_id``."""
-        rows = table.select("kind", "code", "code_id").take(MAX_LISTED_CODES + 1)
-        if len(rows) > MAX_LISTED_CODES:
-            raise ValueError(f"a code list holds at most {MAX_LISTED_CODES} codes")
         by_kind: dict[str, dict[str, int]] = {}
-        for kind, code, code_id in sorted(rows):
+        for kind, code, code_id in sorted(table.select("kind", "code", "code_id").collect()):
             by_kind.setdefault(kind, {})[code] = code_id
         return cls(by_kind)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallystar.session import fits_broadcast, max_group_rows, shuffle_partitions
 
-#: The most keys that are salted. Any other holds under 1 in 200 rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 200
+#: The most keys that are salted, per task of the join. So any other key holds under a quarter of a task's share.
+HOT_KEYS_PER_TASK = 4
 #: How often a key that is just hot shows in the sample that finds it.
 _SIGHTINGS = 200
 
@@ -72,4 +72,5 @@ def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     limit = max_group_rows(rows.sparkSession)
     share = min(_SIGHTINGS / limit, 1.0)
     counts = rows.select(*on).sample(share, seed=1).groupBy(F.xxhash64(*on)).count()
-    return [key for key, _ in counts.where(f"count > {limit * share}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    commonest = counts.where(f"count > {limit * share}").orderBy(F.desc("count"))
+    return [key for key, _ in commonest.take(HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession))]

@@ -13,6 +13,7 @@ from tallystar.operators.matching import IS_REVERSAL, MATCH_KEY
 from tallystar.operators.validation import dated
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
+from tallystar.sources.scratch import materialize
 
 
 def chargeback_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +58,19 @@ def payments_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments taken from a customer after fraud was notified on their token, with what was known by then.
 
     ``prior_frauds`` and ``last_fraud_on`` cover the cases notified before the day of the payment. They are
-    worked out once per customer and day, and never by pairing payments with cases.
+    worked out once per customer and day, and never by pairing payments with cases. All payments are scanned
+    once, to pick those of the few customers who have a case.
     """
     dataset = Dataset(spark, data_dir)
-    cases = matching.customer_cases(dataset.chargebacks.where("is_fraud = 't'"))
-    payments = dated(dataset.payments, "day")
+    cases = materialize(matching.customer_cases(dataset.chargebacks.where("is_fraud = 't'")), "fraud-cases")
+    payments = dated(dataset.payments, "day").select("payment_id", "token_customer", "day", "currency_code", "amount")
+    tokens = cases.select("token_customer").distinct()
+    payments = materialize(lookup(payments, tokens, ["token_customer"], "left_semi"), "their-payments")
     days = union_all([cases.withColumn("day", F.col("notified_on")), payments.select("token_customer", "day")])
     earlier = "OVER (PARTITION BY token_customer ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     known = (
         days.groupBy("token_customer", "day")
         .agg(F.expr("count(notified_on) AS cases"), F.expr("max(notified_on) AS notified_on"))
-        .join(cases.select("token_customer").distinct(), "token_customer", "left_semi")
         .selectExpr(
             "token_customer",
             "day",

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallystar import STANDARD_CODES, ListedCodes, session
-from tallystar.functions import codes, dates, fields, money
+from tallystar.functions import dates, fields, money
 from tallystar.model import CURRENCIES, GATEWAYS, METHODS
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import small_frame
@@ -132,8 +132,7 @@ def test_the_standard_codes_are_those_of_the_sample_data(spark, small_dir):
     assert Dataset(spark, small_dir).codes == STANDARD_CODES
 
 
-def test_a_code_list_is_bounded(spark):
-    too_many = spark.range(codes.MAX_LISTED_CODES + 1)
-    table = too_many.selectExpr("'method' AS kind", "string(id) AS code", "id AS code_id")
-    with pytest.raises(ValueError, match="at most"):
-        ListedCodes.from_table(table)
+def test_a_long_code_list_is_used_whole(spark):
+    table = spark.range(40_000).selectExpr("'method' AS kind", "string(id) AS code", "id AS code_id")
+    key = ListedCodes.from_table(table).key(METHODS)
+    assert spark.sql("SELECT '39999' AS payment_method").select(key.alias("key")).collect() == [(39_999,)]
