@@ -2,12 +2,15 @@
 
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.model import CHARGEBACKS, PAYMENTS
+from tallystar.plans.loading.database import stage_in_database
+from tallystar.plans.loading.intake import stage_files
 from tallystar.plans.loading.serving import export_star, publish_star
-from tallystar.plans.loading.staging import stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, ViolationError
 from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse, take_over_database
+from tallystar.plans.upkeep.withdrawals import withdraw_files
 from tallystar.session import build_session
 from tallystar.sources.database import Database
+from tallystar.sources.landing import Landing
 from tallystar.sources.store import Store
 
 __all__ = [
@@ -15,6 +18,7 @@ __all__ = [
     "PAYMENTS",
     "STANDARD_CODES",
     "Database",
+    "Landing",
     "ListedCodes",
     "LoadOptions",
     "LoadReport",
@@ -28,5 +32,7 @@ __all__ = [
     "load_warehouse",
     "publish_star",
     "stage_files",
+    "stage_in_database",
     "take_over_database",
+    "withdraw_files",
 ]

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
 from tallystar.jobs import all_jobs, job_settings, read_settings
 from tallystar.model import FEEDS, feeds_with
+from tallystar.plans.loading.database import stage_in_database
+from tallystar.plans.loading.intake import stage_files
 from tallystar.plans.loading.serving import export_star, publish_star
-from tallystar.plans.loading.staging import stage_files
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, ViolationError
 from tallystar.plans.loading.warehouse import LoadReport, build_star, load_warehouse, take_over_database
+from tallystar.plans.upkeep.withdrawals import withdraw_files
 from tallystar.session import build_session
 from tallystar.sources.archive import archive_landing
 from tallystar.sources.catalog import register_views
 from tallystar.sources.database import Database
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.landing import Landing
 from tallystar.sources.store import Snapshot, Store
 from tallystar.streaming.live import LIVE_JOBS, watch_landing
 
@@ -44,6 +48,10 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.url, _pairs(lines), args.connections)
 
 
+def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
+    return Landing(spark, args.landing, args.pieces)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     stored = Store(spark, args.warehouse).snapshot()
     if not stored.tables:
@@ -73,18 +81,34 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage the new files of a landing folder and add them to a warehouse's star."""
     files = {"processed": args.processed, "skip_headers": args.skip_headers}
-    return _print_report(load_warehouse(spark, args.landing, args.warehouse, _options(spark, args), **files))
+    return _print_report(load_warehouse(spark, _landing(spark, args), args.warehouse, _options(spark, args), **files))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Stage the new files of a landing folder, and leave the star to a later build."""
-    stage_files(spark, args.landing, args.warehouse, feeds=feeds_with(args.skip_headers), processed=args.processed)
+    """Stage the new files of a landing folder, and leave the star to a later load or build."""
+    feeds = feeds_with(args.skip_headers)
+    stage_files(spark, _landing(spark, args), args.warehouse, feeds=feeds, processed=args.processed)
+    return 0
+
+
+def _forward(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Append the new files of a landing folder to the staging tables of a relational database."""
+    feeds = feeds_with(args.skip_headers)
+    stage_in_database(_database(spark, args), _landing(spark, args), args.out, feeds=feeds, processed=args.processed)
     return 0
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Bring a warehouse's star up to date with the staging tables of a dataset."""
-    return _print_report(build_star(spark, Dataset(spark, args.data).staging, args.warehouse, _options(spark, args)))
+    """Bring a warehouse's star up to date with the staging tables of a dataset, which may be the warehouse itself."""
+    is_own = str(Store(spark, args.data).root) == str(Store(spark, args.warehouse).root)
+    staging = {} if is_own else Dataset(spark, args.data).staging
+    return _print_report(build_star(spark, staging, args.warehouse, _options(spark, args)))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Remove the rows and facts of files that were loaded by mistake."""
+    files = [file.partition("/")[::2] for file in args.files]
+    return _deliver(withdraw_files(spark, _warehouse(spark, args).root, files, args.loaded_on), args)
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -107,7 +131,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run streaming jobs on the files of a landing folder: until they have caught up, or for good."""
     store = Store(spark, args.out)
-    queries = [query for job in args.jobs for query in watch_landing(job, args.landing, store, args.every)]
+    queries = [watch_landing(job, _landing(spark, args), store, args.every, args.skip_headers) for job in args.jobs]
     # Waiting for each in turn lets the failure of any one end the command.
     while queries:
         queries = [query for query in queries if not query.awaitTermination(timeout=1)]
@@ -116,7 +140,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the files of a landing folder as tables, which the file audits read."""
-    print(archive_landing(spark, args.landing, args.archive).root)
+    print(archive_landing(spark, _landing(spark, args), args.archive).root)
     return 0
 
 
@@ -141,7 +165,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count and sum a fact by its own columns and by attributes of its dimensions."""
-    return _deliver(Star(_warehouse(spark, args)).summarize(_FEEDS[args.fact], args.by, args.totals), args)
+    star = Star(_warehouse(spark, args))
+    star = star.in_months(*args.months) if args.months else star
+    return _deliver(star.summarize(_FEEDS[args.fact], args.by, args.totals), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -173,11 +199,12 @@ def _print_jobs() -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading, reading, connecting, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    loading, landed, reading, moving, connecting, showing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     loading.add_argument("--on-violation", type=OnViolation, choices=list(OnViolation), default=OnViolation.FAIL)
     loading.add_argument("--codes", help="a Parquet table of kind, code and code_id, for another code list")
     loading.add_argument("--look-up-codes", action="store_true", help="give unlisted codes a key too")
-    reading.add_argument("--processed", help="move consumed files to this folder")
+    landed.add_argument("--pieces", action="store_true", help="take piece-<number>--<name> as a part of <name>")
+    moving.add_argument("--processed", help="move consumed files to this folder")
     reading.add_argument("--skip-headers", action="store_true", help="pass over lines that spell the column names")
     connecting.add_argument("--properties", type=Path, help="a file of name=value lines for JDBC, such as the login")
     connecting.add_argument("--connections", type=int, default=8, help="how many to open per table")
@@ -196,23 +223,28 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    command(_load, ["landing", "warehouse"], loading, reading)
-    command(_stage, ["landing", "warehouse"], reading)
+    command(_load, ["landing", "warehouse"], loading, landed, reading, moving)
+    command(_stage, ["landing", "warehouse"], landed, reading, moving)
+    command(_forward, ["landing", "url", "out"], landed, reading, moving, connecting)
     command(_build, ["data", "warehouse"], loading)
+    withdraw = command(_withdraw, ["warehouse"], showing)
+    withdraw.add_argument("files", nargs="+", metavar="FEED/FILE")
+    withdraw.add_argument("--loaded-on", type=date.fromisoformat, help="only the deliveries of this day")
     take_over = command(_take_over, ["url", "warehouse"], loading, connecting)
     take_over.add_argument("--schema", help="the database schema that holds the staging tables")
     command(_export, ["warehouse", "url"], connecting)
     command(_publish, ["warehouse", "database"])
-    watch = command(_watch, ["landing", "out"])
+    watch = command(_watch, ["landing", "out"], landed, reading)
     watch.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
     watch.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
-    command(_archive, ["landing", "archive"])
+    command(_archive, ["landing", "archive"], landed)
     command(_compact, ["warehouse"]).add_argument("tables", nargs="*")
     command(_check, ["warehouse"], showing)
     summarize = command(_summarize, ["warehouse"], showing)
     summarize.add_argument("fact", choices=_FEEDS)
     summarize.add_argument("--by", nargs="+", required=True, help="such as is_fraud or payment_date.anio")
     summarize.add_argument("--totals", choices=["rollup", "cube"])
+    summarize.add_argument("--months", nargs=2, type=int, metavar="YYYYMM", help="the first and last payment month")
     command(_sql, ["warehouse", "query"], showing)
     run = command(_run, ["job", "data"], showing)
     run.add_argument("--out", help="where a job that writes tables keeps them")

@@ -89,6 +89,17 @@ def to_type(text: str, type_name: str) -> Column:
     return readers[type_name](text)
 
 
+def converted(column: str, found: str, wanted: str) -> Column:
+    """A column of the type ``found`` as the type ``wanted``; null where that would lose something.
+
+    Dates and flags that a tool took for floating-point numbers must be whole, so ``1.0`` becomes the text ``1``.
+    """
+    if found not in ("float", "double") or wanted == "double":
+        return to_type(f"string({column})", wanted)
+    is_whole = f"{column} = rint({column}) AND {column} >= -power(2, 63) AND {column} < power(2, 63)"
+    return F.expr(f"CAST(IF({is_whole}, try_cast({column} AS BIGINT), NULL) AS {wanted})")
+
+
 def type_width(text: str) -> Column:
     """The place in :data:`TYPES` of the narrowest type that holds a field as it is written.
 

@@ -60,6 +60,10 @@ class Feed:
     def staging_table(self) -> str:
         return f"stg_{self.name}"
 
+    @property
+    def backlog_table(self) -> str:
+        return f"unbuilt_{self.name}"
+
     @property
     def fact_table(self) -> str:
         return f"fact_{self.name}"

@@ -6,6 +6,7 @@ Members are handled as text, a day as its YYYYMMDD number, so that one pass serv
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,42 +27,51 @@ def listed_members(spark: SparkSession, dimension: CodeDimension, codes: ListedC
     return small_frame(spark, members, dimension.schema)
 
 
+class Survey(NamedTuple):
+    """What one pass over a batch of staged rows found."""
+
+    #: For each dimension, keyed rows for the members that it lacks.
+    members: dict[Dimension, Numbered]
+    #: For each feed, its rows per payment month (YYYYMM). Rows without a valid payment date count under 0.
+    months: dict[Feed, dict[int, int]]
+
+
 def observed_members(staged: Mapping[Feed, DataFrame], dimensions: Collection[Dimension]) -> DataFrame:
-    """Each ``dimension`` table's name with each ``member`` that the rows bring, once.
+    """Each ``dimension`` table's name with each ``member`` that the rows bring, and its number of ``mentions``.
 
     A day is a member if any date column holds it. A code is one if it fits its column, and its row is among
-    the dimension's sources.
+    the dimension's sources. Payment months are counted alongside, under the name of their feed.
     """
     mentions = []
     for feed, rows in staged.items():
-        pairs = [
-            F.struct(F.lit(dimension.table).alias("dimension"), member.alias("member"))
-            for dimension in dimensions
-            for member in _members_of_row(feed, dimension)
-        ]
-        if pairs:
-            mentions.append(with_default_dates(rows, feed).select(F.inline(F.array(*pairs))))
-    return union_all(mentions).where("member IS NOT NULL").distinct()
+        month = F.when(is_valid_date("payment_date"), F.expr("string(payment_date DIV 100)")).otherwise("0")
+        members = [(feed.name, month)]
+        members += [(dimension.table, text) for dimension in dimensions for text in _members_of_row(feed, dimension)]
+        pairs = [F.struct(F.lit(name).alias("dimension"), text.alias("member")) for name, text in members]
+        mentions.append(with_default_dates(rows, feed).select(F.inline(F.array(*pairs))))
+    return union_all(mentions).dropna().groupBy("dimension", "member").agg(F.expr("count(*) AS mentions"))
 
 
-def new_members(
+def survey(
     staged: Mapping[Feed, DataFrame], stored: Mapping[Dimension, DataFrame], after: Mapping[Dimension, int]
-) -> dict[Dimension, Numbered]:
-    """For each ``stored`` dimension, rows for the members that it lacks, with keys from ``after + 1``."""
+) -> Survey:
+    """Find the members that each ``stored`` dimension lacks, and give them keys from ``after + 1``."""
     known = union_all(_as_members(rows, dimension) for dimension, rows in stored.items())
     missing = materialize(observed_members(staged, stored).join(known, known.columns, "left_anti"), "members")
-    counts = dict(missing.groupBy("dimension").count().collect())
-    numbered = {}
+    month = F.when(F.col("dimension").isin([feed.name for feed in staged]), F.expr("int(member)"))
+    counted = missing.groupBy("dimension", month).agg(F.count("*"), F.sum("mentions")).collect()
+    counts, members = {name: count for name, _, count, _ in counted}, {}
     for dimension in stored:
-        members = missing.where(f"dimension = '{dimension.table}'").select("member")
-        rows, count = number_rows(members, dimension.key, after[dimension], count=counts.get(dimension.table, 0))
-        numbered[dimension] = Numbered(_as_rows(rows, dimension), count)
-    return numbered
+        texts = missing.where(f"dimension = '{dimension.table}'").select("member")
+        rows, count = number_rows(texts, dimension.key, after[dimension], count=counts.get(dimension.table, 0))
+        members[dimension] = Numbered(_as_rows(rows, dimension), count)
+    months = {feed: {month: rows for name, month, _, rows in counted if name == feed.name} for feed in staged}
+    return Survey(members, months)
 
 
 def new_days(staged: Mapping[Feed, DataFrame], stored: DataFrame, after: int) -> Numbered:
-    """:func:`new_members` of the date dimension alone."""
-    return new_members(staged, {DATES: stored}, {DATES: after})[DATES]
+    """The members that a :func:`survey` finds for the date dimension alone."""
+    return survey(staged, {DATES: stored}, {DATES: after}).members[DATES]
 
 
 def _members_of_row(feed: Feed, dimension: Dimension) -> list[Column]:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 from statistics import median
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.session import shuffle_partitions
 
-#: Bounds the only thing that is gathered in one place: a row count per bucket.
+#: Bounds the only thing that is gathered in one place: a row count per bucket, and one more per group.
 MAX_BUCKETS = 1 << 16
-#: The rows of a bucket, until there are that many buckets. A smaller input is numbered in column order.
-BUCKET_ROWS = 5_000
+#: The rows of a bucket, until there are that many buckets. It divides the work and has no effect on the keys.
+BUCKET_ROWS = 50_000
 #: The most copies of one row that a single task numbers.
 MAX_COPIES = 100_000
 
@@ -27,65 +28,94 @@ class Numbered(NamedTuple):
     count: int
 
 
+class Groups(NamedTuple):
+    """A column of whole numbers, such as a month, with about how many rows each of its values has."""
+
+    column: str
+    rows: Mapping[int, int]
+
+
 def number_rows(
     rows: DataFrame,
     key: str,
     after: int = 0,
     *,
     count: int | None = None,
-    about: int | None = None,
+    groups: Groups | None = None,
     max_copies: int = MAX_COPIES,
 ) -> Numbered:
     """Put a column ``key`` first that runs from ``after + 1`` without gaps or repeats.
 
-    Rows are spread over buckets by a hash of their values. One pass counts the buckets, which fixes where
-    each bucket's keys start, and one shuffle numbers the rows within them. Keys depend only on the values,
-    so a retried task, a rerun or another cluster gives the same ones. ``rows`` is read more than once and
-    must give the same rows each time. A caller that knows their ``count``, or ``about`` how many they are,
-    saves the pass that sizes the buckets.
+    At every size, keys rise with the value of ``groups``, if given, and then with a hash of the row. That order
+    is cut into buckets. One pass counts them, which fixes where each bucket's keys start, and one shuffle
+    numbers the rows within them. A bucket lies within one group, so the result is ready to be written by group.
+    Keys depend only on the values, so a retried task, a rerun or another cluster gives the same ones.
+
+    ``rows`` is read more than once and must give the same rows each time. A caller that knows their ``count``,
+    or their ``groups``, saves the pass that sizes the buckets.
 
     Only copies of one row can overfill a bucket. Such buckets are collapsed to counts before the shuffle,
     and their copies are made again over many tasks.
     """
     columns = rows.columns
-    if count is None and about is None:
-        count = rows.count()
-    buckets = min(1 + (about if count is None else count) // BUCKET_ROWS, MAX_BUCKETS)
-    bucketed = rows.withColumn("_bucket", F.expr(f"int(pmod(xxhash64({', '.join(columns)}), {buckets}))"))
+    if groups is None:
+        count = rows.count() if count is None else count
+        groups = Groups("0L", {0: count})
+    bucket, buckets, bucket_rows = _bucket_of_row(groups)
+    bucketed = rows.withColumn("_hash", F.xxhash64(*columns)).withColumn("_bucket", bucket)
     sizes = [count] if buckets == 1 and count is not None else _bucket_sizes(bucketed, buckets)
 
-    starts = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=after)))), "array<bigint>")
-    start, in_bucket = F.get(starts, "_bucket"), Window.partitionBy("_bucket").orderBy(*columns)
-    limit = median(sizes) + max_copies
+    start = F.get(_numbers(accumulate(sizes, initial=after)), "_bucket")
+    in_bucket = Window.partitionBy("_bucket").orderBy("_hash", *columns)
+    limit = (median(sizes) if len(groups.rows) == 1 else bucket_rows) + max_copies
     overfull = ", ".join(str(bucket) for bucket, held in enumerate(sizes) if held > limit)
 
     regular = bucketed.where(f"_bucket NOT IN ({overfull})") if overfull else bucketed
-    numbered = regular.select((start + F.row_number().over(in_bucket)).alias(key), *columns)
+    spread = regular.repartition(min(buckets, shuffle_partitions(rows.sparkSession)), "_bucket")
+    numbered = spread.select((start + F.row_number().over(in_bucket)).alias(key), *columns)
     if overfull:
         collapsed = (
             bucketed.where(f"_bucket IN ({overfull})")
-            .groupBy("_bucket", *columns)
+            .groupBy("_bucket", "_hash", *columns)
             .agg(F.expr("count(*) AS _copies"))
-            .withColumn("_last", start + F.sum("_copies").over(in_bucket))
+            .withColumn("_before", start + F.sum("_copies").over(in_bucket) - F.col("_copies"))
         )
-        numbered = numbered.union(_copy_out(collapsed, key, max_copies).select(key, *columns))
+        copies = repeat_rows(collapsed, "_copies", "_copy", max_copies)
+        numbered = numbered.union(copies.selectExpr(f"_before + _copy AS {key}", *columns))
     return Numbered(numbered, sum(sizes))
 
 
-def _bucket_sizes(bucketed: DataFrame, buckets: int) -> list[int]:
-    counted = dict(bucketed.groupBy("_bucket").count().collect())
-    return [counted.get(bucket, 0) for bucket in range(buckets)]
-
-
-def _copy_out(collapsed: DataFrame, key: str, max_copies: int) -> DataFrame:
-    """One row for each of the ``_copies`` keys up to ``_last``, made in runs that many tasks share."""
+def repeat_rows(rows: DataFrame, times: str, name: str, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 1 as ``name``. Many tasks share a large count."""
     return (
-        collapsed.withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {max_copies}))"))
-        .repartition(shuffle_partitions(collapsed.sparkSession), "_first")
-        .withColumn(key, F.expr(f"explode(sequence(_first, least(_first + {max_copies - 1}, _last)))"))
+        rows.withColumn(name, F.expr(f"explode(sequence(1L, {times}, {max_copies}))"))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, name)
+        .withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {max_copies - 1}, {times})))"))
     )
 
 
 def highest_key(table: DataFrame, key: str) -> int:
     """The key after which a table's next rows are numbered; 0 for an empty table."""
     return table.agg(F.max(key)).first()[0] or 0
+
+
+def _bucket_of_row(groups: Groups) -> tuple[Column, int, int]:
+    """A row's bucket, their number and their intended rows. Each group's range of hashes is cut into equal parts."""
+    bucket_rows = max(BUCKET_ROWS, sum(groups.rows.values()) // MAX_BUCKETS + 1)
+    parts = {group: 1 + rows // bucket_rows for group, rows in sorted(groups.rows.items())}
+    firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    # A row finds its group by a linear search, so the large groups go first.
+    by_size = sorted(parts, key=groups.rows.get, reverse=True)
+    place = (F.array_position(_numbers(by_size), F.expr(groups.column)) - 1).cast("int")
+    first, own_parts = (F.get(_numbers(map(table.get, by_size)), place) for table in (firsts, parts))
+    part = F.shiftright(F.expr(f"shiftright(_hash, 32) + {1 << 31}") * own_parts, 32)
+    return (first + part).cast("int"), max(sum(parts.values()), 1), bucket_rows
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def _bucket_sizes(bucketed: DataFrame, buckets: int) -> list[int]:
+    counted = dict(bucketed.groupBy("_bucket").count().collect())
+    return [counted.get(bucket, 0) for bucket in range(buckets)]

@@ -62,13 +62,15 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def conform_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """Like :func:`parse_lines`, for a table that has the feed's columns in whatever types a tool inferred.
 
-    A value is converted if that loses nothing, as the double 20221003.0 is to a ``bigint``. A row with any
-    other is a ``bad_number``, and has all its values as JSON in ``line_text``.
+    A value is converted if that loses nothing, as the double 20221003.0 is to a ``bigint``; a number that is held
+    as text reads as in a file. A row with any other is a ``bad_number``, and has its values as JSON in ``line_text``.
     """
     found = dict(rows.dtypes)
     mistyped = {field.name: field.type for field in feed.fields if found[field.name] != field.type}
+    texts = [name for name in mistyped if found[name] == "string"]
     return (
-        rows.withColumns({f"_{name}": fields.to_type(f"string({name})", wanted) for name, wanted in mistyped.items()})
+        rows.withColumns({name: F.when(~F.col(name).isin(*fields.NULL_WORDS), F.col(name)) for name in texts})
+        .withColumns({f"_{name}": fields.converted(name, found[name], wanted) for name, wanted in mistyped.items()})
         .transform(computed_once)
         .withColumn("column_name", F.expr(_first_unreadable(mistyped)))
         .selectExpr(

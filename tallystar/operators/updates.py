@@ -3,26 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.sources.store import Transaction, stored_path
+from tallystar.sources.store import Snapshot, Transaction, stored_path
+
+#: A table that many small batches append to is kept to about this many folders.
+MAX_FOLDERS = 64
 
 
 def update_where(transaction: Transaction, table: str, condition: Column, values: Mapping[str, Column]) -> None:
     """Set columns to new ``values`` in the rows that meet the condition."""
-    if not transaction.has_files(table):
-        return
-    files = _files_of(_with_file(transaction, table).where(condition))
-    if files:
+    if files := _files_where(transaction, table, condition):
         changes = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
         updated = transaction.read(table, files).withColumns(changes)
         transaction.leave_out(table, files)
         transaction.append(table, updated)
 
 
+def delete_where(transaction: Transaction, table: str, condition: Column) -> DataFrame | None:
+    """Take out the rows that meet the condition, and return them; or None if there are none."""
+    if not (files := _files_where(transaction, table, condition)):
+        return None
+    affected = transaction.read(table, files)
+    kept = affected.where(~condition.eqNullSafe(True))
+    transaction.leave_out(table, files)
+    if not kept.isEmpty():
+        transaction.append(table, kept)
+    return affected.where(condition)
+
+
 def replace_keys(
     transaction: Transaction,
     table: str,
@@ -30,25 +43,50 @@ def replace_keys(
     on: Sequence[str],
     keys: DataFrame | None = None,
     apart_by: Column | None = None,
+    among: Sequence[str] | None = None,
 ) -> None:
     """Take out the stored rows whose columns ``on`` occur in ``keys``, and add ``rows``.
 
     ``keys`` has one row per key and defaults to ``rows``, which makes this an upsert. It is read more than
-    once, so it should be a stored table. Null keys match each other.
+    once, so it should be a stored table. Null keys match each other. A caller that knows ``among`` which
+    files the keys lie spares the search of the others.
     """
-    if transaction.has_files(table):
-        keys = (rows if keys is None else keys).select(*on)
-        affected = lookup(_with_file(transaction, table), keys, on, "left_semi", nulls_match=True)
-        files = _files_of(affected)
-        if files:
-            kept = lookup(transaction.read(table, files), keys, on, "left_anti", nulls_match=True)
-            rows = kept.unionByName(rows)
-            transaction.leave_out(table, files)
+    keys = (rows if keys is None else keys).select(*on)
+    if files := files_with_keys(transaction, table, keys, among):
+        kept = lookup(transaction.read(table, files), keys, on, "left_anti", nulls_match=True)
+        rows = kept.unionByName(rows)
+        transaction.leave_out(table, files)
     transaction.append(table, rows, apart_by)
 
 
-def _with_file(transaction: Transaction, table: str) -> DataFrame:
-    return transaction.read(table).selectExpr("*", "_metadata.file_path AS _file")
+def files_with_keys(stored: Snapshot, table: str, keys: DataFrame, among: Sequence[str] | None = None) -> list[str]:
+    """The table's files that hold one of the ``keys``. Only the key columns are read."""
+    if not stored.has_files(table) or among == []:
+        return []
+    return _files_of(lookup(_with_file(stored, table, among), keys, keys.columns, "left_semi", nulls_match=True))
+
+
+def merge_small_folders(transaction: Transaction, table: str) -> None:
+    """If the table has too many folders, rewrite its smallest as one.
+
+    A folder takes part only beside smaller ones that together outweigh it. So a row's folder doubles each time
+    that the row is rewritten, and a table's age costs a batch no more than its logarithm.
+    """
+    paths = transaction.manifest.paths[table]
+    if len(paths) > MAX_FOLDERS:
+        sizes, by_size = zip(*sorted(((transaction.root / path).size(), path) for path in paths))
+        smaller = accumulate(sizes, initial=0)
+        end = 1 + max((place for place, (size, rest) in enumerate(zip(sizes, smaller)) if size <= rest), default=1)
+        transaction.manifest.paths[table] = sorted(by_size[end:])
+        transaction.append(table, transaction.in_few_files(table, transaction.read(table, by_size[:end])))
+
+
+def _files_where(stored: Snapshot, table: str, condition: Column) -> list[str]:
+    return _files_of(_with_file(stored, table).where(condition)) if stored.has_files(table) else []
+
+
+def _with_file(stored: Snapshot, table: str, only: Sequence[str] | None = None) -> DataFrame:
+    return stored.read(table, only).selectExpr("*", "_metadata.file_path AS _file")
 
 
 def _files_of(affected: DataFrame) -> list[str]:

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from tallystar.model import Feed, Field
 from tallystar.operators.parsing import infer_types
-from tallystar.plans.loading.staging import Intake
-from tallystar.sources.landing import Arrivals, Landing, whole_name
+from tallystar.plans.loading.intake import Intake
+from tallystar.sources.landing import Arrivals, Landing
 from tallystar.sources.paths import Entry
 from tallystar.sources.store import Snapshot, Store
 
@@ -23,10 +23,12 @@ def stage_with_inferred_types(
     ``20221003.0`` is to a ``bigint``; a line that does not fit is stored as malformed. The first file is
     the earliest in ``arrivals``, or else the one with the oldest modification time.
     """
-    zone = Landing(spark, landing)
+    zone = Landing.at(spark, landing)
     with Store(spark, out).transaction() as transaction:
         typed = [found for feed in feeds if (found := _typed_feed(transaction, zone, feed, arrivals))]
-        Intake(transaction, landing, typed, arrivals).stage()
+        intake = Intake(transaction, zone, typed, arrivals)
+        intake.stage()
+        intake.record()
     return typed
 
 
@@ -42,7 +44,7 @@ def _types_of_first_file(landing: Landing, feed: Feed, arrivals: Arrivals | None
     arrived = sorted((time, name) for (feed_name, name), time in (arrivals or {}).items() if feed_name == feed.name)
     pieces: dict[str, list[Entry]] = {name: [] for _, name in arrived}
     for file in sorted(landing.feed_files(feed), key=lambda file: file.modified_ms):
-        pieces.setdefault(whole_name(file.name), []).append(file)
+        pieces.setdefault(landing.whole_name(file.name), []).append(file)
     for files in filter(None, pieces.values()):
         columns = infer_types(landing.read(feed, files), feed, ["file_name"]).collect()
         if columns:

@@ -21,14 +21,15 @@ from tallystar.operators.distinct import distinct_ids
 from tallystar.operators.parsing import FAULT_COLUMNS, parse_lines
 from tallystar.plans.loading.checksums import fact_checksums, staging_checksums
 from tallystar.plans.loading.inference import stage_with_inferred_types
-from tallystar.plans.loading.staging import LOADED_FILES, REFUSED_FILES, create_staging_tables, stage_files
+from tallystar.plans.loading.intake import REFUSED_FILES, stage_files
+from tallystar.plans.loading.ledger import LOADED_FILES
+from tallystar.plans.loading.staging import stage_rows
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star
 from tallystar.plans.loading.warehouse import load_warehouse
 from tallystar.session import side_by_side
 from tallystar.sources.archive import Replay, archive_landing, feed_files
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import empty_frame, small_frame, union_all
-from tallystar.sources.landing import Landing
 from tallystar.sources.scratch import scratch_folder
 from tallystar.sources.store import Store
 
@@ -87,7 +88,7 @@ def ingest_inferred_schema(spark: SparkSession, data_dir: str, out: str | None =
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each line of a feed file that does not fit its feed's types, unchanged and with the reason."""
-    landing = Landing(spark, Replay(Dataset(spark, data_dir)).deliver())
+    landing = Replay(Dataset(spark, data_dir)).deliver()
     malformed = union_all(
         parse_lines(landing.read(feed), feed)
         .where("reason IS NOT NULL")
@@ -97,19 +98,21 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, out: str | No
     return Store(spark, out).write("malformed_lines", malformed.hint("rebalance"))
 
 
+def replay_after_history(dataset: Dataset, store: Store) -> Replay:
+    """Give a store copies of the staging tables that it lacks, and prepare a replay of the files landed since."""
+    with store.transaction() as transaction:
+        absent = [feed for feed in FEEDS if feed.staging_table not in transaction.tables]
+        copying = [partial(stage_rows, transaction, feed, dataset.staging[feed]) for feed in absent]
+        return side_by_side(dataset.spark, [partial(Replay, dataset), *copying])[0]
+
+
 def staging_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take over staging tables with their history, and append the files that have landed since.
 
     Consumed files leave the landing folder once their rows are stored. Returns checksums per load day.
     """
-    dataset, store = Dataset(spark, data_dir), Store(spark, out)
-    with store.transaction() as transaction:
-        absent = [feed for feed in FEEDS if feed.staging_table not in transaction.tables]
-        for feed in absent:
-            create_staging_tables(transaction, feed)
-        copying = [partial(transaction.append, feed.staging_table, dataset.staging[feed]) for feed in absent]
-        replay, *_ = side_by_side(spark, [partial(Replay, dataset), *copying])
-    processed = scratch_folder(spark, "processed")
+    store = Store(spark, out)
+    replay, processed = replay_after_history(Dataset(spark, data_dir), store), scratch_folder(spark, "processed")
     stage_files(spark, replay.deliver(), store.root, arrivals=replay.arrivals, processed=processed)
     return staging_checksums(store.snapshot(), "load_day")
 

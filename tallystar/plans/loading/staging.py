@@ -1,39 +1,22 @@
-"""Appending landed files to the staging tables, each file once."""
+"""The staging tables, and the backlog of staged rows that have not reached the star yet.
+
+A backlog table names folders of its staging table, so it costs no second copy. It starts when a warehouse
+gets its star, with all that is staged by then. Whatever stages rows adds to it, and any load empties it.
+"""
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import moment, utc_now
-from tallystar.model import FEEDS, Feed
-from tallystar.operators.joins import lookup
+from tallystar.model import Feed
 from tallystar.operators.parsing import FAULT_COLUMNS, conform_rows, parse_lines
-from tallystar.operators.validation import name_reasons, violations
-from tallystar.session import side_by_side
-from tallystar.sources.frames import empty_frame, small_frame, union_all
-from tallystar.sources.landing import Arrivals, Landing, whole_name
-from tallystar.sources.paths import Entry, SharedPath
-from tallystar.sources.store import Store, Transaction
-
-log = logging.getLogger(__name__)
-
-#: One row per consumed file. It is published together with the file's rows, never before them.
-LOADED_FILES = "loaded_files"
-_LOADED_FILES_SCHEMA = (
-    "feed string, file_name string, staged bigint, malformed bigint, run_at timestamp_ntz,"
-    " pieces array<struct<name: string, size: bigint, modified_ms: bigint>>"
-)
-
-#: Why the last run that screened files left some in the landing folder: lines per file and fault.
-REFUSED_FILES = "refused_files"
+from tallystar.sources.store import Transaction
 
 
 @dataclass(frozen=True)
@@ -44,6 +27,39 @@ class Staged:
     malformed: DataFrame
 
 
+def create_staging_tables(transaction: Transaction, feed: Feed) -> None:
+    """Create the feed's tables of staged rows and of malformed lines, if they are absent."""
+    faults = "file_name string, line_text string, reason string, column_name string, loaded_at timestamp_ntz"
+    transaction.create(feed.staging_table, f"{feed.staging_schema}, file_name string")
+    transaction.create(feed.malformed_table, faults)
+
+
+def start_backlog(transaction: Transaction, feed: Feed) -> None:
+    """Create the feed's backlog, with everything that is staged so far, unless it exists."""
+    create_staging_tables(transaction, feed)
+    if feed.backlog_table not in transaction.tables:
+        transaction.create(feed.backlog_table, transaction.manifest.schemas[feed.staging_table])
+        transaction.manifest.paths[feed.backlog_table] += transaction.manifest.paths[feed.staging_table]
+
+
+@contextmanager
+def adding_to_backlog(transaction: Transaction, *feeds: Feed) -> Iterator[None]:
+    """What the block appends to the feeds' staging tables also joins their backlogs."""
+    for feed in feeds:
+        create_staging_tables(transaction, feed)
+    paths = transaction.manifest.paths
+    before = {feed: len(paths[feed.staging_table]) for feed in feeds if feed.backlog_table in paths}
+    yield
+    for feed, known in before.items():
+        paths[feed.backlog_table] += paths[feed.staging_table][known:]
+
+
+def stage_rows(transaction: Transaction, feed: Feed, rows: DataFrame) -> None:
+    """Append rows that have the staging types and a ``loaded_at``, such as the history of another system."""
+    with adding_to_backlog(transaction, feed):
+        transaction.append(feed.staging_table, rows)
+
+
 def stage_lines(transaction: Transaction, feed: Feed, lines: DataFrame) -> Staged:
     """Parse ``file_name``, ``line_text`` and ``loaded_at`` in one pass into the feed's two tables."""
     return _stage_parsed(transaction, feed, parse_lines(lines, feed))
@@ -56,167 +72,13 @@ def stage_table(transaction: Transaction, feed: Feed, rows: DataFrame, source: s
 
 
 def _stage_parsed(transaction: Transaction, feed: Feed, parsed: DataFrame) -> Staged:
-    stored = transaction.append_split(
-        parsed,
-        F.expr(f"IF(reason IS NULL, '{feed.staging_table}', '{feed.malformed_table}')"),
-        {
-            feed.staging_table: [*feed.columns, "loaded_at", "file_name"],
-            feed.malformed_table: ["file_name", *FAULT_COLUMNS, "loaded_at"],
-        },
-    )
-    return Staged(stored[feed.staging_table], stored[feed.malformed_table])
-
-
-def create_staging_tables(transaction: Transaction, feed: Feed) -> Staged:
-    """Create the feed's two tables if they are absent. Returns what a run without files adds: nothing."""
-    schemas = {
-        feed.staging_table: f"{feed.staging_schema}, file_name string",
-        feed.malformed_table: (
-            "file_name string, line_text string, reason string, column_name string, loaded_at timestamp_ntz"
-        ),
-    }
-    for table, schema in schemas.items():
-        transaction.create(table, schema)
-    return Staged(*(empty_frame(transaction.spark, schema) for schema in schemas.values()))
-
-
-class Intake:
-    """The files that one run takes from a landing zone.
-
-    A file is known by its name, whatever happens to its modification time. But if consumed files are
-    moved to a ``processed`` folder, a sender may use a name again; then a file is the one consumed earlier
-    only if its size and time are the same too.
-
-    Rows are stamped with the time of the run, in UTC, unless ``arrivals`` has a time for their file.
-    """
-
-    def __init__(
-        self,
-        transaction: Transaction,
-        landing: object,
-        feeds: Sequence[Feed] = FEEDS,
-        arrivals: Arrivals | None = None,
-        processed: object | None = None,
-    ):
-        self._spark = transaction.spark
-        self._transaction = transaction
-        self._landing = Landing(self._spark, landing)
-        self._arrivals = arrivals
-        self._processed = processed
-        self._run_at = utc_now()
-        transaction.create(LOADED_FILES, _LOADED_FILES_SCHEMA)
-        self._listed = {feed: self._landing.feed_files(feed) for feed in feeds}
-        self._refused: set[tuple[str, str]] = set()
-        self._new = self._not_consumed()
-        #: Rows staged and lines set aside, per feed name and file name. Filled by :meth:`stage`.
-        self.counts: dict[tuple[str, str], tuple[int, int]] = {}
-
-    def refuse_faulty_files(self) -> list[tuple[str, str]]:
-        """Leave out each file with a malformed line or a row that is not sound, and store the reasons."""
-        faults = union_all(
-            parse_lines(self._landing.read(feed, files), feed).select(
-                F.lit(feed.name).alias("feed"),
-                "file_name",
-                F.coalesce("reason", name_reasons(violations(feed))).alias("fault"),
-            )
-            for feed, files in self._new.items()
-        )
-        per_file = (
-            faults.groupBy("feed", "file_name", "fault")
-            .count()
-            .groupBy("feed", "file_name")
-            .agg(
-                F.expr("sum(count) AS line_count"),
-                F.expr("sum(count) FILTER (WHERE fault <> '') AS violations"),
-                F.expr("map_from_entries(collect_list((fault, count)) FILTER (WHERE fault <> '')) AS faults"),
-            )
+    with adding_to_backlog(transaction, feed):
+        stored = transaction.append_split(
+            parsed,
+            F.expr(f"IF(reason IS NULL, '{feed.staging_table}', '{feed.malformed_table}')"),
+            {
+                feed.staging_table: [*feed.columns, "loaded_at", "file_name"],
+                feed.malformed_table: ["file_name", *FAULT_COLUMNS, "loaded_at"],
+            },
         )
-        refused = self._transaction.replace(REFUSED_FILES, per_file.where("violations > 0"))
-        self._refused = {tuple(file) for file in refused.select("feed", "file_name").collect()}
-        self._new = self._without_refused(self._new)
-        return sorted(self._refused)
-
-    def stage(self) -> dict[Feed, Staged]:
-        """Append the new files to their feeds' tables, and record them as consumed."""
-        staged = {feed: create_staging_tables(self._transaction, feed) for feed in self._new}
-        lines = {feed: self._stamped_lines(feed, files) for feed, files in self._new.items() if files}
-        if lines:
-            steps = [partial(stage_lines, self._transaction, feed, lines[feed]) for feed in lines]
-            staged.update(zip(lines, side_by_side(self._spark, steps), strict=True))
-            self._record({feed: staged[feed] for feed in lines})
-        return staged
-
-    def clear(self) -> None:
-        """Move consumed files to the ``processed`` folder, if there is one. Call it after publishing."""
-        if self._processed is not None:
-            run = f"{self._run_at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
-            for feed, files in self._without_refused(self._listed).items():
-                self._landing.move_out(feed, files, SharedPath(self._spark, self._processed) / run)
-
-    def _without_refused(self, files: Mapping[Feed, list[Entry]]) -> dict[Feed, list[Entry]]:
-        return {
-            feed: [file for file in files[feed] if (feed.name, whole_name(file.name)) not in self._refused]
-            for feed in files
-        }
-
-    def _not_consumed(self) -> dict[Feed, list[Entry]]:
-        if not self._transaction.has_files(LOADED_FILES):
-            return self._listed
-        listing = small_frame(
-            self._spark,
-            [(feed.name, f.name, f.size, f.modified_ms) for feed, files in self._listed.items() for f in files],
-            "feed string, name string, size bigint, modified_ms bigint",
-        )
-        consumed = self._transaction.read(LOADED_FILES).selectExpr("feed", "inline(pieces)")
-        identity = ["feed", "name"] if self._processed is None else listing.columns
-        new = {(file.feed, file.name) for file in listing.join(consumed, identity, "left_anti").collect()}
-        return {feed: [f for f in files if (feed.name, f.name) in new] for feed, files in self._listed.items()}
-
-    def _stamped_lines(self, feed: Feed, files: list[Entry]) -> DataFrame:
-        lines = self._landing.read(feed, files)
-        if self._arrivals is None:
-            return lines.withColumn("loaded_at", moment(self._run_at))
-        names = {whole_name(file.name) for file in files}
-        times = [(name, self._arrivals.get((feed.name, name), self._run_at)) for name in names]
-        landed = small_frame(self._spark, times, "file_name string, landed_at timestamp_ntz")
-        return lookup(lines, landed, ["file_name"]).select(
-            "file_name", "line_text", F.coalesce("landed_at", moment(self._run_at)).alias("loaded_at")
-        )
-
-    def _record(self, staged: Mapping[Feed, Staged]) -> None:
-        stored = union_all(
-            rows.selectExpr(f"'{feed.name}' AS feed", "file_name", f"{is_row} AS is_row")
-            for feed, tables in staged.items()
-            for is_row, rows in ((True, tables.rows), (False, tables.malformed))
-        )
-        counted = stored.groupBy("feed", "file_name").agg(F.count_if("is_row"), F.expr("count_if(NOT is_row)"))
-        found = {(feed, name): (rows, malformed) for feed, name, rows, malformed in counted.collect()}
-        pieces = defaultdict(list)
-        for feed, files in self._new.items():
-            for file in files:
-                pieces[feed.name, whole_name(file.name)].append((file.name, file.size, file.modified_ms))
-        self.counts = {file: found.get(file, (0, 0)) for file in pieces}
-        entries = [(*file, *self.counts[file], self._run_at, pieces[file]) for file in pieces]
-        self._transaction.append(LOADED_FILES, small_frame(self._spark, entries, _LOADED_FILES_SCHEMA))
-        log.info("staged %d rows from %d files", sum(rows for rows, _ in self.counts.values()), len(pieces))
-
-
-def stage_files(
-    spark: SparkSession,
-    landing: object,
-    out: object | None = None,
-    *,
-    feeds: Sequence[Feed] = FEEDS,
-    arrivals: Arrivals | None = None,
-    processed: object | None = None,
-) -> Store:
-    """Append the feed files that ``out`` has not consumed yet to its staging tables, without the star.
-
-    Nothing is cleansed or merged. See :class:`Intake` for ``arrivals`` and ``processed``.
-    """
-    store = Store(spark, out)
-    with store.transaction() as transaction:
-        intake = Intake(transaction, landing, feeds, arrivals, processed)
-        intake.stage()
-    intake.clear()
-    return store
+    return Staged(stored[feed.staging_table], stored[feed.malformed_table])

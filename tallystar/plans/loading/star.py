@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.checksums import row_hash
 from tallystar.functions.codes import STANDARD_CODES, ListedCodes
+from tallystar.functions.dates import DEFAULT_DATE
 from tallystar.model import DATES, DIMENSIONS, FEEDS, STAR_KEYS, CodeDimension, Dimension, Feed, foreign_keys
 from tallystar.operators import facts
 from tallystar.operators.constraints import orphans, repeated_keys
-from tallystar.operators.dimensions import listed_members, new_members
-from tallystar.operators.keys import Numbered, number_rows
+from tallystar.operators.dimensions import listed_members, survey
+from tallystar.operators.keys import Groups, Numbered, number_rows
 from tallystar.operators.validation import loadable, rejects
+from tallystar.plans.loading.staging import start_backlog
 from tallystar.session import side_by_side
 from tallystar.sources.database import Database
 from tallystar.sources.dataset import CODES_NOTE
@@ -26,8 +30,15 @@ from tallystar.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
-#: Where a fact came from. ``source_currency`` keeps the unit of an amount whose currency has no key.
-ORIGIN_COLUMNS = {"source_currency": "string", "file_name": "string", "loaded_at": "timestamp_ntz"}
+#: Where a fact came from, and where it is kept. ``source_currency`` keeps the unit of an amount whose currency
+#: has no key, ``row_hash`` is the :func:`staged_hash`, and each ``payment_month`` (YYYYMM) has files of its own.
+ORIGIN_COLUMNS = {
+    "source_currency": "string",
+    "file_name": "string",
+    "loaded_at": "timestamp_ntz",
+    "row_hash": "bigint",
+    "payment_month": "bigint",
+}
 
 
 class OnViolation(StrEnum):
@@ -68,13 +79,30 @@ def fact_schema(feed: Feed) -> str:
     return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
 
 
+def staged_hash(feed: Feed) -> Column:
+    """``row_hash``, by which a staged row is recognised among the facts, with or without default dates."""
+    values = [f"IF({f.name} = 0, {DEFAULT_DATE}, {f.name})" if f.zero_is_default else f.name for f in feed.fields]
+    return F.expr(f"{row_hash([*values, 'loaded_at'])} AS row_hash")
+
+
 def create_star_tables(transaction: Transaction) -> None:
-    """Create those of the four dimensions and two facts that are absent."""
+    """Create those of the four dimensions and two facts that are absent, and the tables that feed them."""
     for dimension in DIMENSIONS:
         transaction.create(dimension.table, dimension.schema)
     for feed in FEEDS:
-        transaction.create(feed.fact_table, fact_schema(feed))
+        transaction.create(feed.fact_table, fact_schema(feed), layout="payment_month")
         transaction.create(feed.rejects_table, f"{feed.staging_schema}, file_name string, reasons string")
+        start_backlog(transaction, feed)
+
+
+def catch_up(transaction: Transaction, options: LoadOptions) -> Counter[str]:
+    """:func:`extend_star` with the warehouse's staged rows that have not reached it, reading only their files."""
+    backlog = {}
+    for feed in FEEDS:
+        if transaction.has_files(feed.backlog_table):
+            backlog[feed] = transaction.read(feed.backlog_table)
+            transaction.truncate(feed.backlog_table)
+    return extend_star(transaction, backlog, options) if backlog else Counter()
 
 
 def extend_star(
@@ -82,32 +110,34 @@ def extend_star(
     staged: Mapping[Feed, DataFrame],
     options: LoadOptions,
     tables: Collection[str] = tuple(STAR_KEYS),
-) -> dict[str, int]:
-    """Add a batch of staged rows to the star, or to some of its ``tables``. Returns the rows each gained.
+) -> Counter[str]:
+    """Add a batch of staged rows to the star, or to some of its ``tables``. Returns the rows that tables gained.
 
     Rows are validated first. Dimensions then gain what they lack from every staged row, rejected or not,
     and each loadable row becomes one fact. Stored rows and keys never change, and stored facts are not
-    read, so the cost follows the batch and not the warehouse. ``staged`` is read several times, a few
-    columns at a time, so it should be a stored table.
+    read, so the cost follows the batch and not the warehouse. ``staged`` is read four times (for rejects,
+    members, key ranges and facts), so it should be a stored table.
     """
     create_star_tables(transaction)
     if transaction.notes.setdefault(CODES_NOTE, options.codes.by_kind) != options.codes.by_kind:
         raise ValueError("the code list differs from the one that this warehouse's keys were given by")
-    feeds = [feed for feed in FEEDS if feed.fact_table in tables]
+    feeds = [feed for feed in staged if feed.fact_table in tables]
     dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables]
     batch = _Batch(transaction, staged, options)
 
     # Nothing in the first step writes to the star, so a violation still stops the load in time.
-    preparing = [partial(step, feed) for step in (batch.set_rejects_aside, batch.number_facts) for feed in feeds]
-    side_by_side(transaction.spark, [partial(batch.number_members, dimensions), *preparing])
-    side_by_side(transaction.spark, [partial(batch.write_members, dimension) for dimension in dimensions])
-    side_by_side(transaction.spark, [partial(batch.write_facts, feed) for feed in feeds])
-    return {table: batch.new[table].count for table in tables}
+    for steps in (
+        [partial(batch.number_members, dimensions), *(partial(batch.set_rejects_aside, feed) for feed in feeds)],
+        [*(partial(batch.write_members, dim) for dim in dimensions), *(partial(batch.number_facts, f) for f in feeds)],
+        [partial(batch.write_facts, feed) for feed in feeds],
+    ):
+        side_by_side(transaction.spark, steps)
+    return batch.gained
 
 
-def fact_count(star: Snapshot) -> int:
-    """The facts of both feeds. Their keys have no gaps, so this reads no rows."""
-    return sum(_last_key(star, feed.fact_table) for feed in FEEDS)
+def rows_taken(star: Snapshot, feed: Feed) -> int:
+    """How many of a feed's rows have ever become facts or rejects. This reads no rows."""
+    return star.notes.get(f"rows_taken.{feed.name}", 0)
 
 
 def _last_key(star: Snapshot, table: str) -> int:
@@ -121,8 +151,11 @@ class _Batch:
         self._star = star
         self._staged = staged
         self._options = options
+        self._months: dict[Feed, dict[int, int]] = {}
         #: The numbered rows that each star table is to gain.
         self.new: dict[str, Numbered] = {}
+        #: The rows that were written, by table.
+        self.gained: Counter[str] = Counter()
 
     def set_rejects_aside(self, feed: Feed) -> None:
         stored = self._star.append(feed.rejects_table, rejects(self._staged[feed], feed))
@@ -139,24 +172,29 @@ class _Batch:
         known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
         after = {dim: _last_key(star, dim.table) for dim in dimensions}
         after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
-        for dim, (rows, count) in new_members(self._staged, known, after).items():
+        members, self._months = survey(self._staged, known, after)
+        for dim, (rows, count) in members.items():
             self._reserve_keys(dim.table, after[dim] + count)
             if dim in listed:
                 rows, count = listed[dim].unionByName(rows), len(codes.of(dim)) + count
             self.new[dim.table] = Numbered(rows, count)
 
     def number_facts(self, feed: Feed) -> None:
-        staged, after = self._staged[feed], _last_key(self._star, feed.fact_table)
-        accepted = loadable(staged, feed).withColumnRenamed(feed.key, "source_id")
-        self.new[feed.fact_table] = number_rows(accepted, feed.key, after, about=staged.count())
-        self._reserve_keys(feed.fact_table, after + self.new[feed.fact_table].count)
+        after, months = _last_key(self._star, feed.fact_table), self._months[feed]
+        accepted = loadable(self._staged[feed], feed).selectExpr("*", "payment_date DIV 100 AS payment_month")
+        numbered = number_rows(accepted, "fact_id", after, groups=Groups("payment_month", months))
+        self.new[feed.fact_table] = numbered
+        self._reserve_keys(feed.fact_table, after + numbered.count)
+        self._star.notes[f"rows_taken.{feed.name}"] = rows_taken(self._star, feed) + sum(months.values())
+        self.gained[feed.rejects_table] = sum(months.values()) - numbered.count
 
     def write_members(self, dimension: Dimension) -> None:
         self._write(dimension.table, self.new[dimension.table].rows)
 
     def write_facts(self, feed: Feed) -> None:
         """The dimensions must be written first, since their keys take the place of dates and codes."""
-        rows = self.new[feed.fact_table].rows.withColumn("source_currency", F.col("currency_code"))
+        rows = self.new[feed.fact_table].rows.select("*", staged_hash(feed), F.expr("currency_code AS source_currency"))
+        rows = rows.withColumnRenamed(feed.key, "source_id").withColumnRenamed("fact_id", feed.key)
         rows = facts.with_date_keys(rows, feed, self._star.read(DATES.table))
         if self._options.look_up_codes:
             rows = facts.with_member_code_keys(rows, feed, Star(self._star).dimensions)
@@ -171,26 +209,36 @@ class _Batch:
         self._options.before_write(table)
         if self.new[table].count:
             self._star.append(table, rows)
+            self.gained[table] = self.new[table].count
 
 
 class Star:
     """The six star tables as of one load, or as they were exported to a database."""
 
-    def __init__(self, tables: Snapshot | Database):
+    def __init__(self, tables: Snapshot | Database, months: range | None = None):
         self.tables = tables
+        self._months = months
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: object, version: int | None = None) -> Star:
         """The star as last published, or as of an earlier version. Later loads do not change it."""
         return cls(Store(spark, warehouse).snapshot(version))
 
+    def in_months(self, first: int, last: int | None = None) -> Star:
+        """A warehouse's star with only the facts paid in some months (YYYYMM). No other fact file is opened."""
+        return Star(self.tables, range(first, (last or first) + 1))
+
     @cached_property
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.tables.read(dimension.table) for dimension in DIMENSIONS}
 
     def facts(self, feed: Feed, **attributes: str) -> DataFrame:
         """A feed's facts as stored, plus dimension attributes such as ``paid_on="payment_date.fecha"``."""
-        stored = self.tables.read(feed.fact_table)
+        if self._months is None:
+            stored = self.tables.read(feed.fact_table)
+        else:
+            paths = [path for month, path in self.tables.parts(feed.fact_table) if int(month) in self._months]
+            stored = self.tables.read(feed.fact_table, paths)
         return facts.with_attributes(stored, feed, self.dimensions, attributes) if attributes else stored
 
     def decoded(self, feed: Feed) -> DataFrame:

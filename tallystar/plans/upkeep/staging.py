@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import zero_to_default
-from tallystar.model import CHARGEBACKS, FEEDS
+from tallystar.model import CHARGEBACKS, FEEDS, Feed
+from tallystar.operators.joins import join_on_hash
 from tallystar.operators.updates import update_where
 from tallystar.operators.versions import first_copies, version_history
 from tallystar.session import side_by_side
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
-from tallystar.sources.store import Store
+from tallystar.sources.store import Store, Transaction
 
 
 def set_default_debit_dates(store: Store) -> None:
@@ -24,7 +25,8 @@ def set_default_debit_dates(store: Store) -> None:
     """
     with store.transaction() as transaction:
         change = {"debit_date": zero_to_default("debit_date")}
-        update_where(transaction, CHARGEBACKS.staging_table, F.expr("debit_date = 0"), change)
+        for table in (CHARGEBACKS.staging_table, CHARGEBACKS.backlog_table):
+            update_where(transaction, table, F.expr("debit_date = 0"), change)
 
 
 def staging_debit_default(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -39,12 +41,13 @@ def staging_debit_default(spark: SparkSession, data_dir: str, out: str | None =
 def staging_deduplicate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write both staging tables without the rows that were loaded again, and count per load day what went.
 
-    The earliest copy stays. Rows that share an id but differ elsewhere are corrections, and all stay.
+    The earliest copy stays. Rows that share an id but differ elsewhere are corrections, and all stay. In a
+    warehouse, facts stay too, but the copies that had not reached the star no longer will.
     """
     dataset = Dataset(spark, data_dir)
     staging = {feed: dataset.table(feed.staging_table, all_columns=True) for feed in FEEDS}
     with Store(spark, out).transaction() as transaction:
-        steps = [partial(transaction.replace, f.staging_table, first_copies(rows, f)) for f, rows in staging.items()]
+        steps = [partial(_keep_first_copies, transaction, feed, rows) for feed, rows in staging.items()]
         rewritten = dict(zip(staging, side_by_side(spark, steps), strict=True))
     rows = union_all(
         table.selectExpr(f"'{feed.name}' AS feed", "date(loaded_at) AS load_day", f"{is_kept} AS is_kept")
@@ -57,6 +60,16 @@ def staging_deduplicate(spark: SparkSession, data_dir: str, out: str | None = No
     return counts.selectExpr("*", "rows_before - rows_kept AS rows_removed")
 
 
+def _keep_first_copies(transaction: Transaction, feed: Feed, rows: DataFrame) -> DataFrame:
+    if transaction.has_files(feed.backlog_table):
+        backlog, staged = transaction.read(feed.backlog_table), transaction.read(feed.staging_table)
+        signed = staged.selectExpr("*", "1 AS sign").union(backlog.selectExpr("*", "-1 AS sign"))
+        built = signed.groupBy(feed.columns).agg(F.expr("sum(sign) AS copies")).where("copies > 0")
+        unbuilt = join_on_hash(first_copies(backlog, feed), built, feed.columns, "left_anti", nulls_match=True)
+        transaction.replace(feed.backlog_table, unbuilt)
+    return transaction.replace(feed.staging_table, first_copies(rows, feed))
+
+
 def chargeback_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The versions that each chargeback went through as it was sent again, each with its period of validity."""
     history = version_history(Dataset(spark, data_dir).chargebacks, CHARGEBACKS)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.model import CHARGEBACKS, PAYMENTS, Feed
-from tallystar.operators.updates import replace_keys
+from tallystar.operators.updates import files_with_keys, replace_keys
 from tallystar.operators.validation import source_reasons, split_by_reasons
 from tallystar.operators.versions import newest_versions, version_of
-from tallystar.plans.loading.staging import Intake
+from tallystar.plans.loading.intake import Intake
 from tallystar.session import side_by_side
 from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
@@ -47,7 +47,9 @@ def _write_newer(transaction: Transaction, feed: Feed, offered: DataFrame) -> Da
         return stored.selectExpr(feed.key, "'inserted' AS outcome")
 
     offered = materialize(offered, "offered")
-    stored = transaction.read(feed.name).join(offered, feed.key, "left_semi")
+    # Whole rows are read only from the files that hold an offered id, however long the table's history is.
+    affected = files_with_keys(transaction, feed.name, offered.select(feed.key))
+    stored = transaction.read(feed.name, affected).join(offered.select(feed.key), feed.key, "left_semi")
     same = " AND ".join(f"version.{column} <=> stored.{column}" for column in feed.columns[1:])
     outcome = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
     newer = materialize(
@@ -57,7 +59,7 @@ def _write_newer(transaction: Transaction, feed: Feed, offered: DataFrame) -> Da
         "newer",
     )
     if not newer.isEmpty():
-        replace_keys(transaction, feed.name, newer.drop("outcome"), [feed.key], apart_by=quarter)
+        replace_keys(transaction, feed.name, newer.drop("outcome"), [feed.key], apart_by=quarter, among=affected)
     return newer.select(feed.key, "outcome")
 
 
@@ -67,8 +69,10 @@ def merge_files(store: Store, landing: object, feed: Feed, arrivals: Arrivals |
     A store consumes each file once, so keep this table in another store than the star.
     """
     with store.transaction() as transaction:
-        staged = Intake(transaction, landing, [feed], arrivals).stage()[feed]
-        outcomes = merge_rows(transaction, feed, staged.rows)
+        intake = Intake(transaction, landing, [feed], arrivals)
+        staged = intake.stage()
+        rows = staged[feed].rows if staged else transaction.read(feed.staging_table, only=[])
+        outcomes, _ = side_by_side(store.spark, [partial(merge_rows, transaction, feed, rows), intake.record])
     return transaction.read(feed.name).join(outcomes, feed.key, "left").fillna({"outcome": "unchanged"})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,13 +36,17 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs.
 
-    On a single machine, shuffles and file splits are sized for its cores, unless they were set otherwise.
+    On a single machine, shuffles, file splits and listings are sized for it, unless they were set otherwise.
     """
     builder = SparkSession.builder.appName("tallystar").config(map={**RECOMMENDED_SETTINGS, **(extra or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        for name, value in {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"}.items():
+        for_one_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "1m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        }
+        for name, value in for_one_machine.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
     return spark
@@ -90,5 +95,5 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Every step runs to its end; then the first failure, if there is one, is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -20,7 +20,7 @@ from tallystar.operators.joins import lookup
 from tallystar.session import settings
 from tallystar.sources.dataset import SCHEMAS, Dataset
 from tallystar.sources.frames import small_frame
-from tallystar.sources.landing import SUFFIX, Arrivals, piece_name, read_text, uri_decoded, whole_name
+from tallystar.sources.landing import SUFFIX, Arrivals, Landing, piece_name, read_text
 from tallystar.sources.paths import Entry, SharedPath
 from tallystar.sources.scratch import scratch_folder
 from tallystar.sources.store import Store
@@ -44,11 +44,11 @@ def archive_landing(spark: SparkSession, landing: object, out: object | None = N
 
     A file system remembers only when a file was modified, so that time also stands for ``landed_at``.
     """
-    root = SharedPath(spark, landing)
+    landing = Landing.at(spark, landing)
     files: dict[tuple[str, str], tuple] = {}
     pieces: dict[SharedPath, int] = {}
-    for folder, entry in sorted(_walk(root), key=lambda found: found[1].modified_ms):
-        place = (str(folder).removeprefix(str(root)).lstrip("/"), whole_name(entry.name))
+    for folder, entry in sorted(_walk(landing.root), key=lambda found: found[1].modified_ms):
+        place = (str(folder).removeprefix(str(landing.root)).lstrip("/"), landing.whole_name(entry.name))
         modified = datetime.fromtimestamp(entry.modified_ms / 1000, UTC).replace(tzinfo=None)
         pieces[folder / entry.name] = files.setdefault(place, (len(files) + 1, *place, modified, modified))[0]
 
@@ -63,22 +63,19 @@ def archive_landing(spark: SparkSession, landing: object, out: object | None = N
 
 def _walk(folder: SharedPath) -> Iterator[tuple[SharedPath, Entry]]:
     for entry in folder.entries():
-        if not entry.is_hidden:
-            yield from [(folder, entry)] if entry.is_file else _walk(folder / entry.name)
+        yield from [(folder, entry)] if entry.is_file else _walk(folder / entry.name)
 
 
 def _numbered_lines(spark: SparkSession, file_ids: dict[SharedPath, int]) -> DataFrame:
-    owners = small_frame(spark, [(str(path), key) for path, key in file_ids.items()], "path string, file_id bigint")
-    lines = read_text(spark, list(file_ids)).selectExpr(
-        f"{uri_decoded('_metadata.file_path')} AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value",
-    )
-    # Tasks do not get the blocks of a file in order, so ids rise through a file only after this sort.
-    in_order = lines.join(owners, "path", "left").orderBy("file_id", "path", "block", "place")
-    file_id = "coalesce(file_id, raise_error(concat('not in the listing: ', path))) AS file_id"
-    return in_order.selectExpr("monotonically_increasing_id() AS line_id", file_id, "value AS line_text")
+    """Ids rise through a file: a block's rank stands above the 33 bits in which its task counts lines."""
+    lines, owners = read_text(spark, list(file_ids)), {str(path): file_id for path, file_id in file_ids.items()}
+    # One short row per block of a file, as in the plan of any scan. No line is shuffled.
+    blocks = sorted(lines.select("path", "block").distinct().collect())
+    ranks = [(path, block, owners[path], rank) for rank, (path, block) in enumerate(blocks)]
+    ranked = small_frame(spark, ranks, "path string, block bigint, file_id bigint, rank bigint")
+    rank = "coalesce(rank, raise_error(concat('changed while it was read: ', path)))"
+    line_id = f"shiftleft({rank}, 33) + monotonically_increasing_id() % {1 << 33} AS line_id"
+    return lookup(lines, ranked, ["path", "block"]).selectExpr(line_id, "file_id", "line_text")
 
 
 class Replay:
@@ -87,13 +84,15 @@ class Replay:
     The files are written once, by the executors; a large one in several pieces. Delivering is renaming.
     """
 
-    def __init__(self, dataset: Dataset, under: str = ""):
-        """``under`` limits the replay to the folders whose path starts with it."""
+    def __init__(self, dataset: Dataset, under: str = "", files: DataFrame | None = None, pieces: bool = True):
+        """``under`` limits the replay to the folders whose path starts with it.
+
+        ``files`` stands in for the archive's table of files. Without ``pieces``, one task writes each file whole.
+        """
         spark = dataset.spark
         root = SharedPath(spark, scratch_folder(spark, "replay"))
-        files = dataset.table("landed_files").where(F.col("folder").startswith(under))
-        #: The landing root.
-        self.landing = root / "landing"
+        files = (dataset.table("landed_files") if files is None else files).where(F.col("folder").startswith(under))
+        self.landing = Landing(spark, root / "landing", pieces)
         self._written = root / "written"
         self._waiting = sorted(files.collect(), key=lambda file: (file.landed_at, file.file_id))
         #: When each file first landed.
@@ -101,17 +100,18 @@ class Replay:
         self._taken: set[tuple[str, str]] = set()
         self._piece_numbers = count(1)
         lines = lookup(dataset.table("landed_lines"), files, ["file_id"], "left_semi")
-        in_order = lines.hint("rebalance", "file_id").sortWithinPartitions("file_id", "line_id")
+        by_file = lines.hint("rebalance" if pieces else "repartition", "file_id")
+        in_order = by_file.sortWithinPartitions("file_id", "line_id")
         # Creating a small file costs more than filling it, so even few lines are worth many tasks.
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             in_order.select("file_id", "line_text").write.partitionBy("file_id").text(str(self._written))
 
-    def deliver(self, before: datetime | None = None) -> SharedPath:
-        """Deliver the files that landed before a time, or all that are left. Returns the landing root."""
+    def deliver(self, before: datetime | None = None) -> Landing:
+        """Deliver the files that landed before a time, or all that are left."""
         self._deliver_next(sum(before is None or file.landed_at < before for file in self._waiting))
         return self.landing
 
-    def waves(self, waves: int) -> Iterator[SharedPath]:
+    def waves(self, waves: int) -> Iterator[Landing]:
         """Deliver the files that are left in waves of equal size, pausing after each."""
         for waves_left in range(waves, 0, -1):
             self._deliver_next(len(self._waiting) // waves_left)
@@ -119,7 +119,7 @@ class Replay:
 
     def _deliver_next(self, files: int) -> None:
         due, self._waiting = self._waiting[:files], self._waiting[files:]
-        folders = {file.folder: self.landing / _safe_folder(file.folder) for file in due}
+        folders = {file.folder: self.landing.root / _safe_folder(file.folder) for file in due}
         for folder in folders.values():
             folder.make_folder()
         for file in due:
@@ -132,18 +132,19 @@ class Replay:
             (source / "empty").write_text("")
             parts = ["empty"]
         place = (file.folder, file.file_name)
-        in_one_piece = len(parts) == 1 and _is_plain(file.file_name) and place not in self._taken
+        fits = len(parts) == 1 and _is_portable(file.file_name) and place not in self._taken
+        in_pieces = self.landing.pieces and not (fits and self.landing.whole_name(file.file_name) == file.file_name)
         self._taken.add(place)
         modified_ms = max(int(file.modified_at.replace(tzinfo=UTC).timestamp() * 1000), 0)
         for part in parts:
-            name = file.file_name if in_one_piece else piece_name(file.file_name, next(self._piece_numbers))
+            name = piece_name(file.file_name, next(self._piece_numbers)) if in_pieces else file.file_name
             (source / part).set_modified(modified_ms)
             (source / part).move_to(folder / name)
 
 
-def _is_plain(name: str) -> bool:
-    """Whether Spark can read a file under this very name."""
-    return re.fullmatch(r"[^_./:][^/:]*", name) is not None and name.isascii() and whole_name(name) == name
+def _is_portable(name: str) -> bool:
+    """Whether every file system that Spark reads can hold a file under this very name."""
+    return name.isascii() and not re.search(r"[/:]|^\.{0,2}$|\.crc$", name)
 
 
 def _safe_folder(folder: str) -> str:

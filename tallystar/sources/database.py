@@ -4,27 +4,27 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from tallystar.session import is_local
 from tallystar.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-#: Each table has two columns of its own, which :meth:`Database.read` hides. The first marks the rows of one
-#: append, so that they can be counted and taken back. The second splits a table evenly among readers.
-_APPEND, _SLICE = "append_id", "read_slice"
-_SLICES = 1024
-
 
 @dataclass(frozen=True)
 class Database:
-    """A database that the caller names. Its JDBC jar must be on Spark's class path."""
+    """A database that the caller names. Its JDBC jar must be on Spark's class path.
+
+    A table's name may start with a schema. Tables that someone else created serve as well as its own: their
+    columns are matched by name, in any case, and none is added.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -33,83 +33,138 @@ class Database:
     #: The most connections that a read or a write opens at a time.
     connections: int = 8
 
-    def create(self, table: str, like: DataFrame) -> None:
-        """Create a table with the columns of a frame, unless it exists."""
-        self._write(table, like.limit(0), append_id=0)
+    def exists(self, table: str) -> bool:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            name = table.lower() if catalog.storesLowerCaseIdentifiers() else table
+            schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else name).rpartition(".")
+            with closing(catalog.getTables(None, schema or connection.getSchema(), name, None)) as found:
+                return found.next()
 
-    def append(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
-        """Add rows exactly once, creating the table on first use. Returns their number.
+    def create(
+        self, table: str, like: DataFrame, key: str | None = None, references: Mapping[str, str] | None = None
+    ) -> None:
+        """Create a table with the columns of a frame, unless it exists.
+
+        ``key`` becomes its primary key, and ``references`` maps columns to the tables whose keys they hold.
+        """
+        if self.exists(table):
+            return
+        # Spark declares a column that cannot be null as such, which a primary key needs.
+        self._write(table, like.limit(0).withColumns({key: F.lit(0).cast("long")} if key else {}))
+        constraints = [f'PRIMARY KEY ("{key}")'] if key else []
+        constraints += [f'FOREIGN KEY ("{name}") REFERENCES {other}' for name, other in (references or {}).items()]
+        for constraint in constraints:
+            self.execute(f"ALTER TABLE {table} ADD {constraint}")
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add all the rows exactly once, or none, creating the table on first use. Returns their number."""
+        return self.commit(table, self.prepare(table, rows))
+
+    def prepare(self, table: str, rows: DataFrame, attempts: int = 3) -> str:
+        """The first half of :meth:`append`: write the rows to a new table beside ``table``, and return its name.
 
         Each Spark task commits by itself, so one that is retried after its commit writes its rows twice.
-        The stored rows are therefore counted, and an append with the wrong count is taken back and done
-        again. NaN and infinite numbers, which many databases refuse, are stored as null.
+        The rows are therefore counted, and a table with the wrong count is dropped and written again.
+        NaN and infinite numbers, which many databases refuse, are stored as null.
         """
         self.create(table, rows)
+        if unknown := sorted({name.lower() for name in rows.columns}.difference(self._columns(table))):
+            raise ValueError(f"{table} has no columns {unknown}")
         expected = rows.count()
         for _ in range(attempts):
-            append_id, stored = secrets.randbits(63), None
+            prepared, stored = f"{table}_new_{secrets.token_hex(6)}", None
+            self.create(prepared, rows)
             try:
-                self._write(table, rows, append_id)
-                stored = self._execute(f'SELECT COUNT(*) FROM {table} WHERE "{_APPEND}" = {append_id}')
+                self._write(prepared, rows)
+                stored = self.execute(f"SELECT COUNT(*) FROM {prepared}")
             finally:
                 if stored != expected:
-                    self._execute(f'DELETE FROM {table} WHERE "{_APPEND}" = {append_id}')
+                    self.execute(f"DROP TABLE {prepared}")
             if stored == expected:
-                return expected
-            log.warning("%s received %d rows instead of %d; appending again", table, stored, expected)
-        raise RuntimeError(f"could not append exactly {expected} rows to {table} in {attempts} attempts")
+                return prepared
+            log.warning("%s received %d rows instead of %d; writing them again", prepared, stored, expected)
+        raise RuntimeError(f"could not write exactly {expected} rows for {table} in {attempts} attempts")
+
+    def commit(self, table: str, prepared: str) -> int:
+        """The second half: move the prepared rows into the table in one transaction. A second call moves none."""
+        if not self.exists(prepared):
+            return 0
+        sources, targets = self._columns(prepared), self._columns(table)
+        selected, filled = (", ".join(f'"{side[name].name}"' for name in sources) for side in (sources, targets))
+        copy = f"INSERT INTO {table} ({filled}) SELECT {selected} FROM {prepared}"
+        moved = self.execute(copy, f"DELETE FROM {prepared}")
+        self.execute(f"DROP TABLE {prepared}")
+        return moved
 
     def catch_up(self, table: str, rows: DataFrame, key: str) -> int:
         """Append those of the ``rows`` that the table lacks. Their ``key`` must rise from call to call.
 
-        They are normally the rows above its highest key. If a process died in the middle of an append, the
-        table has gaps below that key too; its keys are then read back to find them.
+        They are normally the rows above its highest key. If the table has gaps below that key too, its keys are
+        read back to find them. A table with keys that ``rows`` lacks is no copy of it, which is an error.
         """
-        self.create(table, rows)
-        highest = self._execute(f'SELECT MAX("{key}") FROM {table}')
-        if self._execute(f"SELECT COUNT(*) FROM {table}") == rows.where(f"{key} <= {highest}").count():
+        self.create(table, rows, key)
+        highest = self.execute(f'SELECT MAX("{self._columns(table)[key].name}") FROM {table}')
+        if self.execute(f"SELECT COUNT(*) FROM {table}") == rows.where(f"{key} <= {highest}").count():
             return self.append(table, rows.where(f"{key} > {highest}"))
-        return self.append(table, materialize(rows.join(self.read(table), key, "left_anti"), "missing-rows"))
+        held = materialize(self.read(table, key).select(key), "held-keys")
+        if not held.join(rows, key, "left_anti").isEmpty():
+            raise ValueError(f"{table} holds rows that its source no longer has; copy to a new table")
+        return self.append(table, materialize(rows.join(held, key, "left_anti"), "missing-rows"))
 
-    def read(self, table: str) -> DataFrame:
-        """A table that :meth:`append` filled, read over several connections."""
-        return self._read_in_ranges(table, _SLICE, 0, _SLICES).drop(_APPEND, _SLICE)
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table with the types that the database reports and lower-case column names.
 
-    def scan(self, table: str, split_by: str) -> DataFrame:
-        """Any table, with lower-case column names. Connections share it by ranges of the number ``split_by``.
-
-        The table's name may start with a schema.
+        Connections share it by ranges of ``split_by``, or of its first column, if that is a number.
         """
-        columns = self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).columns
-        names = {column.lower(): column for column in columns}
-        lowest, highest = (self._execute(f'SELECT {end}("{names[split_by]}") FROM {table}') for end in ("MIN", "MAX"))
-        return self._read_in_ranges(table, names[split_by], lowest, highest).toDF(*names)
+        columns, properties = self._columns(table), {"fetchsize": "10000", **self.properties}
+        split, ranges = columns[split_by or next(iter(columns))], []
+        if isinstance(split.dataType, NumericType):
+            ends = [self.execute(f'SELECT {end}("{split.name}") FROM {table}') for end in ("MIN", "MAX")]
+            ranges = [split.name, *ends, self.connections]
+        return self.spark.read.jdbc(self.url, table, *ranges, properties=properties).toDF(*columns)
 
-    def _read_in_ranges(self, table: str, column: str, lowest: int, highest: int) -> DataFrame:
-        properties = {"fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, column, lowest, highest, self.connections, properties=properties)
+    def execute(self, *statements: str) -> int:
+        """Run statements in one transaction. Column names go in double quotes.
 
-    def _write(self, table: str, rows: DataFrame, append_id: int) -> None:
+        Returns the number that the first statement selects, or the rows that it changes.
+        """
+        with self._connect() as connection:
+            quote, runner = connection.getMetaData().getIdentifierQuoteString(), connection.createStatement()
+            results = []
+            for statement in statements:
+                if runner.execute(statement.replace('"', quote)):
+                    with closing(runner.getResultSet()) as selected:
+                        selected.next()
+                        results.append(selected.getLong(1))
+                else:
+                    results.append(runner.getUpdateCount())
+            connection.commit()
+        return results[0]
+
+    def _columns(self, table: str) -> dict[str, StructField]:
+        schema = self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).schema
+        return {column.name.lower(): column for column in schema}
+
+    def _write(self, table: str, rows: DataFrame) -> None:
         doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
-        columns = {name: f"IF(abs({name}) < double('inf'), {name}, NULL)" for name in doubles}
-        columns |= {_APPEND: f"{append_id}L", _SLICE: f"int(monotonically_increasing_id() % {_SLICES})"}
+        finite = rows.withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
         properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        marked = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
-        marked.write.jdbc(self.url, table, mode="append", properties=properties)
+        finite.write.jdbc(self.url, table, mode="append", properties=properties)
 
-    def _execute(self, sql: str) -> int:
-        """Run one statement that has its column names in double quotes. Returns its number, or rows changed."""
+    @contextmanager
+    def _connect(self) -> Iterator:
+        """A connection on which whatever is not committed is rolled back."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            statement = connection.createStatement()
-            if not statement.execute(sql.replace('"', connection.getMetaData().getIdentifierQuoteString())):
-                return statement.getUpdateCount()
-            with closing(statement.getResultSet()) as result:
-                result.next()
-                return result.getLong(1)
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
 
 
 def in_process_database(spark: SparkSession) -> Database:

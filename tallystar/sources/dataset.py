@@ -23,6 +23,14 @@ SCHEMAS = {
         "file_id bigint, folder string, file_name string, landed_at timestamp_ntz, modified_at timestamp_ntz"
     ),
     "landed_lines": "line_id bigint, file_id bigint, line_text string",
+    "inferred_payments": (
+        "payment_id bigint, currency_code string, gateway_code string, payment_method string, payment_date double,"
+        " token_customer string, is_credit bigint, is_debit double, amount double"
+    ),
+    "inferred_chargebacks": (
+        "chargebacks_id bigint, payment_date bigint, notification_date double, debit_date double,"
+        " currency_code string, token_customer string, amount string, is_fraud bigint"
+    ),
 }
 
 

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import logging
+import json
 import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.model import Feed
 from tallystar.session import settings
-from tallystar.sources.frames import empty_frame
-from tallystar.sources.paths import Entry, SharedPath
-
-log = logging.getLogger(__name__)
+from tallystar.sources.frames import empty_frame, union_all
+from tallystar.sources.paths import Entry, SharedPath, is_hidden
 
 SUFFIX = ".csv"
 
 #: When files landed, by feed name and file name.
 Arrivals = Mapping[tuple[str, str], datetime]
 
-# A file that is too large to be written in one go may land in pieces, each with this in front of its name.
 _PIECE = "^piece-[0-9]+--"
 
 
@@ -31,25 +29,31 @@ def piece_name(file_name: str, number: int) -> str:
     return f"piece-{number:05d}--{quote(file_name, safe='')}"
 
 
-def whole_name(landed_name: str) -> str:
-    """The name of the file that a landed file is, or is a piece of."""
-    rest, is_piece = re.subn(_PIECE, "", landed_name)
-    return unquote(rest) if is_piece else landed_name
-
-
 class Landing:
-    """A feed file lies directly in its feed's folder and has a name that ends in ``.csv``, in that case."""
+    """A feed file lies directly in its feed's folder and has a name that ends in ``.csv``, in that case.
+
+    With ``pieces``, a file that is too large to be written in one go may land in parts that have a
+    :func:`piece_name`. Otherwise no name means anything special.
+    """
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: object, pieces: bool = False):
         self.spark = spark
         self.root = SharedPath(spark, root)
+        self.pieces = pieces
+
+    @classmethod
+    def at(cls, spark: SparkSession, landing: object) -> Landing:
+        """The landing zone that a caller gave, as such or by the path of its root."""
+        return landing if isinstance(landing, Landing) else cls(spark, landing)
+
+    def whole_name(self, landed_name: str) -> str:
+        """The name of the file that a landed file is, or is a piece of."""
+        rest, is_piece = re.subn(_PIECE, "", landed_name)
+        return unquote(rest) if self.pieces and is_piece else landed_name
 
     def feed_files(self, feed: Feed) -> list[Entry]:
         """The feed's files; none if its folder is missing."""
-        files = [file for file in (self.root / feed.name).entries() if file.is_file and file.name.endswith(SUFFIX)]
-        if hidden := [file.name for file in files if file.is_hidden]:
-            log.warning("%s: %s are hidden from Spark, and wait until they are renamed", feed.name, hidden)
-        return [file for file in files if not file.is_hidden]
+        return [file for file in (self.root / feed.name).entries() if file.is_file and file.name.endswith(SUFFIX)]
 
     def read(self, feed: Feed, files: Sequence[Entry] | None = None) -> DataFrame:
         """``file_name`` and ``line_text`` of the given files, or of all the feed's files.
@@ -58,47 +62,66 @@ class Landing:
         other bad lines. Large files are split over many tasks all the same.
         """
         files = self.feed_files(feed) if files is None else files
-        if not files:
-            return empty_frame(self.spark, "file_name string, line_text string")
-        return _with_file_name(read_text(self.spark, [self.root / feed.name / file.name for file in files]))
+        lines = read_text(self.spark, [self.root / feed.name / file.name for file in files])
+        return lines.select(self._file_name(), "line_text")
+
+    def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """Like :meth:`read`, as a file stream, with each landed file's ``name``, ``size`` and ``modified_ms``.
 
-    def stream(self, feed: Feed, max_bytes_per_batch: str | None = None) -> DataFrame:
-        """Like :meth:`read`, as a stream that takes each file name once."""
+        A file stream takes each name once, and never one that starts with ``_`` or ``.``.
+        """
         folder = self.root / feed.name
         folder.make_folder()
         # By default a file stream skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(maxFileAge="36500d", ignoreMissingFiles=True)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # Reading recursively keeps a subfolder named like a partition from hiding the files beside it.
         text = reader.text(folder.pattern, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
         depth = len(re.findall("/+", str(folder))) + 1
-        return _with_file_name(text.where(f"_metadata.file_path RLIKE '^(?:[^/]*+/++){{{depth}}}[^/]*+$'"))
+        lines = text.where(f"_metadata.file_path RLIKE '^(?:[^/]*+/++){{{depth}}}[^/]*+$'").selectExpr(
+            f"{_uri_decoded('_metadata.file_name')} AS name",
+            "_metadata.file_size AS size",
+            "unix_millis(_metadata.file_modification_time) AS modified_ms",
+            "value AS line_text",
+        )
+        return lines.select(self._file_name(), "*")
 
-    def move_out(self, feed: Feed, files: Sequence[Entry], folder: SharedPath) -> None:
-        """Move files into the feed's subfolder of ``folder``, where they are kept."""
-        if files:
-            (folder / feed.name).make_folder()
-        for file in files:
-            (self.root / feed.name / file.name).move_to(folder / feed.name / file.name)
+    def _file_name(self) -> Column:
+        """:meth:`whole_name` of the column ``name``."""
+        whole = _uri_decoded(f"regexp_replace(name, '{_PIECE}', '')")
+        is_piece = f"{self.pieces} AND startswith(name, 'piece-') AND name RLIKE '{_PIECE}'"
+        return F.expr(f"IF({is_piece}, {whole}, name) AS file_name")
 
 
 def read_text(spark: SparkSession, files: Sequence[SharedPath]) -> DataFrame:
-    """The lines of the files, as ``value``."""
+    """Each ``line_text`` of the files, with its file's ``path`` and ``name`` and the start of its ``block``."""
+    scans = []
     # These are files, not folders to walk, so a listing job pays off only for very many.
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
-        return spark.read.text([file.pattern for file in files])
+        if plain := [file.pattern for file in files if not is_hidden(file.name)]:
+            origin = [F.expr(_uri_decoded(f"_metadata.file_{part}")) for part in ("path", "name")]
+            scans.append(_described(spark.read.text(plain), *origin))
+        if hidden := [file for file in files if is_hidden(file.name)]:
+            scans.append(_read_under_numbers(spark, hidden))
+    return union_all(scans or [empty_frame(spark, "path string, name string, block bigint, line_text string")])
 
 
-def uri_decoded(text: str) -> str:
-    """SQL that undoes percent-encoding. Spark reports file names and paths as they stand in a URI."""
-    return f"IF(contains({text}, '%'), coalesce(try_url_decode(replace({text}, '+', '%2B')), {text}), {text})"
+def _read_under_numbers(spark: SparkSession, files: Sequence[SharedPath]) -> DataFrame:
+    """Spark skips some names, so a Hadoop view shows it these files by number. They are neither copied nor moved."""
+    links = {f"fs.viewfs.mounttable.landed.link./{number}": file.uri for number, file in enumerate(files)}
+    view = {**links, "fs.viewfs.impl.disable.cache": True, "fs.viewfs.enable.inner.cache": False}
+    text = spark.read.options(**view).text([f"viewfs://landed/{number}" for number in range(len(files))])
+    paths = F.from_json(F.lit(json.dumps([str(file) for file in files])), "array<string>")
+    path = F.get(paths, F.expr("int(_metadata.file_name)"))
+    return _described(text, path, F.substring_index(path, "/", -1))
+
 
+def _described(text: DataFrame, path: Column, name: Column) -> DataFrame:
+    block = F.expr("_metadata.file_block_start AS block")
+    return text.select(path.alias("path"), name.alias("name"), block, F.expr("value AS line_text"))
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    """:func:`whole_name` for each line."""
-    whole = uri_decoded(f"regexp_replace(name, '{_PIECE}', '')")
-    return text.selectExpr(f"{uri_decoded('_metadata.file_name')} AS name", "value").selectExpr(
-        f"IF(startswith(name, 'piece-') AND name RLIKE '{_PIECE}', {whole}, name) AS file_name",
-        "value AS line_text",
-    )
+
+def _uri_decoded(text: str) -> str:
+    """SQL that undoes percent-encoding. Spark reports file names and paths as they stand in a URI."""
+    return f"IF(contains({text}, '%'), coalesce(try_url_decode(replace({text}, '+', '%2B')), {text}), {text})"

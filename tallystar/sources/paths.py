@@ -18,10 +18,10 @@ class Entry:
     size: int
     modified_ms: int
 
-    @property
-    def is_hidden(self) -> bool:
-        """Spark reads nothing whose name starts like this, since it marks files that are not ready."""
-        return self.name.startswith(("_", "."))
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name, even if they are pointed at it."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
 class SharedPath:
@@ -50,6 +50,18 @@ class SharedPath:
         """The path for Spark's readers, which would take brackets, braces and stars for a glob."""
         return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._text)
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        return self._path.toUri().toString()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

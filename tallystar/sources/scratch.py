@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.session import is_local
+from tallystar.sources.paths import SharedPath
+
+#: Inside :func:`short_lived_scratch`, the folders that :func:`materialize` has made there.
+_made: ContextVar[list[str]] = ContextVar("made")
+
+
+class _ScratchTable(SharedPath):
+    """A folder that :func:`materialize` named and wrote itself, and so the only kind that is ever removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,4 +52,18 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    _made.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block when it ends."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            _ScratchTable(spark, folder).remove()

@@ -58,6 +58,8 @@ class Manifest:
     schemas: dict[str, str] = field(default_factory=dict)
     #: Table name to its folders or files, relative to the root.
     paths: dict[str, list[str]] = field(default_factory=dict)
+    #: Table name to the column whose values have files of their own, in folders named ``part=<value>``.
+    layouts: dict[str, str] = field(default_factory=dict)
     #: What jobs need to resume, such as the highest key given out.
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -93,12 +95,21 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(*((self.root / path).pattern for path in paths))
 
+    def parts(self, table: str) -> Iterator[tuple[str, str]]:
+        """For a table with a layout, the paths that hold one value of its column each, as value and path."""
+        for path in self.manifest.paths[table]:
+            for part in [path] if "/part=" in path else [f"{path}/{name}" for name in (self.root / path).names()]:
+                if value := re.search("/part=([^/]+)", part):
+                    yield value[1], part
+
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own writes; others see them once it is published."""
 
-    def create(self, table: str, schema: str) -> None:
-        """Create an empty table, unless it exists."""
+    def create(self, table: str, schema: str, layout: str | None = None) -> None:
+        """Create an empty table, unless it exists. Every write to it keeps the values of ``layout`` apart."""
+        if layout and table not in self.manifest.schemas:
+            self.manifest.layouts[table] = layout
         self.manifest.schemas.setdefault(table, schema)
         self.manifest.paths.setdefault(table, [])
 
@@ -111,6 +122,7 @@ class Transaction(Snapshot):
         self.create(table, rows.schema.toNullable().toDDL())
         rows = fit_to(rows, StructType.fromDDL(self.manifest.schemas[table]))
         path = self._new_path(table)
+        apart_by = rows[self.manifest.layouts[table]] if table in self.manifest.layouts else apart_by
         writer = rows.write if apart_by is None else rows.withColumn("part", apart_by).write.partitionBy("part")
         writer.parquet(str(self.root / path))
         self.manifest.paths[table].append(path)
@@ -139,6 +151,10 @@ class Transaction(Snapshot):
         self.truncate(table)
         return self.append(table, rows)
 
+    def in_few_files(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows partitioned so that writing them to the table gives files of a good size."""
+        return rows.hint("rebalance", *filter(None, [self.manifest.layouts.get(table)]))
+
     def truncate(self, table: str) -> None:
         """Start the table afresh. Its files stay where they are, for readers of earlier versions."""
         self.manifest.paths[table] = []
@@ -191,7 +207,7 @@ class Store:
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have fragmented into files of a good size."""
         with self.transaction() as transaction:
-            transaction.replace(table, transaction.read(table).hint("rebalance"))
+            transaction.replace(table, transaction.in_few_files(table, transaction.read(table)))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that none of the last versions needs, for a retention policy to act on.
@@ -232,7 +248,7 @@ class Store:
     def _publish(self, base: Manifest, changed: Manifest) -> None:
         """Apply the changes to the latest manifest, which other threads may have moved on."""
         latest = self._manifest()
-        for part in ("schemas", "paths", "notes"):
+        for part in ("schemas", "paths", "layouts", "notes"):
             before, now = getattr(base, part), getattr(latest, part)
             for name, value in getattr(changed, part).items():
                 if value != before.get(name):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.operators.updates import merge_small_folders
+from tallystar.sources.paths import SharedPath
+from tallystar.sources.scratch import short_lived_scratch
 from tallystar.sources.store import Store, Transaction
 
 
@@ -18,17 +22,17 @@ def start_into_store(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the query ``name``, which calls ``apply`` on each batch inside a transaction.
+    """Start or resume the query ``name``, which calls ``apply`` on each batch inside a :func:`batch_transaction`.
 
     The batch's number is published with its changes. Spark hands over a batch again if it stopped before
     noting that the batch was done; the number then shows that there is nothing left to apply.
     """
-    note, checkpoint = f"last_batch.{name}", store.root / "_checkpoints" / name
+    note, checkpoint = f"last_batch.{name}", _checkpoint(store, name)
     if note in store.snapshot().notes and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint} is gone, so new input cannot be told from what {store.root} holds")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with store.transaction() as transaction:
+        with batch_transaction(store) as transaction:
             if number > transaction.notes.get(note, -1):
                 apply(transaction, batch)
                 transaction.notes[note] = number
@@ -36,6 +40,33 @@ def start_into_store(
                 # The query's own state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    return start_query(stream, store, name, apply_once, every, output_mode)
+
+
+def start_query(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume a query whose checkpoint lies in the store. ``on_batch`` may be handed a batch twice."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-    return writer.option("checkpointLocation", str(checkpoint)).foreachBatch(apply_once).start()
+    return writer.option("checkpointLocation", str(_checkpoint(store, name))).foreachBatch(on_batch).start()
+
+
+@contextmanager
+def batch_transaction(store: Store) -> Iterator[Transaction]:
+    """A transaction of which there can be any number: it leaves no scratch tables, and few folders per table."""
+    with short_lived_scratch(store.spark), store.transaction() as transaction:
+        before = {table: len(paths) for table, paths in transaction.manifest.paths.items()}
+        yield transaction
+        for table in transaction.tables:
+            if len(transaction.manifest.paths[table]) > before.get(table, 0):
+                merge_small_folders(transaction, table)
+
+
+def _checkpoint(store: Store, name: str) -> SharedPath:
+    return store.root / "_checkpoints" / name

@@ -13,7 +13,7 @@ from tallystar.operators.parsing import parse_lines, well_formed
 from tallystar.session import side_by_side
 from tallystar.sources.frames import union_all
 from tallystar.sources.landing import Landing
-from tallystar.sources.paths import SharedPath
+from tallystar.sources.paths import SharedPath, is_hidden
 from tallystar.sources.scratch import scratch_folder
 
 Streams = Mapping[Feed, DataFrame]
@@ -27,7 +27,10 @@ def staging_stream(spark: SparkSession, folder: object, feed: Feed) -> DataFrame
 
 def landed_stream(spark: SparkSession, landing: object, feed: Feed) -> DataFrame:
     """The rows of the feed's files as they land, stamped with the time in UTC. Malformed lines are left to a load."""
-    rows = well_formed(parse_lines(Landing(spark, landing).stream(feed), feed))
+    landing = Landing.at(spark, landing)
+    if hidden := [file.name for file in landing.feed_files(feed) if is_hidden(file.name)]:
+        raise ValueError(f"a file stream would miss {hidden} in {feed.name}; rename them")
+    rows = well_formed(parse_lines(landing.stream(feed).select("line_text"), feed))
     now = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     return rows.selectExpr(*feed.columns, f"{now} AS loaded_at")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.model import CHARGEBACKS, FEEDS, PAYMENTS
+from tallystar.model import CHARGEBACKS, PAYMENTS, feeds_with
 from tallystar.sources.store import Store
 from tallystar.streaming.alerts import start_alerts
 from tallystar.streaming.inbox import landed_stream
@@ -21,11 +21,19 @@ _ON_ONE_FEED = {
 LIVE_JOBS = ("ingest", "links", *_ON_ONE_FEED)
 
 
-def watch_landing(job: str, landing: object, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Start or resume one of the :data:`LIVE_JOBS`. Each takes every file once, and they can share a store."""
+def watch_landing(
+    job: str, landing: object, store: Store, every: str | None = None, skip_headers: bool = False
+) -> StreamingQuery:
+    """Start or resume one of the :data:`LIVE_JOBS`. They can share a landing folder and a store.
+
+    ``ingest`` takes every delivery. The others keep no record of files, so they take each name once, and refuse
+    to start beside a file whose name Spark's streams pass over.
+    """
+    feeds = feeds_with(skip_headers)
     if job == "ingest":
-        return start_ingest(landing, store, every)
+        return start_ingest(landing, store, every, feeds=feeds)
+    streams = {feed: landed_stream(store.spark, landing, feed) for feed in feeds}
     if job == "links":
-        return [start_linking({feed: landed_stream(store.spark, landing, feed) for feed in FEEDS}, store, every)]
+        return start_linking(streams, store, every)
     start, feed = _ON_ONE_FEED[job]
-    return [start(landed_stream(store.spark, landing, feed), store, every)]
+    return start(streams[feed], store, every)

@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.dates import moment, utc_now
+from tallystar.functions.dates import to_number
 from tallystar.model import FEEDS, Feed
+from tallystar.operators.distinct import distinct_ids
 from tallystar.plans.loading.checksums import fact_checksums, staging_checksums
-from tallystar.plans.loading.staging import create_staging_tables, stage_lines
-from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, create_star_tables, extend_star
+from tallystar.plans.loading.intake import Intake, clear_landing, stage_files
+from tallystar.plans.loading.replays import replay_after_history
+from tallystar.plans.loading.staging import adding_to_backlog
+from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, catch_up, create_star_tables
+from tallystar.plans.loading.warehouse import build_star, load_warehouse
 from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
 from tallystar.sources.landing import Landing
 from tallystar.sources.store import Store, Transaction
-from tallystar.streaming.batches import start_into_store
+from tallystar.streaming.batches import batch_transaction, start_into_store, start_query
 from tallystar.streaming.inbox import Streams, backfill
 
+#: The most text of one feed that a batch takes, unless a single file is larger.
+MAX_BYTES_PER_BATCH = 64 << 30
 
-def start_ingest(landing: object, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Watch both landing folders, one query each, and stage every file once.
 
-    A file is known by its name, and is taken however old its modification time is.
+def start_ingest(
+    landing: object,
+    store: Store,
+    every: str | None = None,
+    *,
+    feeds: Sequence[Feed] = FEEDS,
+    processed: object | None = None,
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+) -> StreamingQuery:
+    """Watch the feeds' landing folders, and stage every delivery once, however old its modification time is.
+
+    The store's record of consumed files decides what is new, as it does for a batch run. So the two can take
+    turns, and a batch that Spark hands over twice stages nothing the second time. See
+    :class:`~tallystar.plans.loading.intake.Intake` for ``processed``.
     """
-    with store.transaction() as transaction:
-        for feed in FEEDS:
-            create_staging_tables(transaction, feed)
-    zone = Landing(store.spark, landing)
-    return [
-        start_into_store(zone.stream(feed), store, f"ingest_{feed.name}", partial(_stage_batch, feed), every)
-        for feed in FEEDS
-    ]
+    landing = Landing.at(store.spark, landing)
+    lines = [landing.stream(feed, max_bytes_per_batch).withColumn("feed", F.lit(feed.name)) for feed in feeds]
+    # This brings no rows. It makes every trigger run a batch, which finds the files that a file stream misses.
+    pulse = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
+    def stage(batch: DataFrame, _: int) -> None:
+        with batch_transaction(store) as transaction:
+            intake = Intake(transaction, landing, feeds, processed=processed)
+            intake.stage_batch(batch)
+            intake.record()
+        clear_landing(store)
 
-def _stage_batch(feed: Feed, transaction: Transaction, lines: DataFrame) -> None:
-    stage_lines(transaction, feed, lines.withColumn("loaded_at", moment(utc_now())))
+    return start_query(union_all([*lines, pulse.where("value < 0").select()]), store, "ingest", stage, every)
 
 
 def stream_ingest_once(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
@@ -49,11 +68,43 @@ def stream_ingest_once(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     store, replay = Store.new(spark, out), Replay(Dataset(spark, data_dir))
     for landing in chain(replay.waves(waves), [replay.landing]):
-        for query in start_ingest(landing, store):
-            query.awaitTermination()
+        start_ingest(landing, store).awaitTermination()
     return staging_checksums(store.snapshot(), "file_name")
 
 
+def warehouse_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    staged_until: datetime = datetime(2022, 11, 1),
+    streamed_until: datetime = datetime(2022, 12, 1),
+) -> DataFrame:
+    """Fill one warehouse's staging in every way, and let a load bring all of it into the star.
+
+    History is copied in, a run and then a stream only stage, a load follows, and a build finds nothing left.
+    Returns, per feed and payment date as staged, the staged rows, facts, different fact ids and rejects.
+    """
+    dataset, store = Dataset(spark, data_dir), Store.new(spark, out)
+    replay, options = replay_after_history(dataset, store), LoadOptions(OnViolation.QUARANTINE, dataset.codes)
+    stage_files(spark, replay.deliver(staged_until), store.root)
+    start_ingest(replay.deliver(streamed_until), store).awaitTermination()
+    load_warehouse(spark, replay.deliver(), store.root, options)
+    build_star(spark, {}, store.root, options)
+
+    star, stored = Star(store.snapshot()), []
+    for feed in FEEDS:
+        facts = star.facts(feed, day="payment_date.fecha")
+        tables = [
+            facts.select(to_number("day").alias("payment_date"), F.col(feed.key).alias("key")),
+            star.tables.read(feed.staging_table).selectExpr("payment_date", "true AS is_staged"),
+            star.tables.read(feed.rejects_table).selectExpr("payment_date", "true AS is_reject"),
+        ]
+        stored += [rows.withColumn("feed", F.lit(feed.name)) for rows in tables]
+    counts = {"staged_rows": F.count("is_staged"), "facts": F.count("key"), "rejects": F.count("is_reject")}
+    counted = distinct_ids(union_all(stored), ["feed", "payment_date"], "key", "distinct_keys", **counts)
+    return counted.select("feed", "payment_date", "staged_rows", "facts", "distinct_keys", "rejects")
+
+
 def start_star_load(
     streams: Streams, store: Store, options: LoadOptions = LoadOptions(), every: str | None = None
 ) -> StreamingQuery:
@@ -63,13 +114,12 @@ def start_star_load(
     """
     with store.transaction() as transaction:
         create_star_tables(transaction)
-        for feed in FEEDS:
-            create_staging_tables(transaction, feed)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        columns = {feed.staging_table: [*feed.columns, "loaded_at"] for feed in FEEDS}
-        staged = transaction.append_split(batch, F.col("staging_table"), columns)
-        extend_star(transaction, {feed: staged[feed.staging_table] for feed in FEEDS}, options)
+        with adding_to_backlog(transaction, *FEEDS):
+            columns = {feed.staging_table: [*feed.columns, "loaded_at"] for feed in FEEDS}
+            transaction.append_split(batch, F.col("staging_table"), columns)
+        catch_up(transaction, options)
 
     both = union_all(streams[feed].withColumn("staging_table", F.lit(feed.staging_table)) for feed in FEEDS)
     return start_into_store(both, store, "star_load", load, every)

@@ -189,6 +189,8 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         ("chargebacks", "clean.csv", 61, clean(CHARGEBACKS)),
         ("chargebacks", "late.csv", 70, dirty(CHARGEBACKS)),
         ("payments", "late.csv", 80, dirty(PAYMENTS)),
+        ("payments", "_under [1] 100%+.csv", 62, clean(PAYMENTS)),
+        ("chargebacks", ".dotted.csv", 20, clean(CHARGEBACKS)),
     ]
     landed_files, landed_lines = [], [{"line_id": 0, "file_id": 999, "line_text": first[0]}]
     for file_id, (path, name, day, lines) in enumerate(files):

@@ -35,7 +35,7 @@ from tallystar.sources.archive import Replay, archive_landing
 from tallystar.sources.database import in_process_database
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import small_frame
-from tests.comparing import assert_as_defined, assert_same_rows
+from tests.comparing import assert_as_defined, assert_same_rows, assert_serial
 from tests.datasets import land, payment
 
 QUARANTINE = LoadOptions(OnViolation.QUARANTINE)
@@ -56,16 +56,20 @@ FIRST_CHARGEBACKS = [
 ]
 SECOND_PAYMENTS = ["107;BRL;KALA;BONO;20220103;tok_e;f;t;1.00", "108;ARS;WALLET;LENDING;20211231;tok_b;t;f;2.00"]
 
-# Fact id, source id, then the keys of currency, gateway, method and day.
+# Source id, then the keys of currency, gateway and method, and the day that the date key names.
 FIRST_PAYMENT_KEYS = [
-    (1, 101, 1, 5, 9, 2),
-    (2, 102, 3, 4, 6, 3),
-    (3, 103, 2, None, 2, 2),
-    (4, 104, None, None, None, 7),
-    (5, 105, None, None, None, 7),
+    (101, 1, 5, 9, "2022-01-03"),
+    (102, 3, 4, 6, "2022-01-04"),
+    (103, 2, None, 2, "2022-01-03"),
+    (104, None, None, None, "2022-02-28"),
+    (105, None, None, None, "2022-02-28"),
+]
+# Source id, the key of the currency, and the days that the payment, notification and debit keys name.
+FIRST_CHARGEBACK_KEYS = [
+    (901, 1, "2022-01-03", "2022-01-10", "2022-01-15"),
+    (902, 2, "2022-01-03", "2022-01-12", "1900-01-01"),
+    (903, None, "2022-02-28", None, None),
 ]
-# Fact id, source id, then the keys of currency and of the payment, notification and debit days.
-FIRST_CHARGEBACK_KEYS = [(1, 901, 1, 2, 4, 6), (2, 902, 2, 2, 5, 1), (3, 903, None, 7, None, None)]
 
 
 def land_first_files(root: Path) -> Path:
@@ -75,7 +79,9 @@ def land_first_files(root: Path) -> Path:
 
 
 def fact_keys(star: Star, feed) -> list[tuple]:
-    return sorted(star.facts(feed).select(feed.key, "source_id", *foreign_keys(feed)).collect())
+    facts = star.facts(feed, **{field.name: f"{field.name}.string(fecha)" for field in feed.dates}).collect()
+    assert_serial(fact[feed.key] for fact in facts)
+    return sorted(tuple(fact[column] for column in ("source_id", *foreign_keys(feed))) for fact in facts)
 
 
 def staged_ids(store: Store) -> list[int]:
@@ -94,8 +100,9 @@ def loaded(spark, tmp_path_factory) -> Path:
 
 def test_first_load_builds_the_dimensions(spark, loaded):
     dimensions = Star.open(spark, loaded / "warehouse", version=1).dimensions
-    days = sorted(dimensions[DATES].collect())
-    assert days[0] == (1, date(1900, 1, 1), 1900, 1, 1, "Monday")
+    days = dimensions[DATES].orderBy("fecha").collect()
+    assert_serial(day.id_tiempo for day in days)
+    assert days[0][1:] == (date(1900, 1, 1), 1900, 1, 1, "Monday")
     assert [f"{day.fecha:%m%d}" for day in days[1:]] == "0103 0104 0110 0112 0115 0228 0301 0305".split()
     # CLP occurs only on a payment without a gateway.
     for dimension, key, code in [(CURRENCIES, 4, "USD"), (GATEWAYS, 10, "NEWPAY"), (METHODS, 13, "CRYPTO")]:
@@ -116,7 +123,9 @@ def test_second_load_only_adds(spark, loaded):
     first, second = (Star.open(spark, loaded / "warehouse", version) for version in (1, 2))
     new_day = (10, date(2021, 12, 31), 2021, 12, 31, "Friday")
     assert_same_rows(second.dimensions[DATES].collect(), [*first.dimensions[DATES].collect(), new_day])
-    assert fact_keys(second, PAYMENTS) == [*FIRST_PAYMENT_KEYS, (6, 107, 1, 6, 5, 2), (7, 108, 3, 8, 11, 10)]
+    added = [(107, 1, 6, 5, "2022-01-03"), (108, 3, 8, 11, "2021-12-31")]
+    assert fact_keys(second, PAYMENTS) == FIRST_PAYMENT_KEYS + added
+    assert set(first.facts(PAYMENTS).collect()) < set(second.facts(PAYMENTS).collect())
     assert fact_keys(second, CHARGEBACKS) == FIRST_CHARGEBACK_KEYS
     files = second.tables.read("loaded_files").select("file_name", "staged", "malformed")
     assert sorted(files.collect()) == [("c1.csv", 4, 0), ("p1.csv", 6, 0), ("p2.csv", 2, 0)]
@@ -205,9 +214,19 @@ def test_the_command_line_stages_builds_and_hands_on_the_star(spark, tmp_path):
     assert spark.table("handed_on.fact_chargebacks").count() == len(FIRST_CHARGEBACK_KEYS)
 
 
-def test_a_build_does_not_repeat_the_facts_of_a_load(spark, loaded):
-    with pytest.raises(ValueError, match="facts from other loads"):
-        build_star(spark, Dataset(spark, str(loaded / "warehouse")).staging, loaded / "warehouse")
+def test_a_build_does_not_repeat_the_facts_of_a_load(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    load_warehouse(spark, land_first_files(tmp_path), warehouse)
+    assert not any(build_star(spark, Dataset(spark, warehouse).staging, warehouse).gained.values())
+
+
+def test_a_question_about_one_month_opens_only_its_files(spark, loaded, capsys):
+    january = Star.open(spark, loaded / "warehouse").in_months(202201).facts(PAYMENTS)
+    assert sorted(fact.source_id for fact in january.collect()) == [101, 102, 103, 107]
+    assert [Path(file).parent.name for file in january.inputFiles()] == ["part=202201"] * 2
+    command = ["summarize", str(loaded / "warehouse"), "payments", "--by", "payment_date.anio"]
+    assert main([*command, "--months", "202202", "202212"]) == 0
+    assert "|2022|2       |5.0   |" in capsys.readouterr().out
 
 
 def test_a_database_with_inferred_types_is_taken_over_and_loads_go_on(spark, tmp_path):
@@ -228,12 +247,13 @@ def test_a_database_with_inferred_types_is_taken_over_and_loads_go_on(spark, tmp
     load_warehouse(spark, tmp_path, tmp_path / "warehouse")
 
     star = Star.open(spark, tmp_path / "warehouse")
-    facts = star.decoded(PAYMENTS).select("payment_id", "source_id", "payment_date", "is_credit", "amount")
-    assert sorted(facts.collect()) == [
-        (1, None, date(2022, 1, 4), "0", None),
-        (2, 101, date(2022, 1, 3), "1", 100.5),
-        (3, 107, date(2022, 1, 3), "f", 1.0),
-        (4, 108, date(2021, 12, 31), "t", 2.0),
+    facts = star.decoded(PAYMENTS).orderBy("source_id")
+    assert_serial(fact.payment_id for fact in facts.collect())
+    assert facts.select("source_id", "payment_date", "is_credit", "amount").collect() == [
+        (None, date(2022, 1, 4), "0", None),
+        (101, date(2022, 1, 3), "1", 100.5),
+        (107, date(2022, 1, 3), "f", 1.0),
+        (108, date(2021, 12, 31), "t", 2.0),
     ]
     (unfit,) = star.tables.read("malformed_payments").collect()
     assert (unfit.column_name, json.loads(unfit.line_text)["payment_date"]) == ("payment_date", 20220103.5)
@@ -274,11 +294,11 @@ def test_a_stopped_load_shows_nothing_and_a_rerun_completes_it(spark, tmp_path,
 def test_looked_up_codes_keep_a_key(spark, tmp_path):
     load_warehouse(spark, land_first_files(tmp_path), tmp_path / "warehouse", LoadOptions(look_up_codes=True))
     keys = fact_keys(Star.open(spark, tmp_path / "warehouse"), PAYMENTS)
-    assert keys == [*FIRST_PAYMENT_KEYS[:3], (4, 104, 4, 10, 13, 7), FIRST_PAYMENT_KEYS[4]]
+    assert keys == [*FIRST_PAYMENT_KEYS[:3], (104, 4, 10, 13, "2022-02-28"), FIRST_PAYMENT_KEYS[4]]
 
 
 def test_other_files_and_missing_feeds_give_an_empty_star(spark, tmp_path):
-    for path in ("payments/notes.txt", "payments/UPPER.CSV", "payments/old/p1.csv", "payments/.draft.csv"):
+    for path in ("payments/notes.txt", "payments/UPPER.CSV", "payments/old/p1.csv", "payments/p1.csv.draft"):
         land(tmp_path, path, *FIRST_PAYMENTS)
     land(tmp_path, "payments/empty.csv")
     report = load_warehouse(spark, tmp_path, tmp_path / "warehouse")
@@ -332,7 +352,7 @@ def test_headers_fail_a_load_unless_they_are_expected(spark, tmp_path):
     land(tmp_path, "payments/p2.csv", ";".join(PAYMENTS.columns), *SECOND_PAYMENTS)
     command = ["load", str(tmp_path), str(tmp_path / "warehouse")]
     assert [main(command), main([*command, "--skip-headers"])] == [1, 0]
-    assert [key[:2] for key in fact_keys(Star.open(spark, tmp_path / "warehouse"), PAYMENTS)] == [(1, 107), (2, 108)]
+    assert [key[0] for key in fact_keys(Star.open(spark, tmp_path / "warehouse"), PAYMENTS)] == [107, 108]
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_read(spark, tmp_path):
@@ -347,9 +367,9 @@ def test_building_from_staging_takes_each_row_once(spark, tmp_path):
 
     history, later = [payment(1), payment(1)], payment(2, loaded_at=datetime(2022, 1, 5))
     assert [build(*history), build(*history), build(*history, later)] == [2, 0, 1]
-    assert [key[:2] for key in fact_keys(Star.open(spark, tmp_path), PAYMENTS)] == [(1, 1), (2, 1), (3, 2)]
-    with pytest.raises(ValueError, match="not later than the last build"):
-        build(*history, later, payment(3))
+    # A copy goes and a row with an old time comes, so that the table has as many rows as before.
+    assert [build(payment(1), later, payment(3)), build(*history, later, payment(3))] == [1, 0]
+    assert [key[0] for key in fact_keys(Star.open(spark, tmp_path), PAYMENTS)] == [1, 1, 2, 3]
     with pytest.raises(ValueError, match="code list"):
         other_codes = replace(QUARANTINE, codes=ListedCodes({"currency": {"USD": 1}}))
         build(*history, later, payment(3, loaded_at=datetime(2022, 1, 6)), options=other_codes)
@@ -375,13 +395,13 @@ def test_inferred_types_come_from_the_first_file_and_then_hold(spark, tmp_path):
 def test_a_landing_folder_can_be_archived_and_audited(spark, tmp_path):
     lines = [f"{number};BRL;;;20220103;tok_a;t;f;1" for number in range(500)] + ["", "cut;off"]
     land(tmp_path / "in", "payments/big one+.csv", *lines)
-    land(tmp_path / "in", "manual/2022/notes.txt", "call the bank")
+    land(tmp_path / "in", "manual/2022/_notes.txt", "call the bank")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         archive = archive_landing(spark, tmp_path / "in")
     archived = archive.read("landed_lines").where("line_text <> 'call the bank'")
     assert [row.line_text for row in sorted(archived.collect())] == lines
     assert sorted(load_audit(spark, str(archive.root)).collect()) == [
-        ("manual/2022", "notes.txt", "other_folder", 1, 0, 0, 0),
+        ("manual/2022", "_notes.txt", "other_folder", 1, 0, 0, 0),
         ("payments", "big one+.csv", "loaded", 502, 500, 1, 1),
     ]
 
@@ -392,6 +412,6 @@ def test_a_large_file_is_replayed_in_pieces_and_staged_as_one(spark, awkward_dir
     original.table("landed_lines").repartition(4).write.parquet(str(tmp_path / "landed_lines.parquet"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}):
         landing = Replay(Dataset(spark, str(tmp_path))).deliver()
-    assert sum(name.endswith("--late.csv") for name in (landing / "payments").names()) > 1
+    assert sum(name.endswith("--late.csv") for name in (landing.root / "payments").names()) > 1
     staged = stage_files(spark, landing).read("stg_payments").select("file_name", *PAYMENTS.columns)
     assert_as_defined(staged, awkward_dir, "ingest_payment_files")

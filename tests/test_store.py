@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallystar import Store
 from tallystar.operators.updates import replace_keys, update_where
+from tallystar.session import side_by_side
 from tallystar.sources import scratch
 from tallystar.sources.catalog import create_table, insert_by_name
 from tallystar.sources.database import Database, in_process_database
 from tallystar.sources.frames import small_frame
 from tallystar.sources.store import ConflictError
+from tallystar.streaming.batches import batch_transaction
 from tests.comparing import assert_same_rows
 
 
@@ -122,6 +124,38 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_batch_removes_its_own_scratch_tables_and_no_others(spark, store):
+    def scratch_files() -> list[str]:
+        return scratch.materialize(spark.range(1, numPartitions=1), "rows").inputFiles()
+
+    outside = scratch_files()
+    with batch_transaction(store):
+        (inside,) = side_by_side(spark, [scratch_files])
+    assert [Path(file.removeprefix("file://")).exists() for file in outside + inside] == [True, False]
+
+
+def test_many_batches_leave_few_folders_and_do_not_rewrite_a_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.updates.MAX_FOLDERS", 4)
+    large = set(store.write("numbers", spark.range(12, 50_000)).inputFiles())
+    for number in range(12):
+        with batch_transaction(store) as transaction:
+            transaction.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        assert len(store.snapshot().manifest.paths["numbers"]) <= 4
+    assert ids(store.read("numbers")) == list(range(50_000))
+    assert large < set(store.read("numbers").inputFiles())
+
+
+def test_a_table_keeps_its_layout_through_updates_and_compaction(spark, store):
+    with store.transaction() as transaction:
+        transaction.create("numbers", "id bigint, tens bigint", layout="tens")
+        transaction.append("numbers", spark.range(0, 30, numPartitions=2).selectExpr("id", "id DIV 10 AS tens"))
+        update_where(transaction, "numbers", F.expr("id = 10"), {"id": F.lit(-1)})
+    store.compact("numbers")
+    for stored in map(store.snapshot, store.versions()):
+        teens = stored.read("numbers", [path for tens, path in stored.parts("numbers") if tens == "1"])
+        assert ids(teens) == [-1, *range(11, 20)]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -153,11 +187,11 @@ def test_a_database_append_survives_a_task_that_committed_and_ran_again(spark, m
     database, write, disturbed = in_process_database(spark), Database._write, []
     database.append("numbers", spark.range(2))
 
-    def write_some_rows_twice(self, table, rows, append_id):
-        write(self, table, rows, append_id)
-        if append_id and not disturbed:
-            disturbed.append(append_id)
-            write(self, table, rows.limit(1), append_id)
+    def write_some_rows_twice(self, table, rows):
+        write(self, table, rows)
+        if not disturbed and not rows.isEmpty():
+            disturbed.append(table)
+            write(self, table, rows.limit(1))
             if fails:
                 raise ConnectionError
 

@@ -9,6 +9,7 @@ from tallystar.plans.upkeep.staging import staging_debit_default, staging_dedupl
 from tallystar.plans.upkeep.summaries import summary_refresh
 from tallystar.plans.upkeep.upserts import merge_rows
 from tallystar.sources.frames import small_frame
+from tallystar.sources.scratch import materialize
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.datasets import land, payment, write_dataset
 
@@ -54,6 +55,23 @@ def test_a_merge_writes_only_newer_rows_and_keeps_the_refused_ones(spark, tmp_pa
     assert dict(refused.collect()) == {None: "no_payment_id", 9: "too_long,no_currency_code"}
 
 
+def test_a_merge_reads_whole_rows_only_from_the_files_that_it_corrects(spark, tmp_path, monkeypatch):
+    def merge(rows: list[dict]) -> None:
+        with Store(spark, tmp_path).transaction() as transaction:
+            merge_rows(transaction, PAYMENTS, small_frame(spark, map(dict.values, rows), PAYMENTS.staging_schema))
+
+    def noting_files(rows, label):
+        opened.update(file for file in rows.inputFiles() if "/payments/" in file)
+        return materialize(rows, label)
+
+    opened = set()
+    merge([payment(number, loaded_at=datetime(2012 + number // 10, 1, 1)) for number in range(100)])
+    monkeypatch.setattr("tallystar.plans.upkeep.upserts.materialize", noting_files)
+    merge([payment(99, amount=1.0), payment(100)])
+    assert ["2021-01-01" in file for file in opened] == [True]
+    assert Store(spark, tmp_path).read("payments").selectExpr("count(*)", "sum(amount)").first() == (101, 1001)
+
+
 def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     late = payment(3, payment_date=20220201, loaded_at=datetime(2022, 9, 1))
     data_dir = write_dataset(tmp_path, stg_payments=[payment(1), payment(2, payment_date=20220205), late])
