@@ -11,52 +11,70 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.matching import customer_cases
 from tallystar.operators.updates import replace_keys
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.store import Store, Transaction
+from tallystar.sources.scratch import materialize
+from tallystar.sources.store import Snapshot, Store, Transaction
 from tallystar.streaming.batches import start_into_store
 from tallystar.streaming.inbox import backfill
 
+#: A row for each case when it is first seen, and another whenever it moves to an earlier day.
 CASES = "customer_cases"
+#: What each batch changed in a customer's number of cases on a day.
+DAILY_CASES = "daily_cases"
 WATCH_LIST = "watch_list"
 
+_CASE = ["token_customer", "chargebacks_id"]
 
-def watch_list(cases: DataFrame, min_cases: int, days: int) -> DataFrame:
-    """The customers who ever had ``min_cases`` notified within ``days``. A case counts on its earliest day."""
+
+def watch_list(daily_cases: DataFrame, min_cases: int, days: int) -> DataFrame:
+    """The customers who ever had ``min_cases`` notified within ``days``."""
     recent = f"OVER (PARTITION BY token_customer ORDER BY unix_date(day) RANGE {days - 1} PRECEDING)"
     return (
-        cases.groupBy("token_customer", "chargebacks_id")
-        .agg(F.expr("min(notified_on) AS day"))
-        .groupBy("token_customer", "day")
-        .count()
-        .selectExpr("*", f"sum(count) {recent} AS recent")
+        daily_cases.groupBy("token_customer", "day")
+        .agg(F.expr("sum(cases) AS cases"))
+        .selectExpr("*", f"sum(cases) {recent} AS recent")
         .groupBy("token_customer")
         .agg(
             F.expr(f"min(day) FILTER (WHERE recent >= {min_cases}) AS first_alert_on"),
             F.expr("max(recent) AS peak_cases"),
-            F.expr("sum(count) AS total_cases"),
+            F.expr("sum(cases) AS total_cases"),
         )
         .where("first_alert_on IS NOT NULL")
     )
 
 
+def _changed_cases(stored: Snapshot, offered: DataFrame) -> DataFrame:
+    """The offered cases that are new, or earlier than the day that they were ``known_on``."""
+    # Ids mostly rise with time, so this skips the files of older cases.
+    lowest = offered.agg(F.min("chargebacks_id")).first()[0]
+    same = stored.read(CASES).where(F.col("chargebacks_id") >= F.lit(lowest)).join(offered, _CASE, "left_semi")
+    known = same.groupBy(_CASE).agg(F.expr("min(notified_on) AS known_on"))
+    return offered.join(known, _CASE, "left").where("known_on IS NULL OR notified_on < known_on")
+
+
 def start_alerts(
     chargebacks: DataFrame, store: Store, every: str | None = None, min_cases: int = 3, days: int = 30
 ) -> StreamingQuery:
-    """Keep the :func:`watch_list` current, working it out again for the customers in each batch.
+    """Keep the :func:`watch_list` current, working it out again for the customers whose cases a batch changes.
 
-    A customer's state is their rows in a stored table of cases, not one value, since a guest token's cases
-    would not fit in one. A late row can move a case to an earlier day, so a customer can also leave the list.
+    That takes only their counts per day, however many cases a guest token has. A case counts on its earliest
+    day, and a late row can move it to an earlier one, so a customer can also leave the list.
     """
     with store.transaction() as transaction:
         transaction.create(CASES, "token_customer string, chargebacks_id bigint, notified_on date")
+        transaction.create(DAILY_CASES, "token_customer string, day date, cases bigint")
         transaction.create(
             WATCH_LIST, "token_customer string, first_alert_on date, peak_cases bigint, total_cases bigint"
         )
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        key = ["token_customer"]
-        customers = transaction.append(CASES, customer_cases(batch)).select(key).distinct()
-        their_cases = lookup(transaction.read(CASES), customers, key, "left_semi")
-        replace_keys(transaction, WATCH_LIST, watch_list(their_cases, min_cases, days), key, customers)
+        key, offered = ["token_customer"], materialize(customer_cases(batch), "cases", store.spark)
+        changed = materialize(_changed_cases(transaction, offered), "changed-cases")
+        moves = changed.selectExpr(*key, "stack(2, notified_on, 1, known_on, -1) AS (day, cases)").dropna()
+        transaction.append(CASES, changed.drop("known_on"))
+        counted = transaction.append(DAILY_CASES, moves.groupBy(*key, "day").agg(F.expr("sum(cases) AS cases")))
+        customers = counted.select(key).distinct()
+        their_days = lookup(transaction.read(DAILY_CASES), customers, key, "left_semi")
+        replace_keys(transaction, WATCH_LIST, watch_list(their_days, min_cases, days), key, customers)
 
     return start_into_store(chargebacks, store, WATCH_LIST, update, every)
 

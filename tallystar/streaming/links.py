@@ -1,8 +1,8 @@
 """Linking chargebacks to payments as both arrive, whichever comes first.
 
 A join of the two streams would emit every pair of rows that share a match key, and one key can be very
-common. Links are therefore stored between *runs*: a link says that the chargebacks with some key from one
-staging run match the payments with that key from another. Ids are filled in when the links are read.
+common. Here each row waits in a table, and each linked chargeback id has one stored row, which is worked
+out again whenever a batch can have changed it.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.model import PAYMENTS
-from tallystar.operators.joins import join_on_hash, lookup
+from tallystar.model import CHARGEBACKS, PAYMENTS
+from tallystar.operators.joins import lookup
 from tallystar.operators.matching import MATCH_KEY, matchable
+from tallystar.operators.nearby import nearby_partners
+from tallystar.operators.updates import replace_keys
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
@@ -21,90 +23,65 @@ from tallystar.sources.store import Snapshot, Store, Transaction
 from tallystar.streaming.batches import start_into_store
 from tallystar.streaming.inbox import Streams, backfill
 
-WAITING = "waiting_rows"
-LINKS = "run_links"
+#: Each linked ``chargebacks_id`` with its lowest ``payment_id``, its number of ``candidates`` and ``matched_at``.
+LINKS = "chargeback_links"
+WAITING = {PAYMENTS: "waiting_payments", CHARGEBACKS: "waiting_chargebacks"}
 
-_KEY_SCHEMA = "token_customer string, paid_on date, currency_code string, amount double"
-_WAITING_SCHEMA = f"{_KEY_SCHEMA}, loaded_at timestamp_ntz, load_day date, id bigint, is_payment boolean"
-_RUN = [*MATCH_KEY, "loaded_at"]
+_LINKS_SCHEMA = "chargebacks_id bigint, payment_id bigint, candidates bigint, matched_at timestamp_ntz"
+_WAITING_COLUMNS = [*MATCH_KEY, "id", "loaded_at", "load_day"]
+_EPOCH, _MICROSECOND = "TIMESTAMP_NTZ '1970-01-01 00:00:00'", "INTERVAL '0.000001' SECOND"
 
 
 def start_linking(streams: Streams, store: Store, every: str | None = None, max_days: int = 180) -> StreamingQuery:
-    """Store each batch's rows, and link them to rows of the other feed loaded at most ``max_days`` away."""
+    """Keep :data:`LINKS` current. Rows match if they have the same key and were loaded at most ``max_days`` apart."""
     with store.transaction() as transaction:
-        transaction.create(WAITING, _WAITING_SCHEMA)
-        transaction.create(LINKS, f"{_KEY_SCHEMA}, disputed_at timestamp_ntz, paid_at timestamp_ntz")
+        transaction.create(LINKS, _LINKS_SCHEMA)
     rows = union_all(
         matchable(stream, feed).selectExpr(
-            *_RUN, "date(loaded_at) AS load_day", f"{feed.key} AS id", f"{feed is PAYMENTS} AS is_payment"
+            *MATCH_KEY, f"{feed.key} AS id", "loaded_at", "date(loaded_at) AS load_day", f"'{WAITING[feed]}' AS target"
         )
         for feed, stream in streams.items()
     )
 
     def link(transaction: Transaction, batch: DataFrame) -> None:
-        earlier = transaction.read(WAITING)
-        new = transaction.append(WAITING, batch)
-        since = new.agg(F.min("load_day")).first()[0]
-        if since is not None:
-            # This skips the files that no new row can reach. Spark does so by a date, not by a local time.
-            in_reach = earlier.where(f"load_day >= date_sub(DATE '{since}', {max_days})")
-            transaction.append(LINKS, _new_links(new, in_reach, max_days))
+        added = transaction.append_split(batch, F.col("target"), dict.fromkeys(WAITING.values(), _WAITING_COLUMNS))
+        disputes = materialize(_touched_disputes(transaction, union_all(added.values()), max_days), "disputes")
+        if not disputes.isEmpty():
+            payments = _matching(transaction.read(WAITING[PAYMENTS]), disputes, max_days)
+            links = materialize(_links(disputes, payments, max_days), "links")
+            replace_keys(transaction, LINKS, links, ["chargebacks_id"])
 
     return start_into_store(rows, store, LINKS, link, every)
 
 
-def _new_links(new: DataFrame, earlier: DataFrame, max_days: int) -> DataFrame:
-    # Earlier payments are most of the rows. Only new chargebacks concern them, and those are few.
-    links = _pair_runs(paying=new, disputing=new.union(earlier)).union(_pair_runs(paying=earlier, disputing=new))
-    return links.where(f"abs(disputed_at - paid_at) <= INTERVAL {max_days} DAYS")
+def _matching(waiting: DataFrame, others: DataFrame, max_days: int) -> DataFrame:
+    """The waiting rows that have the key of one of the ``others``, and are not too old for all of them."""
+    # Spark skips files by a date, but not by a local time.
+    in_reach = waiting.where(F.col("load_day") >= F.date_sub(F.lit(others.agg(F.min("load_day")).first()[0]), max_days))
+    return lookup(in_reach, others.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
 
 
-def _pair_runs(paying: DataFrame, disputing: DataFrame) -> DataFrame:
-    """Per match key, each run with a payment in ``paying`` beside each run with a chargeback in ``disputing``."""
-    disputes = disputing.where("NOT is_payment").selectExpr(*MATCH_KEY, "loaded_at AS disputed_at")
-    payments = paying.where("is_payment").selectExpr(*MATCH_KEY, "loaded_at AS paid_at")
-    disputed = lookup(payments, disputes.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
-    return join_on_hash(disputed.distinct(), disputes.distinct(), MATCH_KEY, "inner")
+def _touched_disputes(stored: Snapshot, new: DataFrame, max_days: int) -> DataFrame:
+    """All rows of the chargeback ids whose link the ``new`` rows can change."""
+    disputes = stored.read(WAITING[CHARGEBACKS])
+    return lookup(disputes, _matching(disputes, new, max_days).select("id").distinct(), ["id"], "left_semi")
 
 
-def linked_chargebacks(stored: Snapshot) -> DataFrame:
-    """Each linked chargeback id with its lowest payment id, its number of ``candidates`` and ``matched_at``.
-
-    Ids that were sent under the same keys in the same runs have the same partners. Such a cohort is
-    followed through the links once, so a payment that was sent again counts once and no two ids are paired.
-    """
-    links = stored.read(LINKS)
-    waiting = stored.read(WAITING).drop("load_day")
-    rows = materialize(lookup(waiting, links.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi").distinct(), "linked")
-    # An id's runs are named by 128 bits of their hashes, since there may be too many to list.
-    hashes = ", ".join(f"bit_xor(xxhash64({seed}, {', '.join(_RUN)}))" for seed in (1, 2))
-    cohorts = rows.groupBy("is_payment", "id").agg(F.expr(f"({hashes}) AS cohort"))
-    members = materialize(lookup(rows, cohorts, ["is_payment", "id"], nulls_match=True), "cohorts")
-
-    disputes = members.where("NOT is_payment").withColumnRenamed("loaded_at", "disputed_at")
-    payments = (
-        members.where("is_payment")
-        .groupBy(*MATCH_KEY, F.expr("loaded_at AS paid_at"), F.expr("cohort AS partners"))
-        .agg(F.expr("count(*) AS candidates"), F.expr("min(id) AS payment_id"))
+def _links(disputes: DataFrame, payments: DataFrame, max_days: int) -> DataFrame:
+    both = union_all(
+        rows.selectExpr(*MATCH_KEY, "id", f"(loaded_at - {_EPOCH}) DIV {_MICROSECOND} AS at", f"{asks} AS asks")
+        for asks, rows in ((True, disputes), (False, payments))
     )
-    linked = lookup(disputes.drop("id").distinct(), links, [*MATCH_KEY, "disputed_at"], "inner", like=disputes)
-    matches = (
-        join_on_hash(linked, payments, [*MATCH_KEY, "paid_at"], "inner")
-        .groupBy("cohort", "partners", "candidates", "payment_id")
-        .agg(F.expr("min(greatest(disputed_at, paid_at)) AS matched_at"))
-        .groupBy("cohort")
-        .agg(
-            F.expr("min(payment_id) AS payment_id"),
-            F.expr("sum(candidates) AS candidates"),
-            F.expr("min(matched_at) AS matched_at"),
-        )
+    return nearby_partners(materialize(both, "matching"), MATCH_KEY, max_days * 86_400_000_000).selectExpr(
+        "id AS chargebacks_id",
+        "lowest AS payment_id",
+        "partners AS candidates",
+        f"{_EPOCH} + {_MICROSECOND} * since AS matched_at",
     )
-    ids = disputes.selectExpr("id AS chargebacks_id", "cohort").distinct()
-    return lookup(ids, matches, ["cohort"], "inner", like=disputes).drop("cohort")
 
 
 def stream_chargeback_match(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
-    """Backfill :func:`start_linking` from staging, and return the :func:`linked_chargebacks`."""
+    """Backfill :func:`start_linking` from staging, and return the stored links."""
     store = Store.new(spark, out)
     backfill(Dataset(spark, data_dir).staging, lambda streams: start_linking(streams, store), waves)
-    return linked_chargebacks(store.snapshot())
+    return store.read(LINKS)

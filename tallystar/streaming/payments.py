@@ -60,12 +60,20 @@ def start_deduplication(payments: DataFrame, store: Store, every: str | None = N
 
     ``dropDuplicates`` would keep any one of the copies in a batch, and shuffle them all to do so. An
     aggregate finds the earliest. It also tracks the first and the latest batch in which it saw the row,
-    and the row is new when these are the same.
+    and the row is new when these are the same. A batch's time serves as its name: Spark logs it with the
+    batch, so a replay has it too, and it is only tested for equality.
     """
     first_sightings = (
-        payments.withColumn("batch_time", F.current_timestamp())
+        payments.withColumns({"batch": F.current_timestamp(), "sent": F.col("amount")})
         .groupBy(PAYMENTS.columns)
-        .agg(F.expr("min(loaded_at) AS first_loaded_at"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(
+            F.expr("min(loaded_at) AS first_loaded_at"),
+            F.expr("min(batch) = max(batch) AS is_new"),
+            # As a grouping key, -0.0 would lose its sign.
+            F.expr("min_by(sent, loaded_at) AS sent"),
+        )
+        .withColumn("amount", F.coalesce("sent", "amount"))
+        .drop("sent")
     )
     with store.transaction() as transaction:
         transaction.create(UNIQUE_PAYMENTS, first_sightings.drop("is_new").schema.toDDL())

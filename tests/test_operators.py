@@ -16,6 +16,7 @@ from tallystar.operators.components import connected_components
 from tallystar.operators.constraints import orphans, repeated_keys
 from tallystar.operators.distinct import distinct_ids, distinct_in_cube
 from tallystar.operators.joins import lookup
+from tallystar.operators.nearby import nearby_partners
 from tallystar.operators.parsing import parse_lines
 from tallystar.operators.quantiles import discrete_percentiles, number_percentiles
 from tallystar.operators.running import Ordering, integer_blocks, number_blocks
@@ -52,9 +53,18 @@ def test_a_mass_of_copies_gets_the_same_keys_from_many_tasks(rows_with_copies):
     assert max(tasks.values()) < 500
 
 
-def test_a_small_input_is_numbered_in_order(spark):
-    rows = small_frame(spark, [("b",), (None,), ("a",)], "name string")
-    assert sorted(keys.number_rows(rows, "key").rows.collect()) == [(1, None), (2, "a"), (3, "b")]
+def test_keys_follow_one_rule_however_many_buckets_there_are(rows_with_copies, monkeypatch):
+    in_many = keys.number_rows(rows_with_copies, "key").rows.collect()
+    monkeypatch.setattr(keys, "BUCKET_ROWS", 10_000)
+    assert_same_rows(keys.number_rows(rows_with_copies, "key").rows.collect(), in_many)
+
+
+def test_keys_rise_with_their_groups_even_if_the_sizes_were_guessed_badly(rows_with_copies):
+    grouped = rows_with_copies.selectExpr("*", "coalesce(length(name), 0) AS width")
+    groups = keys.Groups("width", {4: 5, 3: 900, 2: 0, 1: 300, 0: 20, 9: 100})
+    numbered = sorted(keys.number_rows(grouped, "key", groups=groups).rows.select("key", "width").collect())
+    assert_serial(row.key for row in numbered)
+    assert [row.width for row in numbered] == sorted(row.width for row in grouped.collect())
 
 
 def test_lookup_matches_nulls_only_if_asked(spark):
@@ -196,3 +206,21 @@ def test_a_header_is_malformed_unless_the_feed_has_one(spark):
     faults = parse_lines(lines, PAYMENTS).select("reason", "column_name").collect()
     assert faults == [("bad_number", "payment_id"), (None, None)]
     assert [row.payment_id for row in parse_lines(lines, replace(PAYMENTS, has_header=True)).collect()] == [1]
+
+
+@pytest.mark.parametrize("max_group_rows", ["50000", "20"])
+def test_nearby_partners_are_those_of_all_pairs(spark, max_group_rows):
+    chance, step = random.Random(5), 40_000
+    rows = [tuple(map(chance.choice, ("aab", (True, False), range(60), range(-30, 30)))) for _ in range(260)]
+    matches = {}
+    for key, asks, asker, at in rows:
+        near = [row for row in rows if asks and row[:2] == (key, False) and abs(row[3] - at) <= 4]
+        matches.setdefault(asker, []).extend((partner, max(at, then) * step) for _, _, partner, then in near)
+    expected = [
+        (asker, min(found)[0], len(dict(found)), min(since for _, since in found))
+        for asker, found in matches.items()
+        if found
+    ]
+    frame = small_frame(spark, [(*row[:3], row[3] * step) for row in rows], "k string, asks boolean, id long, at long")
+    with settings(spark, {MAX_GROUP_ROWS: max_group_rows}):
+        assert_same_rows(nearby_partners(frame, ["k"], 4 * step).collect(), expected)

@@ -83,8 +83,7 @@ def test_a_stream_does_not_start_over_without_its_checkpoint(inbox):
 
 def test_files_are_staged_once_however_old_they_look(spark, tmp_path):
     def run() -> list[int]:
-        for query in loading.start_ingest(tmp_path / "in", store):
-            query.awaitTermination()
+        loading.start_ingest(tmp_path / "in", store).awaitTermination()
         return sorted(row.payment_id for row in store.read("stg_payments").collect())
 
     store = Store(spark, tmp_path / "store")
@@ -109,7 +108,7 @@ def test_all_live_jobs_share_a_landing_folder_and_a_store(spark, tmp_path):
     (unique,) = stored.read(payments.UNIQUE_PAYMENTS).collect()
     assert started <= unique.first_loaded_at <= utc_now()
     assert stored.read(alerts.WATCH_LIST).collect() == [("tok_a", date(2022, 1, 10), 3, 3)]
-    assert sorted(row[:2] for row in links.linked_chargebacks(stored).collect()) == [(7, 1), (8, 1), (9, 1)]
+    assert sorted(row[:2] for row in stored.read(links.LINKS).collect()) == [(7, 1), (8, 1), (9, 1)]
 
 
 def test_a_running_query_corrects_a_past_day(inbox):
@@ -159,10 +158,34 @@ def test_a_late_row_can_take_a_customer_off_the_watch_list(inbox):
 def test_a_chargeback_waits_for_its_payment_but_not_forever(inbox):
     def run() -> list:
         links.start_linking(inbox.streams, inbox.store).awaitTermination()
-        return links.linked_chargebacks(inbox.store.snapshot()).collect()
+        return inbox.store.read(links.LINKS).collect()
 
     limit = chargeback(1)["loaded_at"] + timedelta(days=180)
     inbox.add(CHARGEBACKS, chargeback(1))
     assert run() == []
     inbox.add(PAYMENTS, payment(8, loaded_at=limit), payment(7, loaded_at=limit + timedelta(microseconds=1)))
     assert run() == [(1, 8, 1, limit)]
+
+
+def test_a_hot_match_key_stores_one_row_per_row_and_link(inbox):
+    times = [datetime(2022, 2, 1) + timedelta(minutes=minute) for minute in range(1000)]
+    inbox.add(PAYMENTS, *(payment(number, loaded_at=time) for number, time in enumerate(times)))
+    inbox.add(CHARGEBACKS, *(chargeback(number, loaded_at=time) for number, time in enumerate(times)))
+    links.start_linking(inbox.streams, inbox.store).awaitTermination()
+    stored = inbox.store.snapshot()
+    assert sorted(stored.read(links.LINKS).collect()) == [(number, 0, 1000, time) for number, time in enumerate(times)]
+    assert sum(stored.read(table).count() for table in stored.tables) == 3000
+
+
+def test_a_guest_token_is_judged_by_its_days_and_a_repeated_case_stores_nothing(inbox):
+    for _ in range(2):
+        inbox.add(CHARGEBACKS, *map(chargeback, range(500)))
+        alerts.start_alerts(inbox.streams[CHARGEBACKS], inbox.store).awaitTermination()
+    assert inbox.store.read(alerts.DAILY_CASES).collect() == [("tok_a", date(2022, 1, 10), 500)]
+    assert inbox.store.read(alerts.CASES).count() == 500
+
+
+def test_deduplication_keeps_the_sign_of_a_zero(inbox):
+    inbox.add(PAYMENTS, payment(1, amount=-0.0))
+    payments.start_deduplication(inbox.streams[PAYMENTS], inbox.store).awaitTermination()
+    assert [str(row.amount) for row in inbox.store.read(payments.UNIQUE_PAYMENTS).collect()] == ["-0.0"]
