@@ -1,13 +1,11 @@
 """Scores documents with a stupid-backoff n-gram model (Brants and others, EMNLP 2007), as joins between tables.
 
-No model is held in one place. There are four tables, and Spark partitions each of them:
+No model is held in one place. There are four kinds of table, the last three once for each length of n-gram:
 
-=========== =============== ====================================================================
-blocks      by ``block``    the documents, a few megabytes at a time
-n-grams     by ``shard``    the different n-grams of each block, with their counts in that block
-counts      by ``shard``    the count of each n-gram in the corpus: the n-grams, grouped and summed
-matches     by ``block``    the n-grams joined to the counts, to be summed per document
-=========== =============== ====================================================================
+- *blocks*: the documents as numbered words, a few megabytes of text at a time;
+- *n-grams*: each block exploded into its different n-grams and their counts there, partitioned by ``shard``;
+- *counts*: the n-grams grouped and summed, which gives each one's count in the corpus;
+- *matches*: the n-grams joined to the counts, and sent back to their blocks to be summed per document.
 
 An n-gram is its 64-bit hash, and a shard is a range of hashes. The entries of one block and shard travel as
 one row of compressed columns, because a row for each would be several times the size of the text. A block names
@@ -18,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil, log10
 
 import numpy as np
@@ -28,13 +25,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import pieces, whole_text
+from tallystar.llm.batches import pieces, ranges, whole_text
 from tallystar.llm.words import Words, extend_hashes
+from tallystar.session import settings
+from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
 
-_BLOCK = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-_NGRAMS = "shard long, block long, ngrams binary, counts binary"
 _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
+#: With this, the shuffle files of one length of n-gram are gone before those of the next are written.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -45,8 +44,10 @@ class Backoff:
     order: int = 3
     #: The factor that each step to a shorter context costs.
     discount: float = 0.4
-    #: The bytes of text in a block. There are as many shards as full blocks, so this bounds a task's memory.
-    block_bytes: int = 6 << 20
+    #: The bytes of text in a block.
+    block_bytes: int = 10 << 20
+    #: The words of text per shard. This and the size of a block bound the memory of a task.
+    shard_words: int = 1_500_000
 
 
 def score_documents(documents: DataFrame, model: Backoff = Backoff(), corpus: DataFrame | None = None) -> DataFrame:
@@ -66,22 +67,25 @@ def score_documents(documents: DataFrame, model: Backoff = Backoff(), corpus: Da
     """
     if model.order < 1 or not 0 < model.discount <= 1:
         raise ValueError("the order is at least 1, and the discount is above 0 and at most 1")
-    blocks = _blocks(documents, model)
-    corpus_blocks = blocks if corpus is None else _blocks(corpus.withColumn("doc_id", F.lit(None)), model)
-    corpus_bytes, corpus_words = (total or 0 for total in corpus_blocks.agg(F.sum("bytes"), F.sum("words")).first())
-    own_bytes = 0 if corpus is None else blocks.agg(F.sum("bytes")).first()[0] or 0
-    shards = max(ceil((corpus_bytes + own_bytes) / model.block_bytes), 2)
-
-    explode = partial(_explode, order=model.order, shards=shards)
-    ngrams = blocks.select("block", "documents").mapInArrow(explode, _NGRAMS)
-    known = ngrams if corpus is None else corpus_blocks.select("block", "documents").mapInArrow(explode, _NGRAMS)
-    # An n-gram that occurs once can only be the scored document's own, which does not count.
-    counts = _count_table(known, least=2 if corpus is None else 1)
-    joined = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
-    matches = joined.applyInArrow(_join, "block long, shard long, counts binary")
-
-    summed = partial(_sum_scores, model=model, corpus_words=corpus_words, leave_own_out=corpus is None)
-    scores = blocks.groupBy("block").cogroup(matches.groupBy("block")).applyInArrow(summed, _SCORES)
+    blocks, leave_own_out = _blocks(documents, model), corpus is None
+    corpus_blocks = blocks if leave_own_out else _blocks(corpus.withColumn("doc_id", F.lit(None)), model)
+    words, corpus_words = (rows.agg(F.sum("words")).first()[0] or 0 for rows in (blocks, corpus_blocks))
+    shards = max(ceil(max(words, corpus_words) / model.shard_words), 2)
+
+    def matches(n: int) -> DataFrame:
+        ngrams = _explode(blocks, n, shards)
+        # An n-gram that occurs once in the scored documents is one's own, which does not count.
+        counts = _count_table(ngrams, 2) if leave_own_out else _count_table(_explode(corpus_blocks, n, shards), 1)
+        joined = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
+        with settings(documents.sparkSession, _FREE_SHUFFLES):
+            matched = materialize(joined.applyInArrow(_join, "block long, shard long, counts binary"), "matches")
+        return matched.withColumn("n", F.lit(n))
+
+    def summed(block: pa.Table, matched: pa.Table) -> pa.Table:
+        return _sum_scores(block, matched, model, corpus_words, leave_own_out)
+
+    all_matches = union_all(map(matches, range(1, model.order + 1)))
+    scores = blocks.groupBy("block").cogroup(all_matches.groupBy("block")).applyInArrow(summed, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
@@ -91,44 +95,56 @@ def _blocks(documents: DataFrame, model: Backoff) -> DataFrame:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"], model.block_bytes):
-                block = pa.record_batch([batch["doc_id"][piece], pc.ascii_lower(batch["text"][piece])], _BLOCK)
-                data, words = zstandard.compress(block.serialize(), 1), len(Words.split(block["text"]).ids)
-                yield pa.record_batch({"documents": [data], "bytes": [block.nbytes], "words": [words]})
+                words, doc_ids = Words.split(pc.ascii_lower(batch["text"][piece])), batch["doc_id"][piece]
+                yield pa.record_batch(
+                    {
+                        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                        "lengths": [_pack(words.counts)],
+                        "word_ids": [_pack(words.ids)],
+                        "word_hashes": [_pack(words.vocabulary_hashes())],
+                        "words": [len(words.ids)],
+                    }
+                )
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    blocks = texts.mapInArrow(packed, "documents binary, bytes long, words long")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    schema = "doc_ids array<long>, lengths binary, word_ids binary, word_hashes binary, words long"
+    return materialize(texts.mapInArrow(packed, schema).withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-def _open_block(data: pa.Scalar) -> tuple[pa.Array, Words]:
-    block = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(data.as_py())), _BLOCK)
-    return block["doc_id"], Words.split(block["text"])
+def _open_block(blocks: pa.Table | pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words as hashes, how many words precede each in its document, and each document's length."""
+    lengths = _unpack(blocks["lengths"][row]).astype(np.int64)
+    hashes = _unpack(blocks["word_hashes"][row])[_unpack(blocks["word_ids"][row])]
+    return hashes, ranges(np.zeros_like(lengths), lengths), lengths
 
 
-def _ngram_hashes(words: Words, order: int) -> list[np.ndarray]:
-    """For n from 1 to ``order``, the hash of the n-gram that ends at each word with at least n - 1 words before it."""
-    hashes, positions = words.hashes(), words.positions()
-    by_length, ending = [hashes], hashes
-    for before in range(1, order):
+def _ngrams(hashes: np.ndarray, positions: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each word with at least n - 1 words before it."""
+    ending = hashes
+    for _ in range(n - 1):
         ending = extend_hashes(np.roll(ending, 1), hashes)
-        by_length.append(ending[positions >= before])
-    return by_length
+    return ending[positions >= n - 1]
+
 
+def _explode(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """One row per block and shard: the block's different n-grams in rising order, and their counts."""
 
-def _explode(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, data in zip(batch["block"].to_pylist(), batch["documents"]):
-            ngrams, counts = np.unique(np.concatenate(_ngram_hashes(_open_block(data)[1], order)), return_counts=True)
-            if len(ngrams):
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch["block"].to_pylist()):
+                ngrams, counts = np.unique(_ngrams(*_open_block(batch, row)[:2], n), return_counts=True)
                 numbers, starts = np.unique(ngrams // np.uint64(2**64 // shards + 1), return_index=True)
-                yield pa.record_batch(
-                    {
-                        "shard": numbers.astype(np.int64),
-                        "block": np.full(len(numbers), block),
-                        "ngrams": [_pack_sorted(part) for part in np.split(ngrams, starts[1:])],
-                        "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-                    }
-                )
+                if len(ngrams):
+                    yield pa.record_batch(
+                        {
+                            "shard": numbers.astype(np.int64),
+                            "block": np.full(len(numbers), block),
+                            "ngrams": [_pack_sorted(part) for part in np.split(ngrams, starts[1:])],
+                            "counts": [_pack(part) for part in np.split(counts, starts[1:])],
+                        }
+                    )
+
+    return blocks.drop("doc_ids").mapInArrow(exploded, "shard long, block long, ngrams binary, counts binary")
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
@@ -154,34 +170,32 @@ def _join(asked: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": pa.array(matched, pa.binary())})
 
 
-def _sum_scores(
-    block: pa.Table, matches: pa.Table, *, model: Backoff, corpus_words: int, leave_own_out: bool
-) -> pa.Table:
-    doc_ids, words = _open_block(block["documents"][0])
-    matched = np.concatenate([np.empty(0), *map(_unpack, matches.sort_by("shard")["counts"])])
-    places = np.unique(np.concatenate(_ngram_hashes(words, model.order)), return_inverse=True)[1]
-    positions = words.positions()
+def _sum_scores(block: pa.Table, matches: pa.Table, model: Backoff, corpus_words: int, leave_own_out: bool) -> pa.Table:
+    hashes, positions, lengths = _open_block(block, 0)
+    owners = np.repeat(np.arange(len(lengths)), lengths)
 
     # Start from the score of an unseen word, and let each longer n-gram that the corpus knows replace it.
-    contexts = (corpus_words - leave_own_out * words.counts[words.texts]).astype(float)
-    ratios, lengths = 1 / (contexts + 1), np.zeros(len(positions), np.int8)
-    for before in range(model.order):
-        fits, counts = positions >= before, np.zeros(len(positions))
-        own, places = np.split(places, [fits.sum()])
-        counts[fits] = matched[own] - (_repeats(words.texts[fits] * len(matched) + own) if leave_own_out else 0)
+    contexts = (corpus_words - leave_own_out * lengths[owners]).astype(float)
+    ratios, longest = 1 / (contexts + 1), np.zeros(len(hashes), np.int8)
+    for n in range(1, model.order + 1):
+        shards = matches.filter(pc.equal(matches["n"], n)).sort_by("shard")
+        matched = np.concatenate([np.empty(0), *map(_unpack, shards["counts"])])
+        places = np.unique(_ngrams(hashes, positions, n), return_inverse=True)[1]
+        fits, counts = positions >= n - 1, np.zeros(len(hashes))
+        counts[fits] = matched[places] - (_repeats(owners[fits] * len(matched) + places) if leave_own_out else 0)
         seen = (counts > 0) & (contexts > 0)
-        ratios[seen], lengths[seen] = counts[seen] / contexts[seen], before + 1
+        ratios[seen], longest[seen] = counts[seen] / contexts[seen], n
         contexts = np.roll(counts, 1)
 
     def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.texts, values, len(doc_ids)).astype(float)
+        return np.bincount(owners, values, len(lengths)).astype(float)
 
-    backoffs = per_document(np.minimum(positions + 1, model.order) - lengths)
+    backoffs = per_document(np.minimum(positions + 1, model.order) - longest)
     return pa.table(
         {
-            "doc_id": doc_ids,
-            "n_words": words.counts,
-            "n_unseen": per_document(lengths == 0).astype(np.int64),
+            "doc_id": pc.list_flatten(block["doc_ids"]),
+            "n_words": lengths,
+            "n_unseen": per_document(longest == 0).astype(np.int64),
             "n_backoffs": backoffs.astype(np.int64),
             "log10_score": per_document(np.log10(ratios)) + backoffs * log10(model.discount),
         }

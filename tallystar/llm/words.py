@@ -11,8 +11,6 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import offsets_of
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,14 +35,14 @@ class Words:
         owners = pc.list_parent_indices(parts).filter(filled).to_numpy()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), owners, np.bincount(owners, minlength=len(texts)))
 
-    def positions(self) -> np.ndarray:
-        """For each occurrence, how many words precede it in its text."""
-        return np.arange(len(self.ids)) - offsets_of(self.counts)[self.texts]
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each different word."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def hashes(self) -> np.ndarray:
-        """For each occurrence, a 64-bit hash of its word."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        """For each occurrence, the hash of its word."""
+        return self.vocabulary_hashes()[self.ids]
 
 
 def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
