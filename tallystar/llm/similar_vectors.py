@@ -35,6 +35,8 @@ from tallystar.sources.scratch import materialize
 
 #: The clusters that each vector is a member of.
 _OVERLAP = 2
+#: The search covers this much more than the squared distance of a link, since near misses lead on to links.
+_WIDER = 1.5
 #: How far single precision may misjudge a cosine. The search accepts that much less; the verification does not.
 _ROUNDING = 1e-4
 _QUERIES_AT_ONCE = 64
@@ -51,7 +53,8 @@ class Graph:
     alpha: float = 1.2
     #: How many nodes out of range a search keeps trying from.
     beam: int = 16
-    #: A vector also searches clusters whose border is within so many standard deviations of a link's reach.
+    #: A vector also searches clusters whose centre is within so many lengths of a link, or whose border is within
+    #: so many standard deviations of how far a link leads in one direction.
     reach: float = 1.5
     #: The intended members of a cluster. One with more than twice as many is dealt over several shards.
     shard_rows: int = 1_500
@@ -151,7 +154,9 @@ def _with_clusters(nodes: DataFrame, centres: np.ndarray, threshold: float, grap
         order = np.argsort(distances, axis=1, kind="stable")
         apart = np.sqrt(np.maximum(squared_distances(centres[order[:, 0]], centres), 0))
         border_is_near = distances - distances.min(axis=1, keepdims=True) <= 2 * margin * apart
-        chosen = np.take_along_axis(border_is_near, order, axis=1) | (np.arange(len(centres)) < _OVERLAP)
+        # Where one crowd fills several clusters, links cross their borders at any angle.
+        is_near = border_is_near | (distances <= (graph.reach * longest) ** 2)
+        chosen = np.take_along_axis(is_near, order, axis=1) | (np.arange(len(centres)) < _OVERLAP)
         return [lists_of(order[chosen].astype(np.int32), chosen.sum(axis=1))]
 
     routed = with_computed(nodes, F.col("vector"), "clusters array<int>", near_clusters, VECTOR_PIECE)
@@ -206,7 +211,7 @@ def _search_shard(members: pa.Table, visitors: pa.Table, *, dimension: int, thre
         for start in range(0, len(visitors), _QUERIES_AT_ONCE):
             block = slice(start, start + _QUERIES_AT_ONCE)
             queries = to_matrix(visitors["vector"][block], dimension)
-            found = graph.within(to_units(queries), own[block], threshold - _ROUNDING, beam)
+            found = graph.within(to_units(queries), own[block], 1 - _WIDER * (1 - threshold) - _ROUNDING, beam)
             found &= visitor_ids[block, None] != ids
             for row in np.flatnonzero(found.any(axis=1)):
                 # A pair may meet in several clusters. It counts in the first of them that the visitor searches.
