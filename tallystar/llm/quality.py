@@ -68,8 +68,9 @@ def fit_quality(
     """
 
     def sample(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        ids = bounded_sample(rows.select("doc_id").dropna().distinct(), max_examples, "doc_id", seed=int(is_trusted))
-        return ids.withColumn("trusted", F.lit(is_trusted))
+        ids = rows.select("doc_id").dropna()
+        chosen = bounded_sample(ids.distinct(), max_examples, "doc_id", seed=int(is_trusted), about=ids.count())
+        return chosen.withColumn("trusted", F.lit(is_trusted))
 
     sampled = sample(trusted, True).union(sample(documents, False))
     chosen = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")

@@ -28,11 +28,14 @@ def narrow(rows: DataFrame, ids: DataFrame, how: str = "left_semi", limit: int =
     return rows.alias("rows").join(ids.alias("ids"), F.col(f"rows.{name}") == F.col(f"ids.{name}"), how)
 
 
-def bounded_sample(rows: DataFrame, limit: int, key: str, seed: int = 0) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same however the rows are partitioned."""
+def bounded_sample(rows: DataFrame, limit: int, key: str, seed: int = 0, about: int | None = None) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same however the rows are partitioned.
+
+    For rows that an aggregate on ``key`` makes, say ``about`` how many they are; then only the sample is shuffled.
+    """
     draw = F.xxhash64(key, F.lit(seed))
     # Thinning first keeps the final selection from receiving ``limit`` rows of every partition.
-    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * limit + 64)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count() if about is None else about, 1))) < 2 * limit + 64)
     return thinned.orderBy(draw).limit(limit)
 
 
