@@ -87,9 +87,9 @@ class Forest:
     ) -> DataFrame:
         """Pairs ``a``-``b`` that share a region but no component, and whose signatures allow the ``threshold``.
 
-        With ``best``, each ``a`` gets only that many of its most promising partners, and ``more`` tells whether
-        others are still open. The members of a region's largest component are never compared with each other,
-        so a mass of near copies costs nothing once it is connected.
+        With ``best``, the work is linear: each ``a`` looks only within its own tile of a region, and gets that many
+        of its most promising partners. Without, all open pairs are returned. The members of a region's largest
+        component are never compared with each other, so a mass of near copies costs little once it is connected.
         """
         placed = lookup(regions.select("node", "region"), components, ["node"])
         placed = placed.selectExpr("node", "region", "coalesce(component, node) AS component")
@@ -105,26 +105,17 @@ class Forest:
             .where("tile_rows > 0")
         )
         members = lookup(placed, mixed, ["region"], "inner", like=regions).join(signatures, "node")
-        # Nodes outside the largest component ask along one row of tiles, and every node answers down one column.
-        seats = """inline(concat(
-            transform(sequence(0, tile_rows - 1), row -> (row, pmod(xxhash64(node), tile_columns), false)),
-            IF(component = largest, array(),
-               transform(sequence(0, tile_columns - 1), col -> (pmod(xxhash64(node), tile_rows) AS row, col + 0, true)))
-        )) AS (tile_row, tile_column, asks)"""
-        tiles = (
-            members.selectExpr("*", seats)
-            .groupBy("region", "tile_row", "tile_column")
-            .agg(F.expr("collect_list((node, component, size, signature, asks)) AS members"))
-        )
+        seated = _in_tiles(members, whole_grid=best is None).groupBy("region", "tile_row", "tile_column")
+        tiles = seated.agg(F.expr("collect_list((node, component, size, signature, asks, answers)) AS members"))
         labels = self.trees * MAX_DEPTH
         least = labels * threshold - _TOLERANCE * sqrt(labels * threshold * (1 - threshold))
         compare = partial(_compare_tiles, threshold=threshold, least_agreement=least, best=best)
         pairs = tiles.select("members").mapInArrow(compare, "a long, b long, agreement long")
         if best is None:
-            return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "false AS more").distinct()
+            return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         by_promise = Window.partitionBy("a").orderBy(F.desc("agreement"), "b")
         ranked = pairs.distinct().withColumn("place", F.row_number().over(by_promise))
-        return ranked.where(f"place <= {best}").selectExpr("a", "b", f"place = {best} AS more")
+        return ranked.where(f"place <= {best}").select("a", "b")
 
 
 def sign(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
@@ -138,17 +129,37 @@ def _prefix(depth: str) -> str:
     return f"xxhash64(shiftright(path, 8 * ({MAX_DEPTH} - {depth})), {depth})"
 
 
+def _in_tiles(members: DataFrame, whole_grid: bool) -> DataFrame:
+    """Seat a region's members in tiles. Those outside its largest component ask, and all of them answer.
+
+    In the whole grid, a node asks along one row of tiles and answers down one column, so that each meets each.
+    """
+    placed = members.selectExpr(
+        "*",
+        "IF(component = largest, NULL, pmod(xxhash64(node), tile_rows)) AS own_row",
+        "pmod(xxhash64(node, region), tile_columns) AS own_column",
+    )
+    if not whole_grid:
+        seat = {"tile_row": "0", "tile_column": "own_column", "asks": "own_row IS NOT NULL", "answers": "true"}
+        return placed.withColumns({name: F.expr(value) for name, value in seat.items()})
+    down = "transform(sequence(0, tile_rows - 1), place -> (place AS tile_row, own_column AS tile_column))"
+    along = "transform(sequence(0, tile_columns - 1), place -> (own_row AS tile_row, place AS tile_column))"
+    beside = f"IF(own_row IS NULL, array(), filter({along}, seat -> seat.tile_column <> own_column))"
+    seated = placed.selectExpr("*", f"inline(concat({down}, {beside}))")
+    return seated.selectExpr("*", "tile_row <=> own_row AS asks", "tile_column = own_column AS answers")
+
+
 def _compare_tiles(
     batches: Iterator[pa.RecordBatch], threshold: float, least_agreement: float, best: int | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch["members"].flatten()
         node, component, size = (members.field(name).to_numpy() for name in ("node", "component", "size"))
-        asks = members.field("asks").to_numpy(zero_copy_only=False)
+        asks, answers = (members.field(name).to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
         labels = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint8).reshape(len(node), -1)
         ends = np.cumsum(batch["members"].value_lengths().to_numpy())
         for tile in np.split(np.arange(len(node)), ends[:-1]):
-            a, b = tile[asks[tile], None], tile[None, ~asks[tile]]
+            a, b = tile[asks[tile], None], tile[None, answers[tile]]
             sizes_allow = np.minimum(size[a], size[b]) + 1 > threshold * np.maximum(size[a], size[b])
             rows, columns = np.nonzero(sizes_allow & (component[a] != component[b]))
             a, b = a[rows, 0], b[0, columns]

@@ -117,11 +117,8 @@ def _connect(texts: DataFrame, signatures: DataFrame, width: int, threshold: flo
     components = smallest_reachable(links)
     for best in _SWEEPS:
         pairs = materialize(forest.open_pairs(regions, compared, components, threshold, best), "open-pairs")
-        found = _confirmed(pairs.select("a", "b"), sets, threshold)
-        if not found.isEmpty():
-            components = smallest_reachable(components.toDF("a", "b").union(found))
-        if pairs.where("more").isEmpty():
-            break
+        if not pairs.isEmpty():
+            components = smallest_reachable(components.toDF("a", "b").union(_confirmed(pairs, sets, threshold)))
     return components
 
 
