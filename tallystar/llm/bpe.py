@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import functools
 import json
-import sys
-from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import lists_of, offsets_of, whole_text, with_computed
-from tallystar.llm.merges import Merges, WordCache
+from tallystar.llm.merges import Merges
+from tallystar.llm.pretokens import character_kinds, split_words
 
-#: How byte-level tokenizers cut a text into words before merging.
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A task forgets its encoded words when it has more than these.
-_CACHED_WORDS = 250_000
-_PIECE_SIZE = 1 << 20
+#: A task forgets the words that it has encoded when their bytes exceed this.
+_REMEMBERED_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -57,9 +52,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has no tokens. Each row is encoded by itself, without a shuffle. Other columns stay as
     they are, except that one named ``token_ids`` is replaced.
     """
-    cache = WordCache(vocabulary.merges)
-    encoded = functools.partial(_encode, cache=cache, added=vocabulary.added, recent=_recent_letters())
-    return with_computed(documents, whole_text(text), "token_ids array<int>", encoded, _PIECE_SIZE)
+    return with_computed(documents, whole_text(text), "token_ids array<int>", _Encoder(vocabulary, character_kinds()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -68,31 +61,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
     A null list is an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     Other columns stay as they are, except that one named ``decoded`` is replaced.
     """
-    decoded = functools.partial(_decode, spellings=vocabulary.spellings)
-    return with_computed(encoded, F.col(token_ids), "decoded string", decoded, _PIECE_SIZE)
-
-
-def _encode(texts: pa.Array, cache: WordCache, added: dict[str, int], recent: str) -> list[pa.Array]:
-    if len(cache) > _CACHED_WORDS:
-        cache.clear()
-    longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
-    added_tokens = regex.compile(f"({longest_first or '(?!)'})")
-    usual = regex.compile(_WORDS)
-    careful = regex.compile(regex.sub(r"\\p\{.}", lambda kind: f"[{kind[0]}--{recent}]", _WORDS), regex.VERSION1)
-    words, text_ends, added_places, added_ids, added_counts = array("q"), [0], [], [], []
-    for text, has_recent in zip(texts.to_pylist(), pc.match_substring_regex(texts, recent).to_pylist()):
-        parts, splitter = added_tokens.split(text), careful if has_recent else usual
-        for number, part in enumerate(parts):
-            if number % 2:
-                added_places.append(len(words))
-                added_ids.append(added[part])
-            else:
-                words.extend(map(cache.__getitem__, splitter.findall(part)))
-        text_ends.append(len(words))
-        added_counts.append(len(parts) // 2)
-    tokens, counts = cache.tokens_of(np.asarray(words))
-    before = offsets_of(counts)
-    return [lists_of(np.insert(tokens, before[added_places], added_ids), np.diff(before[text_ends]) + added_counts)]
+    return with_computed(encoded, F.col(token_ids), "decoded string", partial(_decode, spellings=vocabulary.spellings))
+
+
+class _Encoder:
+    """Encodes one task's texts piece by piece, and each different word once."""
+
+    def __init__(self, vocabulary: Vocabulary, kinds: np.ndarray):
+        self._merges, self._added, self._kinds = vocabulary.merges, vocabulary.added, kinds
+        self._words = pa.array(list(self._added), pa.large_binary())
+        self._tokens = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words, self._tokens = self._words[: len(self._added)], self._tokens[: len(self._added)]
+        words, text_starts = split_words(texts, self._kinds, self._added)
+        # Remembered words come first, so they keep their numbers and the new ones follow.
+        known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._tokens = pa.concat_arrays([self._tokens, self._merges.encode(self._words[known:])])
+        tokens = self._tokens.take(numbered.indices[known:])
+        return [lists_of(tokens.flatten(), np.diff(offsets_of(tokens.value_lengths().to_numpy())[text_starts]))]
 
 
 def _decode(lists: pa.Array, spellings: pa.Array) -> list[list[str]]:
@@ -102,18 +91,6 @@ def _decode(lists: pa.Array, spellings: pa.Array) -> list[list[str]]:
     return [[data.decode("utf-8", "replace") for data in joined.to_pylist()]]
 
 
-@functools.cache
-def _recent_letters() -> str:
-    """A character class of the letters and digits that are newer than Arrow's Unicode tables.
-
-    ``regex`` adopts each Unicode version sooner than Arrow and the tokenizers library, which cut such characters
-    like punctuation. The class also holds U+FFFF, which is never a letter, so that it cannot be empty.
-    """
-    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
-    settled = pc.utf8_is_alnum(pa.array(known)).to_pylist()
-    return "[\uffff" + "".join(letter for letter, is_settled in zip(known, settled) if not is_settled) + "]"
-
-
 def _byte_alphabet() -> dict[str, int]:
     """Vocabulary files write visible Latin-1 bytes as themselves, and the others as the characters from U+0100."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]

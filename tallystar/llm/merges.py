@@ -8,25 +8,43 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallystar.llm.batches import offsets_of, ranges
+from tallystar.llm.batches import lists_of, offsets_of
 
 _NEVER = np.iinfo(np.int32).max
+#: Words up to this many bytes are merged side by side, a rule at a time. Longer ones would need too many rounds.
+_SHORT_WORD = 128
 
 
 class _Table:
-    """A fixed map between numbers that answers whole arrays of questions."""
+    """A fixed map between numbers that answers whole arrays of questions: a sparse hash table with linear probing."""
 
     def __init__(self, entries: dict[int, int], missing: int):
-        self.keys = np.array([*sorted(entries), np.iinfo(np.int64).max])
-        self.values = np.array([*map(entries.get, self.keys[:-1].tolist()), missing])
+        self.keys, self.values = np.array([*entries, -1]), np.array([*entries.values(), missing])
+        self.bits = len(entries).bit_length() + 2
+        self.slots = np.full((1 << self.bits) + len(entries), -1, np.int32)
+        for entry, slot in enumerate(self._first_slots(self.keys[:-1]).tolist()):
+            while self.slots[slot] >= 0:
+                slot += 1
+            self.slots[slot] = entry
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return self.values[np.where(self.keys[at] == keys, at, -1)]
+        slots = self._first_slots(keys)
+        entries = self.slots[slots]
+        probing = np.flatnonzero((entries >= 0) & (self.keys[entries] != keys))
+        while len(probing):
+            slots[probing] += 1
+            entries[probing] = met = self.slots[slots[probing]]
+            probing = probing[(met >= 0) & (self.keys[met] != keys[probing])]
+        return self.values[entries]
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        # Fibonacci hashing: the top bits of the product with 2**64 divided by the golden ratio.
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
 
 
 class Merges:
@@ -37,7 +55,7 @@ class Merges:
         self.byte_ids = [ids[bytes([byte])] for byte in range(256)]
         self.results = [ids[left + right] for left, right in rules]
         self.ranks = {ids[left] * self.stride + ids[right]: rank for rank, (left, right) in enumerate(rules)}
-        self.rank_table = _Table(self.ranks, _NEVER)
+        self.rank_table, self.result_array = _Table(self.ranks, _NEVER), np.array(self.results, np.int64)
 
         # For each token, the rank of the rule that makes it (-1 for a byte) and that rule's two parts.
         self.made_at, self.left, self.right = np.full((3, self.stride), -1)
@@ -55,25 +73,24 @@ class Merges:
                 sound.add(token)
         self.trie, self.trie_tokens = _trie({spelling: token for spelling, token in ids.items() if token in sound})
 
-    def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all the words in order, and how many each word has."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The list of tokens of each word."""
         tokens, owners = self.longest_matches(words)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         failed = np.zeros(len(words), bool)
         failed[owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
 
-        redone = [self.merge(words[word]) for word in np.flatnonzero(failed).tolist()]
-        counts = np.bincount(owners, minlength=len(words))
-        counts[failed] = list(map(len, redone))
-        encoded, in_failed = np.empty(counts.sum(), np.int32), np.repeat(failed, counts)
-        encoded[~in_failed] = tokens[~failed[owners]]
-        encoded[in_failed] = list(chain.from_iterable(redone))
-        return encoded, counts
+        is_short = pc.binary_length(words).to_numpy() <= _SHORT_WORD
+        short, long = np.flatnonzero(failed & is_short), np.flatnonzero(failed & ~is_short)
+        guessed = lists_of(tokens.astype(np.int32), np.bincount(owners, minlength=len(words)))
+        one_by_one = pa.array(list(map(self.merge, words.take(long).to_pylist())), guessed.type)
+        chosen = np.arange(len(words))
+        chosen[np.append(short, long)] = len(words) + np.arange(failed.sum())
+        return pa.concat_arrays([guessed, self.merge_together(words.take(short)), one_by_one]).take(chosen)
 
-    def longest_matches(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def longest_matches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The guess: each word cut greedily into the longest tokens. Returns the tokens and their words' numbers."""
-        data = np.frombuffer(b"".join(words), np.uint8)
-        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        data, offsets = _bytes_of(words)
         token_at = np.full(len(data), -1)
         starts, ends = offsets[:-1], offsets[1:]
         while len(starts):
@@ -109,8 +126,27 @@ class Merges:
             right = np.where(left_is_later, right, self.left[right])
         return fine
 
+    def merge_together(self, words: pa.Array) -> pa.Array:
+        """The exact way: in each round, every unfinished word applies its earliest rule at the leftmost place."""
+        data, offsets = _bytes_of(words)
+        tokens, places, lengths = np.array(self.byte_ids)[data], np.arange(len(data)), np.diff(offsets)
+        token_at, ranks, stale = tokens.copy(), np.empty(len(data), np.int64), np.ones(len(data), bool)
+        while len(lengths):
+            ends, changed = np.cumsum(lengths), np.flatnonzero(stale)
+            pairs = tokens[changed] * self.stride + tokens.take(changed + 1, mode="clip")
+            ranks[changed] = self.rank_table.get(pairs)
+            ranks[ends - 1] = _NEVER
+            earliest, at = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), ends - lengths), 1 << 32)
+            going = earliest < _NEVER
+            at, stays, stale = at[going], np.repeat(going, lengths), np.zeros(len(tokens), bool)
+            tokens[at] = token_at[places[at]] = self.result_array[earliest[going]]
+            token_at[places[at + 1]], stays[at + 1], stale[at], stale[at - 1] = -1, False, True, True
+            tokens, places, ranks, stale = (values[stays] for values in (tokens, places, ranks, stale))
+            lengths = lengths[going] - 1
+        return lists_of(token_at[token_at >= 0].astype(np.int32), np.diff(offsets_of(token_at >= 0)[offsets]))
+
     def merge(self, word: bytes) -> list[int]:
-        """The exact way: apply the earliest rule at its leftmost place until none applies, in O(n log n)."""
+        """The exact way for one word of any length, in O(n log n)."""
         rank_of, stride, size = self.ranks.get, self.stride, len(word)
         tokens = [self.byte_ids[byte] for byte in word]
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
@@ -132,28 +168,10 @@ class Merges:
         return [token for token in tokens if token is not None]
 
 
-class WordCache(dict):
-    """Numbers the different words that a task meets and keeps their tokens, so that each is encoded once."""
-
-    def __init__(self, merges: Merges):
-        super().__init__()
-        self.merges = merges
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
-        self.unencoded, self.tokens, self.counts = [], np.empty(0, np.int32), np.empty(0, np.int64)
-
-    def __missing__(self, word: str) -> int:
-        self.unencoded.append(word.encode())
-        return self.setdefault(word, len(self))
-
-    def tokens_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of the numbered words in order, and how many each has."""
-        tokens, counts = self.merges.encode(self.unencoded)
-        self.unencoded, self.tokens, self.counts = [], np.append(self.tokens, tokens), np.append(self.counts, counts)
-        counts = self.counts[numbers]
-        return self.tokens[ranges(offsets_of(self.counts)[numbers], counts)], counts
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the words, and where each word starts and the last one ends."""
+    data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+    return data, offsets_of(pc.binary_length(words).to_numpy())
 
 
 def _trie(ids: dict[bytes, int]) -> tuple[_Table, np.ndarray]:

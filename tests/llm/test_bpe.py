@@ -7,6 +7,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,7 @@ def test_the_sample_corpus_is_encoded_as_by_the_library(spark, medium_dir, libra
 def test_odd_texts_are_encoded_as_by_the_library_and_come_back(spark, vocabulary, library):
     chance = random.Random(1)
     bits = ["<|endoftext|>", "<|endof", " ", "  ", "\n", "'s", "'LL", "a", "aa", "the", "0", "00", "!", "=", "é", "漢"]
+    bits += ["'", "'ll", "'r", "e", "\t", "\u00a0"]
     points = [point for point in range(0x33500) if not 0xD800 <= point < 0xE000]
     texts = [*ODD_TEXTS, "a" * 5001, "".join(chance.choices("abcdefgh", k=20_000)), "<|endoftext|>" * 2]
     texts += ["".join(chance.choices(bits, k=40)) for _ in range(300)]
@@ -64,17 +66,22 @@ def test_broken_ids_decode_as_by_the_library(spark, vocabulary, library):
 def test_exactly_the_wrong_guesses_are_merged_again(vocabulary, monkeypatch):
     chance, merges, redone = random.Random(3), vocabulary.merges, []
     words = [bytes(chance.choices(b"aaeinst0=", k=chance.randint(1, 9))) for _ in range(5000)]
-    guessed, owners = merges.longest_matches(words)
+    guessed, owners = merges.longest_matches(pa.array(words))
     wrong = [word for at, word in enumerate(words) if guessed[owners == at].tolist() != merges.merge(word)]
-    monkeypatch.setattr(merges, "merge", lambda word: redone.append(word) or Merges.merge(merges, word))
-    merges.encode(words)
+
+    def noting_words(failed: pa.Array) -> pa.Array:
+        redone.extend(failed.to_pylist())
+        return Merges.merge_together(merges, failed)
+
+    monkeypatch.setattr(merges, "merge_together", noting_words)
+    assert merges.encode(pa.array(words)).to_pylist() == list(map(merges.merge, words))
     assert redone == wrong and 0 < len(wrong) < len(words)
 
 
 def test_a_token_that_merging_never_makes_is_not_guessed():
     ids = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"abc": 258}
-    tokens, _ = Merges(ids, [(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")]).encode([b"abc"])
-    assert tokens.tolist() == [ord("a"), 256]
+    merges = Merges(ids, [(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")])
+    assert merges.encode(pa.array([b"abc"])).to_pylist() == [[ord("a"), 256]]
 
 
 def test_other_kinds_of_tokenizer_are_refused():
