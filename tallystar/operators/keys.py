@@ -71,8 +71,10 @@ def number_rows(
     overfull = ", ".join(str(bucket) for bucket, held in enumerate(sizes) if held > limit)
 
     regular = bucketed.where(f"_bucket NOT IN ({overfull})") if overfull else bucketed
-    spread = regular.repartition(min(buckets, shuffle_partitions(rows.sparkSession)), "_bucket")
-    numbered = spread.select((start + F.row_number().over(in_bucket)).alias(key), *columns)
+    if len(groups.rows) > 1:
+        # Each group will be a file, which costs time however few its rows are, so tasks are not merged by size.
+        regular = regular.repartition(min(buckets, shuffle_partitions(rows.sparkSession)), "_bucket")
+    numbered = regular.select((start + F.row_number().over(in_bucket)).alias(key), *columns)
     if overfull:
         collapsed = (
             bucketed.where(f"_bucket IN ({overfull})")

@@ -23,7 +23,7 @@ _SPARK_TYPES = {
 }
 
 
-def _connect(data_dir: str):
+def connect(data_dir: str):
     connection = duckdb.connect()
     for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir) / table}.parquet'")
@@ -32,11 +32,11 @@ def _connect(data_dir: str):
 
 def ask(data_dir: str, query: str) -> list[tuple]:
     """The rows of a query over a dataset's tables and the terms that the definitions share."""
-    return _connect(data_dir).sql(with_shared_terms(query)).fetchall()
+    return connect(data_dir).sql(with_shared_terms(query)).fetchall()
 
 
 def defined_rows(data_dir: str, name: str) -> list[tuple]:
-    return _connect(data_dir).sql(sql_definition(name)).fetchall()
+    return connect(data_dir).sql(sql_definition(name)).fetchall()
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -61,7 +61,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the named SQL definition."""
-    described = _connect(data_dir).sql(f"DESCRIBE {sql_definition(name)}").fetchall()
+    described = connect(data_dir).sql(f"DESCRIBE {sql_definition(name)}").fetchall()
     assert result.dtypes == [(column[0], _SPARK_TYPES[column[1]]) for column in described]
     assert_same_rows(result.collect(), defined_rows(data_dir, name))
 

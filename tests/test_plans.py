@@ -6,6 +6,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallystar import CHARGEBACKS
 from tallystar.jobs import all_jobs
@@ -21,6 +22,12 @@ from tallystar.sources.dataset import Dataset
 
 JOBS = all_jobs()
 READ_ONLY = [name for name, job in JOBS.items() if not {"out", "database"} & set(inspect.signature(job).parameters)]
+#: One job for each way of writing tables.
+WRITING = """
+    warehouse_withdraw_files warehouse_load_strict star_build_from_staging fact_payments_lookup dim_customer
+    dim_date_extend landing_inventory payments_upsert staging_deduplicate chargeback_history summary_refresh
+    stream_chargeback_match stream_customer_alerts
+""".split()
 
 #: Plans as for tables too large to broadcast, and fixed in advance so that they can be read.
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -50,6 +57,36 @@ def test_a_report_stays_parallel_and_in_compiled_code(spark, small_dir, explain,
     assert longest_method(code) <= 8000
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every frame that is written during the test."""
+    frames, start_writing = [], DataFrameWriter.__init__
+
+    def noting_rows(writer, rows) -> None:
+        frames.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_rows)
+    return frames
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_what_a_job_writes_stays_parallel_and_in_the_jvm(spark, small_dir, explain, written, name):
+    with settings(spark, LARGE):
+        result = JOBS[name](spark, small_dir)
+        plans = "".join(map(explain, [result, *written]))
+    assert written and not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plans)
+    assert not re.search(r"Exchange rangepartitioning|Sort .*\n.*Exchange SinglePartition, ENSURE", plans)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("payments_after_fraud", 1), ("unusual_payment_scores", 2)])
+def test_payments_are_scanned_no_more_often_than_needed(spark, small_dir, explain, written, name, scans):
+    with settings(spark, LARGE):
+        result = JOBS[name](spark, small_dir)
+        plans = "".join(explain(rows, "formatted") for rows in [result, *written])
+    assert plans.count("stg_payments.parquet") == scans
+
+
 @pytest.mark.parametrize("name", ["star_summary", "unusual_payment_scores", "ticket_size_by_method"])
 def test_broadcast_joins_do_not_make_a_method_too_long_to_compile(spark, small_dir, explain, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -7,7 +7,7 @@ import pytest
 from tallystar import CHARGEBACKS, PAYMENTS, STANDARD_CODES, Store
 from tallystar.model import CODE_DIMENSIONS, CURRENCIES, FEEDS, GATEWAYS, METHODS
 from tallystar.operators.dimensions import new_days
-from tallystar.plans.loading import replays, serving, tables
+from tallystar.plans.loading import database, replays, serving, tables
 from tallystar.sources.dataset import Dataset
 from tests.comparing import ask, assert_as_defined, assert_one_to_one, assert_same_rows, assert_serial, defined_rows
 
@@ -98,6 +98,13 @@ def test_a_star_in_a_database_is_the_star_that_was_built(spark, awkward_dir):
     assert_as_defined(serving.star_in_database(spark, awkward_dir), awkward_dir, "star_build_from_staging")
 
 
+def test_every_row_of_an_older_database_becomes_a_fact_or_a_reject(spark, medium_dir):
+    taken = database.database_take_over(spark, medium_dir)
+    assert_as_defined(taken.drop("fact_id"), medium_dir, "taken_over_rows")
+    for feed in FEEDS:
+        assert_serial(row.fact_id for row in taken.where(f"feed = '{feed.name}' AND NOT rejected").collect())
+
+
 def test_staging_with_inferred_types_loses_no_line(spark, small_dir, tmp_path):
     report = replays.ingest_inferred_schema(spark, small_dir, tmp_path).collect()
     steady = {(row[0], row[2], row[4]) for row in defined_rows(small_dir, "infer_file_types") if not row[5]}
