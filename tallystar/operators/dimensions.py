@@ -27,7 +27,7 @@ def listed_members(spark: SparkSession, dimension: CodeDimension, codes: ListedC
     return small_frame(spark, members, dimension.schema)
 
 
-class Survey(NamedTuple):
+class Census(NamedTuple):
     """What one pass over a batch of staged rows found."""
 
     #: For each dimension, keyed rows for the members that it lacks.
@@ -52,9 +52,9 @@ def observed_members(staged: Mapping[Feed, DataFrame], dimensions: Collection[Di
     return union_all(mentions).dropna().groupBy("dimension", "member").agg(F.expr("count(*) AS mentions"))
 
 
-def survey(
+def census(
     staged: Mapping[Feed, DataFrame], stored: Mapping[Dimension, DataFrame], after: Mapping[Dimension, int]
-) -> Survey:
+) -> Census:
     """Find the members that each ``stored`` dimension lacks, and give them keys from ``after + 1``."""
     known = union_all(_as_members(rows, dimension) for dimension, rows in stored.items())
     missing = materialize(observed_members(staged, stored).join(known, known.columns, "left_anti"), "members")
@@ -66,12 +66,12 @@ def survey(
         rows, count = number_rows(texts, dimension.key, after[dimension], count=counts.get(dimension.table, 0))
         members[dimension] = Numbered(_as_rows(rows, dimension), count)
     months = {feed: {month: rows for name, month, _, rows in counted if name == feed.name} for feed in staged}
-    return Survey(members, months)
+    return Census(members, months)
 
 
 def new_days(staged: Mapping[Feed, DataFrame], stored: DataFrame, after: int) -> Numbered:
-    """The members that a :func:`survey` finds for the date dimension alone."""
-    return survey(staged, {DATES: stored}, {DATES: after}).members[DATES]
+    """The members that a :func:`census` finds for the date dimension alone."""
+    return census(staged, {DATES: stored}, {DATES: after}).members[DATES]
 
 
 def _members_of_row(feed: Feed, dimension: Dimension) -> list[Column]:

@@ -18,7 +18,7 @@ from tallystar.functions.dates import DEFAULT_DATE
 from tallystar.model import DATES, DIMENSIONS, FEEDS, STAR_KEYS, CodeDimension, Dimension, Feed, foreign_keys
 from tallystar.operators import facts
 from tallystar.operators.constraints import orphans, repeated_keys
-from tallystar.operators.dimensions import listed_members, survey
+from tallystar.operators.dimensions import census, listed_members
 from tallystar.operators.keys import Groups, Numbered, number_rows
 from tallystar.operators.validation import loadable, rejects
 from tallystar.plans.loading.staging import start_backlog
@@ -172,7 +172,7 @@ class _Batch:
         known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
         after = {dim: _last_key(star, dim.table) for dim in dimensions}
         after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
-        members, self._months = survey(self._staged, known, after)
+        members, self._months = census(self._staged, known, after)
         for dim, (rows, count) in members.items():
             self._reserve_keys(dim.table, after[dim] + count)
             if dim in listed:
