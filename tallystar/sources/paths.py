@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         child = copy.copy(self)
         child._text = f"{self._text}/{name}"
+        vars(child).pop("_path", None)
         return child
 
-    @property
+    @cached_property
     def _path(self):
         return self._hadoop_path(self._text)
 
