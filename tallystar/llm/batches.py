@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-#: The bytes of text, or elements of lists, that are worked on at once. A longer value is a piece by itself.
+#: The bytes of text, or elements of lists, that are worked on at once. Only a long value makes it more.
 PIECE_SIZE = 2 << 20
 #: What a row counts for besides its value, so that a piece of empty values is bounded too.
 _ROW_SIZE = 64
+#: The bytes that Spark hands to Python at once, unless the session says otherwise. Both sides hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * PIECE_SIZE
 
 
 def whole_text(name: str) -> Column:
@@ -24,10 +27,12 @@ def whole_text(name: str) -> Column:
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into consecutive runs of about ``size``. No value is cut."""
+    """Cut texts or lists into consecutive runs of about equal size, up to ``size``. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + _ROW_SIZE)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
+    total = ends.max(initial=0)
+    count = max(ceil(total / size), 1)
+    cuts = [0, *np.searchsorted(ends, np.arange(1, count) * total / count).tolist(), len(values)]
     return (slice(start, stop) for start, stop in pairwise(cuts) if start < stop)
 
 
@@ -38,6 +43,8 @@ def with_computed(
 
     Columns that already have those names are replaced. All others stay, and never leave the JVM.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
@@ -48,6 +55,7 @@ def with_computed(
                 columns = zip(compute(batch[piece]), struct, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=list(struct))
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator, the function is not copied into the filters that later steps put on its results.
     renamed = {f"{name}_{uuid.uuid4().hex}": name for name in schema.names}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import whole_text, with_computed
@@ -57,24 +58,22 @@ def redact_secrets(documents: DataFrame, text: str = "text", mask: str = "[SECRE
 
     Texts without a secret, null among them, are unchanged. The spans refer to the text as it was.
     """
-    found = find_secrets(documents, text)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, _masked(text, mask)).otherwise(F.col(text)))
 
+    def redacted(texts: pa.Array) -> tuple[list, list]:
+        (found,) = _scan(texts)
+        return found, [_masked(texts[row].as_py(), spans, mask) if spans else None for row, spans in enumerate(found)]
 
-def _masked(text: str, mask: str) -> Column:
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array([_mask(*row, mask) for row in zip(texts.to_pylist(), secrets.to_pylist())], pa.string())
+    masked = f"masked_{uuid.uuid4().hex}"
+    scanned = with_computed(documents, whole_text(text), f"secrets {_SPANS}, {masked} string", redacted)
+    return scanned.withColumn(text, F.coalesce(masked, text)).drop(masked)
 
-    return masked(F.when(F.size("secrets") > 0, whole_text(text)).otherwise(""), "secrets")
 
-
-def _mask(text: str, secrets: list[dict], mask: str) -> str:
+def _masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
     clear, done = [], 0
-    for secret in secrets:
-        if secret["start"] >= done:
-            clear.append(text[done : secret["start"]])
-        done = max(done, secret["end"])
+    for _, start, end in spans:
+        if start >= done:
+            clear.append(text[done:start])
+        done = max(done, end)
     return mask.join([*clear, text[done:]])
 
 
