@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,6 @@ from tallystar.sources.scratch import materialize
 
 #: The labels of a path. With the tree's number in front, a path fills one 64-bit sort key.
 MAX_DEPTH = 7
-#: How many standard deviations the signatures of a pair may fall short of the threshold before it is dismissed.
-_TOLERANCE = 5.0
 
 
 @dataclass(frozen=True)
@@ -83,12 +80,14 @@ class Forest:
         return adjacent.where("a <> b").groupBy("a").agg(F.expr("min((difference, b)).b AS b"))
 
     def open_pairs(
-        self, regions: DataFrame, signatures: DataFrame, components: DataFrame, threshold: float, best: int | None
+        self, regions: DataFrame, sketches: DataFrame, components: DataFrame, threshold: float, best: int | None
     ) -> DataFrame:
-        """Pairs ``a``-``b`` that share a region but no component, and whose signatures allow the ``threshold``.
+        """Pairs ``a``-``b`` that share a region but no component, and that can reach the ``threshold``.
 
-        With ``best``, the work is linear: each ``a`` looks only within its own tile of a region, and gets that many
-        of its most promising partners. Without, all open pairs are returned. The members of a region's largest
+        ``sketches`` has each node's ``size`` and :func:`parities`, which rule out most pairs and never a true link.
+
+        With ``best``, the work is linear: each ``a`` picks one partner from its own tile of each region, and keeps
+        that many of the nearest. Without, all open pairs are returned. The members of a region's largest
         component are never compared with each other, so a mass of near copies costs little once it is connected.
         """
         placed = lookup(regions.select("node", "region"), components, ["node"])
@@ -104,16 +103,14 @@ class Forest:
             )
             .where("tile_rows > 0")
         )
-        members = lookup(placed, mixed, ["region"], "inner", like=regions).join(signatures, "node")
+        members = lookup(placed, mixed, ["region"], "inner", like=regions).join(sketches, "node")
         seated = _in_tiles(members, whole_grid=best is None).groupBy("region", "tile_row", "tile_column")
-        tiles = seated.agg(F.expr("collect_list((node, component, size, signature, asks, answers)) AS members"))
-        labels = self.trees * MAX_DEPTH
-        least = labels * threshold - _TOLERANCE * sqrt(labels * threshold * (1 - threshold))
-        compare = partial(_compare_tiles, threshold=threshold, least_agreement=least, best=best)
-        pairs = tiles.select("members").mapInArrow(compare, "a long, b long, agreement long")
+        tiles = seated.agg(F.expr("collect_list((node, component, size, parities, asks, answers)) AS members"))
+        compare = partial(_compare_tiles, threshold=threshold, nearest_only=best is not None)
+        pairs = tiles.select("members").mapInArrow(compare, "a long, b long, distance double")
         if best is None:
             return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        by_promise = Window.partitionBy("a").orderBy(F.desc("agreement"), "b")
+        by_promise = Window.partitionBy("a").orderBy("distance", "b")
         ranked = pairs.distinct().withColumn("place", F.row_number().over(by_promise))
         return ranked.where(f"place <= {best}").select("a", "b")
 
@@ -125,6 +122,15 @@ def sign(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
     return np.minimum.reduce(smallest).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each of at least four bins per shingle, one bit: whether an odd number of the shingles falls in it.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    bins = max(4 << len(shingles).bit_length(), 64)
+    return np.packbits(np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins) & 1).tobytes()
+
+
 def _prefix(depth: str) -> str:
     return f"xxhash64(shiftright(path, 8 * ({MAX_DEPTH} - {depth})), {depth})"
 
@@ -149,24 +155,26 @@ def _in_tiles(members: DataFrame, whole_grid: bool) -> DataFrame:
     return seated.selectExpr("*", "tile_row <=> own_row AS asks", "tile_column = own_column AS answers")
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: float, least_agreement: float, best: int | None
-) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float, nearest_only: bool) -> Iterator[pa.RecordBatch]:
+    # The largest share of two linked sets' shingles that only one of them has, with room for rounding.
+    furthest = (1 - threshold) / (1 + threshold) + 1e-9
     for batch in batches:
-        members = batch["members"].flatten()
-        node, component, size = (members.field(name).to_numpy() for name in ("node", "component", "size"))
-        asks, answers = (members.field(name).to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
-        labels = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint8).reshape(len(node), -1)
-        ends = np.cumsum(batch["members"].value_lengths().to_numpy())
-        for tile in np.split(np.arange(len(node)), ends[:-1]):
-            a, b = tile[asks[tile], None], tile[None, answers[tile]]
-            sizes_allow = np.minimum(size[a], size[b]) + 1 > threshold * np.maximum(size[a], size[b])
-            rows, columns = np.nonzero(sizes_allow & (component[a] != component[b]))
-            a, b = a[rows, 0], b[0, columns]
-            agreement = (labels[a] == labels[b]).sum(axis=1)
-            kept = np.flatnonzero(agreement >= least_agreement)
-            if best is not None:
-                kept = kept[np.lexsort((node[b[kept]], -agreement[kept], a[kept]))]
-                kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
-            if len(kept):
-                yield pa.record_batch({"a": node[a[kept]], "b": node[b[kept]], "agreement": agreement[kept]})
+        fields = batch["members"].flatten().flatten()
+        node, component, size, bits, asks, answers = (field.to_numpy(zero_copy_only=False) for field in fields)
+        for tile in np.split(np.arange(len(node)), np.cumsum(batch["members"].value_lengths().to_numpy())[:-1]):
+            folded, found = _to_one_width(bits[tile]), []
+            for asker in tile[asks[tile]]:
+                differing = np.bitwise_count(folded ^ folded[asker - tile[0]]).sum(axis=1)
+                distance = differing / (size[tile] + size[asker])
+                near = np.flatnonzero((distance <= furthest) & answers[tile] & (component[tile] != component[asker]))
+                if nearest_only:
+                    near = near[np.lexsort((node[tile[near]], distance[near]))[:1]]
+                found.append((np.full(len(near), node[asker]), node[tile[near]], distance[near]))
+            if any(len(askers) for askers, _, _ in found):
+                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["a", "b", "distance"])
+
+
+def _to_one_width(bits: np.ndarray) -> np.ndarray:
+    """Parities as the rows of a matrix. Longer ones are folded onto the bins of the shortest."""
+    width = min(map(len, bits)) // 8
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, width)) for own in bits])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import lists_of, offsets_of, ranges, whole_text, with_computed
 from tallystar.llm.components import smallest_reachable
-from tallystar.llm.forest import Forest, sign
+from tallystar.llm.forest import Forest, parities, sign
 from tallystar.llm.tables import narrow
 from tallystar.llm.words import Words, extend_hashes
 from tallystar.operators.joins import lookup
@@ -50,7 +50,7 @@ def group_near_duplicates(
     different = sketched.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size", "signature")
     nodes = materialize(different.agg(F.min("doc_id").alias("node")), "nodes")
 
-    components = _connect(texts, nodes.drop("fingerprint"), width, threshold, forest)
+    components = _connect(texts, nodes, width, threshold, forest)
     named = nodes.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component")
     grouped = lookup(sketched.drop("signature"), named, ["fingerprint"]).selectExpr(
         "doc_id", "size AS n_shingles", "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id"
@@ -100,23 +100,25 @@ def _sketches(texts: pa.Array, width: int, multipliers: np.ndarray) -> tuple[lis
     return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), signatures
 
 
-def _full_sets(texts: pa.Array, width: int) -> list[pa.Array]:
+def _full_sets(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, list]:
     sets = shingle_sets(texts, width)
-    return [lists_of(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets))))]
+    sizes = np.array(list(map(len, sets)))
+    return lists_of(np.concatenate(sets).view(np.int64), sizes), sizes, list(map(parities, sets))
 
 
 def _connect(texts: DataFrame, signatures: DataFrame, width: int, threshold: float, forest: Forest) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     regions = forest.regions(signatures)
-    compared = materialize(signatures.join(regions.select("node").distinct(), "node", "left_semi"), "compared")
-    their_texts = narrow(texts, compared.selectExpr("node AS doc_id")).distinct()
-    sets = with_computed(their_texts, F.col("text"), "shingles array<long>", partial(_full_sets, width=width))
-    sets = materialize(sets.drop("text"), "shingle-sets")
+    their_texts = narrow(texts, materialize(regions.selectExpr("node AS doc_id").distinct(), "compared")).distinct()
+    fields = "shingles array<long>, size long, parities binary"
+    described = with_computed(their_texts, F.col("text"), fields, partial(_full_sets, width=width))
+    described = materialize(described.drop("text").withColumnRenamed("doc_id", "node"), "shingle-sets")
+    sets, sketches = described.select("node", "shingles"), described.drop("shingles")
 
     links = _confirmed(materialize(forest.neighbours(regions), "neighbours"), sets, threshold)
     components = smallest_reachable(links)
     for best in _SWEEPS:
-        pairs = materialize(forest.open_pairs(regions, compared, components, threshold, best), "open-pairs")
+        pairs = materialize(forest.open_pairs(regions, sketches, components, threshold, best), "open-pairs")
         if not pairs.isEmpty():
             components = smallest_reachable(components.toDF("a", "b").union(_confirmed(pairs, sets, threshold)))
     return components

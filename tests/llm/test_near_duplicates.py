@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallystar.llm.components import smallest_reachable
-from tallystar.llm.forest import MAX_DEPTH, Forest, sign
+from tallystar.llm.forest import MAX_DEPTH, Forest, parities, sign
 from tallystar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, shingle_sets
 from tallystar.llm.queries import near_duplicate_groups
 from tallystar.llm.tables import narrow, read_table
@@ -84,3 +84,9 @@ def test_links_that_need_many_tasks_give_the_same_components(spark):
 @pytest.mark.parametrize("limit", [0, 10])
 def test_narrowing_gives_the_same_rows_with_and_without_a_broadcast(spark, limit):
     assert sorted(narrow(spark.range(4), spark.range(2), "left_anti", limit).collect()) == [(2,), (3,)]
+
+
+def test_parities_never_overstate_how_much_two_sets_differ():
+    shingles = np.random.default_rng(1).integers(2**64, size=3000, dtype=np.uint64)
+    first, second = (np.frombuffer(parities(part), np.uint8) for part in (shingles[:2700], shingles[300:]))
+    assert 550 < np.bitwise_count(first ^ second).sum() <= 600
