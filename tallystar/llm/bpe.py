@@ -17,7 +17,9 @@ from tallystar.llm.merges import Merges
 from tallystar.llm.pretokens import character_kinds, split_words
 
 #: A task forgets the words that it has encoded when their bytes exceed this.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 4 << 20
+#: Encoding holds some fifty bytes for each byte of text that it works on.
+_PIECE_SIZE = 1 << 20
 
 
 class Vocabulary:
@@ -52,7 +54,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has no tokens. Each row is encoded by itself, without a shuffle. Other columns stay as
     they are, except that one named ``token_ids`` is replaced.
     """
-    return with_computed(documents, whole_text(text), "token_ids array<int>", _Encoder(vocabulary, character_kinds()))
+    encoder = _Encoder(vocabulary, character_kinds())
+    return with_computed(documents, whole_text(text), "token_ids array<int>", encoder, _PIECE_SIZE)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -64,6 +67,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
     return with_computed(encoded, F.col(token_ids), "decoded string", partial(_decode, spellings=vocabulary.spellings))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    encoder, spellings = _Encoder(vocabulary, character_kinds()), vocabulary.spellings
+
+    def both_ways(texts: pa.Array) -> list:
+        (token_ids,) = encoder(texts)
+        return [token_ids, *_decode(token_ids, spellings)]
+
+    return with_computed(documents, whole_text(text), "token_ids array<int>, decoded string", both_ways, _PIECE_SIZE)
+
+
 class _Encoder:
     """Encodes one task's texts piece by piece, and each different word once."""
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tallystar.llm.batches import lists_of, offsets_of
 
 _NEVER = np.iinfo(np.int32).max
-#: Words up to this many bytes are merged side by side, a rule at a time. Longer ones would need too many rounds.
+#: Words up to this many bytes are merged side by side, a rule at a time. Longer ones would need too many steps.
 _SHORT_WORD = 128
 
 
@@ -127,7 +127,7 @@ class Merges:
         return fine
 
     def merge_together(self, words: pa.Array) -> pa.Array:
-        """The exact way: in each round, every unfinished word applies its earliest rule at the leftmost place."""
+        """The exact way: in each step, every unfinished word applies its earliest rule at the leftmost place."""
         data, offsets = _bytes_of(words)
         tokens, places, lengths = np.array(self.byte_ids)[data], np.arange(len(data)), np.diff(offsets)
         token_at, ranks, stale = tokens.copy(), np.empty(len(data), np.int64), np.ones(len(data), bool)
