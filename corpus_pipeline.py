@@ -46,10 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, their number, and whether decoding them gives the text back (``round_trip``)."""
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     n_tokens, round_trip = F.size("token_ids").cast("long"), F.col("decoded") == whole_text("text")
-    return decoded.select(
+    return bpe.round_trip(docs, standard_vocabulary()).select(
         "doc_id", "lang", "source", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip")
     )
 
