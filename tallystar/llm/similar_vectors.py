@@ -41,6 +41,7 @@ _WIDER = 1.5
 _ROUNDING = 1e-4
 _QUERIES_AT_ONCE = 64
 _WIDENINGS = 4
+_SHARD = "shiftleft(part, 32) + cluster AS shard"
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,8 @@ def _audited_search(
         visitors = (
             routed.selectExpr("id", "vector", "clusters", "posexplode(clusters) AS (place, cluster)")
             .join(F.broadcast(splits), "cluster")
-            .selectExpr("id", "vector", "slice(clusters, 1, place) AS earlier", "explode(shards) AS shard")
+            .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+            .selectExpr("id", "vector", "slice(clusters, 1, place) AS earlier", _SHARD)
         )
         search = partial(_search_shard, dimension=dimension, threshold=threshold, beam=graph.beam)
         found = visit_shards(members, visitors, search, "id long, links long, root long", 4 * graph.shard_rows)
@@ -164,15 +166,13 @@ def _with_clusters(nodes: DataFrame, centres: np.ndarray, threshold: float, grap
 
 
 def _build(routed: DataFrame, dimension: int, graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The members of each ``shard`` with their ``edges`` from all shards; and the ``shards`` of each ``cluster``."""
+    """The members of each ``shard`` with their ``edges`` from all shards; and the ``parts`` of each ``cluster``."""
     homes = routed.withColumn("clusters", F.slice("clusters", 1, _OVERLAP))
     joined = homes.withColumn("cluster", F.explode("clusters"))
-    parts = f"sequence(0, (count(*) - 1) DIV {2 * graph.shard_rows})"
-    numbers = f"transform({parts}, part -> part * {graph.max_clusters} + cluster)"
-    splits = materialize(joined.groupBy("cluster").agg(F.expr(numbers).alias("shards")), "clusters")
-    members = joined.join(F.broadcast(splits), "cluster").selectExpr(
-        "id", "vector", "copies", "clusters", "shards[int(pmod(xxhash64(id, cluster), size(shards)))] AS shard"
-    )
+    parts = F.expr(f"ceil(count(*) / {2 * graph.shard_rows}) AS parts")
+    splits = materialize(joined.groupBy("cluster").agg(parts), "clusters")
+    dealt = joined.join(F.broadcast(splits), "cluster").withColumn("part", F.expr("pmod(xxhash64(id, cluster), parts)"))
+    members = dealt.selectExpr("id", "vector", "copies", "clusters", _SHARD)
 
     def pruned(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
