@@ -18,10 +18,29 @@ _KEY_LAYOUTS = {
     "ec_key": re.compile(r"S\(IO(0\(.*\))?(1\(.*\))?\)"),
     "pkcs8_key": re.compile(r"S\(IS\(D.*\)O(0\(.*\))?(1(\(.*\))?)?\)"),
     "encrypted_key": re.compile(r"S\(S\(DS\(.*\)\)O\)"),
+    "pkcs12_store": re.compile(r"S\(IS\(D0\(O\)\)(S\(S\(.*\)OI?\))?\)"),
 }
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The tag of an OpenPGP secret-key packet, and the versions that such a packet can have (RFC 9580).
+_PGP_SECRET_KEY, _PGP_VERSIONS = 5, range(3, 7)
+
+# The bytes of a block under the ciphers that a ``DEK-Info`` header names (RFC 1423), by their first word.
+_BLOCK_BYTES = {"AES": 16, "ARIA": 16, "CAMELLIA": 16, "SEED": 16, "DES": 8, "IDEA": 8}
+
+# The bytes of the private number of a JSON web key on each curve (RFC 7518, RFC 8037, RFC 8812).
+_CURVE_BYTES = {
+    "P-256": 32,
+    "P-384": 48,
+    "P-521": 66,
+    "secp256k1": 32,
+    "Ed25519": 32,
+    "Ed448": 57,
+    "X25519": 32,
+    "X448": 56,
+}
+
 # The bytes that a signature may have under each algorithm of a JSON web signature (RFC 7518, RFC 8037).
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -57,6 +76,8 @@ def private_key_kind(data: bytes) -> str | None:
     """Which private key the bytes are, exactly and to their end. Public keys and certificates are none."""
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_key(data) else None
+    if _is_pgp_key(data):
+        return "pgp_key"
     layout = _der_layout(memoryview(data)) if data.startswith(b"\x30") else None
     return next((kind for kind, fields in _KEY_LAYOUTS.items() if layout and fields.fullmatch(layout)), None)
 
@@ -64,12 +85,33 @@ def private_key_kind(data: bytes) -> str | None:
 def is_signed_token(token: str) -> bool:
     """Whether three dotted parts are a JSON header, a payload, and a signature as long as the header demands."""
     header, payload, signature = map(from_base64, token.split("."))
+    return bool(payload) and len(signature) in _SIGNATURE_BYTES.get(_text_fields(header).get("alg"), ())
+
+
+def is_private_web_key(text: str) -> bool:
+    """Whether a JSON object is a web key with a private part, of the length that its type and curve demand."""
+    fields = _text_fields(text)
+    private, modulus, shared = (len(from_base64(fields.get(name, ""))) for name in "dnk")
+    if fields.get("kty") == "RSA":
+        return 32 <= modulus // 2 < private <= modulus
+    if fields.get("kty") in ("EC", "OKP"):
+        return private == _CURVE_BYTES.get(fields.get("crv"))
+    return fields.get("kty") == "oct" and shared >= 16
+
+
+def is_enciphered_key(cipher: str, vector: bytes, data: bytes) -> bool:
+    """Whether an initial vector is one block of the named cipher, and the data enough whole blocks for a key."""
+    block = _BLOCK_BYTES.get(cipher.partition("-")[0])
+    return len(vector) == block and len(data) >= 48 and len(data) % block == 0
+
+
+def _text_fields(document: str | bytes) -> dict[str, str]:
+    """The members of a JSON object that are texts; none if the document is anything else."""
     try:
-        fields = json.loads(header)
+        fields = json.loads(document)
     except (ValueError, RecursionError):
-        return False
-    algorithm = str(fields.get("alg")) if isinstance(fields, dict) else None
-    return bool(payload) and len(signature) in _SIGNATURE_BYTES.get(algorithm, ())
+        return {}
+    return {name: text for name, text in fields.items() if isinstance(text, str)} if isinstance(fields, dict) else {}
 
 
 def _der_layout(data: memoryview, nesting: int = 0) -> str | None:
@@ -105,3 +147,30 @@ def _is_openssh_key(data: bytes) -> bool:
 
     at = after_strings(len(_OPENSSH_MAGIC), 3)
     return int.from_bytes(data[at : at + 4]) == 1 and after_strings(at + 4, 2) == len(data)
+
+
+def _is_pgp_key(data: bytes) -> bool:
+    """A secret-key packet comes first, and the lengths of all packets add up to the whole."""
+    tag, start, end = _pgp_packet(data, 0)
+    if tag != _PGP_SECRET_KEY or not start + 32 < end <= len(data) or data[start] not in _PGP_VERSIONS:
+        return False
+    while tag and end < len(data):
+        tag, _, end = _pgp_packet(data, end)
+    return end == len(data)
+
+
+def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of a packet in the old or the new format, and the start and end of its body. Tag 0 is no packet."""
+    first, second, third = data[at : at + 3].ljust(3, b"\0")
+    if first < 0x80:
+        return 0, at, at
+    if first < 0xC0:
+        start = at + 1 + (1 << (first & 3))
+        return first >> 2 & 0x0F, start, start + int.from_bytes(data[at + 1 : start])
+    if second < 192:
+        start, length = at + 2, second
+    elif second < 224:
+        start, length = at + 3, (second - 192) * 256 + third + 192
+    else:
+        start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+    return first & 0x3F, start, start + length

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import whole_text, with_computed
-from tallystar.llm.key_formats import from_base64, from_hex, is_signed_token, private_key_kind
+from tallystar.llm.key_formats import (
+    from_base64,
+    from_hex,
+    is_enciphered_key,
+    is_private_web_key,
+    is_signed_token,
+    private_key_kind,
+)
+
+Span = tuple[str, int, int]
 
 # The kinds that a pattern alone reports: the pattern, the group that is measured, and its least length.
 _PATTERNS = {
@@ -30,10 +39,20 @@ PATTERN_KINDS = tuple(_PATTERNS)
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]|-(?!----))*+)-----END \1-----")
 _DOTTED = re.compile(r"(?a)(?<![\w-])(?=(e[wy][\w-]{8,}+\.[\w-]++\.[\w-]++))")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
-_LINE_BREAKS = re.compile(r"\s|\\[nr]")
+_WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40,}+(?:(?:\r?\n|\\n)[ \t]*+[A-Za-z0-9+/]{40,}+)*)"
+    r"(?:\r?\n|\\n)[ \t]*+[A-Za-z0-9+/]++={0,2}"
+)
+_WEB_KEY = re.compile(r'\{(?=[^{}]*"kty")[^{}]*+\}')
+
+_ESCAPED_BREAK = re.compile(r"\\{1,8}[nr]")
+_CIPHER_HEADER = re.compile(r"DEK-Info: *([A-Z0-9-]+),([0-9A-Fa-f]+)")
+_OTHER_HEADER = re.compile(r"(?:Version|Comment|Charset|Hash): .*")
+#: Base64 inside armour. A run behind ``=`` is a checksum.
+_ARMOURED_RUN = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]+")
 
 #: Matches every text in which any of the expressions above can find a secret, at the speed of an automaton.
-_SCREEN = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|-----BEGIN |[A-Za-z0-9+/_-]{24}"""
+_SCREEN = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|-----BEGIN |"kty"|[A-Za-z0-9+/_-]{24}"""
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -42,10 +61,12 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret, in code points with the end excluded.
 
     Patterns find ``assign`` (a password, token or key given a value), ``access`` (a cloud access key id) and
-    ``hex`` (24 or more hexadecimal digits). Beyond those, armoured blocks, dotted tokens and runs of base64 or hex
-    are decoded, and reported only if they parse as a private key (``rsa_key``, ``dsa_key``, ``ec_key``,
-    ``pkcs8_key``, ``encrypted_key``, ``openssh_key``), as a ``signed_token``, or as text that holds a secret
-    itself (``encoded_secret``). Spans are ordered by start, pattern kinds first. Different kinds may overlap.
+    ``hex`` (24 or more hexadecimal digits). Beyond those, armoured blocks, dotted tokens, JSON objects and runs of
+    base64 or hex are decoded, and reported only if they parse as a private key (``rsa_key``, ``dsa_key``,
+    ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``openssh_key``, ``pgp_key``, ``web_key``), as a ``pkcs12_store``,
+    as a ``signed_token``, or as text that holds a secret itself (``encoded_secret``). A run may be wrapped over
+    lines, and the lines of a block may be quoted or commented out. What lies within such a span is not confirmed
+    a second time. Spans are ordered by start, pattern kinds first. Different kinds may overlap.
 
     Each row is scanned whole and by itself, without a shuffle. A null or empty text has no secrets. Other columns
     stay as they are, except that one named ``secrets`` is replaced.
@@ -68,7 +89,7 @@ def redact_secrets(documents: DataFrame, text: str = "text", mask: str = "[SECRE
     return scanned.withColumn(text, F.coalesce(masked, text)).drop(masked)
 
 
-def _masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
+def _masked(text: str, spans: list[Span], mask: str) -> str:
     clear, done = [], 0
     for _, start, end in spans:
         if start >= done:
@@ -82,18 +103,51 @@ def _scan(texts: pa.Array) -> list[list]:
     return [[sorted(_spans(text), key=lambda span: span[1]) if text else [] for text in suspects]]
 
 
-def _spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _spans(text: str) -> Iterator[Span]:
     for kind, (pattern, group, least) in _PATTERNS.items():
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least)
+    covered = 0
+    for kind, start, end in sorted(_confirmed(text), key=lambda span: (span[1], -span[2])):
+        if end > covered:
+            yield kind, start, end
+            covered = end
+
+
+def _confirmed(text: str) -> Iterator[Span]:
     for match in _ARMOURED.finditer(text):
-        if kind := private_key_kind(from_base64(_LINE_BREAKS.sub("", match[2]))):
+        if kind := _armoured_kind(_ESCAPED_BREAK.sub("\n", match[2])):
             yield kind, *match.span()
     for match in _DOTTED.finditer(text):
         if is_signed_token(match[1]):
             yield "signed_token", *match.span(1)
+    for match in _WEB_KEY.finditer(text):
+        if is_private_web_key(match[0]):
+            yield "web_key", *match.span()
     for match in _ENCODED.finditer(text):
-        if kind := _decoded_kind(from_hex(match[0].removeprefix("0x")) or from_base64(match[0])):
+        if kind := _decoded_kind(_decoded(match[0])):
             yield kind, *match.span()
+    for match in _WRAPPED.finditer(text):
+        data, end = _decoded(match[0]), match.end()
+        # What looks like the last line may be the first word of the prose that follows.
+        if not data or not (data.isascii() or private_key_kind(data)):
+            data, end = _decoded(match[1]), match.end(1)
+        if kind := _decoded_kind(data):
+            yield kind, match.start(), end
+
+
+def _armoured_kind(body: str) -> str | None:
+    """Which private key stands between the two lines of armour, whatever headers and marks of quotation it has."""
+    cipher = _CIPHER_HEADER.search(body)
+    runs = _ARMOURED_RUN.findall(_OTHER_HEADER.sub("", body[cipher.end() :] if cipher else body).replace("\\/", "/"))
+    data = from_base64("".join(run for run in runs if run not in ("+", "//", "///")))
+    if cipher:
+        return "encrypted_key" if is_enciphered_key(cipher[1], from_hex(cipher[2]), data) else None
+    return private_key_kind(data)
+
+
+def _decoded(run: str) -> bytes:
+    digits = "".join(_ESCAPED_BREAK.sub("", run).split())
+    return from_hex(digits.removeprefix("0x")) or from_base64(digits)
 
 
 def _decoded_kind(data: bytes) -> str | None:

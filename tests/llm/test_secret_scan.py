@@ -32,8 +32,23 @@ def token(header: object, signature_bytes: int) -> str:
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
-def armoured(label: str, data: bytes) -> str:
-    return f"-----BEGIN {label}-----\n{base64.encodebytes(data).decode()}-----END {label}-----"
+def wrapped(data: bytes) -> str:
+    return base64.encodebytes(data).decode().rstrip()
+
+
+def armoured(label: str, data: bytes, headers: str = "", checksum: str = "") -> str:
+    return f"-----BEGIN {label}-----\n{headers}{wrapped(data)}\n{checksum}-----END {label}-----"
+
+
+def web_key(kty: str, crv: str | None = None, **lengths: int) -> str:
+    numbers = {name: base64.urlsafe_b64encode(b"\xfb" * size).decode().rstrip("=") for name, size in lengths.items()}
+    return json.dumps({"kty": kty, "crv": crv, **numbers}, indent=1)
+
+
+def assert_found_whole(spark, cases: dict[str, str | None], after: str = " end") -> None:
+    found = sorted(find_secrets(documents(spark, [f"💳 {case}{after}" for case in cases])).collect())
+    for row, (case, kind) in zip(found, cases.items(), strict=True):
+        assert row.secrets == ([(kind, 2, 2 + len(case))] if kind else []), case
 
 
 NUMBER, ALGORITHM = der(0x02, b"\x7f\xf1" * 32), der(0x30, der(0x06, b"\x2b\x65\x70"))
@@ -44,6 +59,8 @@ KEYS = {
     "pkcs8_key": der(0x30, der(0x02, b"\0"), ALGORITHM, der(0x04, der(0x04, b"\xf3" * 32))),
     "encrypted_key": der(0x30, der(0x30, der(0x06, b"\x2a"), ALGORITHM), der(0x04, b"\xf3" * 64)),
     "openssh_key": b"openssh-key-v1\0" + counted(b"none", b"none", b"") + b"\0\0\0\1" + counted(b"pub", b"\xf3" * 64),
+    "pkcs12_store": der(0x30, der(0x02, b"\3"), der(0x30, der(0x06, b"\x2a"), der(0xA0, der(0x04, b"\xf3" * 200)))),
+    "pgp_key": b"\xc5\xc0\x08\x04" + b"\xf3" * 199,
 }
 PUBLIC_KEY = der(0x30, ALGORITHM, der(0x03, b"\xf3" * 33))
 
@@ -79,9 +96,49 @@ def test_candidates_are_reported_only_if_their_structure_holds(spark):
         token({"alg": "none"}, 1): None,
         base64.b64encode(b"nothing but some harmless prose").decode(): None,
     }
-    found = sorted(find_secrets(documents(spark, [f"💳 {case} end" for case in cases])).collect())
-    for row, (case, kind) in zip(found, cases.items(), strict=True):
-        assert row.secrets == ([(kind, 2, 2 + len(case))] if kind else [])
+    assert_found_whole(spark, cases)
+
+
+def test_armour_may_have_headers_and_be_quoted_or_commented_out(spark):
+    plain, enciphered = armoured("RSA PRIVATE KEY", KEYS["rsa_key"]), "Proc-Type: 4,ENCRYPTED\nDEK-Info: {},{}\n\n"
+    old_packets = b"\x95\x00\x40\x04" + b"\xf3" * 63 + b"\xb4\x06nobody"
+    cases = {
+        **{plain.replace("\n", mark): "rsa_key" for mark in ["\n> ", "\r\n# ", "\n// ", '\\n" +\n  "', "\\\\n", " "]},
+        plain.replace("/", "\\/"): "rsa_key",
+        armoured("PRIVATE KEY", KEYS["pkcs8_key"]): "pkcs8_key",
+        armoured("PGP PRIVATE KEY BLOCK", old_packets, "Comment: made up\n\n", "=AbCd\n"): "pgp_key",
+        armoured("RSA PRIVATE KEY", b"\xf3" * 96, enciphered.format("AES-128-CBC", "AB" * 16)): "encrypted_key",
+        armoured("RSA PRIVATE KEY", b"\xf3" * 95, enciphered.format("AES-128-CBC", "AB" * 16)): None,
+        armoured("RSA PRIVATE KEY", b"\xf3" * 96, enciphered.format("DES-EDE3-CBC", "AB" * 16)): None,
+        armoured("PGP PRIVATE KEY BLOCK", old_packets[:-1]): None,
+        armoured("PGP PUBLIC KEY BLOCK", b"\x99" + old_packets[1:]): None,
+        "-----BEGIN PRIVATE KEY-----\nyour key goes here\n-----END PRIVATE KEY-----": None,
+    }
+    assert_found_whole(spark, cases)
+
+
+@pytest.mark.parametrize("after", [" end", "\nThen prose goes on."])
+def test_wrapped_runs_and_web_keys_are_confirmed_whole(spark, after):
+    cases = {
+        wrapped(KEYS["rsa_key"]).replace("\n", "\n    "): "rsa_key",
+        wrapped(der(0x30, der(0x02, b"\1"), der(0x04, b"\xf3" * 107))): "ec_key",
+        KEYS["dsa_key"].hex("\n", -30).upper(): "dsa_key",
+        wrapped(armoured("RSA PRIVATE KEY", KEYS["rsa_key"]).encode()): "encoded_secret",
+        web_key("RSA", n=256, d=256): "web_key",
+        web_key("EC", "P-384", x=48, y=48, d=48): "web_key",
+        web_key("oct", k=16): "web_key",
+        wrapped(KEYS["rsa_key"][:-1]): None,
+        web_key("RSA", n=256): None,
+        web_key("EC", "P-384", d=32): None,
+    }
+    assert_found_whole(spark, cases, after)
+
+
+def test_text_that_was_encoded_thirty_times_is_followed_to_its_end(spark):
+    cases = {"password=made-up-1 for nobody": "encoded_secret", "nothing but some harmless prose": None}
+    for _ in range(30):
+        cases = {wrapped(case.encode()): kind for case, kind in cases.items()}
+    assert_found_whole(spark, cases)
 
 
 def test_patterns_find_what_a_plain_search_does(spark, tmp_path):
