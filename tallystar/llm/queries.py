@@ -149,10 +149,13 @@ GROUP BY ALL
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of the longest site ``rule``, else ``block`` for a spam or download ``pattern``."""
+    """Each page's verdict: that of the longest site ``rule`` that fits its URL as written, else that of a ``pattern``.
+
+    The patterns are the site rules again, spam words and download suffixes, all tried on the normalised URL.
+    """
     sites = site_rules(SITES)
     downloads = [Rule(f".{suffix}", f"*/**.{suffix}", BLOCK) for suffix in BINARY_SUFFIXES]
-    judged = judge_urls(read_table(spark, data_dir, "pages"), [*sites, *host_word_rules(SPAM_WORDS, BLOCK), *downloads])
-    by_site = F.col("rule").isin([rule.name for rule in sites])
-    rule, pattern = F.when(by_site, F.col("rule")).alias("rule"), F.when(~by_site, F.col("rule")).alias("pattern")
-    return judged.select("page_id", "host", "path", rule, "verdict", pattern)
+    pages = judge_urls(read_table(spark, data_dir, "pages"), [*sites, *host_word_rules(SPAM_WORDS, BLOCK), *downloads])
+    pages = pages.selectExpr("page_id", "url", "rule AS pattern", "verdict AS by_pattern")
+    verdict, pattern = "IF(rule IS NULL, by_pattern, verdict) AS verdict", "IF(rule IS NULL, pattern, NULL) AS pattern"
+    return judge_urls(pages, sites, normalise=False).selectExpr("page_id", "host", "path", "rule", verdict, pattern)

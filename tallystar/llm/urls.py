@@ -19,6 +19,13 @@ ALLOW, BLOCK = "allow", "block"
 
 _GLOB_SYMBOLS = re.compile(r"\*\*|\\.|.", re.DOTALL)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+#: Matches every address that :func:`_normalised` would change.
+_UNUSUAL = r"^[^/]*(?:[@:]|\./|$)|%|//|/\.\.?(?:/|$)"
+_ESCAPE = re.compile("%([0-9A-Fa-f]{2})")
+_PORT = re.compile(r":[0-9]*\Z")
+#: The characters that mean the same escaped or plain (RFC 3986).
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
@@ -53,13 +60,19 @@ def host_word_rules(words: Sequence[str], verdict: str) -> list[Rule]:
     return [Rule(word, f"*{start}{word}{end}**", verdict) for word in words for start in ".-" for end in ".-"]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: str = "url", normalise: bool = True
+) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the name of the first ``rule`` that matches, and its ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path from there
     to a ``?`` or ``#``. Both are empty for null or without ``://``. Where no rule matches, ``rule`` is null and the
     verdict is ``default``. Each row is judged by itself, whatever its length, without a shuffle. Other columns
     stay as they are, except that those with the four new names are replaced.
+
+    With ``normalise``, another spelling of an address does not get it past a rule. The rules then see the host
+    without user, port or final dot, and the path, ``/`` at least, without empty, ``.`` and ``..`` segments.
+    Needless percent escapes are undone in both. The columns ``host`` and ``path`` stay as they were written.
     """
     host, path = (F.regexp_extract(whole_text(url), _HOST_AND_PATH, group) for group in (1, 2))
     split = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
@@ -68,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, ur
     verdicts = pa.array([*(rule.verdict for rule in rules), default])
 
     def judged(canonical: pa.Array) -> tuple[pa.Array, pa.Array]:
-        first = automaton.first_match(canonical)
+        first = automaton.first_match(_all_normalised(canonical) if normalise else canonical)
         return names.take(first), verdicts.take(first)
 
     # Many rules make long states, so fewer URLs are advanced together.
@@ -76,6 +89,29 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, ur
     return with_computed(split, F.concat(F.lit("."), "host", "path"), "rule string, verdict string", judged, size)
 
 
+def _all_normalised(addresses: pa.Array) -> pa.Array:
+    unusual = pc.match_substring_regex(addresses, _UNUSUAL)
+    respelled = pa.array(map(_normalised, addresses.filter(unusual).to_pylist()), addresses.type)
+    return pc.replace_with_mask(addresses, unusual, respelled)
+
+
+def _normalised(address: str) -> str:
+    def unescaped(escape: re.Match) -> str:
+        character = chr(int(escape[1], 16))
+        return character if character in _UNRESERVED else escape[0].upper()
+
+    authority, *segments = _ESCAPE.sub(unescaped, address.removeprefix(".")).split("/")
+    host, kept = _PORT.sub("", authority.rpartition("@")[2]).rstrip(".").translate(_LOWER), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    if not segments or segments[-1] in ("", ".", ".."):
+        kept.append("")
+    return "/".join([f".{host}", *kept])
+
+
 class GlobAutomaton:
     """Shift-And (Baeza-Yates and Gonnet, 1992) for many globs, with a loop on the states that a star follows.
 

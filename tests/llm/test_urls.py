@@ -35,7 +35,9 @@ def test_the_longest_site_rule_wins_and_patterns_judge_the_rest(spark, tmp_path)
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block", None),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block", None),
         "http://net/": ("net", "/", "net/", "block", None),
-        "http://a.net?/en/": ("a.net", "", None, "allow", None),
+        "http://a.net?/en/": ("a.net", "", None, "block", "net/"),
+        "http://a.net:80/": ("a.net:80", "/", None, "block", "net/"),
+        "http://a.com/b%2Eexe": ("a.com", "/b%2Eexe", None, "block", ".exe"),
         "http://É.com/x.net/#://b.net/": ("É.com", "/x.net/", None, "allow", None),
         "http://casino.org/fr/": ("casino.org", "/fr/", "org/fr/", "allow", None),
         "http://free-bets.com/": ("free-bets.com", "/", None, "block", "bets"),
@@ -49,6 +51,20 @@ def test_the_longest_site_rule_wins_and_patterns_judge_the_rest(spark, tmp_path)
     assert_same_rows(url_verdicts(spark, str(tmp_path)).collect(), expected * 2)
 
 
+def test_another_spelling_does_not_get_past_a_rule(spark):
+    respelled = ["u:p@a.com/de/", "a.com:8080/de/", "a.com./de/", "%41.com/%64e/x", "a.com//de/", "a.com/./de/."]
+    respelled += ["a.com/en/../../de/x/..", "a.com/en/%2e%2E/de/"]
+    elsewhere = ["a.com@b.com/de/", "a.com/de%2Fx", "a.com/%2564e/", "a.com/de", "a.com/%", "[::1]:80", ""]
+    misleading = "a.com/de/../en/"
+    pages = small_frame(spark, [(f"http://{url}",) for url in [*respelled, *elsewhere, misleading]], "url string")
+
+    def blocked(normalise: bool) -> list[str]:
+        judged = judge_urls(pages, [Rule.for_site("a.com", "/de/", "block")], normalise=normalise)
+        return [row.url.removeprefix("http://") for row in judged.where("verdict = 'block'").collect()]
+
+    assert (blocked(True), blocked(False)) == (respelled, [misleading])
+
+
 def test_the_sample_pages_are_judged_as_defined(spark, medium_dir):
     defined = duckdb.sql(f"WITH pages AS (FROM '{medium_dir}/pages.parquet') {SITE_RULES_SQL}")
     judged = url_verdicts(spark, medium_dir)
