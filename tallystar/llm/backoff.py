@@ -10,12 +10,17 @@ No model is held in one place. There are four kinds of table, the last three onc
 An n-gram is its 64-bit hash, and a shard is a range of hashes. The entries of one block and shard travel as
 one row of compressed columns, because a row for each would be several times the size of the text. A block names
 an n-gram once however often it uses it, so the commonest word weighs no more on its shard than any other.
+
+Shards grow in number with the corpus, and a block cut into millions of rows would have nothing left to compress.
+So past a few thousand shards, n-grams travel in steps. A block is cut by runs of shards, the parts of many blocks
+are pooled and summed, and each pool is cut more finely, as a block of its own. Matches return the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise
 from math import ceil, log10
 
 import numpy as np
@@ -32,6 +37,8 @@ from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
 
 _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
+_NGRAMS = "shard long, block long, ngrams binary, counts binary"
+_MATCHES = "block long, shard long, counts binary"
 #: With this, the shuffle files of one length of n-gram are gone before those of the next are written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -48,6 +55,8 @@ class Backoff:
     block_bytes: int = 10 << 20
     #: The words of text per shard. This and the size of a block bound the memory of a task.
     shard_words: int = 1_500_000
+    #: The most rows that a block or pool is cut into. One step then serves 6 billion words, and two 25 trillion.
+    fan_out: int = 4_096
 
 
 def score_documents(documents: DataFrame, model: Backoff = Backoff(), corpus: DataFrame | None = None) -> DataFrame:
@@ -67,19 +76,24 @@ def score_documents(documents: DataFrame, model: Backoff = Backoff(), corpus: Da
     """
     if model.order < 1 or not 0 < model.discount <= 1:
         raise ValueError("the order is at least 1, and the discount is above 0 and at most 1")
+    if model.fan_out < 2:
+        raise ValueError("a block is cut into at least 2 rows")
     blocks, leave_own_out = _blocks(documents, model), corpus is None
     corpus_blocks = blocks if leave_own_out else _blocks(corpus.withColumn("doc_id", F.lit(None)), model)
     words, corpus_words = (rows.agg(F.sum("words")).first()[0] or 0 for rows in (blocks, corpus_blocks))
     shards = max(ceil(max(words, corpus_words) / model.shard_words), 2)
+    runs = _runs_per_step(shards, model.fan_out)
 
     def matches(n: int) -> DataFrame:
-        ngrams = _explode(blocks, n, shards)
+        *earlier, ngrams = _steps(blocks, n, shards, runs)
+        counted = ngrams if leave_own_out else _steps(corpus_blocks, n, shards, runs)[-1]
         # An n-gram that occurs once in the scored documents is one's own, which does not count.
-        counts = _count_table(ngrams, 2) if leave_own_out else _count_table(_explode(corpus_blocks, n, shards), 1)
-        joined = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
+        counts = _count_table(counted, 2 if leave_own_out else 1)
+        matched = ngrams.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(_join, _MATCHES)
+        for asked in reversed(earlier):
+            matched = asked.groupBy("pool").cogroup(matched.groupBy("block")).applyInArrow(_hand_back, _MATCHES)
         with settings(documents.sparkSession, _FREE_SHUFFLES):
-            matched = materialize(joined.applyInArrow(_join, "block long, shard long, counts binary"), "matches")
-        return matched.withColumn("n", F.lit(n))
+            return materialize(matched, "matches").withColumn("n", F.lit(n))
 
     def summed(block: pa.Table, matched: pa.Table) -> pa.Table:
         return _sum_scores(block, matched, model, corpus_words, leave_own_out)
@@ -126,33 +140,67 @@ def _ngrams(hashes: np.ndarray, positions: np.ndarray, n: int) -> np.ndarray:
     return ending[positions >= n - 1]
 
 
-def _explode(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """One row per block and shard: the block's different n-grams in rising order, and their counts."""
+def _runs_per_step(shards: int, fan_out: int) -> list[int]:
+    """For each of the fewest steps that will do, how many shards one of its rows covers. The last is 1."""
+    steps = next(steps for steps in count(1) if fan_out**steps >= shards)
+    parts = next(parts for parts in count(2) if parts**steps >= shards)
+    return [parts**step for step in reversed(range(steps))]
+
+
+def _steps(blocks: DataFrame, n: int, shards: int, runs: list[int]) -> list[DataFrame]:
+    """The n-grams at each step of the way to their shards. All but the last say which ``pool`` a row goes to."""
+    steps = [_explode(blocks, n, shards, runs[0])]
+    for run, finer in pairwise(runs):
+        steps[-1] = steps[-1].withColumn("pool", F.expr(f"shard * {run} + pmod(xxhash64(block), {run})"))
+        steps.append(_pool(steps[-1], shards, finer))
+    return steps
+
+
+def _explode(blocks: DataFrame, n: int, shards: int, run: int) -> DataFrame:
+    """One row per block and run of shards: the block's different n-grams in rising order, and their counts."""
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
                 ngrams, counts = np.unique(_ngrams(*_open_block(batch, row)[:2], n), return_counts=True)
-                numbers, starts = np.unique(ngrams // np.uint64(2**64 // shards + 1), return_index=True)
                 if len(ngrams):
-                    yield pa.record_batch(
-                        {
-                            "shard": numbers.astype(np.int64),
-                            "block": np.full(len(numbers), block),
-                            "ngrams": [_pack_sorted(part) for part in np.split(ngrams, starts[1:])],
-                            "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-                        }
-                    )
+                    yield from _cut(block, ngrams, counts, shards, run).to_batches()
+
+    return blocks.drop("doc_ids").mapInArrow(exploded, _NGRAMS)
 
-    return blocks.drop("doc_ids").mapInArrow(exploded, "shard long, block long, ngrams binary, counts binary")
+
+def _pool(parts: DataFrame, shards: int, run: int) -> DataFrame:
+    """Like :func:`_explode`, with each ``pool`` of parts as a block."""
+
+    def pooled(rows: pa.Table) -> pa.Table:
+        return _cut(rows["pool"][0].as_py(), *_totals(rows), shards, run)
+
+    return parts.groupBy("pool").applyInArrow(pooled, _NGRAMS)
+
+
+def _cut(block: int, ngrams: np.ndarray, counts: np.ndarray, shards: int, run: int) -> pa.Table:
+    numbers, starts = np.unique(ngrams // np.uint64((2**64 // shards + 1) * run), return_index=True)
+    return pa.table(
+        {
+            "shard": numbers.astype(np.int64),
+            "block": np.full(len(numbers), block),
+            "ngrams": [_pack_sorted(part) for part in np.split(ngrams, starts[1:])],
+            "counts": [_pack(part) for part in np.split(counts, starts[1:])],
+        }
+    )
+
+
+def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of some rows in rising order, and their summed counts."""
+    ngrams, places = np.unique(np.concatenate(list(map(_unpack_sorted, rows["ngrams"]))), return_inverse=True)
+    return ngrams, np.bincount(places, np.concatenate(list(map(_unpack, rows["counts"]))))
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """One row per shard: its n-grams that occur at ``least`` so often in all blocks together, and their counts."""
 
     def summed(rows: pa.Table) -> pa.Table:
-        ngrams, places = np.unique(np.concatenate(list(map(_unpack_sorted, rows["ngrams"]))), return_inverse=True)
-        counts = np.bincount(places, np.concatenate(list(map(_unpack, rows["counts"]))))
+        ngrams, counts = _totals(rows)
         ngrams, counts = ngrams[counts >= least], counts[counts >= least]
         return pa.table({"shard": rows["shard"][:1], "ngrams": [_pack_sorted(ngrams)], "counts": [_pack(counts)]})
 
@@ -160,9 +208,18 @@ def _count_table(exploded: DataFrame, least: int) -> DataFrame:
 
 
 def _join(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """The left join within a shard. Counts keep the order of the n-grams, which so need not travel back."""
+    """The left join within a shard."""
     ngrams = np.concatenate([*map(_unpack_sorted, known["ngrams"]), np.array([2**64 - 1], np.uint64)])
-    counts = np.concatenate([*map(_unpack, known["counts"]), np.zeros(1, np.uint64)])
+    return _answers(asked, ngrams, np.concatenate([*map(_unpack, known["counts"]), np.zeros(1, np.uint64)]))
+
+
+def _hand_back(asked: pa.Table, matches: pa.Table) -> pa.Table:
+    """From the matches of a pool, those of the rows that went into it."""
+    return _answers(asked, _totals(asked)[0], np.concatenate(list(map(_unpack, matches.sort_by("shard")["counts"]))))
+
+
+def _answers(asked: pa.Table, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Each row's counts, in the order of its n-grams, which so need not travel back."""
     matched = []
     for wanted in map(_unpack_sorted, asked["ngrams"]):
         places = np.searchsorted(ngrams, wanted)

@@ -55,6 +55,18 @@ def test_many_blocks_and_shards_give_the_same_scores(spark, order):
     assert_scored_against_the_others(scored.collect(), texts, order)
 
 
+@pytest.mark.parametrize(("fan_out", "own_corpus"), [(3, True), (5, False)])
+def test_ngrams_that_are_pooled_on_the_way_to_their_shards_give_the_same_scores(spark, fan_out, own_corpus):
+    chance = random.Random(2)
+    texts = [*(" ".join(prose(chance, chance.randrange(200), 200)) for _ in range(200)), None, "solo"]
+    corpus = texts if own_corpus else texts[:80]
+    model = Backoff(order=2, block_bytes=5_000, shard_words=1_000, fan_out=fan_out)
+    scored = score_documents(documents(spark, texts), model, None if own_corpus else documents(spark, corpus))
+    counts = ngram_counts(corpus, 2)
+    for row, text in zip(sorted(scored.collect()), texts, strict=True):
+        assert row[1:] == pytest.approx(plain_score(text, counts, ngram_counts([text] * own_corpus, 2), 2))
+
+
 def test_scores_under_another_corpus(spark):
     corpus, texts = ["a b c", "a b d", "b"], ["a b c", "c b d x", None]
     scored = score_documents(documents(spark, texts), corpus=documents(spark, corpus).select("text"))
