@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import lists_of, pieces, with_computed
+from tallystar.llm.batches import lists_of, pieces
+from tallystar.llm.cluster_tree import OVERLAP, ClusterTree
 from tallystar.llm.components import local_components, smallest_reachable
 from tallystar.llm.shard_graph import ShardGraph, robust_prune
 from tallystar.llm.vectors import (
@@ -24,8 +24,6 @@ from tallystar.llm.vectors import (
     extent,
     gather_sample,
     is_usable,
-    k_means,
-    squared_distances,
     to_matrix,
     to_units,
     visit_shards,
@@ -33,15 +31,13 @@ from tallystar.llm.vectors import (
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
-#: The clusters that each vector is a member of.
-_OVERLAP = 2
 #: The search covers this much more than the squared distance of a link, since near misses lead on to links.
 _WIDER = 1.5
 #: How far single precision may misjudge a cosine. The search accepts that much less; the verification does not.
 _ROUNDING = 1e-4
 _QUERIES_AT_ONCE = 64
 _WIDENINGS = 4
-_SHARD = "shiftleft(part, 32) + cluster AS shard"
+_SHARD = "shiftleft(part, 40) + cluster AS shard"
 
 
 @dataclass(frozen=True)
@@ -59,8 +55,9 @@ class Graph:
     reach: float = 1.5
     #: The intended members of a cluster. One with more than twice as many is dealt over several shards.
     shard_rows: int = 1_500
-    max_clusters: int = 8_192
-    #: The most vectors that the clusters are fitted on. Every vector is indexed and searches.
+    #: The most clusters of one level. If more are needed, each is divided again, so this does not limit their total.
+    max_clusters: int = 1_024
+    #: The most vectors that the top clusters are fitted on. Every vector is indexed and searches.
     sample_rows: int = 50_000
     #: The most vectors whose links are also counted by brute force.
     audit_rows: int = 500
@@ -101,7 +98,7 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, graph:
     count, dimension = extent(nodes)
     linked, recall = nodes.selectExpr("digest", "0L AS n_links", "id AS component"), 1.0
     if count:
-        found, recall = _audited_search(nodes.drop("digest"), count, dimension, threshold, graph)
+        found, recall = _audited_search(nodes.drop("digest"), dimension, threshold, graph)
         components = smallest_reachable(found.selectExpr("id AS a", "root AS b")).toDF("id", "component")
         linked = (
             nodes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -114,23 +111,22 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, graph:
     return VectorGroups(grouped.withColumn("kept", F.expr("vec_id <=> component_id")), recall)
 
 
-def _audited_search(
-    nodes: DataFrame, count: int, dimension: int, threshold: float, graph: Graph
-) -> tuple[DataFrame, float]:
+def _audited_search(nodes: DataFrame, dimension: int, threshold: float, graph: Graph) -> tuple[DataFrame, float]:
     """Rows of an ``id``, some of its ``links`` and a ``root`` that it is connected to; and the audited recall."""
-    sample = to_units(to_matrix(gather_sample(nodes, graph.sample_rows, graph.seed)["vector"], dimension))
-    centres = k_means(sample, min(ceil(_OVERLAP * count / graph.shard_rows), graph.max_clusters), graph.seed)
-    routed = _with_clusters(nodes, centres, threshold, graph)
+    tree = ClusterTree(nodes, dimension, graph.shard_rows, graph.max_clusters, graph.sample_rows, graph.seed)
+    longest = (2 - 2 * threshold) ** 0.5
+    routed = tree.route(longest, graph.reach)
     members, splits = _build(routed, dimension, graph)
     audited = gather_sample(nodes, graph.audit_rows, graph.seed + 1)
     expected = _count_links(nodes, audited, dimension, threshold)
 
     for _ in range(_WIDENINGS):
+        stops = routed.selectExpr("id", "vector", "clusters", "posexplode(clusters) AS (place, cluster)")
+        stops = stops.selectExpr("id", "vector", "cluster", "slice(clusters, 1, place) AS earlier")
         visitors = (
-            routed.selectExpr("id", "vector", "clusters", "posexplode(clusters) AS (place, cluster)")
-            .join(F.broadcast(splits), "cluster")
+            lookup(stops, splits, ["cluster"], "inner")
             .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-            .selectExpr("id", "vector", "slice(clusters, 1, place) AS earlier", _SHARD)
+            .selectExpr("id", "vector", "earlier", _SHARD)
         )
         search = partial(_search_shard, dimension=dimension, threshold=threshold, beam=graph.beam)
         found = visit_shards(members, visitors, search, "id long, links long, root long", 4 * graph.shard_rows)
@@ -140,38 +136,17 @@ def _audited_search(
         if recall >= graph.recall:
             return found, recall
         graph = replace(graph, beam=4 * graph.beam, reach=2 * graph.reach + 1)
-        routed = _with_clusters(nodes, centres, threshold, graph)
+        routed = tree.route(longest, graph.reach)
     raise RuntimeError(f"the widest search found only {recall:.1%} of the audited links; raise the graph's degree")
 
 
-def _with_clusters(nodes: DataFrame, centres: np.ndarray, threshold: float, graph: Graph) -> DataFrame:
-    """Add ``clusters``, nearest first: those that a vector is a member of, then others that its links may lead to."""
-    centres = centres.astype(float)
-    # A link is at most this long, and in any one direction about a root of the dimension shorter.
-    longest = sqrt(2 - 2 * threshold)
-    margin = longest * min(graph.reach / sqrt(centres.shape[1]), 1)
-
-    def near_clusters(vectors: pa.Array) -> list[pa.Array]:
-        distances = squared_distances(to_units(to_matrix(vectors, centres.shape[1])), centres)
-        order = np.argsort(distances, axis=1, kind="stable")
-        apart = np.sqrt(np.maximum(squared_distances(centres[order[:, 0]], centres), 0))
-        border_is_near = distances - distances.min(axis=1, keepdims=True) <= 2 * margin * apart
-        # Where one crowd fills several clusters, links cross their borders at any angle.
-        is_near = border_is_near | (distances <= (graph.reach * longest) ** 2)
-        chosen = np.take_along_axis(is_near, order, axis=1) | (np.arange(len(centres)) < _OVERLAP)
-        return [lists_of(order[chosen].astype(np.int32), chosen.sum(axis=1))]
-
-    routed = with_computed(nodes, F.col("vector"), "clusters array<int>", near_clusters, VECTOR_PIECE)
-    return materialize(routed, "routes")
-
-
 def _build(routed: DataFrame, dimension: int, graph: Graph) -> tuple[DataFrame, DataFrame]:
     """The members of each ``shard`` with their ``edges`` from all shards; and the ``parts`` of each ``cluster``."""
-    homes = routed.withColumn("clusters", F.slice("clusters", 1, _OVERLAP))
+    homes = routed.withColumn("clusters", F.slice("clusters", 1, OVERLAP))
     joined = homes.withColumn("cluster", F.explode("clusters"))
     parts = F.expr(f"ceil(count(*) / {2 * graph.shard_rows}) AS parts")
     splits = materialize(joined.groupBy("cluster").agg(parts), "clusters")
-    dealt = joined.join(F.broadcast(splits), "cluster").withColumn("part", F.expr("pmod(xxhash64(id, cluster), parts)"))
+    dealt = lookup(joined, splits, ["cluster"], "inner").selectExpr("*", "pmod(xxhash64(id, cluster), parts) AS part")
     members = dealt.selectExpr("id", "vector", "copies", "clusters", _SHARD)
 
     def pruned(shard: pa.Table) -> pa.Table:

@@ -7,11 +7,13 @@ import math
 import numpy as np
 import pytest
 
+from tallystar.llm.cluster_tree import ClusterTree
 from tallystar.llm.multi_index import Search, cells_by_distance, nearest_neighbours
 from tallystar.llm.queries import nearest_vectors, similar_vector_groups
 from tallystar.llm.shard_graph import robust_prune
 from tallystar.llm.similar_vectors import Graph, group_similar_vectors
 from tallystar.llm.tables import read_table
+from tallystar.llm.vectors import as_vectors
 from tallystar.sources.frames import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import all_cosines, embeddings, smallest_linked, with_clashing_columns
@@ -95,6 +97,18 @@ def test_planted_links_are_found_across_many_shards(spark):
     assert grouped.recall == 1
 
 
+def test_clusters_stay_small_when_one_level_is_not_enough(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    tree = ClusterTree(as_vectors(embeddings(spark, vectors)), 32, cluster_rows=60, branches=12, sample_rows=500)
+    narrow, wide = (sorted(tree.route(0.3, reach).select("id", "clusters").collect()) for reach in (1, 3))
+    homes = [row.clusters[:2] for row in narrow]
+    sizes = np.unique(homes, return_counts=True)[1]
+    assert tree.levels == 2 and sizes.sum() == 6000 and len(sizes) >= 100 and sizes.max() <= 120
+    assert np.mean([len(row.clusters) for row in narrow]) < len(sizes) / 10
+    assert [row.clusters[:2] for row in wide] == homes
+    assert all(set(few.clusters) <= set(many.clusters) for few, many in zip(narrow, wide, strict=True))
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = planted_vectors()[:1500]
     poor = Graph(degree=2, beam=1, reach=0, shard_rows=40, max_clusters=8, audit_rows=1500, recall=1)
