@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,5 +22,21 @@ def orphans(table: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return counts.join(members.toDF("value"), "value", "left_anti")
 
 
+def column_value_counts(table: DataFrame, columns: Collection[str], *by: str) -> DataFrame:
+    """The ``row_count`` of each value of several columns, per ``by`` and ``column_name``, in one scan and one shuffle.
+
+    A value keeps its type: it stands in ``string_value``, ``bigint_value`` or the like, and the others are null.
+    """
+    types = {name: type_name for name, type_name in table.dtypes if name in columns}
+    slots = {f"{type_name}_value": type_name for type_name in types.values()}
+    cells = [
+        ", ".join([str(place), *(name if own == slot else f"CAST(NULL AS {slot})" for slot in slots.values())])
+        for place, (name, own) in enumerate(types.items())
+    ]
+    values = table.selectExpr(*by, f"stack({len(cells)}, {', '.join(cells)}) AS (place, {', '.join(slots)})")
+    counted = values.groupBy(values.columns).agg(F.expr("count(*) AS row_count"))
+    return counted.select(*by, F.get(F.lit(list(types)), "place").alias("column_name"), *slots, "row_count")
+
+
 def _value_counts(table: DataFrame, column: str) -> DataFrame:
     return table.groupBy(F.expr(f"{column} AS value")).agg(F.expr("count(*) AS row_count"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import DEFAULT_DATE, is_bad_date, to_actual_day, to_day
 from tallystar.functions.fields import is_too_long, stored_length
 from tallystar.model import CODE_DIMENSIONS, DATES, FEEDS, Feed, Field, foreign_keys
+from tallystar.operators.constraints import column_value_counts
 from tallystar.operators.distinct import maybe_repeated
 from tallystar.operators.facts import day_keys
 from tallystar.operators.validation import name_reasons, reject_reasons
@@ -146,46 +147,39 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         ]
     )
-    values = []
-    for feed, field, rows in _fields(dataset):
-        if dimension := foreign_keys(feed).get(field.name):
-            name = field.name
-            member = f"IF({name} = 0, {DEFAULT_DATE}, {name})" if field.zero_is_default else name
-            values.append(
-                rows.where(f"{name} IS NOT NULL")
-                .groupBy(name)
-                .count()
-                .selectExpr(
-                    f"'{feed.name}' AS feed",
-                    f"'{name}' AS column_name",
-                    f"string({name}) AS value_text",
-                    "count AS row_count",
-                    f"'{dimension.table}' AS dimension",
-                    f"string({member}) AS member",
-                )
-            )
-    return union_all(values).join(members, ["dimension", "member"], "left_anti").drop("dimension", "member")
+    values = union_all(_key_values(rows, feed) for feed, rows in dataset.staging.items())
+    return values.join(members, ["dimension", "member"], "left_anti").drop("dimension", "member")
+
+
+def _key_values(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Each value of a column that is to become a key, with the ``dimension`` and ``member`` that it needs."""
+    keys = foreign_keys(feed)
+    tables = " ".join(f"WHEN '{name}' THEN '{dimension.table}'" for name, dimension in keys.items())
+    values = column_value_counts(rows, keys).selectExpr(
+        f"'{feed.name}' AS feed",
+        "column_name",
+        "coalesce(string_value, string(bigint_value)) AS value_text",
+        "row_count",
+        f"CASE column_name {tables} END AS dimension",
+    )
+    has_default = F.col("column_name").isin([field.name for field in feed.dates if field.zero_is_default])
+    member = F.when(has_default & (F.col("value_text") == "0"), str(DEFAULT_DATE)).otherwise(F.col("value_text"))
+    return values.where("value_text IS NOT NULL").withColumn("member", member)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load month and staged column: nulls, different values, the commonest value's rows, the longest text."""
-    value_counts = union_all(
-        rows.groupBy(F.expr("trunc(date(loaded_at), 'month') AS load_month"), field.name)
-        .count()
-        .selectExpr(
-            f"'{feed.name}' AS feed",
-            "load_month",
-            f"'{field.name}' AS column_name",
-            f"{field.name} IS NULL AS is_null",
-            f"char_length({field.name}) AS length" if field.type == "string" else "int(NULL) AS length",
-            "count",
-        )
-        for feed, field, rows in _fields(Dataset(spark, data_dir))
-    )
+
+    def counted(feed: Feed, rows: DataFrame) -> DataFrame:
+        monthly = rows.withColumn("load_month", F.expr("trunc(date(loaded_at), 'month')"))
+        return column_value_counts(monthly, feed.columns, "load_month").withColumn("feed", F.lit(feed.name))
+
+    value_counts = union_all(counted(feed, rows) for feed, rows in Dataset(spark, data_dir).staging.items())
+    is_null = "(string_value IS NULL AND bigint_value IS NULL AND double_value IS NULL)"
     return value_counts.groupBy("feed", "load_month", "column_name").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(is_null, count, 0)) AS null_count"),
-        F.expr("count_if(NOT is_null) AS distinct_count"),
-        F.expr("max(IF(is_null, 0, count)) AS top_count"),
-        F.expr("max(length) AS max_length"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr(f"sum(IF({is_null}, row_count, 0)) AS null_count"),
+        F.expr(f"count_if(NOT {is_null}) AS distinct_count"),
+        F.expr(f"max(IF({is_null}, 0, row_count)) AS top_count"),
+        F.expr("max(char_length(string_value)) AS max_length"),
     )

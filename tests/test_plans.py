@@ -79,7 +79,10 @@ def test_what_a_job_writes_stays_parallel_and_in_the_jvm(spark, small_dir, expla
     assert not re.search(r"Exchange rangepartitioning|Sort .*\n.*Exchange SinglePartition, ENSURE", plans)
 
 
-@pytest.mark.parametrize(("name", "scans"), [("payments_after_fraud", 1), ("unusual_payment_scores", 2)])
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("payments_after_fraud", 1), ("unusual_payment_scores", 2), ("staging_profile", 1), ("check_foreign_keys", 1)],
+)
 def test_payments_are_scanned_no_more_often_than_needed(spark, small_dir, explain, written, name, scans):
     with settings(spark, LARGE):
         result = JOBS[name](spark, small_dir)
