@@ -42,16 +42,28 @@ class Database:
                 return found.next()
 
     def create(
-        self, table: str, like: DataFrame, key: str | None = None, references: Mapping[str, str] | None = None
+        self,
+        table: str,
+        like: DataFrame,
+        key: str | None = None,
+        references: Mapping[str, str] | None = None,
+        lengths: Mapping[str, int] | None = None,
+        required: Collection[str] = (),
     ) -> None:
         """Create a table with the columns of a frame, unless it exists.
 
         ``key`` becomes its primary key, and ``references`` maps columns to the tables whose keys they hold.
+        Text columns may be given ``lengths`` in code points, and may be ``required`` to have a value.
         """
         if self.exists(table):
             return
-        # Spark declares a column that cannot be null as such, which a primary key needs.
-        self._write(table, like.limit(0).withColumns({key: F.lit(0).cast("long")} if key else {}))
+        texts = [name for name, type_name in like.dtypes if type_name == "string"]
+        # Spark declares a column that cannot be null as such, which a primary key needs too.
+        filled = {name: F.lit("") for name in texts if name in required} | ({key: F.expr("0L")} if key else {})
+        # Derby measures a text in UTF-16 units, of which a code point may take two.
+        units = 2 if self.url.startswith("jdbc:derby:") else 1
+        types = ", ".join(f"{name} VARCHAR({units * most})" for name, most in (lengths or {}).items() if name in texts)
+        self._write(table, like.limit(0).withColumns(filled), {"createTableColumnTypes": types} if types else {})
         constraints = [f'PRIMARY KEY ("{key}")'] if key else []
         constraints += [f'FOREIGN KEY ("{name}") REFERENCES {other}' for name, other in (references or {}).items()]
         for constraint in constraints:
@@ -76,7 +88,7 @@ class Database:
             prepared, stored = f"{table}_new_{secrets.token_hex(6)}", None
             self.create(prepared, rows)
             try:
-                self._write(prepared, rows)
+                self._write(prepared, rows, {"batchsize": "10000"})
                 stored = self.execute(f"SELECT COUNT(*) FROM {prepared}")
             finally:
                 if stored != expected:
@@ -146,10 +158,10 @@ class Database:
         schema = self.spark.read.jdbc(self.url, table, properties=dict(self.properties)).schema
         return {column.name.lower(): column for column in schema}
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, options: Mapping[str, str]) -> None:
         doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
         finite = rows.withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
-        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        properties = {**options, "numPartitions": str(self.connections), **self.properties}
         finite.write.jdbc(self.url, table, mode="append", properties=properties)
 
     @contextmanager

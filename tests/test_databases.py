@@ -6,6 +6,7 @@ import math
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallystar import Database, Store, export_star, load_warehouse, stage_in_database
 from tallystar.cli import main
@@ -60,6 +61,17 @@ def test_an_exported_star_has_its_primary_and_foreign_keys(spark, database, tmp_
     assert declared == [6, 8]
 
 
+def test_an_exported_star_declares_lengths_that_every_sound_row_fits(spark, database, tmp_path):
+    land(tmp_path, "payments/a.csv", f"2;💳💳💳;KALA;;20220103;{'💳' * 50};💳;f    ;1", "3;;;;20220103;;t;f;")
+    load_warehouse(spark, tmp_path, tmp_path / "warehouse")
+    export_star(Store(spark, tmp_path / "warehouse").snapshot(), database)
+    stored = database.read("fact_payments").selectExpr("token_customer", "is_credit", "rtrim(is_debit)")
+    assert_same_rows(stored.collect(), [("💳" * 50, "💳", "f"), (None, "t", "f")])
+    for change, complaint in (("'true'", "truncation"), ("NULL", "NULL value")):
+        with pytest.raises(Py4JJavaError, match=complaint):
+            database.execute(f'UPDATE fact_payments SET "is_credit" = {change}')
+
+
 def test_inferred_values_convert_only_if_nothing_is_lost(spark, tmp_path):
     def inferred_payment(payment_id, **changes):
         return payment(payment_id, payment_date=20220103.0, is_credit=1, is_debit=-0.0) | changes
