@@ -35,6 +35,8 @@ OVERLAP = 2
 #: Below the top level, about how many members are sampled for each centre that is fitted.
 _SAMPLE_PER_CENTRE = 48
 _VISITORS_PER_TASK = 8_192
+#: A centre more lengths of a link away than this is not in a vector's own crowd, so only its border counts.
+_CROWD_REACH = 2
 
 
 class ClusterTree:
@@ -60,6 +62,7 @@ class ClusterTree:
         """The nodes with their ``clusters``: first those that they are members of, then others that a link may lead to.
 
         A link between unit vectors is at most ``longest``. A larger ``reach`` adds clusters, and changes no membership.
+        From the root of the dimension on, a node's clusters include the first one of every node that it links with.
         """
         near, top = partial(_near_clusters, longest=longest, reach=reach), self._top
 
@@ -133,6 +136,6 @@ def _near_clusters(
     apart = np.sqrt(np.maximum(squared_distances(centres[order[:, 0]], centres), 0))
     border_is_near = distances - distances.min(axis=1, keepdims=True) <= 2 * margin * apart
     # Where one crowd fills several clusters, links cross their borders at any angle.
-    is_near = border_is_near | (distances <= (reach * longest) ** 2)
+    is_near = border_is_near | (distances <= (min(reach, _CROWD_REACH) * longest) ** 2)
     chosen = np.take_along_axis(is_near, order, axis=1) | (np.arange(len(centres)) < OVERLAP)
     return lists_of(numbers[order[chosen]], chosen.sum(axis=1))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,31 +12,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import lists_of, pieces
+from tallystar.llm.batches import lists_of
 from tallystar.llm.cluster_tree import OVERLAP, ClusterTree
 from tallystar.llm.components import local_components, smallest_reachable
+from tallystar.llm.link_audit import ROUNDING, audited_recall, true_links, verified
 from tallystar.llm.shard_graph import ShardGraph, robust_prune
-from tallystar.llm.vectors import (
-    VECTOR_PIECE,
-    as_vectors,
-    cosines,
-    extent,
-    gather_sample,
-    is_usable,
-    to_matrix,
-    to_units,
-    visit_shards,
-)
+from tallystar.llm.vectors import as_vectors, extent, is_usable, to_matrix, to_units, visit_shards
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
 #: The search covers this much more than the squared distance of a link, since near misses lead on to links.
 _WIDER = 1.5
-#: How far single precision may misjudge a cosine. The search accepts that much less; the verification does not.
-_ROUNDING = 1e-4
 _QUERIES_AT_ONCE = 64
-_WIDENINGS = 4
-_SHARD = "shiftleft(part, 40) + cluster AS shard"
+_COMPARED_AT_ONCE = 512
+_IN_SHARD = ("id", "vector", "copies", "clusters", "cluster", "shiftleft(part, 40) + cluster AS shard")
+_OWN_PART = "pmod(xxhash64(id, cluster), parts)"
+_FOUND = "id long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -59,15 +49,15 @@ class Graph:
     max_clusters: int = 1_024
     #: The most vectors that the top clusters are fitted on. Every vector is indexed and searches.
     sample_rows: int = 50_000
-    #: The most vectors whose links are also counted by brute force.
+    #: How many linked vectors outside crowds have their links counted by brute force. If fewer exist, all do.
     audit_rows: int = 500
-    #: The share of the audited links that must be found. Until it is, ``beam`` and ``reach`` are widened.
-    recall: float = 0.99
+    #: The mean share of an audited vector's links that must be found. Until it is, the search is widened.
+    recall: float = 1.0
     seed: int = 0
 
 
 class VectorGroups(NamedTuple):
-    """The groups, and the share of the audited vectors' true links that was found."""
+    """The groups, and the mean share of an audited vector's true links that was found."""
 
     rows: DataFrame
     recall: float
@@ -81,10 +71,14 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, graph:
     that one is ``kept``.
 
     Equal vectors are collapsed first. Each vector joins its two nearest clusters, each cluster's shard builds a
-    robust-pruned graph, and a vector's edges from both are united. Every vector then searches the shards near it
-    from their medoids. Tasks verify and count their links and return only a spanning forest, so a mass of near
-    copies never becomes a table of pairs. An audit against brute force decides whether to search wider, and a
-    ``RuntimeError`` says so if even that leaves too many links unfound.
+    robust-pruned graph, and a vector's edges from both are united. Every vector then searches the graphs of its own
+    shards, and is compared with all members of the other shards near it. A link counts for both its ends, whichever
+    found it. Tasks verify and count their links and return only a spanning forest, so a mass of near copies never
+    becomes a table of pairs.
+
+    An audit against brute force judges crowds and the other linked vectors apart. While it misses links, whole
+    shards are compared across ever wider borders, up to the full length of a link, where none can be lost. Short
+    of that, a link between two vectors that the audit did not sample may stay unfound.
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing, as do rows without an id,
     which have no component and are kept. Shorter vectors are padded with zeros. Repeated rows link with each other,
@@ -114,40 +108,46 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95, graph:
 def _audited_search(nodes: DataFrame, dimension: int, threshold: float, graph: Graph) -> tuple[DataFrame, float]:
     """Rows of an ``id``, some of its ``links`` and a ``root`` that it is connected to; and the audited recall."""
     tree = ClusterTree(nodes, dimension, graph.shard_rows, graph.max_clusters, graph.sample_rows, graph.seed)
-    longest = (2 - 2 * threshold) ** 0.5
-    routed = tree.route(longest, graph.reach)
-    members, splits = _build(routed, dimension, graph)
-    audited = gather_sample(nodes, graph.audit_rows, graph.seed + 1)
-    expected = _count_links(nodes, audited, dimension, threshold)
-
-    for _ in range(_WIDENINGS):
-        stops = routed.selectExpr("id", "vector", "clusters", "posexplode(clusters) AS (place, cluster)")
-        stops = stops.selectExpr("id", "vector", "cluster", "slice(clusters, 1, place) AS earlier")
-        visitors = (
-            lookup(stops, splits, ["cluster"], "inner")
-            .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-            .selectExpr("id", "vector", "earlier", _SHARD)
-        )
-        search = partial(_search_shard, dimension=dimension, threshold=threshold, beam=graph.beam)
-        found = visit_shards(members, visitors, search, "id long, links long, root long", 4 * graph.shard_rows)
-        found = materialize(found, "found")
-        counted = found.where(F.col("id").isin(audited["id"].to_pylist())).agg(F.sum("links")).first()[0] or 0
-        recall = min(counted / expected, 1.0) if expected else 1.0
-        if recall >= graph.recall:
+    longest, reach = (2 - 2 * (threshold - ROUNDING)) ** 0.5, graph.reach
+    routed = tree.route(longest, reach)
+    parts = F.expr(f"ceil(count(*) / {2 * graph.shard_rows}) AS parts")
+    splits = materialize(_stops(routed).where("at_home").groupBy("cluster").agg(parts), "clusters")
+    members, visitors = _deal(routed, splits)
+    members, beam = _build(members, dimension, graph), graph.beam
+    known = true_links(nodes, dimension, threshold, graph.audit_rows, graph.seed + 1)
+
+    def search(shard: pa.Table) -> pa.Table:
+        return _search_shard(shard, dimension=dimension, threshold=threshold, beam=beam)
+
+    compare = partial(_count_links, dimension=dimension, threshold=threshold)
+    while True:
+        inside = members.groupBy("shard").applyInArrow(search, _FOUND)
+        across = visit_shards(members.drop("edges"), visitors, compare, _FOUND, 4 * graph.shard_rows)
+        found = materialize(inside.union(across), "found")
+        recall = audited_recall(found, known)
+        is_exact = beam is None and reach >= dimension**0.5
+        if recall >= graph.recall or is_exact:
             return found, recall
-        graph = replace(graph, beam=4 * graph.beam, reach=2 * graph.reach + 1)
-        routed = tree.route(longest, graph.reach)
-    raise RuntimeError(f"the widest search found only {recall:.1%} of the audited links; raise the graph's degree")
+        beam, reach = None, max(1.5 * reach, 1.5)
+        members, visitors = _deal(tree.route(longest, reach), splits)
 
 
-def _build(routed: DataFrame, dimension: int, graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The members of each ``shard`` with their ``edges`` from all shards; and the ``parts`` of each ``cluster``."""
-    homes = routed.withColumn("clusters", F.slice("clusters", 1, OVERLAP))
-    joined = homes.withColumn("cluster", F.explode("clusters"))
-    parts = F.expr(f"ceil(count(*) / {2 * graph.shard_rows}) AS parts")
-    splits = materialize(joined.groupBy("cluster").agg(parts), "clusters")
-    dealt = lookup(joined, splits, ["cluster"], "inner").selectExpr("*", "pmod(xxhash64(id, cluster), parts) AS part")
-    members = dealt.selectExpr("id", "vector", "copies", "clusters", _SHARD)
+def _stops(routed: DataFrame) -> DataFrame:
+    """A row for each node and ``cluster`` that it searches, and whether it is ``at_home`` there."""
+    stops = routed.selectExpr("*", "posexplode(clusters) AS (place, cluster)")
+    return stops.withColumn("at_home", F.col("place") < OVERLAP)
+
+
+def _deal(routed: DataFrame, splits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each ``shard``, and the other nodes that visit it, given the ``parts`` of each ``cluster``."""
+    stops = lookup(_stops(routed), splits, ["cluster"], "inner")
+    members = stops.where("at_home").withColumn("part", F.expr(_OWN_PART))
+    visits = stops.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    return members.selectExpr(*_IN_SHARD), visits.where(f"NOT at_home OR part <> {_OWN_PART}").selectExpr(*_IN_SHARD)
+
+
+def _build(members: DataFrame, dimension: int, graph: Graph) -> DataFrame:
+    """The members of each ``shard`` with their ``edges`` from all shards."""
 
     def pruned(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
@@ -157,48 +157,46 @@ def _build(routed: DataFrame, dimension: int, graph: Graph) -> tuple[DataFrame,
 
     lists = members.select("shard", "id", "vector").groupBy("shard").applyInArrow(pruned, "id long, edges array<long>")
     united = lists.groupBy("id").agg(F.expr("array_distinct(flatten(collect_list(edges))) AS edges"))
-    return materialize(members.join(united, "id"), "graph"), splits
-
-
-def _count_links(nodes: DataFrame, audited: pa.Table, dimension: int, threshold: float) -> int:
-    """The true number of links from the audited vectors to other vectors."""
-    ids, matrix = audited["id"].to_numpy(), to_matrix(audited["vector"], dimension)
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["vector"], 4 * VECTOR_PIECE):
-                near = cosines(matrix, to_matrix(batch["vector"][piece], dimension)) >= threshold
-                near &= ids[:, None] != batch["id"][piece].to_numpy()
-                yield pa.record_batch({"links": [near.sum(axis=0) @ batch["copies"][piece].to_numpy()]})
-
-    return nodes.mapInArrow(brute_force, "links long").agg(F.sum("links")).first()[0]
-
-
-def _search_shard(members: pa.Table, visitors: pa.Table, *, dimension: int, threshold: float, beam: int) -> pa.Table:
-    members = members.sort_by("id")
-    ids, matrix = members["id"].to_numpy(), to_matrix(members["vector"], dimension)
-    visitor_ids, links = visitors["id"].to_numpy(), np.zeros(len(visitors), np.int64)
+    return materialize(members.join(united, "id"), "graph")
+
+
+def _search_shard(members: pa.Table, *, dimension: int, threshold: float, beam: int | None) -> pa.Table:
+    """The links among a shard's members that its graph leads to from either end; without a ``beam``, all of them."""
+    members, found = members.sort_by("id"), None
+    if beam is not None:
+        units = to_units(to_matrix(members["vector"], dimension))
+        graph, cosine = _graph_of(members, units), 1 - _WIDER * (1 - threshold) - ROUNDING
+        blocks = np.array_split(np.arange(len(units)), len(units) // _QUERIES_AT_ONCE + 1)
+        found = np.vstack([graph.within(units[block], block, cosine, beam) for block in blocks])
+        found = found | found.T
+    return _count_links(members, members, dimension=dimension, threshold=threshold, found=found)
+
+
+def _count_links(
+    members: pa.Table, askers: pa.Table, *, dimension: int, threshold: float, found: np.ndarray | None = None
+) -> pa.Table:
+    """Verify all pairs of an asker and a member, or those that were ``found``, and count each link for both ends."""
+    ids, asker_ids = members["id"].to_numpy(), askers["id"].to_numpy()
+    links, asker_links = np.zeros_like(ids), np.zeros_like(asker_ids)
     nodes = roots = np.empty(0, np.int64)
-    if len(members) and len(visitors):
-        graph = _graph_of(members, to_units(matrix))
-        homes = pc.list_flatten(members["clusters"]).to_numpy().reshape(len(members), -1)
-        own = _places(visitors["id"], members)
-        for start in range(0, len(visitors), _QUERIES_AT_ONCE):
-            block = slice(start, start + _QUERIES_AT_ONCE)
-            queries = to_matrix(visitors["vector"][block], dimension)
-            found = graph.within(to_units(queries), own[block], 1 - _WIDER * (1 - threshold) - _ROUNDING, beam)
-            found &= visitor_ids[block, None] != ids
-            for row in np.flatnonzero(found.any(axis=1)):
-                # A pair may meet in several clusters. It counts in the first of them that the visitor searches.
-                met_before = np.isin(homes[found[row]], visitors["earlier"][start + row].as_py()).any(axis=1)
-                verified = cosines(queries[row, None], matrix[found[row]])[0] >= threshold
-                found[row, found[row]] = verified & ~met_before
-            if found.any():
-                askers, hits = np.nonzero(found)
-                links[block] = found @ members["copies"].to_numpy()
-                a, b = visitor_ids[block][askers], ids[hits]
+    if len(members) and len(askers):
+        members, matrix = members.drop_columns("vector").combine_chunks(), to_matrix(members["vector"], dimension)
+        units = to_units(matrix)
+        for start in range(0, len(askers), _COMPARED_AT_ONCE):
+            block = slice(start, start + _COMPARED_AT_ONCE)
+            queries = to_matrix(askers["vector"][block], dimension)
+            near = to_units(queries) @ units.T >= threshold - ROUNDING if found is None else found[block]
+            rows, columns, linked = verified(queries, matrix, near, threshold)
+            if linked.any():
+                left, right = askers[block].take(rows), members.take(columns)
+                linked &= _counts_here(left, right)
+                asker_links[start + rows] = linked @ right["copies"].to_numpy()
+                links[columns] += left["copies"].to_numpy() @ linked
+                a, b = np.nonzero(linked)
+                a, b = asker_ids[start + rows[a]], ids[columns[b]]
                 nodes, roots = local_components(np.append(nodes, a), np.append(roots, b))
-    counted = visitor_ids[links > 0]
+    ids, links = np.append(ids, asker_ids), np.append(links, asker_links)
+    counted = ids[links > 0]
     return pa.table(
         {
             "id": np.append(counted, nodes),
@@ -208,6 +206,29 @@ def _search_shard(members: pa.Table, visitors: pa.Table, *, dimension: int, thre
     )
 
 
+def _counts_here(askers: pa.Table, members: pa.Table) -> np.ndarray:
+    """A pair may meet in several clusters. It counts in the lowest, where the smaller id asks if both are at home."""
+    cluster, ids, asker_ids = members["cluster"][0].as_py(), members["id"].to_numpy(), askers["id"].to_numpy()[:, None]
+    at_home = (_homes(askers) == cluster).any(axis=1, keepdims=True)
+    met_before = _visits_below(cluster, askers, members) | _visits_below(cluster, members, askers).T
+    return np.where(at_home, asker_ids < ids, asker_ids != ids) & ~met_before
+
+
+def _visits_below(cluster: int, guests: pa.Table, hosts: pa.Table) -> np.ndarray:
+    """Whether each guest searches a home of each host that has a lower number than ``cluster``."""
+    homes, places = np.unique(_homes(hosts), return_inverse=True)
+    routes = guests["clusters"].combine_chunks()
+    owners, stops = pc.list_parent_indices(routes).to_numpy(), routes.flatten().to_numpy()
+    lower = (stops < cluster) & np.isin(stops, homes)
+    visits = np.zeros((len(guests), len(homes)), bool)
+    visits[owners[lower], np.searchsorted(homes, stops[lower])] = True
+    return visits[:, places.reshape(len(hosts), -1).T].any(axis=1)
+
+
+def _homes(nodes: pa.Table) -> np.ndarray:
+    return pc.list_flatten(pc.list_slice(nodes["clusters"], 0, OVERLAP)).to_numpy().reshape(len(nodes), -1)
+
+
 def _places(ids: pa.ChunkedArray, members: pa.Table) -> np.ndarray:
     """Where each id is among the members, or -1."""
     return pc.index_in(ids, members["id"].combine_chunks()).fill_null(-1).to_numpy().astype(np.int64)

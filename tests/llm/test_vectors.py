@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallystar.llm.cluster_tree import ClusterTree
+from tallystar.llm.link_audit import true_links
 from tallystar.llm.multi_index import Search, cells_by_distance, nearest_neighbours
 from tallystar.llm.queries import nearest_vectors, similar_vector_groups
 from tallystar.llm.shard_graph import robust_prune
@@ -116,6 +117,33 @@ def test_a_failed_audit_widens_the_search(spark):
     assert_same_rows(grouped.rows.collect(), all_pairs_groups(vectors))
 
 
+def barely_linked_pairs(chance: np.random.Generator, pairs: int) -> np.ndarray:
+    """Isolated pairs at a cosine of 0.951."""
+    first, aside = np.linalg.qr(chance.normal(size=(pairs, 32, 2)))[0].transpose(2, 0, 1)
+    return np.vstack([first, 0.951 * first + math.sqrt(1 - 0.951**2) * aside])
+
+
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(4)
+    vectors = np.vstack([barely_linked_pairs(chance, 600), 1 + chance.normal(size=(400, 32)) * 1e-9])
+    grouped = group_similar_vectors(embeddings(spark, vectors), graph=Graph(reach=0, shard_rows=40))
+    assert_same_rows(grouped.rows.collect(), all_pairs_groups(vectors))
+
+
+def test_the_audit_samples_on_until_it_meets_rare_links(spark):
+    chance = np.random.default_rng(5)
+    vectors = np.vstack([barely_linked_pairs(chance, 10), chance.normal(size=(2000, 32))])
+    nodes = as_vectors(embeddings(spark, vectors)).selectExpr("*", "1L AS copies")
+    assert sorted(true_links(nodes, 32, 0.95, wanted=50, seed=1).collect()) == [(at, 1, False) for at in range(20)]
+
+
+def test_a_link_that_one_end_finds_counts_for_both(spark):
+    vectors = barely_linked_pairs(np.random.default_rng(6), 600)
+    grouped = group_similar_vectors(embeddings(spark, vectors), graph=Graph(reach=1, shard_rows=20, recall=0))
+    links = [row.n_links for row in sorted(grouped.rows.collect())]
+    assert links[:600] == links[600:] and max(links) == 1
+
+
 def test_repeated_rows_link_and_rows_without_an_id_do_not(spark):
     rows = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (5, [2.0]), (None, [1.0, 0.0]), (6, [0.0, 0.0]), (4, [0.0, 0.0])]
     grouped = group_similar_vectors(small_frame(spark, rows, "vec_id long, embedding array<float>")).rows
