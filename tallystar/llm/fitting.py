@@ -1,11 +1,26 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Minimisers for small models: gradient descent where a step is cheap, and Newton's method where it is a Spark job."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
+#: A minimum is reached when a whole Newton step promises to lower the risk by less than this.
+_TOLERANCE = 1e-7
+
+
+class Risk(NamedTuple):
+    """A risk at some parameters, with its gradient and its second derivatives."""
+
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    def plus(self, other: Risk, factor: float = 1.0) -> Risk:
+        return Risk(*(own + factor * added for own, added in zip(self, other, strict=True)))
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -30,3 +45,31 @@ def descend(
         direction = (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters = np.maximum(parameters - rate * (1 - step / (steps + 1)) * direction, lowest)
     return parameters
+
+
+def minimise(risks: Callable[[np.ndarray], tuple[Risk, ...]], start: np.ndarray) -> np.ndarray:
+    """The parameters at which a convex risk, or the larger of two, is least, by Newton's method with step halving."""
+    parameters, here = start.astype(float), risks(start)
+    while True:
+        value, step = max(risk.value for risk in here), _newton_step(*here)
+        promised = value - max(risk.value + risk.slope @ step for risk in here)
+        while promised > _TOLERANCE:
+            here = risks(parameters + step)
+            if max(risk.value for risk in here) <= value - 0.01 * promised:
+                break
+            step, promised = step / 2, promised / 2
+        else:
+            return parameters + step
+        parameters = parameters + step
+
+
+def _newton_step(first: Risk, second: Risk | None = None) -> np.ndarray:
+    """Of two risks, the step is that of the blend after which neither is above the other, or of the larger alone."""
+    if second is None:
+        return -np.linalg.solve(first.curvature + 1e-9 * np.eye(len(first.slope)), first.slope)
+    gap, low, high = second.plus(first, -1), 0.0, 1.0
+    for _ in range(36):
+        share = (low + high) / 2
+        step = _newton_step(first.plus(gap, share))
+        low, high = (share, high) if gap.value + gap.slope @ step > 0 else (low, share)
+    return step

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import lists_of, whole_text, with_computed
-from tallystar.llm.fitting import descend, sigmoid
+from tallystar.llm.feature_table import FeatureTable
+from tallystar.llm.fitting import Risk, minimise, sigmoid
 from tallystar.llm.tables import bounded_sample
 from tallystar.llm.words import Words
 from tallystar.sources.scratch import materialize
@@ -40,6 +41,8 @@ _CHARACTER_KINDS = (
 _LONGEST_WORD = 14
 _WORD_BUCKETS = 64
 _STATISTICS = len(_CHARACTER_KINDS) + 1 + _LONGEST_WORD + 4
+_WIDTH = _STATISTICS + _WORD_BUCKETS
+_HALVES = (slice(0, None, 2), slice(1, None, 2))
 
 
 @dataclass(frozen=True)
@@ -61,25 +64,22 @@ def fit_quality(
 ) -> QualityModel:
     """Fit a model that tells texts like those of the ``trusted`` ids (``doc_id``) from the rest of ``documents``.
 
-    At most ``max_examples`` trusted and as many unlabelled documents are used, chosen by a hash of their ids; only
-    their fixed-length features are gathered. The ``prior``, the share of good texts, is estimated unless given.
+    At most ``max_examples`` trusted documents are used, chosen by a hash of their ids; only their fixed-length
+    features are gathered. Every document counts as unlabelled: the features' medians and spreads, the prior and
+    the risk are aggregates over all of them. The ``prior``, the share of good texts, is estimated unless given.
     Null ids and ids without a document are ignored, and an id counts once. Without any trusted document there is
     nothing to learn, and every text scores 0.5.
     """
 
-    def sample(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        ids = rows.select("doc_id").dropna()
-        chosen = bounded_sample(ids.distinct(), max_examples, "doc_id", seed=int(is_trusted), about=ids.count())
-        return chosen.withColumn("trusted", F.lit(is_trusted))
+    def described(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, whole_text("text"), "features array<float>", _feature_lists).drop("text")
 
-    sampled = sample(trusted, True).union(sample(documents, False))
-    chosen = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
-    described = with_computed(chosen, whole_text("text"), "features array<float>", _feature_lists).drop("text")
-    once = materialize(described, "examples").groupBy("trusted", "doc_id").agg(F.min("features").alias("features"))
-    table = once.toArrow().sort_by([("doc_id", "ascending"), ("trusted", "ascending")])
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), _STATISTICS + _WORD_BUCKETS)
-    is_trusted = table["trusted"].to_numpy()
-    return fit_to_features(features[is_trusted], features[~is_trusted], prior)
+    texts, ids = documents.select("doc_id", "text").dropna(subset="doc_id"), trusted.select("doc_id").dropna()
+    sampled = bounded_sample(ids.distinct(), max_examples, "doc_id", seed=1, about=ids.count())
+    examples = materialize(described(texts.join(F.broadcast(sampled), "doc_id")), "examples")
+    table = examples.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), _WIDTH)
+    return fit_to_features(features, FeatureTable(described(texts), _WIDTH, about=texts.count()), prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -130,25 +130,57 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack(shares)).astype(np.float32)
 
 
-def fit_to_features(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+def fit_to_features(trusted: np.ndarray, unlabelled: FeatureTable, prior: float | None = None) -> QualityModel:
     """The model for the :func:`text_features` of trusted and of unlabelled texts."""
     width = trusted.shape[1]
-    if not len(trusted) or not len(unlabelled):
+    if not len(trusted) or not unlabelled.count:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
-    centre, scale = np.median(unlabelled, axis=0), unlabelled.std(axis=0) + np.float32(0.01)
+    centre, scale = unlabelled.medians(), unlabelled.spreads() + np.float32(0.01)
     # Many noisy buckets together should weigh no more than a few of the statistics.
     scale[_STATISTICS:] *= 3
-    positives, mixture = _inputs(trusted, centre, scale), _inputs(unlabelled, centre, scale)
+    positives, mixture = _inputs(trusted, centre, scale).astype(float), _Mixture(unlabelled, centre, scale)
     prior = _estimate_prior(positives, mixture) if prior is None else prior
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        good, mixed = _margins(positives, weights), _margins(mixture, weights)
-        on_good = -prior * _mean_row(positives, sigmoid(-good))
-        on_bad = _mean_row(mixture, sigmoid(mixed)) - prior * _mean_row(positives, sigmoid(good))
-        bad_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, good).mean()
-        return on_good + (bad_risk > 0) * on_bad + _shrinkage(weights, len(positives))
+    def risks(weights: np.ndarray) -> tuple[Risk, Risk]:
+        on_good = _shrinkage(weights, len(positives)).plus(_risk(positives, weights, good=True), prior)
+        on_bad = mixture.risk(weights).plus(_risk(positives, weights, good=False), -prior)
+        # The larger of these is the whole risk with that on bad texts kept from going negative.
+        return on_good, on_good.plus(on_bad)
 
-    return QualityModel(centre, scale, descend(gradient, np.zeros(positives.shape[1]), 400, 0.05), prior)
+    return QualityModel(centre, scale, minimise(risks, np.zeros(positives.shape[1])), prior)
+
+
+@dataclass(frozen=True)
+class _Mixture:
+    """The model's inputs for all unlabelled texts. Each question about them is one pass over the stored features."""
+
+    table: FeatureTable
+    centre: np.ndarray
+    scale: np.ndarray
+
+    def risk(self, weights: np.ndarray, rows: slice = slice(None)) -> Risk:
+        """The risk of taking the texts for bad: all of them, or some ``rows`` of each block."""
+        centre, scale, size = self.centre, self.scale, len(weights)
+
+        def sums(features: np.ndarray) -> np.ndarray:
+            inputs = _inputs(features[rows], centre, scale).astype(float)
+            value, slope, curvature = _risk(inputs, weights, good=False)
+            return len(inputs) * np.concatenate([[1, value], slope, curvature[np.triu_indices(size)]])
+
+        means, upper = self.table.means(sums, 2 + size + size * (size + 1) // 2), np.zeros((size, size))
+        means /= means[0] or 1
+        upper[np.triu_indices(size)] = means[2 + size :]
+        return Risk(means[1], means[2 : 2 + size], upper + np.triu(upper, 1).T)
+
+    def shares_from(self, cuts: np.ndarray, rankers: list[np.ndarray]) -> np.ndarray:
+        """The share of the texts whose :func:`_held_out_margins` reach each of some rising cuts."""
+        centre, scale = self.centre, self.scale
+
+        def counts(features: np.ndarray) -> np.ndarray:
+            margins = _held_out_margins(_inputs(features, centre, scale).astype(float), rankers)
+            return np.bincount(np.searchsorted(cuts, margins, side="right"), minlength=len(cuts) + 1)
+
+        return 1 - self.table.totals(counts, len(cuts) + 1).cumsum()[:-1] / self.table.count
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
@@ -166,39 +198,48 @@ def _margins(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", inputs, weights.astype(inputs.dtype))
 
 
-def _mean_row(inputs: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,i->j", inputs, factors) / len(inputs)
+def _risk(inputs: np.ndarray, weights: np.ndarray, good: bool) -> Risk:
+    """The mean logistic loss of texts that are all taken for good, or all for bad."""
+    sign, count = -1 if good else 1, max(len(inputs), 1)
+    margins = sign * _margins(inputs, weights)
+    wrong = sigmoid(margins)
+    weighted = inputs * np.sqrt(wrong * (1 - wrong))[:, None]
+    slope = sign * np.einsum("ij,i->j", inputs, wrong)
+    return Risk(np.logaddexp(0, margins).sum() / count, slope / count, weighted.T @ weighted / count)
 
 
-def _shrinkage(weights: np.ndarray, examples: int) -> np.ndarray:
-    """The gradient of a penalty on all weights but the constant's, which fades as the examples grow in number."""
-    return np.append(0, weights[1:]) * 0.5 / np.sqrt(examples)
+def _shrinkage(weights: np.ndarray, examples: int) -> Risk:
+    """A penalty on all weights but the constant's, which fades as the examples grow in number."""
+    strengths = np.append(0, np.full(len(weights) - 1, 0.5 / np.sqrt(examples)))
+    return Risk(strengths @ weights**2 / 2, strengths * weights, np.diag(strengths))
 
 
-def _estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
+def _estimate_prior(positives: np.ndarray, mixture: _Mixture) -> float:
     """The share of good texts in the mixture, by best-bin estimation (Garg and others, NeurIPS 2021).
 
     A classifier of trusted against unlabelled ranks texts that it was not fitted on. Above a cut that no bad text
     reaches, the mixture's share is the prior times the trusted share. The cut with the tightest bound is used.
     The estimate is lowered by about its standard error, since too high a prior lets whole kinds of junk pass.
     """
-    if min(len(positives), len(mixture)) < 2:
+    if min(len(positives), mixture.table.count) < 2:
         return 0.5
-    good, mixed = [], []
-    for half in (0, 1):
-        weights = _separate(positives[half::2], mixture[half::2])
-        good.append(_margins(positives[1 - half :: 2], weights))
-        mixed.append(_margins(mixture[1 - half :: 2], weights))
-    good, mixed = np.sort(np.concatenate(good)), np.sort(np.concatenate(mixed))
-    good_above, mixed_above = (1 - np.searchsorted(ranked, good) / len(ranked) for ranked in (good, mixed))
-    best = np.argmin((mixed_above + len(good) ** -0.5 + len(mixed) ** -0.5) / good_above)
+    first = _separate(positives, mixture, _HALVES[0], np.zeros(positives.shape[1]))
+    # The risk has one minimum, so starting from the other half's only saves passes.
+    rankers = [first, _separate(positives, mixture, _HALVES[1], first)]
+    good = np.sort(_held_out_margins(positives, rankers))
+    good_above, mixed_above = 1 - np.searchsorted(good, good) / len(good), mixture.shares_from(good, rankers)
+    best = np.argmin((mixed_above + len(good) ** -0.5 + mixture.table.count**-0.5) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best] * (1 - (2 * len(good)) ** -0.5), 0.01, 0.99))
 
 
-def _separate(positives: np.ndarray, mixture: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_mixture = _mean_row(mixture, sigmoid(_margins(mixture, weights)))
-        on_positives = _mean_row(positives, sigmoid(-_margins(positives, weights)))
-        return on_mixture - on_positives + _shrinkage(weights, len(positives))
+def _separate(positives: np.ndarray, mixture: _Mixture, half: slice, start: np.ndarray) -> np.ndarray:
+    def risks(weights: np.ndarray) -> tuple[Risk]:
+        on_positives = _risk(positives[half], weights, good=True)
+        return (mixture.risk(weights, half).plus(on_positives).plus(_shrinkage(weights, len(positives[half]))),)
+
+    return minimise(risks, start)
+
 
-    return descend(gradient, np.zeros(positives.shape[1]), 150, 0.05)
+def _held_out_margins(inputs: np.ndarray, rankers: list[np.ndarray]) -> np.ndarray:
+    """The margins of each half of the rows, under the weights that were fitted on the other half."""
+    return np.concatenate([_margins(inputs[half], weights) for half, weights in zip(_HALVES[::-1], rankers)])

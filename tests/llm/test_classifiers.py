@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.llm.quality import fit_quality, score_quality
+from tallystar.llm.fitting import Risk, minimise
+from tallystar.llm.quality import fit_quality, score_quality, text_features
 from tallystar.llm.queries import quality_scores, toxicity_grades
 from tallystar.llm.tables import read_table
 from tallystar.llm.toxicity import Training, fit_severity, grade_toxicity
@@ -78,6 +80,26 @@ def test_trusted_texts_alone_reveal_the_prior_and_the_junk(spark, good_in_ten):
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_every_unlabelled_text_reaches_the_quality_fit(spark):
+    chance = random.Random(4)
+    texts = [" ".join(prose(chance, 30)) if at % 3 else " | ".join(prose(chance, 15)) for at in range(2500)]
+    texts.append("#$% 0123456789 " * 20)
+    rows, trusted = documents(spark, texts), grades_of(spark, [(at, None) for at in range(150) if at % 3])
+    model, features = fit_quality(rows, trusted, max_examples=100), text_features(pa.array(texts))
+    assert (model.centre == np.median(features, axis=0)).all()
+    assert model.scale[:13] == pytest.approx(features.std(axis=0, dtype=float)[:13] + 0.01, abs=1e-6)
+    unbounded = fit_quality(rows.repartition(5), trusted, max_examples=len(texts))
+    assert model.prior == unbounded.prior and (model.weights == unbounded.weights).all()
+
+
+@pytest.mark.parametrize(("lift", "least"), [(0, 1), (2, 1.5), (9, 2), (-9, 0)])
+def test_the_larger_of_two_risks_is_minimised(lift, least):
+    def risks(at: np.ndarray) -> tuple[Risk, Risk]:
+        return Risk(at[0] ** 2, 2 * at, 2 * np.eye(1)), Risk((at[0] - 2) ** 2 + lift, 2 * (at - 2), 2 * np.eye(1))
+
+    assert minimise(risks, np.array([7.0])) == pytest.approx([least], abs=1e-4)
+
+
 def test_quality_of_the_sample_corpus_owes_nothing_to_held_out_labels(spark, medium_dir, tmp_path):
     scored, labels = quality_scores(spark, medium_dir), read_table(spark, medium_dir, "labels")
     assessed = labels.join(scored, "doc_id")
