@@ -31,12 +31,10 @@ _LEAST_EVIDENCE = 15.0
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first two settings bound what is gathered for it."""
+    """How a model is fitted. The first setting bounds what is gathered for it."""
 
     #: The most labelled documents that are used, chosen by a hash of their ids.
     max_examples: int = 20_000
-    #: The most features that get a weight: those with the most evidence of marking toxic texts.
-    max_cues: int = 1_000
     #: If the labels only tell clean from toxic, the toxic examples are ranked into this many grades.
     toxic_grades: int = 3
     #: What a unit of weight costs in log-likelihood, which keeps accidental cues at 0.
@@ -66,7 +64,7 @@ def fit_severity(documents: DataFrame, grades: DataFrame, training: Training = T
     toxic, clean = examples.agg(F.expr("count_if(grade > 0)"), F.expr("count_if(grade = 0)")).first()
     if not toxic or not clean:
         return SeverityModel([], np.empty(0), np.array([np.inf]))
-    cues = _strongest_cues(examples, toxic, clean, training.max_cues)
+    cues = _evident_cues(examples, toxic, clean)
 
     described = with_computed(examples, F.col("text"), "cues array<int>, rates array<float>", partial(_rows, cues=cues))
     table = described.drop("text").toArrow().sort_by([("family", "ascending"), ("grade", "ascending")])
@@ -179,8 +177,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"feature": features.dictionary, "toxic": toxic, "clean": np.bincount(found) - toxic})
 
 
-def _strongest_cues(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
-    """The features that toxic examples have more often than clean ones, by the G-test of independence."""
+def _evident_cues(examples: DataFrame, toxic: int, clean: int) -> list[str]:
+    """All features that toxic examples have more often than clean ones, by the G-test of independence."""
     counted = examples.mapInArrow(_document_frequencies, "feature string, toxic long, clean long")
     totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
@@ -192,8 +190,8 @@ def _strongest_cues(examples: DataFrame, toxic: int, clean: int, limit: int) ->
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     likelier = totals.where(F.col("toxic") * clean > 2 * F.col("clean") * toxic).withColumn("evidence", evidence)
-    strongest = likelier.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return [row.feature for row in strongest.take(limit)]
+    evident = likelier.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
+    return [row.feature for row in evident.collect()]
 
 
 def _fit_ordinal(features: _Features, grades: np.ndarray, cues: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:

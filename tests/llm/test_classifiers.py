@@ -50,6 +50,22 @@ def test_yes_or_no_labels_still_rank_severity_and_copies_do_not_mislead(spark):
     assert severities == pytest.approx([0, 1, 2, 3, 0], abs=0.6)
 
 
+def test_the_rarer_terms_of_a_large_abusive_vocabulary_count(spark):
+    chance = random.Random(5)
+    # Random letters, made up for the test, stand for insults. With its stems, each is six features.
+    insults = ["".join(chance.choices("bcdfghjkmpqvwxyz", k=9)) for _ in range(220)]
+
+    def text(terms: list[str], count: int) -> str:
+        return " ".join(chance.sample(prose(chance, 100 - count) + chance.sample(terms, count), 100))
+
+    common, rare = insults[:210], insults[210:]
+    texts = [text(*kind) for kind in [(common, 40)] * 300 + [(rare, 6)] * 30 + [([], 0)] * 600]
+    model = fit_severity(documents(spark, texts), grades_of(spark, [(at, int(at < 330)) for at in range(930)]))
+    fresh = documents(spark, [text(*kind) for kind in [(rare, 6), (common, 40), ([], 0)] * 10])
+    assert [row.toxic for row in sorted(grade_toxicity(fresh, model).collect())] == [True, True, False] * 10
+    assert set(insults) <= set(model.cues)
+
+
 def test_toxicity_of_the_sample_corpus(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels").selectExpr("doc_id", "toxic AS label")
     graded = toxicity_grades(spark, medium_dir)
