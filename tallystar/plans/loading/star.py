@@ -215,7 +215,7 @@ class _Batch:
 class Star:
     """The six star tables as of one load, or as they were exported to a database."""
 
-    def __init__(self, tables: Snapshot | Database, months: range | None = None):
+    def __init__(self, tables: Snapshot | Database, months: tuple[int, int] | None = None):
         self.tables = tables
         self._months = months
 
@@ -226,7 +226,7 @@ class Star:
 
     def in_months(self, first: int, last: int | None = None) -> Star:
         """A warehouse's star with only the facts paid in some months (YYYYMM). No other fact file is opened."""
-        return Star(self.tables, range(first, (last or first) + 1))
+        return Star(self.tables, (first, last or first))
 
     @cached_property
     def dimensions(self) -> dict[Dimension, DataFrame]:
@@ -237,8 +237,7 @@ class Star:
         if self._months is None:
             stored = self.tables.read(feed.fact_table)
         else:
-            paths = [path for month, path in self.tables.parts(feed.fact_table) if int(month) in self._months]
-            stored = self.tables.read(feed.fact_table, paths)
+            stored = self.tables.read_between(feed.fact_table, "payment_month", *self._months)
         return facts.with_attributes(stored, feed, self.dimensions, attributes) if attributes else stored
 
     def decoded(self, feed: Feed) -> DataFrame:

@@ -24,6 +24,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.sources.frames import empty_frame, fit_to
@@ -95,12 +96,16 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(*((self.root / path).pattern for path in paths))
 
-    def parts(self, table: str) -> Iterator[tuple[str, str]]:
-        """For a table with a layout, the paths that hold one value of its column each, as value and path."""
-        for path in self.manifest.paths[table]:
-            for part in [path] if "/part=" in path else [f"{path}/{name}" for name in (self.root / path).names()]:
-                if value := re.search("/part=([^/]+)", part):
-                    yield value[1], part
+    def read_between(self, table: str, column: str, first: object, last: object) -> DataFrame:
+        """The rows whose ``column`` lies in a closed range. If it is the table's layout, no other file is opened."""
+        if self.manifest.layouts.get(table) != column or not self.has_files(table):
+            return self.read(table).where(F.col(column).between(first, last))
+        schema = StructType.fromDDL(self.manifest.schemas[table])
+        reader = self.spark.read.schema(schema.add("part", schema[column].dataType))
+        # Each write has its partitions in a folder of its own, which Spark would otherwise refuse as another table.
+        reader = reader.options(basePath=str(self.root / table), ignoreInvalidPartitionPaths=True)
+        rows = reader.parquet(*((self.root / path).pattern for path in self.manifest.paths[table]))
+        return rows.where(F.col("part").between(first, last)).drop("part")
 
 
 class Transaction(Snapshot):

@@ -77,3 +77,9 @@ def assert_one_to_one(pairs: Iterable[tuple]) -> None:
     pairs = set(pairs)
     assert len(pairs) == len({key for key, _ in pairs}) == len({value for _, value in pairs})
     assert all((key is None) == (value is None) for key, value in pairs)
+
+
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that the tasks of a scan open. ``inputFiles`` also names those of pruned partitions."""
+    tasks = rows._jdf.queryExecution().toRdd().partitions()
+    return sorted({file.urlEncodedPath() for task in tasks for file in task.files()})

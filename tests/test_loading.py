@@ -35,7 +35,7 @@ from tallystar.sources.archive import Replay, archive_landing
 from tallystar.sources.database import in_process_database
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import small_frame
-from tests.comparing import assert_as_defined, assert_same_rows, assert_serial
+from tests.comparing import assert_as_defined, assert_same_rows, assert_serial, scanned_files
 from tests.datasets import land, payment
 
 QUARANTINE = LoadOptions(OnViolation.QUARANTINE)
@@ -223,7 +223,7 @@ def test_a_build_does_not_repeat_the_facts_of_a_load(spark, tmp_path):
 def test_a_question_about_one_month_opens_only_its_files(spark, loaded, capsys):
     january = Star.open(spark, loaded / "warehouse").in_months(202201).facts(PAYMENTS)
     assert sorted(fact.source_id for fact in january.collect()) == [101, 102, 103, 107]
-    assert [Path(file).parent.name for file in january.inputFiles()] == ["part=202201"] * 2
+    assert [Path(file).parent.name for file in scanned_files(january)] == ["part=202201"] * 2
     command = ["summarize", str(loaded / "warehouse"), "payments", "--by", "payment_date.anio"]
     assert main([*command, "--months", "202202", "202212"]) == 0
     assert "|2022|2       |5.0   |" in capsys.readouterr().out

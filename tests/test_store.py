@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Store
+from tallystar import PAYMENTS, Star, Store
 from tallystar.operators.updates import replace_keys, update_where
 from tallystar.session import side_by_side
 from tallystar.sources import scratch
@@ -17,7 +17,7 @@ from tallystar.sources.database import Database, in_process_database
 from tallystar.sources.frames import small_frame
 from tallystar.sources.store import ConflictError
 from tallystar.streaming.batches import batch_transaction
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, scanned_files
 
 
 @pytest.fixture
@@ -152,8 +152,27 @@ def test_a_table_keeps_its_layout_through_updates_and_compaction(spark, store):
         update_where(transaction, "numbers", F.expr("id = 10"), {"id": F.lit(-1)})
     store.compact("numbers")
     for stored in map(store.snapshot, store.versions()):
-        teens = stored.read("numbers", [path for tens, path in stored.parts("numbers") if tens == "1"])
+        teens = stored.read_between("numbers", "tens", 1, 1)
         assert ids(teens) == [-1, *range(11, 20)]
+        assert {Path(file).parent.name for file in scanned_files(teens)} == {"part=1"}
+
+
+@pytest.mark.parametrize("layout", ["payment_month", None])
+def test_months_are_filtered_by_spark_across_all_published_writes(spark, store, layout):
+    schema, months = "id bigint, payment_month bigint", [99912, 202112, 202201, 202202, None]
+    for start in (0, 10):
+        with store.transaction() as transaction:
+            transaction.create(PAYMENTS.fact_table, schema, layout)
+            transaction.append(PAYMENTS.fact_table, small_frame(spark, [], schema))
+            assert Star(transaction).in_months(202301).facts(PAYMENTS).isEmpty()
+            transaction.append(PAYMENTS.fact_table, small_frame(spark, enumerate(months, start), schema))
+    with pytest.raises(InterruptedError), store.transaction() as transaction:
+        transaction.append(PAYMENTS.fact_table, small_frame(spark, [(99, 202201)], schema))
+        raise InterruptedError
+
+    winter = Star(store.snapshot()).in_months(202112, 202201).facts(PAYMENTS)
+    assert_same_rows(winter.collect(), [(1, 202112), (2, 202201), (11, 202112), (12, 202201)])
+    assert ids(Star(store.snapshot()).in_months(99901, 202112).facts(PAYMENTS)) == [0, 1, 10, 11]
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
