@@ -8,27 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.money import as_doubles, total
 from tallystar.model import PAYMENTS
-from tallystar.operators.updates import replace_keys
+from tallystar.operators.joins import lookup
+from tallystar.operators.sieve import Sieve
+from tallystar.operators.updates import files_with_keys, replace_keys
 from tallystar.operators.validation import dated
-from tallystar.session import settings
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
-from tallystar.sources.store import Store, Transaction
+from tallystar.sources.store import Snapshot, Store, Transaction
 from tallystar.streaming.batches import start_into_store
 from tallystar.streaming.inbox import backfill
 
 DAILY_TOTALS = "daily_totals"
 UNIQUE_PAYMENTS = "unique_payments"
 
-#: State that grows with the data belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_daily_totals(payments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep payments and amount per day, currency and gateway. A late payment corrects its own day."""
@@ -58,31 +51,44 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, out: str | None = No
 def start_deduplication(payments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Pass each payment on once, with the time it was first loaded. A row that differs anywhere is no copy.
 
-    ``dropDuplicates`` would keep any one of the copies in a batch, and shuffle them all to do so. An
-    aggregate finds the earliest. It also tracks the first and the latest batch in which it saw the row,
-    and the row is new when these are the same. A batch's time serves as its name: Spark logs it with the
-    batch, so a replay has it too, and it is only tested for equality.
+    The stored table is itself the record of what was seen, so the query keeps no state. Copies may come any time
+    apart: a state store could forget no row, and would be asked row by row in tasks that can never be divided.
     """
-    first_sightings = (
-        payments.withColumns({"batch": F.current_timestamp(), "sent": F.col("amount")})
+    payments = payments.selectExpr(*PAYMENTS.columns, "loaded_at AS first_loaded_at")
+    with store.transaction() as transaction:
+        transaction.create(UNIQUE_PAYMENTS, payments.schema.toNullable().toDDL())
+
+    def append_new(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.append(UNIQUE_PAYMENTS, _first_sightings(batch, transaction))
+
+    return start_into_store(payments, store, "deduplication", append_new, every)
+
+
+def _first_sightings(batch: DataFrame, stored: Snapshot) -> DataFrame:
+    """The earliest of each set of copies in a batch, unless one is stored already.
+
+    Copies share their id. So only ids are shuffled to find those that came before or come more than once, and
+    only the rows with these ids are compared whole.
+    """
+    key = PAYMENTS.key
+    counted = materialize(batch.groupBy(key).count(), "ids", stored.spark)
+    passed = stored.read(UNIQUE_PAYMENTS, files_with_keys(stored, UNIQUE_PAYMENTS, counted.select(key)))
+    known = lookup(passed.select(key), counted.select(key), [key], "left_semi", nulls_match=True)
+    repeated = Sieve(materialize(counted.where("count > 1").select(key).union(known).distinct(), "repeated"))
+    (doubtful, new), (earlier, _) = repeated.split(batch), repeated.split(passed)
+    firsts = (
+        union_all([doubtful, earlier.withColumn("is_stored", F.lit(True))])
+        .withColumn("sent", F.col("amount"))
         .groupBy(PAYMENTS.columns)
         .agg(
-            F.expr("min(loaded_at) AS first_loaded_at"),
-            F.expr("min(batch) = max(batch) AS is_new"),
+            F.expr("min(first_loaded_at) AS first_loaded_at"),
+            F.expr("count(is_stored) = 0 AS is_new"),
             # As a grouping key, -0.0 would lose its sign.
-            F.expr("min_by(sent, loaded_at) AS sent"),
+            F.expr("min_by(sent, first_loaded_at) AS sent"),
         )
         .withColumn("amount", F.coalesce("sent", "amount"))
-        .drop("sent")
     )
-    with store.transaction() as transaction:
-        transaction.create(UNIQUE_PAYMENTS, first_sightings.drop("is_new").schema.toDDL())
-
-    def append_new(transaction: Transaction, seen: DataFrame) -> None:
-        transaction.append(UNIQUE_PAYMENTS, seen.where("is_new").drop("is_new"))
-
-    with settings(store.spark, _STATE_ON_DISK):
-        return start_into_store(first_sightings, store, UNIQUE_PAYMENTS, append_new, every, "update")
+    return new.unionByName(firsts.where("is_new").select(batch.columns))
 
 
 def stream_deduplicate_payments(
