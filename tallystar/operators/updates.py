@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
+from tallystar.operators.sieve import Sieve
+from tallystar.session import fits_broadcast
 from tallystar.sources.store import Snapshot, Transaction, stored_path
 
 #: A table that many small batches append to is kept to about this many folders.
@@ -53,7 +55,7 @@ def replace_keys(
     """
     keys = (rows if keys is None else keys).select(*on)
     if files := files_with_keys(transaction, table, keys, among):
-        kept = lookup(transaction.read(table, files), keys, on, "left_anti", nulls_match=True)
+        kept = Sieve(keys).without(transaction.read(table, files))
         rows = kept.unionByName(rows)
         transaction.leave_out(table, files)
     transaction.append(table, rows, apart_by)
@@ -63,7 +65,14 @@ def files_with_keys(stored: Snapshot, table: str, keys: DataFrame, among: Sequen
     """The table's files that hold one of the ``keys``. Only the key columns are read."""
     if not stored.has_files(table) or among == []:
         return []
-    return _files_of(lookup(_with_file(stored, table, among), keys, keys.columns, "left_semi", nulls_match=True))
+    rows, on = _with_file(stored, table, among), keys.columns
+    if fits_broadcast(keys):
+        return _files_of(lookup(rows, keys, on, "left_semi", nulls_match=True))
+    # A path is many times the size of a key, so its hash is shuffled instead. A collision names a file too many.
+    holders = lookup(rows.withColumn("_file", F.xxhash64("_file")), keys, on, "left_semi", nulls_match=True)
+    hashes = {file_hash for (file_hash,) in holders.select("_file").distinct().collect()}
+    listing = rows.select("_file").distinct().select("_file", F.xxhash64("_file")).collect()
+    return sorted(stored_path(uri) for uri, file_hash in listing if file_hash in hashes)
 
 
 def merge_small_folders(transaction: Transaction, table: str) -> None:

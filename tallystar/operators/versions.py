@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallystar.model import Feed
 from tallystar.operators.running import Ordering, scan_groups
+from tallystar.operators.sieve import Sieve
+from tallystar.sources.scratch import materialize
 
 
 def first_copies(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -36,8 +38,14 @@ def version_of(feed: Feed) -> Column:
 
 
 def newest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each id with its greatest ``version``. An aggregate, unlike a window, shrinks a hot id in every task."""
-    return rows.groupBy(feed.key).agg(F.max(version_of(feed)).alias("version"))
+    """Each id with its greatest ``version``. ``rows`` is read more than once, so it should be a stored table.
+
+    Only ids are shuffled to find the repeated ones, and the rows of the others stay where they are. An aggregate,
+    unlike a window, shrinks a hot id in every task.
+    """
+    repeated = materialize(rows.groupBy(feed.key).count().where("count > 1").select(feed.key), "repeated")
+    rivals, single = Sieve(repeated).split(rows.select(feed.key, version_of(feed).alias("version")))
+    return single.union(rivals.groupBy(feed.key).agg(F.max("version").alias("version")))
 
 
 def version_history(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.model import CHARGEBACKS, PAYMENTS, Feed
+from tallystar.operators.sieve import Sieve
 from tallystar.operators.updates import files_with_keys, replace_keys
 from tallystar.operators.validation import source_reasons, split_by_reasons
 from tallystar.operators.versions import newest_versions, version_of
@@ -17,7 +18,7 @@ from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.landing import Arrivals
 from tallystar.sources.scratch import materialize
-from tallystar.sources.store import Store, Transaction
+from tallystar.sources.store import Snapshot, Store, Transaction, stored_path
 
 
 def merge_rows(transaction: Transaction, feed: Feed, rows: DataFrame) -> DataFrame:
@@ -49,17 +50,22 @@ def _write_newer(transaction: Transaction, feed: Feed, offered: DataFrame) -> Da
     offered = materialize(offered, "offered")
     # Whole rows are read only from the files that hold an offered id, however long the table's history is.
     affected = files_with_keys(transaction, feed.name, offered.select(feed.key))
-    stored = transaction.read(feed.name, affected).join(offered.select(feed.key), feed.key, "left_semi")
+    held = transaction.read(feed.name, affected)
+    # Of those, and of the offered rows, only the ones whose id is on both sides have to meet.
+    shared = Sieve(materialize(held.select(feed.key).join(offered.select(feed.key), feed.key, "left_semi"), "shared"))
+    (resent, new), (stored, _) = shared.split(offered), shared.split(held)
     same = " AND ".join(f"version.{column} <=> stored.{column}" for column in feed.columns[1:])
     outcome = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
     newer = materialize(
-        offered.join(stored.select(feed.key, version_of(feed).alias("stored")), feed.key, "left")
+        resent.join(stored.select(feed.key, version_of(feed).alias("stored")), feed.key, "left")
+        .unionByName(new, allowMissingColumns=True)
         .where("stored IS NULL OR version > stored")
         .selectExpr(feed.key, "version.*", f"{outcome} AS outcome"),
         "newer",
     )
     if not newer.isEmpty():
-        replace_keys(transaction, feed.name, newer.drop("outcome"), [feed.key], apart_by=quarter, among=affected)
+        replaced = materialize(newer.where("outcome <> 'inserted'").select(feed.key), "replaced")
+        replace_keys(transaction, feed.name, newer.drop("outcome"), [feed.key], replaced, quarter, affected)
     return newer.select(feed.key, "outcome")
 
 
@@ -69,11 +75,20 @@ def merge_files(store: Store, landing: object, feed: Feed, arrivals: Arrivals |
     A store consumes each file once, so keep this table in another store than the star.
     """
     with store.transaction() as transaction:
+        before = _files(transaction, feed.name)
         intake = Intake(transaction, landing, [feed], arrivals)
         staged = intake.stage()
         rows = staged[feed].rows if staged else transaction.read(feed.staging_table, only=[])
         outcomes, _ = side_by_side(store.spark, [partial(merge_rows, transaction, feed, rows), intake.record])
-    return transaction.read(feed.name).join(outcomes, feed.key, "left").fillna({"outcome": "unchanged"})
+    # An id with an outcome lies in a file that the merge wrote, so the other files need no join.
+    after = _files(transaction, feed.name)
+    written, untouched = (transaction.read(feed.name, sorted(files)) for files in (after - before, after & before))
+    merged = written.join(outcomes, feed.key, "left").unionByName(untouched, allowMissingColumns=True)
+    return merged.fillna({"outcome": "unchanged"})
+
+
+def _files(stored: Snapshot, table: str) -> set[str]:
+    return set(map(stored_path, stored.read(table).inputFiles())) if stored.has_files(table) else set()
 
 
 def _fill_then_merge(dataset: Dataset, feed: Feed, out: str | None) -> DataFrame:

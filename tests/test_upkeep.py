@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from tallystar import PAYMENTS, Store, stage_files
+from tallystar.operators.versions import newest_versions
 from tallystar.plans.upkeep.staging import staging_debit_default, staging_deduplicate
 from tallystar.plans.upkeep.summaries import summary_refresh
-from tallystar.plans.upkeep.upserts import merge_rows
+from tallystar.plans.upkeep.upserts import merge_rows, payments_upsert
+from tallystar.session import settings
 from tallystar.sources.frames import small_frame
 from tallystar.sources.scratch import materialize
 from tests.comparing import assert_as_defined, assert_same_rows
@@ -72,6 +74,20 @@ def test_a_merge_reads_whole_rows_only_from_the_files_that_it_corrects(spark, tm
     assert Store(spark, tmp_path).read("payments").selectExpr("count(*)", "sum(amount)").first() == (101, 1001)
 
 
+def test_a_row_whose_id_comes_once_is_not_shuffled(spark):
+    content = small_frame(spark, [payment(0).values()], PAYMENTS.staging_schema).drop("payment_id", "amount")
+    ids = spark.range(0, 400, numPartitions=4).selectExpr("least(id, 390) AS payment_id", "double(id) AS amount")
+    newest = newest_versions(ids.crossJoin(content.hint("broadcast")), PAYMENTS)
+    placed = sorted(newest.selectExpr("payment_id", "version.amount", "spark_partition_id() AS task").collect())
+    assert [row.amount for row in placed] == [*range(390), 399]
+    assert [row.task for row in placed[:390]] == [number // 100 for number in range(390)]
+
+
+def test_a_merge_with_too_many_ids_to_broadcast_gives_the_same_table(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_as_defined(payments_upsert(spark, awkward_dir), awkward_dir, "payments_upsert")
+
+
 def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     late = payment(3, payment_date=20220201, loaded_at=datetime(2022, 9, 1))
     data_dir = write_dataset(tmp_path, stg_payments=[payment(1), payment(2, payment_date=20220205), late])
