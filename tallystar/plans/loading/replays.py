@@ -198,7 +198,7 @@ def warehouse_load_restart(
         for phase, star in seen.items()
         for feed in FEEDS
     )
-    return fact_checksums(facts, ["phase", "feed", "payment_date"])
+    return fact_checksums(facts, ["phase", "feed"], ["payment_date"])
 
 
 def warehouse_load_strict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.model import Feed
 from tallystar.operators.parsing import parse_lines, well_formed
-from tallystar.session import side_by_side
+from tallystar.session import UNSORTED_WRITES, settings, side_by_side
 from tallystar.sources.frames import union_all
 from tallystar.sources.landing import Landing
 from tallystar.sources.paths import SharedPath, is_hidden
@@ -52,7 +52,8 @@ def backfill(staging: Mapping[Feed, DataFrame], start: Callable[[Streams], Strea
         rows.write.partitionBy("wave").parquet(str(root / "held" / feed.name))
         (root / feed.name).make_folder()
 
-    side_by_side(spark, [partial(hold, feed) for feed in staging])
+    with settings(spark, UNSORTED_WRITES):
+        side_by_side(spark, [partial(hold, feed) for feed in staging])
     for wave in range(waves):
         for feed in staging:
             held = root / "held" / feed.name / f"wave={wave}"

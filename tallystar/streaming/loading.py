@@ -19,6 +19,7 @@ from tallystar.plans.loading.replays import replay_after_history
 from tallystar.plans.loading.staging import adding_to_backlog
 from tallystar.plans.loading.star import LoadOptions, OnViolation, Star, catch_up, create_star_tables
 from tallystar.plans.loading.warehouse import build_star, load_warehouse
+from tallystar.session import UNSORTED_WRITES, settings
 from tallystar.sources.archive import Replay
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
@@ -122,7 +123,9 @@ def start_star_load(
         catch_up(transaction, options)
 
     both = union_all(streams[feed].withColumn("staging_table", F.lit(feed.staging_table)) for feed in FEEDS)
-    return start_into_store(both, store, "star_load", load, every)
+    # The query's batches keep the settings that it started with.
+    with settings(both.sparkSession, UNSORTED_WRITES):
+        return start_into_store(both, store, "star_load", load, every)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None, waves: int = 3) -> DataFrame:
@@ -140,4 +143,4 @@ def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None,
         star.facts(feed, **attributes).selectExpr(f"'{feed.name}' AS feed", *attributes, f"{feed.key} AS key", "amount")
         for feed in FEEDS
     )
-    return fact_checksums(facts, ["feed", *attributes])
+    return fact_checksums(facts, ["feed"], list(attributes))

@@ -14,7 +14,7 @@ from tallystar.operators import keys
 from tallystar.operators.bloom import BloomTable
 from tallystar.operators.components import connected_components
 from tallystar.operators.constraints import orphans, repeated_keys
-from tallystar.operators.distinct import distinct_ids, distinct_in_cube
+from tallystar.operators.distinct import distinct_ids, distinct_in_cube, distinct_keys
 from tallystar.operators.joins import lookup
 from tallystar.operators.nearby import nearby_partners
 from tallystar.operators.parsing import parse_lines
@@ -67,6 +67,23 @@ def test_keys_rise_with_their_groups_even_if_the_sizes_were_guessed_badly(rows_w
     assert [row.width for row in numbered] == sorted(row.width for row in grouped.collect())
 
 
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "BUCKET_ROWS", 100)
+    rows = spark.range(12_000).selectExpr("id", "id % 2 AS month")
+    numbered = keys.number_rows(rows, "key", groups=keys.Groups("month", {0: 6000, 1: 6000})).rows
+    placed = numbered.select("key", F.spark_partition_id()).collect()
+    assert_serial(key for key, _ in placed)
+    assert max(Counter(task for _, task in placed).values()) < 1500
+
+
+def test_keys_that_repeat_count_once_in_each_of_their_groups(spark):
+    serial = [(feed, key % 7, key) for feed in ("a", None) for key in range(-70, 300)]
+    faults = [("a", 5, 5), ("a", 6, 5), ("a", None, 299), (None, 0, -70), (None, 1, None), ("b", 1, None)]
+    rows = small_frame(spark, serial + faults, "feed string, day int, key bigint")
+    expected = rows.groupBy("feed", "day").agg(F.count_distinct("key"), F.count("*")).collect()
+    assert_same_rows(distinct_keys(rows, ["feed"], ["day"], "key", "keys", facts=F.count("*")).collect(), expected)
+
+
 def test_lookup_matches_nulls_only_if_asked(spark):
     rows = small_frame(spark, [(0.0,), (-0.0,), (None,), (float("nan"),), (5.0,)], "key double")
     table = small_frame(spark, [(0.0, "zero"), (None, "null"), (float("nan"), "nan")], "key double, name string")
