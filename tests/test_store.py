@@ -206,11 +206,11 @@ def test_a_database_append_survives_a_task_that_committed_and_ran_again(spark, m
     database, write, disturbed = in_process_database(spark), Database._write, []
     database.append("numbers", spark.range(2))
 
-    def write_some_rows_twice(self, table, rows):
-        write(self, table, rows)
+    def write_some_rows_twice(self, table, rows, options):
+        write(self, table, rows, options)
         if not disturbed and not rows.isEmpty():
             disturbed.append(table)
-            write(self, table, rows.limit(1))
+            write(self, table, rows.limit(1), options)
             if fails:
                 raise ConnectionError
 
