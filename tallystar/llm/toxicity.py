@@ -6,7 +6,7 @@ One weight per feature gives a text its margin, and rising thresholds cut the ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -195,7 +195,12 @@ def _evident_cues(examples: DataFrame, toxic: int, clean: int) -> list[str]:
 
 
 def _fit_ordinal(features: _Features, grades: np.ndarray, cues: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights, none negative, and the rising thresholds with the highest penalised likelihood."""
+    """The weights, none negative, and the rising thresholds with the highest penalised likelihood.
+
+    If the weights tell every toxic example from every clean one, so would many others, and the penalty keeps only
+    the few cues that these examples need. The cues that no clean example has then share a weight besides their own,
+    so that a text which uses just the others does not pass as clean.
+    """
     levels = int(grades.max())
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
@@ -209,5 +214,30 @@ def _fit_ordinal(features: _Features, grades: np.ndarray, cues: int, penalty: fl
 
     # The thresholds are fitted as the first one and the gaps after it, which keeps them in order.
     lowest = np.concatenate([np.zeros(cues), [-np.inf], np.full(levels - 1, 0.01)])
-    fitted = descend(gradient, np.concatenate([np.zeros(cues), np.ones(levels)]), 400, 0.2, lowest)
+    start = np.concatenate([np.zeros(cues), np.ones(levels)])
+    fitted = descend(gradient, start, 400, 0.2, lowest)
+    margins = features.margins(fitted[:cues])
+    if margins[grades > 0].min() > margins[grades == 0].max():
+        toxic_only = np.bincount(features.cues, grades[features.texts] == 0, cues) == 0
+        fitted = _fit_shared(gradient, start, lowest, np.pad(toxic_only, (0, levels)), penalty)
     return fitted[:cues], np.cumsum(fitted[cues:])
+
+
+def _fit_shared(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    lowest: np.ndarray,
+    sharing: np.ndarray,
+    penalty: float,
+) -> np.ndarray:
+    """The best parameters if those marked in ``sharing`` get a common weight on top, which is penalised only once."""
+
+    def with_shared(parameters: np.ndarray) -> np.ndarray:
+        slope = gradient(parameters[:-1] + parameters[-1] * sharing)
+        return np.append(slope, (slope[sharing] - penalty).sum() + penalty)
+
+    fitted = np.append(start, 0)
+    # The common weight's first slopes are so steep that Adam stalls past the minimum; a fresh descent reaches it.
+    for _ in range(2):
+        fitted = descend(with_shared, fitted, 400, 0.2, np.append(lowest, 0))
+    return fitted[:-1] + fitted[-1] * sharing

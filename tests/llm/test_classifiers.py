@@ -66,6 +66,19 @@ def test_the_rarer_terms_of_a_large_abusive_vocabulary_count(spark):
     assert set(insults) <= set(model.cues)
 
 
+def test_a_term_that_was_only_seen_beside_another_counts_by_itself(spark):
+    chance = random.Random(6)
+
+    def text(terms: list[str]) -> str:
+        return " ".join(chance.sample(prose(chance, 100 - 4 * len(terms)) + 4 * terms, 100))
+
+    # Both insults are made up for the test. The first alone tells the toxic examples from the clean ones.
+    texts = [text(terms) for terms in [["grumbix"]] * 60 + [["grumbix", "zorblat"]] * 20 + [[]] * 160]
+    model = fit_severity(documents(spark, texts), grades_of(spark, [(at, int(at < 80)) for at in range(240)]))
+    fresh = documents(spark, [text(terms) for terms in [["zorblat"], ["grumbix"], []]])
+    assert [row.toxic for row in sorted(grade_toxicity(fresh, model).collect())] == [True, True, False]
+
+
 def test_toxicity_of_the_sample_corpus(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels").selectExpr("doc_id", "toxic AS label")
     graded = toxicity_grades(spark, medium_dir)
