stream_chargeback_match: stop rereading waiting payments

Symptom: Each batch read the waiting payments four times and shuffled all of them, though few payments are ever disputed.
Evidence: On 2.9 million staged rows the query read 29,591,286 rows and shuffled 687 MB. One pass only found the batch's first day, another only looked for hot keys, and the timeline scanned each of its two inputs twice.
Fix: The first day is observed while the batch is written. The existing Sieve (at most 16 MB of bits) drops undisputed payments before the exact, salted joins. The timeline, the spans and the comparison of resent ids each lose a repeated scan or shuffle. Links are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1285 -> 1156 s, shuffle 6.01 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 6.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4373 -> 3452 s, shuffle 43.77 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 48.63 -> 38.96 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1048 -> 1102 s, shuffle 5.28 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 5.54 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -24,13 +24,21 @@ class BloomTable:
     blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, bits_per_value: int = 24, max_blocks: int | None = None) -> BloomTable:
+    def of(
+        cls,
+        rows: DataFrame,
+        column: str,
+        bits_per_value: int = 24,
+        max_blocks: int | None = None,
+        count: int | None = None,
+    ) -> BloomTable:
         """A filter of the column's values. At 24 bits, about 1 in 5,000 other values is taken for one.
 
         If ``max_blocks`` leaves a value fewer bits, more other values are, but still none is missed.
+        Without their rough ``count``, the values are read once more to estimate it.
         """
         values = rows.select(column).dropna()
-        estimate = values.agg(F.approx_count_distinct(column)).first()[0]
+        estimate = values.agg(F.approx_count_distinct(column)).first()[0] if count is None else count
         blocks = max(math.ceil(estimate * bits_per_value / (64 * len(_WORDS))), 1)
         blocks = min(blocks, max_blocks or blocks)
         words = [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _masks(column).items()]

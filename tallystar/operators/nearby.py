@@ -36,20 +36,29 @@ def nearby_partners(rows: DataFrame, key: Sequence[str], reach: int) -> DataFram
         position = f"-({moment})" if scan in ("tail", "next") else moment
         return f"('{scan}' AS scan, bigint({tile}) AS tile, {position} AS position, bigint({value}) AS value)"
 
-    def events(source: DataFrame, asks: bool, *listed: str) -> DataFrame:
-        return source.where(f"asks = {asks}").selectExpr(*key, "id", f"inline(array({', '.join(listed)}))")
-
-    offers = events(rows, False, event("tail", "at", "id"), event("head", "at", "id"), event("next", "at", "at"))
-    offers = offers.union(events(spans, False, event("begun", "first", "1"), event("ended", "last", "-1")))
-    probes = events(spans, True, event("begun", f"last + {reach}"), event("ended", f"first - {reach + 1}"))
-    probes = probes.union(events(rows, True, event("tail", opens), event("head", closes), event("next", opens)))
+    def events(source: DataFrame, asked: list[str], offered: list[str]) -> DataFrame:
+        listed = f"IF(asks, array({', '.join(asked)}), array({', '.join(offered)}))"
+        return source.where("asks IS NOT NULL").selectExpr(*key, "asks", "id", f"inline({listed})")
+
+    of_rows = events(
+        rows,
+        asked=[event("tail", opens), event("head", closes), event("next", opens)],
+        offered=[event("tail", "at", "id"), event("head", "at", "id"), event("next", "at", "at")],
+    )
+    of_spans = events(
+        spans,
+        asked=[event("begun", f"last + {reach}"), event("ended", f"first - {reach + 1}")],
+        offered=[event("begun", "first", "1"), event("ended", "last", "-1")],
+    )
+    timeline = of_rows.union(of_spans)
+    probes = timeline.where("asks").drop("asks")
 
     def run(points: DataFrame, in_time: Ordering) -> DataFrame:
         return in_time.running(in_time.running(points, "least", "min", F.col("least")), "net", "sum", F.col("net"))
 
     # Events of one moment are merged first, so a mass of rows from one run is one point of the timeline.
     point = [*key, "scan", "tile", "position"]
-    points = offers.union(probes).groupBy(point)
+    points = timeline.groupBy(point)
     points = points.agg(F.expr("min(value) AS least"), F.expr("sum(IF(scan IN ('begun', 'ended'), value, 0)) AS net"))
     scanned = scan_groups(points, Ordering(point[:-1], ["position"], integer_blocks("position")), run)
 
@@ -72,17 +81,15 @@ def _spans(rows: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
     """Each id's rows under a key as periods from ``first`` to ``last``, in which no gap could hold a whole window."""
     owner = [*key, "asks", "id"]
     in_order = f"OVER (PARTITION BY {', '.join(owner)} ORDER BY first)"
-    bounds = [F.expr("min(first) AS first"), F.expr("max(last) AS last")]
     # Rows are first merged within tiles, so the calendar bounds the window's groups.
     return (
-        rows.selectExpr(*owner, "at AS first", "at AS last", f"at - pmod(at, {2 * reach + 1}) AS tile")
+        rows.selectExpr(*owner, "at", f"at - pmod(at, {2 * reach + 1}) AS tile")
         .groupBy(*owner, "tile")
-        .agg(*bounds)
-        .selectExpr("*", f"first - lag(last) {in_order} > {2 * reach} AS after_gap")
-        .selectExpr("*", f"count_if(after_gap) {in_order} AS span")
-        .groupBy(*owner, "span")
-        .agg(*bounds)
-        .drop("span")
+        .agg(F.expr("min(at) AS first"), F.expr("max(at) AS last"))
+        .selectExpr("*", f"first - lag(last) {in_order} <= {2 * reach} AS continues", f"lead(first) {in_order} AS next")
+        .withColumn("first", F.expr(f"max(IF(continues, NULL, first)) {in_order}"))
+        .where(f"next IS NULL OR next - last > {2 * reach}")
+        .select(*owner, "first", "last")
     )
 
 
@@ -107,9 +114,9 @@ def _counted_again(spans: DataFrame, key: Sequence[str], reach: int) -> DataFram
         .groupBy(*key, F.expr("first AS begins"), F.expr("last AS ends"), F.expr("cohort AS partners"))
         .agg(F.expr("count(*) AS ids"), F.expr("bool_or(scattered) AS partners_scattered"))
     )
-    compared = lookup(asking.where("scattered"), offered, key, "inner").union(
-        lookup(asking.where("NOT scattered"), offered.where("partners_scattered"), key, "inner")
-    )
+    # A scattered cohort is compared with all partners, any other only with scattered ones.
+    offered = offered.selectExpr("*", "explode(IF(partners_scattered, array(true, false), array(true))) AS scattered")
+    compared = lookup(asking, offered, [*key, "scattered"], "inner")
     surplus = (
         compared.where(f"begins <= last + {reach} AND ends >= first - {reach}")
         .groupBy("cohort", "partners")

@@ -17,15 +17,16 @@ MAX_BLOCKS = 1 << 19
 class Sieve:
     """A stored table of ``keys`` that every task can ask: itself if it is small, and otherwise its Bloom filter.
 
-    Null keys match each other. Rows must have the key columns under the same names and types.
+    Null keys match each other. Rows must have the key columns under the same names and types. A caller that
+    knows the keys' rough ``count`` saves the pass that sizes the filter.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, count: int | None = None):
         self._keys = keys
         self._hash = F.xxhash64(*keys.columns).alias("hash")
         self._filter = None
         if not fits_broadcast(keys):
-            bloom = BloomTable.of(keys.select(self._hash), "hash", max_blocks=MAX_BLOCKS)
+            bloom = BloomTable.of(keys.select(self._hash), "hash", max_blocks=MAX_BLOCKS, count=count)
             self._filter = BloomTable(F.broadcast(materialize(bloom.table, "sieve")), bloom.blocks)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

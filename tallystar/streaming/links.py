@@ -7,7 +7,7 @@ out again whenever a batch can have changed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,9 @@ from tallystar.model import CHARGEBACKS, PAYMENTS
 from tallystar.operators.joins import lookup
 from tallystar.operators.matching import MATCH_KEY, matchable
 from tallystar.operators.nearby import nearby_partners
+from tallystar.operators.sieve import Sieve
 from tallystar.operators.updates import replace_keys
+from tallystar.session import fits_broadcast
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.frames import union_all
 from tallystar.sources.scratch import materialize
@@ -44,27 +46,49 @@ def start_linking(streams: Streams, store: Store, every: str | None = None, max_
     )
 
     def link(transaction: Transaction, batch: DataFrame) -> None:
+        batch, of_batch = _observed(batch)
         added = transaction.append_split(batch, F.col("target"), dict.fromkeys(WAITING.values(), _WAITING_COLUMNS))
-        disputes = materialize(_touched_disputes(transaction, union_all(added.values()), max_days), "disputes")
-        if not disputes.isEmpty():
-            payments = _matching(transaction.read(WAITING[PAYMENTS]), disputes, max_days)
+        touched, of_disputes = _observed(_touched_disputes(transaction, union_all(added.values()), of_batch, max_days))
+        disputes = materialize(touched, "disputes")
+        if of_disputes.get["rows"]:
+            payments = _matching(transaction.read(WAITING[PAYMENTS]), disputes, of_disputes, max_days)
             links = materialize(_links(disputes, payments, max_days), "links")
             replace_keys(transaction, LINKS, links, ["chargebacks_id"])
 
     return start_into_store(rows, store, LINKS, link, every)
 
 
-def _matching(waiting: DataFrame, others: DataFrame, max_days: int) -> DataFrame:
-    """The waiting rows that have the key of one of the ``others``, and are not too old for all of them."""
+def _observed(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and what tells their number of ``rows`` and their ``first_day`` once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.expr("count(*) AS rows"), F.expr("min(load_day) AS first_day")), observation
+
+
+def _in_reach(waiting: DataFrame, of_others: Observation, max_days: int) -> DataFrame:
+    """The waiting rows that are not too old for all of the observed ones."""
     # Spark skips files by a date, but not by a local time.
-    in_reach = waiting.where(F.col("load_day") >= F.date_sub(F.lit(others.agg(F.min("load_day")).first()[0]), max_days))
-    return lookup(in_reach, others.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
+    return waiting.where(F.col("load_day") >= F.date_sub(F.lit(of_others.get["first_day"]), max_days))
+
+
+def _matching(waiting: DataFrame, others: DataFrame, of_others: Observation, max_days: int) -> DataFrame:
+    """The waiting rows that have the key of one of the ``others``, and are not too old for all of them."""
+    rows, keys = _in_reach(waiting, of_others, max_days), others.select(MATCH_KEY)
+    if not fits_broadcast(keys):
+        # Such a lookup reads its rows twice and shuffles them, so it gets only those that may match.
+        candidates, _ = Sieve(keys, of_others.get["rows"]).split(rows)
+        rows = materialize(candidates, "candidates")
+    return lookup(rows, keys.distinct(), MATCH_KEY, "left_semi")
 
 
-def _touched_disputes(stored: Snapshot, new: DataFrame, max_days: int) -> DataFrame:
+def _touched_disputes(stored: Snapshot, new: DataFrame, of_new: Observation, max_days: int) -> DataFrame:
     """All rows of the chargeback ids whose link the ``new`` rows can change."""
     disputes = stored.read(WAITING[CHARGEBACKS])
-    return lookup(disputes, _matching(disputes, new, max_days).select("id").distinct(), ["id"], "left_semi")
+    recent, keys = _in_reach(disputes, of_new, max_days), new.select(MATCH_KEY)
+    if not fits_broadcast(keys):
+        # The keys of payments that nobody disputes need not be shuffled.
+        keys, _ = Sieve(recent.select(MATCH_KEY)).split(keys)
+    ids = lookup(recent, keys.distinct(), MATCH_KEY, "left_semi").select("id").distinct()
+    return lookup(disputes, ids, ["id"], "left_semi")
 
 
 def _links(disputes: DataFrame, payments: DataFrame, max_days: int) -> DataFrame:

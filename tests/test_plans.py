@@ -15,10 +15,13 @@ from tallystar.operators.dimensions import observed_members
 from tallystar.operators.facts import with_date_keys
 from tallystar.operators.joins import lookup
 from tallystar.operators.keys import number_rows
+from tallystar.operators.nearby import nearby_partners
 from tallystar.operators.parsing import parse_lines, well_formed
 from tallystar.operators.validation import loadable, rejects
 from tallystar.session import settings
 from tallystar.sources.dataset import Dataset
+from tallystar.sources.scratch import materialize
+from tests.datasets import chargeback, payment, write_dataset
 
 JOBS = all_jobs()
 READ_ONLY = [name for name, job in JOBS.items() if not {"out", "database"} & set(inspect.signature(job).parameters)]
@@ -70,6 +73,24 @@ def written(monkeypatch) -> list:
     return frames
 
 
+@pytest.fixture
+def computed(spark, monkeypatch, written) -> list:
+    """Every frame that is written or collected during the test."""
+    frame_type = type(spark.range(0))
+    collect = frame_type.collect
+
+    def noting_rows(rows) -> list:
+        written.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", noting_rows)
+    return written
+
+
+def passes_over(folder: str, frames: list) -> int:
+    return sum(any(folder in file for file in rows.inputFiles()) for rows in frames)
+
+
 @pytest.mark.parametrize("name", WRITING)
 def test_what_a_job_writes_stays_parallel_and_in_the_jvm(spark, small_dir, explain, written, name):
     with settings(spark, LARGE):
@@ -90,6 +111,26 @@ def test_payments_are_scanned_no_more_often_than_needed(spark, small_dir, explai
     assert plans.count("stg_payments.parquet") == scans
 
 
+def test_linking_reads_payments_once_for_their_keys_and_once_to_match(spark, tmp_path, computed):
+    # Made-up rows, loaded at one time so that they come in one batch.
+    dispute = chargeback(7, loaded_at=payment(1)["loaded_at"])
+    data_dir = write_dataset(tmp_path, stg_payments=[payment(1)], stg_chargebacks=[dispute])
+    with settings(spark, LARGE):
+        linked = JOBS["stream_chargeback_match"](spark, data_dir)
+    assert linked.select("chargebacks_id", "payment_id").collect() == [(7, 1)]
+    assert passes_over("table=waiting_payments", computed) == 2
+
+
+def test_a_timeline_repeats_no_scan_and_no_shuffle(spark, explain, written):
+    rows = materialize(spark.range(9).selectExpr("double(id % 3) AS k", "id < 4 AS asks", "id", "id AS at"), "rows")
+    with settings(spark, LARGE):
+        nearby_partners(rows, ["k"], 4)
+        _, spans, timeline, *_ = written
+        assert explain(spans).count("Exchange") == 2
+        assert explain(timeline).count("FileScan") == 2
+        assert 0 < longest_method(explain(timeline, "codegen")) <= 8000
+
+
 @pytest.mark.parametrize("name", ["star_summary", "unusual_payment_scores", "ticket_size_by_method"])
 def test_broadcast_joins_do_not_make_a_method_too_long_to_compile(spark, small_dir, explain, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -13,6 +13,7 @@ from tallystar import CHARGEBACKS, PAYMENTS, Star, Store, load_warehouse
 from tallystar.cli import main
 from tallystar.functions.dates import utc_now
 from tallystar.model import FEEDS
+from tallystar.session import MAX_GROUP_ROWS, settings
 from tallystar.streaming import alerts, links, loading, payments
 from tallystar.streaming.inbox import staging_stream
 from tallystar.streaming.live import LIVE_JOBS
@@ -167,6 +168,26 @@ def test_a_chargeback_waits_for_its_payment_but_not_forever(inbox):
     assert run() == [(1, 8, 1, limit)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_rows_and_batches_give_the_same_links_at_any_size(spark, inbox, broadcast_limit):
+    def run() -> list:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, MAX_GROUP_ROWS: "20"}):
+            links.start_linking(inbox.streams, inbox.store).awaitTermination()
+        return sorted(inbox.store.read(links.LINKS).collect())
+
+    notified, next_year = chargeback(1)["loaded_at"], datetime(2023, 6, 1)
+    inbox.add(PAYMENTS, payment(None), payment(1, token_customer=None), payment(2, amount=float("nan")))
+    inbox.add(CHARGEBACKS, chargeback(None), chargeback(1, token_customer=None), chargeback(2, amount=float("nan")))
+    assert run() == []
+    inbox.add(PAYMENTS, *map(payment, range(10, 40)), payment(10), payment(3, amount=-0.0, token_customer=""))
+    assert run() == []
+    inbox.add(CHARGEBACKS, chargeback(3, amount=0.0, token_customer=""), chargeback(4), chargeback(4))
+    assert run() == [(3, 3, 1, notified), (4, 10, 30, notified)]
+    inbox.add(PAYMENTS, *(payment(number, amount=11.0, loaded_at=next_year) for number in (10, 40)))
+    inbox.add(CHARGEBACKS, chargeback(4, amount=11.0, loaded_at=next_year))
+    assert run() == [(3, 3, 1, notified), (4, 10, 31, notified)]
+
+
 def test_a_hot_match_key_stores_one_row_per_row_and_link(inbox):
     times = [datetime(2022, 2, 1) + timedelta(minutes=minute) for minute in range(1000)]
     inbox.add(PAYMENTS, *(payment(number, loaded_at=time) for number, time in enumerate(times)))
