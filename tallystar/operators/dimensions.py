@@ -34,17 +34,24 @@ class Census(NamedTuple):
     members: dict[Dimension, Numbered]
     #: For each feed, its rows per payment month (YYYYMM). Rows without a valid payment date count under 0.
     months: dict[Feed, dict[int, int]]
+    #: For each feed, the ``count`` of its rows per ``payment_month`` and ``slice``, as far as they have one.
+    slices: dict[Feed, DataFrame]
 
 
-def observed_members(staged: Mapping[Feed, DataFrame], dimensions: Collection[Dimension]) -> DataFrame:
+def observed_members(
+    staged: Mapping[Feed, DataFrame], dimensions: Collection[Dimension], slice_of: Mapping[Feed, Column] | None = None
+) -> DataFrame:
     """Each ``dimension`` table's name with each ``member`` that the rows bring, and its number of ``mentions``.
 
     A day is a member if any date column holds it. A code is one if it fits its column, and its row is among
-    the dimension's sources. Payment months are counted alongside, under the name of their feed.
+    the dimension's sources. Payment months are counted alongside, under the name of their feed. Rows to which
+    ``slice_of`` gives a number count apart from the rest of their month, as ``<month>/<slice>``.
     """
     mentions = []
     for feed, rows in staged.items():
         month = F.when(is_valid_date("payment_date"), F.expr("string(payment_date DIV 100)")).otherwise("0")
+        if slice_of and feed in slice_of:
+            rows, month = rows.withColumn("_slice", slice_of[feed]), F.concat_ws("/", month, "_slice")
         members = [(feed.name, month)]
         members += [(dimension.table, text) for dimension in dimensions for text in _members_of_row(feed, dimension)]
         pairs = [F.struct(F.lit(name).alias("dimension"), text.alias("member")) for name, text in members]
@@ -53,12 +60,15 @@ def observed_members(staged: Mapping[Feed, DataFrame], dimensions: Collection[Di
 
 
 def census(
-    staged: Mapping[Feed, DataFrame], stored: Mapping[Dimension, DataFrame], after: Mapping[Dimension, int]
+    staged: Mapping[Feed, DataFrame],
+    stored: Mapping[Dimension, DataFrame],
+    after: Mapping[Dimension, int],
+    slice_of: Mapping[Feed, Column] | None = None,
 ) -> Census:
     """Find the members that each ``stored`` dimension lacks, and give them keys from ``after + 1``."""
     known = union_all(_as_members(rows, dimension) for dimension, rows in stored.items())
-    missing = materialize(observed_members(staged, stored).join(known, known.columns, "left_anti"), "members")
-    month = F.when(F.col("dimension").isin([feed.name for feed in staged]), F.expr("int(member)"))
+    missing = materialize(observed_members(staged, stored, slice_of).join(known, known.columns, "left_anti"), "members")
+    month = F.when(F.col("dimension").isin([feed.name for feed in staged]), F.expr("int(split_part(member, '/', 1))"))
     counted = missing.groupBy("dimension", month).agg(F.count("*"), F.sum("mentions")).collect()
     counts, members = {name: count for name, _, count, _ in counted}, {}
     for dimension in stored:
@@ -66,7 +76,7 @@ def census(
         rows, count = number_rows(texts, dimension.key, after[dimension], count=counts.get(dimension.table, 0))
         members[dimension] = Numbered(_as_rows(rows, dimension), count)
     months = {feed: {month: rows for name, month, _, rows in counted if name == feed.name} for feed in staged}
-    return Census(members, months)
+    return Census(members, months, {feed: _slice_counts(missing, feed) for feed in staged})
 
 
 def new_days(staged: Mapping[Feed, DataFrame], stored: DataFrame, after: int) -> Numbered:
@@ -74,6 +84,14 @@ def new_days(staged: Mapping[Feed, DataFrame], stored: DataFrame, after: int) ->
     return census(staged, {DATES: stored}, {DATES: after}).members[DATES]
 
 
+def _slice_counts(observed: DataFrame, feed: Feed) -> DataFrame:
+    return observed.where(f"dimension = '{feed.name}' AND contains(member, '/')").selectExpr(
+        "bigint(split_part(member, '/', 1)) AS payment_month",
+        "bigint(split_part(member, '/', 2)) AS slice",
+        "mentions AS count",
+    )
+
+
 def _members_of_row(feed: Feed, dimension: Dimension) -> list[Column]:
     if not isinstance(dimension, CodeDimension):
         return [F.when(is_valid_date(field.name), F.expr(f"string({field.name})")) for field in feed.dates]

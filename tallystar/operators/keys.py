@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.session import shuffle_partitions
+from tallystar.session import planned_bytes, shuffle_partitions
 
 #: Bounds the only thing that is gathered in one place: a row count per bucket, and one more per group.
 MAX_BUCKETS = 1 << 16
@@ -22,6 +22,12 @@ BUCKET_ROWS = 50_000
 BUCKETS_PER_TASK = 4
 #: The most copies of one row that a single task numbers.
 MAX_COPIES = 100_000
+#: The stored size of a slice if all rows are of one group, until a group has 2 ** MAX_SLICE_BITS slices.
+SLICE_BYTES = 256 << 10
+#: Bounds the counts that a task keeps for each group that it meets.
+MAX_SLICE_BITS = 12
+#: Buckets are made of slices only if this many fit in one. Coarser slices would make them uneven.
+SLICES_PER_BUCKET = 4
 
 
 class Numbered(NamedTuple):
@@ -38,6 +44,24 @@ class Groups(NamedTuple):
     rows: Mapping[int, int]
 
 
+class Slices(NamedTuple):
+    """Exact row counts for the ``2 ** bits`` equal parts of each group's range of hashes."""
+
+    bits: int
+    #: A stored table with the groups' column, the :func:`slice_of_row` as ``slice``, and its ``count``.
+    counts: DataFrame
+
+
+def slice_bits(rows: DataFrame) -> int:
+    """How finely to slice rows of this size, before their groups are known."""
+    return min(max(planned_bytes(rows) // SLICE_BYTES, 1).bit_length(), MAX_SLICE_BITS)
+
+
+def slice_of_row(rows: DataFrame, bits: int) -> Column:
+    """The slice that a row lies in. ``rows`` must have the very columns that :func:`number_rows` will get."""
+    return _slice_of_hash(F.xxhash64(*rows.columns), bits)
+
+
 def number_rows(
     rows: DataFrame,
     key: str,
@@ -45,6 +69,7 @@ def number_rows(
     *,
     count: int | None = None,
     groups: Groups | None = None,
+    slices: Slices | None = None,
     max_copies: int = MAX_COPIES,
 ) -> Numbered:
     """Put a column ``key`` first that runs from ``after + 1`` without gaps or repeats.
@@ -55,7 +80,8 @@ def number_rows(
     Keys depend only on the values, so a retried task, a rerun or another cluster gives the same ones.
 
     ``rows`` is read more than once and must give the same rows each time. A caller that knows their ``count``,
-    or their ``groups``, saves the pass that sizes the buckets.
+    or their ``groups``, saves the pass that sizes the buckets. One that has also counted the groups' ``slices``
+    saves the pass that counts the buckets, unless a group is too large for that many slices.
 
     Only copies of one row can overfill a bucket. Such buckets are collapsed to counts before the shuffle,
     and their copies are made again over many tasks.
@@ -64,9 +90,19 @@ def number_rows(
     if groups is None:
         count = rows.count() if count is None else count
         groups = Groups("0L", {0: count})
-    bucket, buckets, bucket_rows = _bucket_of_row(groups)
-    bucketed = rows.withColumn("_hash", F.xxhash64(*columns)).withColumn("_bucket", bucket)
-    sizes = [count] if buckets == 1 and count is not None else _bucket_sizes(bucketed, buckets)
+    if slices and (max(groups.rows.values(), default=0) >> slices.bits) * SLICES_PER_BUCKET > BUCKET_ROWS:
+        slices = None
+    bits = slices.bits if slices else 32
+    bucket, buckets, bucket_rows = _bucket_of_row(groups, bits)
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    bucketed = hashed.withColumn("_slice", _slice_of_hash(F.col("_hash"), bits)).withColumn("_bucket", bucket)
+    if buckets == 1 and count is not None:
+        sizes = [count]
+    elif slices:
+        counted = slices.counts.withColumnRenamed("slice", "_slice").withColumn("_bucket", bucket)
+        sizes = _bucket_sizes(counted, buckets, F.sum("count"))
+    else:
+        sizes = _bucket_sizes(bucketed, buckets, F.count("*"))
 
     start = F.get(_numbers(accumulate(sizes, initial=after)), "_bucket")
     in_bucket = Window.partitionBy("_bucket").orderBy("_hash", *columns)
@@ -106,16 +142,22 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def _bucket_of_row(groups: Groups) -> tuple[Column, int, int]:
-    """A row's bucket, their number and their intended rows. Each group's range of hashes is cut into equal parts."""
+def _slice_of_hash(hashes: Column, bits: int) -> Column:
+    """A number from 0 to ``2 ** bits - 1`` that never falls as the hash rises."""
+    return F.shiftright(hashes, 64 - bits) + 2 ** (bits - 1)
+
+
+def _bucket_of_row(groups: Groups, bits: int) -> tuple[Column, int, int]:
+    """A row's bucket, their number and their intended rows. Each group's slices are shared out evenly, in order."""
     bucket_rows = max(BUCKET_ROWS, sum(groups.rows.values()) // MAX_BUCKETS + 1)
-    parts = {group: 1 + rows // bucket_rows for group, rows in sorted(groups.rows.items())}
+    # A bucket may get one slice more than its share, so room is left for that.
+    parts = {group: 1 + rows // (bucket_rows - (rows >> bits)) for group, rows in sorted(groups.rows.items())}
     firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
     # A row finds its group by a linear search, so the large groups go first.
     by_size = sorted(parts, key=groups.rows.get, reverse=True)
     place = (F.array_position(_numbers(by_size), F.expr(groups.column)) - 1).cast("int")
     first, own_parts = (F.get(_numbers(map(table.get, by_size)), place) for table in (firsts, parts))
-    part = F.shiftright(F.expr(f"shiftright(_hash, 32) + {1 << 31}") * own_parts, 32)
+    part = F.shiftright(F.col("_slice") * own_parts, bits)
     return (first + part).cast("int"), max(sum(parts.values()), 1), bucket_rows
 
 
@@ -123,6 +165,6 @@ def _numbers(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
-def _bucket_sizes(bucketed: DataFrame, buckets: int) -> list[int]:
-    counted = dict(bucketed.groupBy("_bucket").count().collect())
+def _bucket_sizes(bucketed: DataFrame, buckets: int, size: Column) -> list[int]:
+    counted = dict(bucketed.groupBy("_bucket").agg(size).collect())
     return [counted.get(bucket, 0) for bucket in range(buckets)]

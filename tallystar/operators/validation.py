@@ -58,9 +58,14 @@ def split_by_reasons(rows: DataFrame, reasons: dict[str, Column]) -> tuple[DataF
     return rows.where(~refused), others.hint("rebalance")
 
 
+def is_loadable(feed: Feed) -> Column:
+    """Whether a row becomes a fact."""
+    return ~_any(reject_reasons(feed).values())
+
+
 def loadable(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows that become facts."""
-    return rows.where(~_any(reject_reasons(feed).values()))
+    return rows.where(is_loadable(feed))
 
 
 def rejects(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -19,8 +19,8 @@ from tallystar.model import DATES, DIMENSIONS, FEEDS, STAR_KEYS, CodeDimension,
 from tallystar.operators import facts
 from tallystar.operators.constraints import orphans, repeated_keys
 from tallystar.operators.dimensions import census, listed_members
-from tallystar.operators.keys import Groups, Numbered, number_rows
-from tallystar.operators.validation import loadable, rejects
+from tallystar.operators.keys import Groups, Numbered, Slices, number_rows, slice_bits, slice_of_row
+from tallystar.operators.validation import is_loadable, loadable, rejects
 from tallystar.plans.loading.staging import start_backlog
 from tallystar.session import side_by_side
 from tallystar.sources.database import Database
@@ -115,8 +115,8 @@ def extend_star(
 
     Rows are validated first. Dimensions then gain what they lack from every staged row, rejected or not,
     and each loadable row becomes one fact. Stored rows and keys never change, and stored facts are not
-    read, so the cost follows the batch and not the warehouse. ``staged`` is read four times (for rejects,
-    members, key ranges and facts), so it should be a stored table.
+    read, so the cost follows the batch and not the warehouse. ``staged`` is read three times (for rejects,
+    for members with key ranges, and for facts), so it should be a stored table.
     """
     create_star_tables(transaction)
     if transaction.notes.setdefault(CODES_NOTE, options.codes.by_kind) != options.codes.by_kind:
@@ -127,7 +127,7 @@ def extend_star(
 
     # Nothing in the first step writes to the star, so a violation still stops the load in time.
     for steps in (
-        [partial(batch.number_members, dimensions), *(partial(batch.set_rejects_aside, feed) for feed in feeds)],
+        [partial(batch.number_members, dimensions, feeds), *(partial(batch.set_rejects_aside, f) for f in feeds)],
         [*(partial(batch.write_members, dim) for dim in dimensions), *(partial(batch.number_facts, f) for f in feeds)],
         [partial(batch.write_facts, feed) for feed in feeds],
     ):
@@ -150,8 +150,10 @@ class _Batch:
     def __init__(self, star: Transaction, staged: Mapping[Feed, DataFrame], options: LoadOptions):
         self._star = star
         self._staged = staged
+        self._dated = {f: rows.selectExpr("*", "payment_date DIV 100 AS payment_month") for f, rows in staged.items()}
         self._options = options
         self._months: dict[Feed, dict[int, int]] = {}
+        self._slices: dict[Feed, Slices] = {}
         #: The numbered rows that each star table is to gain.
         self.new: dict[str, Numbered] = {}
         #: The rows that were written, by table.
@@ -164,15 +166,21 @@ class _Batch:
             if faults:
                 raise ViolationError(f"{feed.name} has rows that are not sound: {dict(faults)}; repair or quarantine")
 
-    def number_members(self, dimensions: Sequence[Dimension]) -> None:
-        """An empty code dimension gains all listed codes, and numbers the others after them."""
+    def number_members(self, dimensions: Sequence[Dimension], feeds: Sequence[Feed]) -> None:
+        """An empty code dimension gains all listed codes, and numbers the others after them.
+
+        The same pass counts the loadable rows of ``feeds`` finely enough to fix the key ranges of their facts.
+        """
         star, codes = self._star, self._options.codes
         empty = [dim for dim in dimensions if isinstance(dim, CodeDimension) and not star.has_files(dim.table)]
         listed = {dim: listed_members(star.spark, dim, codes) for dim in empty}
         known = {dim: listed[dim] if dim in listed else star.read(dim.table) for dim in dimensions}
         after = {dim: _last_key(star, dim.table) for dim in dimensions}
         after |= {dim: max([0, *codes.of(dim).values()]) for dim in listed}
-        members, self._months = census(self._staged, known, after)
+        bits = {feed: slice_bits(self._staged[feed]) for feed in feeds}
+        slice_of = {feed: F.when(is_loadable(feed), slice_of_row(self._dated[feed], bits[feed])) for feed in feeds}
+        members, self._months, counts = census(self._dated, known, after, slice_of)
+        self._slices = {feed: Slices(bits[feed], counts[feed]) for feed in feeds}
         for dim, (rows, count) in members.items():
             self._reserve_keys(dim.table, after[dim] + count)
             if dim in listed:
@@ -181,8 +189,8 @@ class _Batch:
 
     def number_facts(self, feed: Feed) -> None:
         after, months = _last_key(self._star, feed.fact_table), self._months[feed]
-        accepted = loadable(self._staged[feed], feed).selectExpr("*", "payment_date DIV 100 AS payment_month")
-        numbered = number_rows(accepted, "fact_id", after, groups=Groups("payment_month", months))
+        accepted, groups = loadable(self._dated[feed], feed), Groups("payment_month", months)
+        numbered = number_rows(accepted, "fact_id", after, groups=groups, slices=self._slices[feed])
         self.new[feed.fact_table] = numbered
         self._reserve_keys(feed.fact_table, after + numbered.count)
         self._star.notes[f"rows_taken.{feed.name}"] = rows_taken(self._star, feed) + sum(months.values())

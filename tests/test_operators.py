@@ -67,6 +67,16 @@ def test_keys_rise_with_their_groups_even_if_the_sizes_were_guessed_badly(rows_w
     assert [row.width for row in numbered] == sorted(row.width for row in grouped.collect())
 
 
+@pytest.mark.parametrize("bits", [1, 7, 12])
+def test_counted_slices_give_the_same_keys_however_coarse_they_are(rows_with_copies, bits):
+    rows = rows_with_copies.selectExpr("*", "coalesce(length(name), 0) AS width")
+    groups = keys.Groups("width", dict(rows.groupBy("width").count().collect()))
+    slices = keys.Slices(bits, rows.groupBy("width", keys.slice_of_row(rows, bits).alias("slice")).count())
+    numbered, count = keys.number_rows(rows, "key", groups=groups, slices=slices, max_copies=30)
+    assert count == 3000
+    assert_same_rows(numbered.collect(), keys.number_rows(rows, "key", groups=groups).rows.collect())
+
+
 def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(keys, "BUCKET_ROWS", 100)
     rows = spark.range(12_000).selectExpr("id", "id % 2 AS month")

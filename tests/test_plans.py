@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallystar import CHARGEBACKS
 from tallystar.jobs import all_jobs
@@ -14,10 +15,10 @@ from tallystar.model import DIMENSIONS, FEEDS
 from tallystar.operators.dimensions import observed_members
 from tallystar.operators.facts import with_date_keys
 from tallystar.operators.joins import lookup
-from tallystar.operators.keys import number_rows
+from tallystar.operators.keys import number_rows, slice_of_row
 from tallystar.operators.nearby import nearby_partners
 from tallystar.operators.parsing import parse_lines, well_formed
-from tallystar.operators.validation import loadable, rejects
+from tallystar.operators.validation import is_loadable, loadable, rejects
 from tallystar.session import settings
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.scratch import materialize
@@ -111,6 +112,14 @@ def test_payments_are_scanned_no_more_often_than_needed(spark, small_dir, explai
     assert plans.count("stg_payments.parquet") == scans
 
 
+def test_a_load_reads_staged_rows_three_times(spark, tmp_path, computed):
+    # Made-up rows: a repeat and a reject.
+    data_dir = write_dataset(tmp_path, stg_payments=[payment(1), payment(1), payment(2, is_credit=None)])
+    counts = JOBS["warehouse_catch_up"](spark, data_dir)
+    assert passes_over("/stg_payments/", computed) == 3
+    assert counts.collect() == [("payments", 20220103, 3, 2, 2, 1)]
+
+
 def test_linking_reads_payments_once_for_their_keys_and_once_to_match(spark, tmp_path, computed):
     # Made-up rows, loaded at one time so that they come in one batch.
     dispute = chargeback(7, loaded_at=payment(1)["loaded_at"])
@@ -142,7 +151,9 @@ def test_the_scans_of_a_load_stay_in_compiled_code(spark, small_dir, explain, fe
     staged = Dataset(spark, small_dir).staging[feed]
     with settings(spark, LARGE):
         numbered = number_rows(loadable(staged, feed), "key").rows
-        for rows in (rejects(staged, feed), observed_members({feed: staged}, DIMENSIONS), numbered):
+        slice_of = {feed: F.when(is_loadable(feed), slice_of_row(staged, 8))}
+        sliced = observed_members({feed: staged}, DIMENSIONS, slice_of)
+        for rows in (rejects(staged, feed), observed_members({feed: staged}, DIMENSIONS), sliced, numbered):
             assert longest_method(explain(rows, "codegen")) <= 8000
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tallystar import CHARGEBACKS, PAYMENTS, STANDARD_CODES, Store
 from tallystar.model import CODE_DIMENSIONS, CURRENCIES, FEEDS, GATEWAYS, METHODS
+from tallystar.operators import keys
 from tallystar.operators.dimensions import new_days
 from tallystar.plans.loading import database, replays, serving, tables
 from tallystar.sources.dataset import Dataset
@@ -114,3 +115,11 @@ def test_staging_with_inferred_types_loses_no_line(spark, small_dir, tmp_path):
         columns = [row for row in report if row.feed == feed.name]
         miscounted = Store(spark, tmp_path).read(feed.malformed_table).where("reason <> 'bad_number'").count()
         assert columns[0].staged_rows + sum(row.misfit_lines for row in columns) + miscounted == lines[feed.name]
+
+
+@pytest.mark.parametrize("job", [tables.fact_payments, tables.fact_chargebacks])
+def test_awkward_rows_become_the_same_facts_in_a_load_of_many_buckets(spark, awkward_dir, monkeypatch, job):
+    expected = job(spark, awkward_dir).collect()
+    monkeypatch.setattr(keys, "BUCKET_ROWS", 10)
+    monkeypatch.setattr(keys, "SLICE_BYTES", 100)
+    assert_same_rows(job(spark, awkward_dir).collect(), expected)
