@@ -86,6 +86,14 @@ def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
     assert max(Counter(task for _, task in placed).values()) < 1500
 
 
+@pytest.mark.parametrize("serial", [range(0), range(-70, 300)])
+def test_null_keys_and_groups_are_kept_where_no_key_repeats(spark, serial):
+    facts = [(feed, key % 7 or None, key if key % 50 else None) for feed in ("a", None) for key in serial]
+    rows = small_frame(spark, facts, "feed string, day int, key bigint")
+    expected = rows.groupBy("feed", "day").agg(F.count_distinct("key"), F.count("*")).collect()
+    assert_same_rows(distinct_keys(rows, ["feed"], ["day"], "key", "keys", facts=F.count("*")).collect(), expected)
+
+
 def test_keys_that_repeat_count_once_in_each_of_their_groups(spark):
     serial = [(feed, key % 7, key) for feed in ("a", None) for key in range(-70, 300)]
     faults = [("a", 5, 5), ("a", 6, 5), ("a", None, 299), (None, 0, -70), (None, 1, None), ("b", 1, None)]

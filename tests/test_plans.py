@@ -120,6 +120,13 @@ def test_a_load_reads_staged_rows_three_times(spark, tmp_path, computed):
     assert counts.collect() == [("payments", 20220103, 3, 2, 2, 1)]
 
 
+def test_streamed_facts_are_summed_up_in_one_pass(spark, tmp_path, computed):
+    # A made-up payment that was sent twice.
+    totals = JOBS["stream_star_load"](spark, write_dataset(tmp_path, stg_payments=[payment(1), payment(1)]))
+    assert totals.select("facts", "distinct_keys", "amount").collect() == [(2, 2, 20)]
+    assert passes_over("/fact_payments/", computed) == 1
+
+
 def test_linking_reads_payments_once_for_their_keys_and_once_to_match(spark, tmp_path, computed):
     # Made-up rows, loaded at one time so that they come in one batch.
     dispute = chargeback(7, loaded_at=payment(1)["loaded_at"])
